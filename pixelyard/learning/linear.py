@@ -1,0 +1,76 @@
+"""Linear picture models: the form in which the registry stores a model's weights."""
+
+from __future__ import annotations
+
+from dataclasses import astuple, dataclass
+
+import numpy as np
+from pyspark.sql import Row
+
+from pixelyard.schemas import BATCH_FRAMEWORK
+
+
+class ModelError(RuntimeError):
+    """A model is missing or cannot be loaded. Unlike a bad request, this fails the job."""
+
+
+@dataclass(frozen=True)
+class ModelInput:
+    """What a model takes: pictures of one size, laid out as its framework expects."""
+
+    framework: str
+    height: int
+    width: int
+    channels: int
+
+    @property
+    def takes_batches(self) -> bool:
+        return self.framework == BATCH_FRAMEWORK
+
+    @property
+    def size(self) -> int:
+        return self.height * self.width * self.channels
+
+
+@dataclass(frozen=True, eq=False)
+class LinearModel:
+    """A score per class: the dot product of its weights with a picture's unscaled values, plus its bias.
+
+    ``weights`` has a row per class in row, column, channel order, whatever the framework. Reordering the
+    weights once saves reordering every picture.
+    """
+
+    input: ModelInput
+    weights: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def from_artifact(cls, artifact: Row) -> LinearModel:
+        """Load a row of ``model_artifacts``."""
+        shape = ModelInput(artifact.framework, artifact.height, artifact.width, artifact.channels)
+        classes = len(artifact.weights)
+        bias = artifact.bias or [0.0] * classes
+        sized = min(shape.height, shape.width, shape.channels, classes) > 0 and len(bias) == classes
+        if not sized or any(row is None or len(row) != shape.size or None in row for row in artifact.weights):
+            raise ModelError(f"The weights of {artifact.model_uri} do not match its input size")
+        weights = np.array(artifact.weights, dtype=np.float64)
+        if not shape.takes_batches:
+            weights = weights.reshape(classes, shape.channels, -1).transpose(0, 2, 1).reshape(classes, -1)
+        return cls(shape, weights, np.array(bias, dtype=np.float64))
+
+    def to_artifact(self, model_uri: str) -> tuple:
+        """The model as a row of ``model_artifacts``."""
+        shape, weights = self.input, self.weights
+        if not shape.takes_batches:
+            weights = weights.reshape(len(weights), -1, shape.channels).transpose(0, 2, 1).reshape(weights.shape)
+        return model_uri, *astuple(shape), weights.tolist(), self.bias.tolist()
+
+
+@dataclass(frozen=True)
+class ServedModel:
+    """One version of a registered name, loaded."""
+
+    name: str
+    version: int
+    uri: str
+    model: LinearModel
