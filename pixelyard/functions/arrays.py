@@ -16,3 +16,8 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 def chunks(values: Column, size: Column) -> Column:
     """A non-empty array cut into consecutive arrays of ``size`` elements."""
     return F.transform(F.sequence(F.lit(1), F.array_size(values), size), lambda start: F.slice(values, start, size))
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers, at double precision."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -111,10 +111,10 @@ class OrderedGroups:
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
-    For a small count Spark trims every input partition before the shuffle, so a group's task gets at most
-    ``count`` rows from each. A large count is ranked in blocks.
+    Up to a count that the session sets, Spark trims every input partition before the shuffle, so a group's
+    task gets at most ``count`` rows from each. A larger count is ranked in blocks.
     """
-    if count <= 100:
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     else:
         ranked = OrderedGroups.by_range(rows, group, order).scan(place=position()).rows

@@ -71,11 +71,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work. A large input is left as it is."""
+    """Deal a small input out to all cores before costly per-row work.
+
+    A large input has tasks enough, and one that has been repartitioned keeps the caller's choice.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or _planned_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores)
+    return rows if "Repartition" in rows._jdf.queryExecution().optimizedPlan().treeString() else rows.repartition(cores)
 
 
 def with_costly_column(rows: DataFrame, name: str, column: Column) -> DataFrame:

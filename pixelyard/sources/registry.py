@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pixelyard.learning.linear import LinearModel, ModelError, ServedModel
@@ -28,6 +28,13 @@ def find_version(versions: DataFrame, name: str, version: int | None = None) ->
     return found
 
 
+def last_release(versions: DataFrame, name: str) -> tuple[int | None, Column]:
+    """The version that the name's latest one replaced, if any, and the moment at which it did."""
+    latest = find_version(versions, name)
+    older = versions.where((F.col("model_name") == name) & (F.col("version") < latest.version))
+    return older.agg(F.max("version")).first()[0], F.lit(latest.registered_at.isoformat()).cast("timestamp_ntz")
+
+
 def load_artifact(artifacts: DataFrame, model_uri: str) -> LinearModel:
     """The model saved under a URI."""
     artifact = artifacts.where(F.col("model_uri") == model_uri).first()

@@ -127,19 +127,19 @@ class Table:
         known = self.matching(rows.select(*self.key)).select(*self.key).distinct()
         return lookup(rows, known, self.key, "left_anti")
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows."""
-        self._commit(APPEND, rows, tag)
+    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Add rows. Like every write, this returns them as stored, so they need not be computed again."""
+        return self._commit(APPEND, rows, tag)
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
+    def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add rows, one per key, that take the place of stored rows with the same key."""
         if not self.key:
             raise ValueError("Only a table with a key can be upserted")
-        self._commit(UPSERT, rows, tag)
+        return self._commit(UPSERT, rows, tag)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make these the only rows."""
-        self._commit(REPLACE, rows, tag)
+        return self._commit(REPLACE, rows, tag)
 
     def compact(self) -> None:
         """Rewrite the rows as one commit, which keeps reads fast after many small writes."""
@@ -160,9 +160,10 @@ class Table:
         writer = rows.to(self._struct()).write.partitionBy(*self.partition_by)
         writer.options(**(_WIDE_ROW_OPTIONS if self.wide else {})).parquet(self._inside(folder))
 
-    def _commit(self, kind: str, rows: DataFrame, tag: str) -> None:
+    def _commit(self, kind: str, rows: DataFrame, tag: str) -> DataFrame:
         with self.commits.writing(kind, tag) as folder:
             self.write_into(folder, rows)
+        return self._scan([Commit(folder, kind, tag)]).drop("commit")
 
     def _inside(self, folder: str) -> str:
         return f"{folder}/{self.part}" if self.part else folder
@@ -189,6 +190,4 @@ class Table:
 
 def publish(rows: DataFrame, root: str, partition_by: Sequence[str] = (), wide: bool = False) -> DataFrame:
     """Replace the table at ``root`` with the rows, and return them as stored."""
-    table = Table(rows.sparkSession, root, rows.schema, partition_by=partition_by, wide=wide)
-    table.replace(rows)
-    return table.read()
+    return Table(rows.sparkSession, root, rows.schema, partition_by=partition_by, wide=wide).replace(rows)

@@ -7,7 +7,9 @@ from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+from pixelyard.schemas import TABLES
 from pixelyard.sources.registry import ModelRegistry
+from pixelyard.sources.table import Table
 from pixelyard.sources.tracking import TrackingStore
 
 
@@ -29,3 +31,8 @@ class Workspace:
     @property
     def registry(self) -> ModelRegistry:
         return ModelRegistry(self.spark, self.folder("registry"))
+
+    @property
+    def results(self) -> Table:
+        """The results of the trainings that ran here."""
+        return Table(self.spark, self.folder("training_results"), TABLES["training_results"])
