@@ -20,7 +20,7 @@ def encode_response(class_ids: Column, error: Column, as_list: bool) -> Column:
     """A reply body: the error in quotes if there is one, else the list of classes or its only class."""
     quoted = F.to_json(F.array(error))
     classes = class_ids if as_list else F.get(class_ids, 0)
-    return F.coalesce(F.substring(quoted, 2, F.length(quoted) - 2), classes.cast("string"))
+    return F.when(error.isNull(), classes.cast("string")).otherwise(F.substring(quoted, 2, F.length(quoted) - 2))
 
 
 def response_classes(body: Column) -> Column:

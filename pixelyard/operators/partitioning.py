@@ -11,6 +11,8 @@ from pixelyard.session import checkpoint, materialize
 
 # The share of rows looked at to find hot keys. It steers where rows go, never which rows come out.
 HOT_KEY_PROBE = 0.01
+# The pieces of a hot key are hashed to partitions, so they must be small enough to share one.
+PIECES_PER_PARTITION = 4
 
 
 def _settings(rows: DataFrame):
@@ -47,14 +49,14 @@ def lookup(
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The hashes of the keys, null included, that would fill several shuffle partitions, and how many.
+    """The hashes of the keys, null included, that must be cut into pieces, and into how many.
 
-    The ``_ways`` add up to at most the number of partitions, which bounds the size of the result.
+    The ``_ways`` add up to at most a fixed multiple of the shuffle partitions, which bounds the result.
     """
     probe = rows.select(*on).sample(HOT_KEY_PROBE, seed=0)
     counts = probe.groupBy(F.xxhash64(*on).alias("_hash")).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    ways = F.floor(share * _settings(rows).numShufflePartitions()).cast("int")
+    ways = F.floor(share * PIECES_PER_PARTITION * _settings(rows).numShufflePartitions()).cast("int")
     return checkpoint(counts.select("_hash", ways.alias("_ways")).where(F.col("_ways") > 1).hint("rebalance"))
 
 

@@ -96,6 +96,12 @@ def rescore_after_release(spark: SparkSession, folder: str, model_name: str = SI
     return score.upsert_predictions(log, load_model(versions, artifacts, model_name), predictions).drop("pos")
 
 
+def predict_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Send every picture to the single-picture service as it is, and read the reply as a label."""
+    pictures, versions, artifacts = read_tables(spark, folder, "image_arrays", "model_versions", "model_artifacts")
+    return scoring.predict_labels(pictures, load_model(versions, artifacts, SINGLE_MODEL))
+
+
 def caller_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which callers send requests that cannot be scored, and how persistently."""
     return monitoring.caller_error_report(*_log_and_registry(spark, folder))

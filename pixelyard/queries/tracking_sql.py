@@ -3,7 +3,8 @@
 _PARAMS = "('model_type', 'img_size', 'augment', 'optimizer', 'dropout', 'dense_units', 'bath_norm')"
 _CURVES = "('train_acc', 'val_acc', 'train_loss', 'val_loss')"
 
-_WITH = f"""
+# Named subqueries for the metric log's standing and latest values, and for the records that results give.
+WITH_TRACKING = f"""
 WITH standing AS (
     SELECT * FROM run_metrics
     QUALIFY row_number() OVER (PARTITION BY run_id, metric_name, step ORDER BY logged_at DESC, metric_value DESC) = 1
@@ -46,21 +47,23 @@ WITH standing AS (
         UNION ALL SELECT run_id, 'test_acc', 0, test_acc FROM histories
     )
     QUALIFY bool_and(metric_value IS NOT NULL) OVER (PARTITION BY run_id)
-), waiting AS (
+), named AS (
     SELECT *, run_id IN (SELECT run_id FROM result_params INTERSECT SELECT run_id FROM result_metrics) AS complete
-    FROM results ANTI JOIN runs USING (run_id) WHERE exp_name <> ''
+    FROM results WHERE exp_name <> ''
+), waiting AS (
+    SELECT * FROM named ANTI JOIN runs USING (run_id)
 )"""
 
-RUN_PARAM_RECORDS = f"{_WITH} SELECT * FROM result_params"
+RUN_PARAM_RECORDS = f"{WITH_TRACKING} SELECT * FROM result_params"
 
-RUN_METRIC_RECORDS = f"{_WITH} SELECT * FROM result_metrics"
+RUN_METRIC_RECORDS = f"{WITH_TRACKING} SELECT * FROM result_metrics"
 
-ALL_TEST_ACCURACIES = f"""{_WITH}
+ALL_TEST_ACCURACIES = f"""{WITH_TRACKING}
 SELECT * EXCLUDE (logged_at) FROM run_metrics WHERE metric_name = 'test_acc'
 UNION ALL SELECT * FROM result_metrics SEMI JOIN waiting USING (run_id) WHERE metric_name = 'test_acc'
 """
 
-EXPERIMENTS_AFTER_RESULTS = f"""{_WITH}, counts AS (
+EXPERIMENTS_AFTER_RESULTS = f"""{WITH_TRACKING}, counts AS (
     SELECT exp_name, count(*) AS n FROM results WHERE exp_name <> '' GROUP BY exp_name
 )
 SELECT exp_name, coalesce(e.experiment_id, md5('experiment:' || exp_name)) AS experiment_id,
@@ -68,7 +71,7 @@ SELECT exp_name, coalesce(e.experiment_id, md5('experiment:' || exp_name)) AS ex
 FROM experiments e FULL JOIN counts USING (exp_name)
 """
 
-RUNS_AFTER_LOGGING = f"""{_WITH}, all_runs AS (
+RUNS_AFTER_LOGGING = f"""{WITH_TRACKING}, all_runs AS (
     SELECT run_id, exp_name, status, false AS is_new FROM runs LEFT JOIN experiments USING (experiment_id)
     UNION ALL SELECT run_id, exp_name, if(complete, 'FINISHED', 'FAILED'), true FROM waiting
 ), all_params AS (
@@ -93,13 +96,13 @@ _REGISTRY_AFTER_CANDIDATES = """, registry AS (
     WHERE c.model_uri IS NOT NULL
 )"""
 
-REGISTRY_AFTER_RESULTS = f"""{_WITH}, candidates AS (
+REGISTRY_AFTER_RESULTS = f"""{WITH_TRACKING}, candidates AS (
     SELECT exp_name || '-model' AS model_name, run_id, model_uri, start_time FROM results WHERE exp_name <> ''
 ){_REGISTRY_AFTER_CANDIDATES}
 SELECT * FROM registry
 """
 
-MODELS_AFTER_RELEASE = f"""{_WITH}, accuracies AS (
+MODELS_AFTER_RELEASE = f"""{WITH_TRACKING}, accuracies AS (
     SELECT run_id, arg_max(metric_value, step) AS accuracy FROM (
         SELECT run_id, metric_name, step, metric_value FROM standing
         UNION ALL
@@ -118,7 +121,7 @@ MODELS_AFTER_RELEASE = f"""{_WITH}, accuracies AS (
 SELECT * FROM registry QUALIFY version = max(version) OVER (PARTITION BY model_name)
 """
 
-RESOLVED_MODEL_VERSIONS = f"""{_WITH}, demand AS (
+RESOLVED_MODEL_VERSIONS = f"""{WITH_TRACKING}, demand AS (
     SELECT model_name, count(DISTINCT request_id) AS n FROM score_requests GROUP BY model_name
 )
 SELECT model_name, version, run_id, model_uri,
@@ -130,9 +133,9 @@ FROM newest FULL JOIN demand USING (model_name)
 
 ACTIVE_RUNS = "SELECT * EXCLUDE (lifecycle_stage) FROM runs WHERE lifecycle_stage = 'active'"
 
-LATEST_METRICS = f"{_WITH} SELECT run_id, metric_name, step, metric_value, logged_at, n_steps FROM latest"
+LATEST_METRICS = f"{WITH_TRACKING} SELECT run_id, metric_name, step, metric_value, logged_at, n_steps FROM latest"
 
-BEST_RUNS = f"""{_WITH}
+BEST_RUNS = f"""{WITH_TRACKING}
 SELECT experiment_id, exp_name, metric_name, run_id, metric_value, model_uri
 FROM (SELECT *, unnest(['test_acc', 'val_acc']) AS metric_name FROM active)
 JOIN experiments USING (experiment_id)
@@ -141,7 +144,7 @@ QUALIFY row_number() OVER (
     PARTITION BY experiment_id, metric_name ORDER BY metric_value DESC NULLS LAST, start_time DESC, run_id) = 1
 """
 
-VALIDATION_LOSS_LEADERS = f"""{_WITH}
+VALIDATION_LOSS_LEADERS = f"""{WITH_TRACKING}
 SELECT experiment_id, exp_name,
        row_number() OVER (
            PARTITION BY experiment_id ORDER BY metric_value NULLS LAST, start_time DESC, run_id)::INT AS place,
@@ -151,7 +154,7 @@ LEFT JOIN (FROM latest WHERE metric_name = 'val_loss' AND NOT isnan(metric_value
 QUALIFY place <= 5
 """
 
-RECORD_TIMELINE = f"""{_WITH}, records AS (
+RECORD_TIMELINE = f"""{WITH_TRACKING}, records AS (
     SELECT *, max(test_acc) OVER (PARTITION BY experiment_id ORDER BY end_time, test_acc DESC, run_id
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
     FROM scored WHERE end_time IS NOT NULL
@@ -162,7 +165,7 @@ SELECT experiment_id, run_id, test_acc, end_time AS held_from,
 FROM records
 """
 
-UNBEATEN_RUNS = f"""{_WITH}, timed AS (
+UNBEATEN_RUNS = f"""{WITH_TRACKING}, timed AS (
     SELECT experiment_id, run_id, test_acc, (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS train_seconds
     FROM scored WHERE status = 'FINISHED' AND end_time IS NOT NULL
 )
@@ -173,7 +176,7 @@ SELECT * FROM timed r WHERE NOT EXISTS (
 )
 """
 
-HALVING_OUTCOMES = f"""{_WITH.replace("WITH", "WITH RECURSIVE", 1)}, accuracies AS (
+HALVING_OUTCOMES = f"""{WITH_TRACKING.replace("WITH", "WITH RECURSIVE", 1)}, accuracies AS (
     SELECT * FROM finite WHERE metric_name = 'val_acc'
 ), halvings AS (
     SELECT experiment_id, run_id, start_time, 0 AS k, NULL::DOUBLE AS score, true AS stays, false AS alone
@@ -196,7 +199,7 @@ _SETTING_COLUMNS = """setting['model_type'] AS model_type, setting['img_size'] A
        setting['augment'] AS augment, setting['optimizer'] AS optimizer, setting['dropout'] AS dropout,
        setting['dense_units'] AS dense_units, setting['bath_norm'] AS bath_norm"""
 
-RUNS_SIDE_BY_SIDE = f"""{_WITH}, measures AS (
+RUNS_SIDE_BY_SIDE = f"""{WITH_TRACKING}, measures AS (
     SELECT run_id, map_from_entries(list((metric_name, metric_value))) AS measure FROM latest GROUP BY run_id
 )
 SELECT run_id, exp_name, status, start_time, setting['framework'] AS framework, {_SETTING_COLUMNS},
@@ -205,7 +208,7 @@ SELECT run_id, exp_name, status, start_time, setting['framework'] AS framework,
 FROM active JOIN experiments USING (experiment_id) LEFT JOIN settings USING (run_id) LEFT JOIN measures USING (run_id)
 """
 
-EXPERIMENT_SUMMARIES = f"""{_WITH}
+EXPERIMENT_SUMMARIES = f"""{WITH_TRACKING}
 SELECT experiment_id, exp_name, count(run_id) AS n_runs,
        count(*) FILTER (lifecycle_stage = 'active') AS n_active, count(*) FILTER (status = 'FAILED') AS n_failed,
        coalesce(sum(epoch_us(end_time) - epoch_us(start_time)), 0) / 1e6 AS train_seconds,
@@ -217,14 +220,14 @@ GROUP BY experiment_id, exp_name
 _ACCURACY_SPREAD = """count(*) AS n_runs, avg(test_acc) AS mean_test_acc,
        min(test_acc) AS min_test_acc, max(test_acc) AS max_test_acc"""
 
-ACCURACY_BY_SETTING = f"""{_WITH}, pairs AS (
+ACCURACY_BY_SETTING = f"""{WITH_TRACKING}, pairs AS (
     SELECT * FROM scored JOIN run_params USING (run_id) WHERE param_name IN {_PARAMS}
 )
 SELECT 'experiment' AS scope, experiment_id, param_name, param_value, {_ACCURACY_SPREAD} FROM pairs GROUP BY ALL
 UNION ALL SELECT 'all', '', param_name, param_value, {_ACCURACY_SPREAD} FROM pairs GROUP BY ALL
 """
 
-REPEATED_SETTINGS = f"""{_WITH}
+REPEATED_SETTINGS = f"""{WITH_TRACKING}
 SELECT experiment_id, {_SETTING_COLUMNS}, {_ACCURACY_SPREAD},
        first(run_id ORDER BY test_acc DESC, start_time DESC, run_id) AS best_run_id
 FROM scored JOIN settings USING (run_id)
@@ -232,7 +235,7 @@ WHERE run_id IN (SELECT run_id FROM run_params WHERE param_name IN {_PARAMS} GRO
 GROUP BY ALL HAVING count(*) > 1
 """
 
-BEST_AND_LAST_EPOCHS = f"""{_WITH}, ends AS (
+BEST_AND_LAST_EPOCHS = f"""{WITH_TRACKING}, ends AS (
     SELECT run_id, first(step ORDER BY metric_value DESC, step) AS best_step, max(metric_value) AS best_val_acc,
            max(step) AS last_step, arg_max(metric_value, step) AS last_val_acc
     FROM finite WHERE metric_name = 'val_acc' GROUP BY run_id
@@ -241,7 +244,7 @@ SELECT e.*, best_val_acc - last_val_acc AS val_drop, t.metric_value - last_val_a
 FROM ends e LEFT JOIN finite t ON t.run_id = e.run_id AND t.step = last_step AND t.metric_name = 'train_acc'
 """
 
-EARLY_STOPS = f"""{_WITH}, losses AS (
+EARLY_STOPS = f"""{WITH_TRACKING}, losses AS (
     SELECT run_id, step, metric_value, isfinite(metric_value) AND metric_value < coalesce(
         min(metric_value) FILTER (isfinite(metric_value)) OVER (
             PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
@@ -260,7 +263,7 @@ SELECT run_id, stop_step,
 FROM stops GROUP BY run_id, stop_step
 """
 
-MEAN_LEARNING_CURVES = f"""{_WITH}
+MEAN_LEARNING_CURVES = f"""{WITH_TRACKING}
 SELECT experiment_id, metric_name, step, count(*) AS n_runs,
        avg(metric_value) AS mean_value, min(metric_value) AS min_value, max(metric_value) AS max_value
 FROM finite JOIN active USING (run_id) WHERE metric_name IN {_CURVES} GROUP BY ALL
@@ -281,7 +284,7 @@ UNION SELECT run_id, 'conflicting_values' FROM run_metrics
 UNION SELECT run_id, 'non_finite' FROM run_metrics WHERE NOT isfinite(metric_value)
 """
 
-MODEL_VERDICTS = f"""{_WITH}, best AS (
+MODEL_VERDICTS = f"""{WITH_TRACKING}, best AS (
     SELECT experiment_id, run_id AS best_run_id, test_acc AS best_test_acc FROM scored WHERE model_uri IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY test_acc DESC, start_time DESC, run_id) = 1
 ), traced AS (

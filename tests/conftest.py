@@ -3,6 +3,8 @@ import os
 import pytest
 
 from pixelyard.session import build_session
+from tests.odd_tables import odd_rows
+from tests.support import write_rows
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,22 @@ def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_tables():
+    """Generated tables with enough rows to judge an estimate or a trained model by."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory):
+    """A folder of small tables full of ties, copies, hot keys and missing values."""
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in odd_rows().items():
+        write_rows(folder, table, rows[::2])
+        write_rows(folder, table, rows[1::2])
+    return str(folder)
+
+
 @pytest.fixture
 def settings(spark):
     """Change settings of the session for one test."""

@@ -1,17 +1,21 @@
 """Comparing results, and building small inputs."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pixelyard.schemas import TABLES
 from pixelyard.session import local_frame
+from pixelyard.sources import hadoop
 
 NAN, INF = math.nan, math.inf
 
@@ -36,7 +40,9 @@ def write_rows(folder, table, rows):
 def write_arrow(folder, table, rows):
     target = Path(folder, f"{table}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(rows, target / ".arriving")
+    (target / ".arriving").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def read_rows(folder, table):
@@ -79,3 +85,30 @@ def assert_matches_sql(result, folder, sql):
     columns, rows = run_sql(folder, sql)
     assert result.columns == columns, f"{result.columns} are not {columns}"
     assert_rows(result, rows)
+
+
+def write_tree(root, files):
+    """Write files, given by their path below the root."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return root
+
+
+def tree(root):
+    """The content of every file below the root."""
+    return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stopping_before_commit(folder_name):
+    """Make the job in the block stop after writing to a table of that name, just before the commit."""
+    write_bytes = hadoop.write_bytes
+
+    def write_or_stop(spark, location, content):
+        if f"/{folder_name}/commit=" in location:
+            raise OSError("stopped for the test")
+        write_bytes(spark, location, content)
+
+    with mock.patch.object(hadoop, "write_bytes", write_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield

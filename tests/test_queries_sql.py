@@ -2,10 +2,30 @@
 
 import pytest
 
-from pixelyard.queries import tracking, tracking_sql
+from pixelyard.queries import (
+    evaluation,
+    evaluation_sql,
+    images,
+    images_sql,
+    serving,
+    serving_sql,
+    streams,
+    streams_sql,
+    tracking,
+    tracking_sql,
+)
 from tests.support import assert_matches_sql
 
 STATED = {
+    images.scan_image_files: images_sql.MANIFEST,
+    images.filter_image_names: images_sql.ACCEPTED_FILES,
+    images.to_mount_path: images_sql.MOUNTED_PATHS,
+    images.image_paths: images_sql.INCREMENTAL_PATHS,
+    images.stratified_split: images_sql.DISJOINT_SPLITS,
+    images.overlapping_split: images_sql.OVERLAPPING_SPLITS,
+    images.split_counts: images_sql.SPLIT_SIZES,
+    images.refresh_split_assignments: images_sql.SPLIT_CHANGES,
+    images.sync_environments: images_sql.PROD_AFTER_MERGE,
     tracking.project_run_params: tracking_sql.RUN_PARAM_RECORDS,
     tracking.explode_epoch_metrics: tracking_sql.RUN_METRIC_RECORDS,
     tracking.append_test_metric: tracking_sql.ALL_TEST_ACCURACIES,
@@ -30,6 +50,31 @@ STATED = {
     tracking.learning_curves: tracking_sql.MEAN_LEARNING_CURVES,
     tracking.tracking_store_audit: tracking_sql.STORE_PROBLEMS,
     tracking.stale_models: tracking_sql.MODEL_VERDICTS,
+    serving.encode_request: serving_sql.SINGLE_REQUEST_BODIES,
+    serving.encode_batch_requests: serving_sql.BATCH_REQUEST_BODIES,
+    serving.decode_request: serving_sql.REQUEST_DESCRIPTIONS,
+    serving.to_chw_tensor: serving_sql.TENSOR_CHECKSUMS,
+    serving.decode_response: serving_sql.REPLY_LABELS,
+    serving.class_label: serving_sql.CLASSES_ANSWERED,
+    serving.flag_bad_requests: serving_sql.BAD_REQUESTS,
+    serving.score_images: serving_sql.SINGLE_PREDICTIONS,
+    serving.score_batches: serving_sql.BATCH_PREDICTIONS,
+    serving.score_routed_models: serving_sql.ROUTED_PREDICTIONS,
+    serving.score_as_of_version: serving_sql.PAST_PREDICTIONS,
+    serving.rescore_after_release: serving_sql.PREDICTION_CHANGES,
+    serving.predict_labels: serving_sql.CALLER_LABELS,
+    serving.caller_error_report: serving_sql.CALLER_ERRORS,
+    serving.input_drift: serving_sql.WEEKLY_DRIFT,
+    serving.replay_against_replies: serving_sql.REPLAY_OUTCOMES,
+    evaluation.argmax_class: evaluation_sql.WINNING_CLASSES,
+    evaluation.confusion_matrix: evaluation_sql.LABELS_AGAINST_PREDICTIONS,
+    evaluation.worst_predictions: evaluation_sql.WIDEST_MISTAKES,
+    evaluation.evaluate_model_versions: evaluation_sql.ACCURACY_BY_VERSION,
+    streams.log_runs_stream: streams_sql.LOGGED_EXPERIMENTS,
+    streams.best_run_stream: streams_sql.LEADING_RUNS,
+    streams.score_stream: streams_sql.SERVED_PREDICTIONS,
+    streams.prediction_windows_stream: streams_sql.HOURLY_COUNTS,
+    streams.match_replies_stream: streams_sql.PAIRED_CALLS,
 }
 
 every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
@@ -38,3 +83,8 @@ every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query._
 @every_query
 def test_on_generated_tables(spark, tables, query):
     assert_matches_sql(query(spark, tables), tables, STATED[query])
+
+
+@every_query
+def test_on_odd_tables_planned_as_if_large(spark, odd_tables, as_if_large, query):
+    assert_matches_sql(query(spark, odd_tables), odd_tables, STATED[query])
