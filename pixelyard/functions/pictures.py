@@ -15,6 +15,7 @@ import subprocess
 import threading
 import uuid
 from pathlib import Path
+from urllib.parse import quote
 from weakref import WeakSet
 
 from pyspark.sql import Column, SparkSession
@@ -132,6 +133,6 @@ def _register(spark: SparkSession) -> None:
         jar = f"{scratch_folder(spark, 'udfs')}/pixelyard-{uuid.uuid4().hex}.jar"
         hadoop.write_bytes(spark, jar, build_jar(spark))
         _jar_of_application[application] = jar
-    spark.sql(f'ADD JAR "{jar}"')
+    spark.sql(f"ADD JAR {quote(jar, safe=':/@')}")
     for udf, result_type in _UDF_TYPES.items():
         spark.udf.registerJavaFunction(f"pixelyard_{udf}", f"pixelyard.functions.Pictures${udf}", result_type)

@@ -30,6 +30,7 @@ MIN_SHARD_ROWS = 512
 FAN_IN = 32
 
 Sums = dict[str, np.ndarray]
+_SUMS = "name string, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -66,11 +67,14 @@ class Examples:
         return all((TRAIN, label) in self.counts for label in LABELS)
 
     def total(self, contribution: Callable[[Shard], Sums]) -> Sums:
-        """One pass: the sum of what the shards contribute, with every array flattened."""
+        """One pass: the sum of what the shards contribute, whose arrays may come back flattened."""
         size = self.height * self.width * 3
+        if not self.counts:
+            return contribution(Shard(0, np.empty((0, size), np.uint8), np.empty(0, bool), np.empty(0, int)))
 
         def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_batch(contribution(_read_shard(list(batches), size)))
+            if own := list(batches):
+                yield _to_batch(contribution(_read_shard(own, size)))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _to_batch(_add_rows(row for batch in batches for row in batch.to_pylist()))
@@ -83,9 +87,6 @@ class Examples:
         return _add_rows(sums.collect())
 
 
-_SUMS = "name string, numbers binary"
-
-
 def _to_batch(sums: Sums) -> pa.RecordBatch:
     numbers = [np.asarray(array, np.float64).tobytes() for array in sums.values()]
     return pa.record_batch({"name": pa.array(list(sums), pa.string()), "numbers": pa.array(numbers, pa.binary())})
@@ -99,12 +100,9 @@ def _add_rows(rows: Iterable[Mapping]) -> Sums:
 
 
 def _read_shard(batches: list[pa.RecordBatch], size: int) -> Shard:
-    number = TaskContext.get().partitionId()
-    if not batches:
-        return Shard(number, np.empty((0, size), np.uint8), np.empty(0, bool), np.empty(0, int))
     rows = pa.concat_batches(batches)
     is_dog = rows["is_dog"].to_numpy(zero_copy_only=False)
-    return Shard(number, as_matrix(rows["pixels"], size), is_dog, rows["split"].to_numpy())
+    return Shard(TaskContext.get().partitionId(), as_matrix(rows["pixels"], size), is_dog, rows["split"].to_numpy())
 
 
 @contextmanager

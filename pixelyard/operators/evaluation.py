@@ -15,7 +15,7 @@ from pixelyard.functions.scores import argmax_class, class_label
 from pixelyard.learning.linear import LinearModel, ModelError, ModelInput
 from pixelyard.operators.images import sound_pictures, split_pictures
 from pixelyard.operators.ordered import OrderedGroups, first_rows, group_size, position
-from pixelyard.operators.partitioning import lookup, spread
+from pixelyard.operators.partitioning import gathered, lookup, spread
 from pixelyard.schemas import LABELS
 from pixelyard.session import checkpoint, local_frame, materialize
 
@@ -80,10 +80,10 @@ def worst_predictions(pictures: DataFrame, model: LinearModel, places: int = 20)
 def sampled_accuracy(pictures: DataFrame, model: LinearModel, sample_size: int = 1000, seed: int = 7) -> DataFrame:
     """Accuracy per label on a uniform sample of exact size: the pictures whose ids hash lowest."""
     draw = F.xxhash64("image_id", F.lit(seed)).alias("draw")
-    candidates = checkpoint(sound_pictures(pictures, LABELS).select("label", "image_id", draw))
+    candidates = checkpoint(gathered(sound_pictures(pictures, LABELS).select("label", "image_id", draw)))
     by_draw = OrderedGroups.by_prefix(candidates, ["label"], ["draw", "image_id"], F.shiftright("draw", 52))
     drawn = by_draw.scan(nth=position(), n_images=group_size()).rows.where(F.col("nth") <= sample_size)
-    sample = lookup(spread(pictures), materialize(drawn.select("image_id", "n_images")), ["image_id"])
+    sample = lookup(pictures, materialize(drawn.select("image_id", "n_images")), ["image_id"])
     return (
         classify_pictures(sample, model)
         .groupBy("label", "n_images")

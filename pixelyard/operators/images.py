@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixelyard.functions.paths import is_accepted_name
 from pixelyard.functions.pictures import PictureFunctions, content_format, is_sound
-from pixelyard.operators.partitioning import spread, with_costly_column
+from pixelyard.operators.partitioning import gathered, spread, with_costly_column
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, assign_splits
 from pixelyard.schemas import LABELS
 from pixelyard.session import checkpoint
@@ -67,7 +67,7 @@ def split_pictures(
     """The sound pictures of these labels, with the ``name`` and ``split`` that they would have as files."""
     named = sound_pictures(pictures, labels).withColumn("name", F.concat_ws(".", "image_id", F.lit(extension)))
     # Soundness takes a scan of the pixels, so the names are kept rather than found once per ranking step.
-    return assign_splits(spread(named), checkpoint(named.select("label", "name")), rule, ["label"])
+    return assign_splits(spread(named), checkpoint(gathered(named.select("label", "name"))), rule, ["label"])
 
 
 def corpus_health_report(labelled: DataFrame, side: int = PREPARED_SIDE) -> DataFrame:

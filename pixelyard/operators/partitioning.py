@@ -13,6 +13,8 @@ from pixelyard.session import checkpoint, materialize
 HOT_KEY_PROBE = 0.01
 # The pieces of a hot key are hashed to partitions, so they must be small enough to share one.
 PIECES_PER_PARTITION = 4
+# Metadata for a column that tasks load themselves: it is far larger than the plan suggests, and evenly dealt out.
+ALREADY_SPREAD = {"pixelyard.spread": True}
 
 
 def _settings(rows: DataFrame):
@@ -57,7 +59,7 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     counts = probe.groupBy(F.xxhash64(*on).alias("_hash")).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     ways = F.floor(share * PIECES_PER_PARTITION * _settings(rows).numShufflePartitions()).cast("int")
-    return checkpoint(counts.select("_hash", ways.alias("_ways")).where(F.col("_ways") > 1).hint("rebalance"))
+    return checkpoint(gathered(counts.select("_hash", ways.alias("_ways")).where(F.col("_ways") > 1)))
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: DataFrame) -> DataFrame:
@@ -73,14 +75,16 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work.
-
-    A large input has tasks enough, and one that has been repartitioned keeps the caller's choice.
-    """
+    """Deal an input out to all cores before costly per-row work, if it is too small for Spark to split it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _planned_bytes(rows) >= cores * _settings(rows).filesMaxPartitionBytes():
+    if rows.isStreaming or any(field.metadata == ALREADY_SPREAD for field in rows.schema):
         return rows
-    return rows if "Repartition" in rows._jdf.queryExecution().optimizedPlan().treeString() else rows.repartition(cores)
+    return rows.repartition(cores) if _planned_bytes(rows) < cores * _settings(rows).filesOpenCostInBytes() else rows
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Narrow rows from a scan of heavy ones, in partitions of a proper size instead of a tiny one per task."""
+    return rows.hint("rebalance")
 
 
 def with_costly_column(rows: DataFrame, name: str, column: Column) -> DataFrame:

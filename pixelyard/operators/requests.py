@@ -12,7 +12,7 @@ from pixelyard.functions.replies import decode_response
 from pixelyard.functions.scores import class_label
 from pixelyard.operators.images import sound_pictures
 from pixelyard.operators.ordered import OrderedGroups, position
-from pixelyard.operators.partitioning import spread, with_costly_column
+from pixelyard.operators.partitioning import gathered, spread, with_costly_column
 from pixelyard.session import checkpoint
 
 
@@ -35,7 +35,7 @@ def encode_batch_requests(pictures: DataFrame, batch_size: int = 4) -> DataFrame
     """Pack sound pictures of equal size into batch requests, in order of ``image_id``."""
     size = ["height", "width", "channels"]
     sound = sound_pictures(pictures).select("image_id", "image")
-    sizes = checkpoint(sound.select("image_id", *(f"image.{name}" for name in size)))
+    sizes = checkpoint(gathered(sound.select("image_id", *(f"image.{name}" for name in size))))
     numbered = OrderedGroups.by_range(sizes, size, ["image_id"]).scan(nth=position()).rows
     batches = (
         sound.join(numbered, "image_id")

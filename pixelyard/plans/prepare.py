@@ -16,7 +16,7 @@ from pixelyard.functions.paths import environment_root, prepared_path
 from pixelyard.functions.pictures import JPEG_QUALITY, PictureFunctions, extension_format
 from pixelyard.operators.images import PREPARED_SIDE, decode_images, split_pictures, with_digest
 from pixelyard.operators.manifest import FILE_KEY, filter_image_names
-from pixelyard.operators.partitioning import spread, with_costly_column
+from pixelyard.operators.partitioning import gathered, spread, with_costly_column
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, assign_splits, split_counts, stratified_split
 from pixelyard.schemas import LABELS, PICTURE
 from pixelyard.session import checkpoint
@@ -63,7 +63,7 @@ def write_prepared_files(split_files: DataFrame, output_root: str, size: tuple[i
     ready = with_costly_column(decoded, "content", content)
     ready = ready.select(*FILE_KEY, "split", "image.height", "image.width", "error", "content")
     report = _written_below(ready, environment_root(F.lit(output_root), F.col("env")))
-    return report.select(*FILE_KEY, "split", "status", "height", "width", "out_path", "detail")
+    return gathered(report.select(*FILE_KEY, "split", "status", "height", "width", "out_path", "detail"))
 
 
 def preprocess_images(
@@ -77,12 +77,13 @@ def preprocess_images(
 ) -> Preparation:
     """Split, decode and write the files of one environment, or of all; ``output_root`` may hold ``{env}``.
 
-    A bad file keeps its split and is reported in the table at ``report_root``.
+    A bad file keeps its split. The tables ``files`` and ``counts`` under ``report_root`` say what was done.
     """
     if env is None and "{env}" not in output_root:
         raise ValueError("Environments would overwrite each other's files; put {env} in the output root")
-    report = publish(write_prepared_files(_split_files(labelled, env, labels, rule), output_root, size), report_root)
-    return Preparation(report, split_counts(report, rule))
+    report = write_prepared_files(_split_files(labelled, env, labels, rule), output_root, size)
+    files = publish(report, f"{report_root}/files")
+    return Preparation(files, publish(split_counts(files, rule), f"{report_root}/counts"))
 
 
 def preprocess_folders(
@@ -132,7 +133,7 @@ def decode_to_table(files: DataFrame, root: str, quarantine_root: str) -> DataFr
     """Store every file's pixels at ``root``, and list the undecodable files at ``quarantine_root``."""
     decoded = decode_images(spread(files)).select("path", "format", "image", "error")
     stored = publish(with_digest(decoded), root, wide=True)
-    publish(stored.where(F.col("error").isNotNull()).select("path", "error"), quarantine_root)
+    publish(gathered(stored.where(F.col("error").isNotNull()).select("path", "error")), quarantine_root)
     return stored
 
 
@@ -148,8 +149,9 @@ def write_split_images(
     split = split_pictures(pictures, labels, rule, extension).withColumn("error", F.lit(None).cast("string"))
     content = PictureFunctions(pictures.sparkSession).encode(F.col("image"), extension_format(F.col("name")), quality)
     report = _written_below(with_costly_column(split, "content", content), F.lit(output_root))
-    columns = ["image_id", "label", "split", "status", "out_path", F.octet_length("content").alias("size_bytes"), "detail"]
-    return publish(report.select(*columns), f"{output_root}/{REPORT_FOLDER}")
+    size = F.octet_length("content").alias("size_bytes")
+    report = report.select("image_id", "label", "split", "status", "out_path", size, "detail")
+    return publish(gathered(report), f"{output_root}/{REPORT_FOLDER}/pictures")
 
 
 def read_written_images(report: DataFrame, output_root: str) -> DataFrame:

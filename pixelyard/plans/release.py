@@ -49,6 +49,8 @@ def log_runs(
 
     def unless_stored(records: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
         """Only records left without a run can clash. They are picked out first, so the log is not grouped."""
+        if not store.may_hold_orphans():
+            return records
         orphans = lookup(stored.select("run_id", *key), complete.select("run_id"), ["run_id"], "left_semi")
         return lookup(records, orphans.distinct(), ["run_id", *key], "left_anti")
 

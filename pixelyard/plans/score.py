@@ -12,7 +12,7 @@ from pixelyard.learning.linear import ModelError, ModelInput, ServedModel
 from pixelyard.operators import scoring
 from pixelyard.operators.evaluation import classify_pictures
 from pixelyard.operators.images import decode_images
-from pixelyard.operators.partitioning import spread
+from pixelyard.operators.partitioning import gathered, spread
 from pixelyard.operators.requests import once_per_request, one_row_per_class
 from pixelyard.schemas import BATCH_MODEL, SINGLE_MODEL
 from pixelyard.sources.registry import find_version, load_model
@@ -74,7 +74,7 @@ def score_image_files(files: DataFrame, served: ServedModel, root: str) -> DataF
     """Decode, resize and classify every file into a table at ``root``. A bad file has a row with its error."""
     decoded = decode_images(spread(files)).select("path", "image", "error")
     predictions = classify_pictures(decoded, served.model).withColumn("version", F.lit(served.version))
-    return publish(predictions.select("path", "version", "predicted_label", "error"), root)
+    return publish(gathered(predictions.select("path", "version", "predicted_label", "error")), root)
 
 
 def quarantine_bad_requests(

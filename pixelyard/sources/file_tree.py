@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pixelyard.functions.paths import MOUNT_SCHEME, PREPARED_FOLDER
+from pixelyard.operators.partitioning import ALREADY_SPREAD
 from pixelyard.session import local_frame, materialize
 
 # Reading tasks get about this many bytes, with a fixed amount added per file for opening it.
@@ -155,7 +156,7 @@ def with_content(listing: DataFrame) -> DataFrame:
 
     work = listing.agg(F.sum(F.col("size_bytes").cast("bigint") + BYTES_PER_OPEN)).first()[0] or 0
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, math.ceil(work / BYTES_PER_TASK))
-    return listing.repartition(tasks, "path").withColumn("content", read("path"))
+    return listing.repartition(tasks, "path").select("*", read("path").alias("content", metadata=ALREADY_SPREAD))
 
 
 def write_file(root: Column, relative_path: Column, content: Column) -> Column:

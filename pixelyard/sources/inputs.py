@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixelyard.schemas import TABLES
+from pixelyard.sources import hadoop
 
 
 def table_path(folder: str, name: str) -> str:
@@ -26,4 +27,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: i
     """One table as a stream of its files. A backlog is worked off in batches of bounded size."""
     # The file source wants a folder or a pattern; a pattern with one choice also finds a single file.
     pattern = table_path(folder, "{" + name + "}")
+    if not hadoop.glob(spark, pattern):
+        raise FileNotFoundError(table_path(folder, name))
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

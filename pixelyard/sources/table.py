@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixelyard.operators.partitioning import lookup
+from pixelyard.operators.partitioning import gathered, lookup
 from pixelyard.session import materialize
 from pixelyard.sources import hadoop
 
@@ -142,8 +142,9 @@ class Table:
         return self._commit(REPLACE, rows, tag)
 
     def compact(self) -> None:
-        """Rewrite the rows as one commit, which keeps reads fast after many small writes."""
-        self.replace(self.read().hint("rebalance"))
+        """Rewrite the rows as one commit, in key order, which keeps reads fast after many small writes."""
+        rows = self.read()
+        self.replace(rows.orderBy(*self.key) if self.key else gathered(rows))
 
     def adopt(self, path: str) -> None:
         """Start from an existing Parquet table, which is neither copied nor changed."""

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixelyard.operators.partitioning import gathered
 from pixelyard.schemas import TABLES
 from pixelyard.session import run_together
 from pixelyard.sources.inputs import table_path
@@ -52,13 +53,18 @@ class TrackingStore:
                     self._table(name).adopt_into(commit, table_path(folder, name))
         return self
 
+    def may_hold_orphans(self) -> bool:
+        """Whether there can be settings or metrics without a run. Only adopted tables bring such rows."""
+        return any(ADOPT in (commit.kind, commit.tag) for commit in self.commits.live())
+
     def append(self, additions: Mapping[str, DataFrame], tag: str = "") -> None:
         """Add rows to all five tables, by name, in one commit."""
         self._commit(APPEND, additions, tag)
 
     def compact(self) -> None:
         """Rewrite the store as one commit."""
-        self._commit(REPLACE, {name: self._table(name).read().hint("rebalance") for name in _SCHEMAS})
+        rows = {name: gathered(self._table(name).read()) for name in _SCHEMAS}
+        self._commit(REPLACE, rows, tag=ADOPT if self.may_hold_orphans() else "")
 
     def _commit(self, kind: str, rows: Mapping[str, DataFrame], tag: str = "") -> None:
         with self.commits.writing(kind, tag) as commit:

@@ -37,7 +37,7 @@ def prediction_windows_stream(
     """Keep the ``hourly_counts`` under ``root`` current. A late request counts in the hour it was sent."""
     spark = requests.sparkSession
     schema = "window_start timestamp_ntz, model_name string, request_id bigint, n_images int, n_cat int"
-    outcomes, counts = Table(spark, f"{root}/outcomes", schema), hourly_counts(spark, root)
+    outcomes, counts = Table(spark, f"{root}/outcomes", schema, key=["window_start"]), hourly_counts(spark, root)
 
     def count(batch: DataFrame) -> None:
         n_cat = F.array_size(F.filter("class_ids", lambda class_id: class_id == 0))
@@ -76,7 +76,7 @@ def match_replies_stream(
     events = requests.select("request_id", "model_name", "sent_at").unionByName(
         replies.select("request_id", "replied_at"), allowMissingColumns=True
     )
-    seen, calls = Table(spark, f"{root}/events", events.schema), paired_calls(spark, root)
+    seen, calls = Table(spark, f"{root}/events", events.schema, key=["request_id"]), paired_calls(spark, root)
 
     def pair(batch: DataFrame) -> None:
         touched = seen.matching(seen.append(batch).select("request_id"))

@@ -11,7 +11,7 @@ from tests.support import write_rows
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared folder")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # The clocks here go forward within the span of the data, which no result may notice.
         "spark.sql.session.timeZone": "America/New_York",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pixelyard.operators import ordered
 from pixelyard.operators.ordered import OrderedGroups
-from pixelyard.operators.partitioning import lookup, spread
+from pixelyard.operators.partitioning import ALREADY_SPREAD, lookup, spread
 from tests.support import assert_rows
 
 
@@ -75,6 +75,6 @@ def test_a_salted_lookup_parts_even_exact_copies(spark, as_if_large, hot_key):
 def test_only_a_small_input_is_spread(spark, settings):
     rows = spark.range(10_000, numPartitions=1)
     assert spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(rows.repartition(37)).rdd.getNumPartitions() == 37
-    settings("spark.sql.files.maxPartitionBytes", "10")
+    assert spread(rows.withMetadata("id", ALREADY_SPREAD).where("id > 0").select("id")).rdd.getNumPartitions() == 1
+    settings("spark.sql.files.openCostInBytes", "10")
     assert spread(rows) is rows
