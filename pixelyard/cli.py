@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelyard.functions.paths import IMAGE_ROOT
 from pixelyard.functions.pictures import build_jar
+from pixelyard.learning.loaders import LOADERS
+from pixelyard.learning.models import ModelInput
 from pixelyard.operators.ranking import best_run
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule
 from pixelyard.plans import prepare, release, score, sync, train
@@ -19,6 +21,7 @@ from pixelyard.schemas import ENVIRONMENTS, LABELS, SINGLE_MODEL
 from pixelyard.session import build_session
 from pixelyard.sources.file_tree import read_label_folders, stream_label_folders
 from pixelyard.sources.inputs import read_table, stream_table
+from pixelyard.sources.registry import Artifacts, NetworkFiles
 from pixelyard.sources.workspace import Workspace
 from pixelyard.streaming.prepare import preparation_report, preprocess_incremental
 from pixelyard.streaming.serving import deploy
@@ -37,6 +40,14 @@ def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
     return Workspace(spark, args.workspace, args.env)
 
 
+def _versions_and_artifacts(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Artifacts]:
+    registry = _workspace(spark, args).registry
+    if args.loader is None:
+        return registry.versions.read(), registry.artifacts.read()
+    shape = ModelInput(args.framework, *args.input_size)
+    return registry.versions.read(), NetworkFiles(LOADERS[args.loader], shape, args.model_root)
+
+
 def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split, decode and write the label folders, and show the counts per label."""
     rule, size = SplitRule(args.test_size, args.val_size, args.seed), args.resize and tuple(args.resize)
@@ -46,7 +57,11 @@ def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
         preprocess_incremental(files, output, state, args.labels, rule, size).awaitTermination()
         return preparation_report(spark, state).read().groupBy("label", "split", "status").count()
     preparation = prepare.preprocess_folders(spark, args.env, args.images, output, args.labels, rule, size)
-    preparation.files.where(preparation.files.status != prepare.WRITTEN).show(args.rows, truncate=False)
+    skipped = preparation.files.where(preparation.files.status != prepare.WRITTEN)
+    for heading, files in [("Not written:", skipped), ("Left from an earlier run; remove these:", preparation.stale)]:
+        if not files.isEmpty():
+            print(heading)
+            files.show(args.rows, truncate=False)
     return preparation.counts
 
 
@@ -84,17 +99,15 @@ def _best_run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a model's logged requests, and store one reply each."""
-    registry, requests = _workspace(spark, args).registry, read_table(spark, args.tables, "score_requests")
-    versions, artifacts = registry.versions.read(), registry.artifacts.read()
-    return score.score_batches(requests, versions, artifacts, args.output, args.model, args.version)
+    requests = read_table(spark, args.tables, "score_requests")
+    return score.score_batches(requests, *_versions_and_artifacts(spark, args), args.output, args.model, args.version)
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer a model's requests as they arrive, going on where the deployment last stopped."""
-    workspace, requests = _workspace(spark, args), stream_table(spark, args.tables, "score_requests")
-    tables = workspace.registry.versions.read(), workspace.registry.artifacts.read()
-    root = workspace.folder("deployments")
-    deploy(requests, *tables, args.model, args.deployment, root, args.version, args.interval).awaitTermination()
+    requests, models = stream_table(spark, args.tables, "score_requests"), _versions_and_artifacts(spark, args)
+    root = _workspace(spark, args).folder("deployments")
+    deploy(requests, *models, args.model, args.deployment, root, args.version, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -119,7 +132,12 @@ _OPTIONS = {
     "--ascending": {"action": "store_true", "help": "lower is better"},
     "--model": {"default": SINGLE_MODEL},
     "--version": {"type": int, "help": "the latest by default"},
+    "--loader": {"choices": sorted(LOADERS), "help": "open the version's file as a saved network"},
+    "--model-root": {"default": "", "help": "with --loader: the folder to which model URIs are relative"},
+    "--framework": {"default": "pytorch", "help": "with --loader: keras takes batches, any other one picture"},
+    "--input-size": {"type": int, "nargs": 3, "default": (200, 200, 3), "metavar": ("HEIGHT", "WIDTH", "CHANNELS")},
 }
+_MODEL_OPTIONS = ("--model", "--version", "--loader", "--model-root", "--framework", "--input-size")
 
 
 def _parser() -> ArgumentParser:
@@ -150,10 +168,10 @@ def _parser() -> ArgumentParser:
     command = add("best-run", _best_run, "--workspace", "--env", "--metric", "--ascending")
     command.add_argument("experiments", nargs="*")
 
-    command = add("score", _score, "--workspace", "--env", "--tables", "--model", "--version")
+    command = add("score", _score, "--workspace", "--env", "--tables", *_MODEL_OPTIONS)
     command.add_argument("--output", required=True)
 
-    command = add("serve", _serve, "--workspace", "--env", "--tables", "--model", "--version")
+    command = add("serve", _serve, "--workspace", "--env", "--tables", *_MODEL_OPTIONS)
     command.add_argument("--deployment", required=True)
     command.add_argument("--interval", help="such as '10 seconds'; without it, stop once nothing is left")
 

@@ -7,7 +7,7 @@ column, channel order. Scores come back as one array per picture, with one score
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pixelyard.learning.linear import LinearModel, ModelInput
+from pixelyard.learning.models import Model, ModelInput, Predictor
 
-SCORES = "array<array<double>>"
-
-# A loader turns a saved model's location into a function from a batch of pictures to a row of scores each.
-Predictor = Callable[[np.ndarray], np.ndarray]
-Loader = Callable[[str], Predictor]
+# Some of a batch's row numbers, and the scores of those rows.
+Part = tuple[np.ndarray, pa.Array]
 
 
 def as_matrix(values: pa.Array, size: int) -> np.ndarray:
@@ -41,68 +38,47 @@ def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _scatter(parts: list[tuple[np.ndarray, pa.Array]], length: int, item: pa.DataType) -> pa.Array:
-    """An array of lists with each part's items at that part's row numbers, and null elsewhere."""
+def _score_rows(score: Predictor, size: int, values: pa.Array, rows: np.ndarray) -> list[Part]:
+    """Score these rows together. If the model fails, halve them until the rows at fault stand alone."""
+    own = values.take(rows)
+    pictures = as_matrix(own, size)
+    try:
+        scores = score(pictures)
+    except Exception:
+        if len(rows) > 1:
+            return [part for half in np.array_split(rows, 2) for part in _score_rows(score, size, values, half)]
+        logging.getLogger(__name__).warning("The model failed on a row", exc_info=True)
+        return []
+    return [(rows, pa.ListArray.from_arrays(_picture_offsets(own, size), _rows_as_lists(scores)))]
+
+
+def _in_row_order(parts: list[Part], length: int) -> pa.Array:
+    """The parts' scores at their row numbers, with null for all other rows."""
     if not parts:
-        return pa.nulls(length, pa.list_(item))
+        return pa.nulls(length, pa.list_(pa.list_(pa.float64())))
     rows = np.concatenate([rows for rows, _ in parts])
     source = np.full(length, -1)
     source[rows] = np.arange(len(rows))
-    return pa.concat_arrays([items for _, items in parts]).take(pa.array(source, mask=source < 0))
+    return pa.concat_arrays([scores for _, scores in parts]).take(pa.array(source, mask=source < 0))
 
 
-def linear_scores(values: Column, model_uri: Column, models: Mapping[str, LinearModel]) -> Column:
-    """The scores of each row's pictures under the model that the row names."""
-
-    @F.arrow_udf(SCORES)
-    def score(values: pa.Array, uris: pa.Array) -> pa.Array:
-        parts = []
-        for uri in uris.filter(values.is_valid()).unique().to_pylist():
-            model = models[uri]
-            rows = pc.indices_nonzero(pc.and_(values.is_valid(), pc.equal(uris, uri))).to_numpy()
-            own = values.take(rows)
-            # Unlike a BLAS product, einsum sums every row in the same order, so equal pictures score equally.
-            pictures = as_matrix(own, model.input.size).astype(np.float64, copy=False)
-            scores = np.einsum("pv,cv->pc", pictures, model.weights) + model.bias
-            parts.append((rows, pa.ListArray.from_arrays(_picture_offsets(own, model.input.size), _rows_as_lists(scores))))
-        return _scatter(parts, len(values), pa.list_(pa.float64()))
-
-    return score(values, model_uri)
+def model_scores(values: Column, model_uri: Column, models: Mapping[str, Model]) -> Column:
+    """The scores of each row's pictures under the model that the row names; null where that model fails.
 
-
-def loaded_scores(values: Column, location: str, loader: Loader, shape: ModelInput, batch_size: int = 256) -> Column:
-    """The scores of each row's pictures under a user's model; null where the model fails on that row.
-
-    Each task loads the model once, and a failure to load fails the job. The model gets single-precision
-    batches in its framework's layout. A batch on which it raises, or gives no finite score per picture,
-    is halved until the rows at fault stand alone.
+    Each task loads the models once. A failure to load one fails the job.
     """
 
-    def run(predict: Predictor, values: pa.Array, rows: np.ndarray) -> list[tuple[np.ndarray, pa.Array]]:
-        own = values.take(rows)
-        pictures = as_matrix(own, shape.size).reshape(-1, shape.height, shape.width, shape.channels)
-        pictures = pictures if shape.takes_batches else pictures.transpose(0, 3, 1, 2)
-        try:
-            scores = np.asarray(predict(np.ascontiguousarray(pictures, np.float32)), np.float64)
-            if scores.ndim != 2 or len(scores) != len(pictures) or not scores.size or not np.isfinite(scores).all():
-                raise ValueError("The model gave no finite scores")
-        except Exception:
-            if len(rows) == 1:
-                logging.getLogger(__name__).warning("The model at %s failed on a request", location, exc_info=True)
-                return []
-            return [part for half in np.array_split(rows, 2) for part in run(predict, values, half)]
-        return [(rows, pa.ListArray.from_arrays(_picture_offsets(own, shape.size), _rows_as_lists(scores)))]
-
-    @F.arrow_udf(SCORES)
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        predict = loader(location)
-        for values in batches:
-            rows = pc.indices_nonzero(values.is_valid()).to_numpy()
-            groups = (rows[start : start + batch_size] for start in range(0, len(rows), batch_size))
-            parts = [part for group in groups for part in run(predict, values, group)]
-            yield _scatter(parts, len(values), pa.list_(pa.float64()))
-
-    return score(values)
+    @F.arrow_udf("array<array<double>>")
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        scorers = {uri: model.scorer() for uri, model in models.items()}
+        for values, uris in batches:
+            parts = []
+            for uri in uris.filter(values.is_valid()).unique().to_pylist():
+                rows = pc.indices_nonzero(pc.and_(values.is_valid(), pc.equal(uris, uri))).to_numpy()
+                parts += _score_rows(scorers[uri], models[uri].input.size, values, rows)
+            yield _in_row_order(parts, len(values))
+
+    return score(values, model_uri)
 
 
 def channel_histograms(values: Column, shape: ModelInput, bins: int) -> Column:

@@ -1,7 +1,7 @@
 """Scoring requests: JSON objects such as ``{"data": [[[0, 17, 255]]]}``, and the tensors that they hold.
 
 A tensor is a struct of ``shape``, the lengths from the outside in, and ``values``, the numbers in the
-order written. Everything here is a built-in expression, so no payload leaves the JVM.
+order written. Payloads are read by built-in expressions, so none leaves the JVM.
 """
 
 from __future__ import annotations
@@ -11,29 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pixelyard.functions.arrays import bind, chunks
-from pixelyard.functions.pictures import byte_values
+from pixelyard.functions.arrays import bind
+from pixelyard.functions.pictures import PictureFunctions
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _pixel_lists(picture: Column) -> Column:
-    pixels = bind(byte_values(picture["data"]), lambda values: chunks(values, picture["channels"]))
-    return bind(pixels, lambda flat: chunks(flat, picture["width"]))
-
-
-def _request_body(data: Column) -> Column:
-    return F.concat(F.lit('{"data": '), data.cast("string"), F.lit("}"))
-
-
-def encode_request(picture: Column) -> Column:
+def encode_request(udfs: PictureFunctions, picture: Column) -> Column:
     """The request for one sound picture, nested by row, column and channel."""
-    return _request_body(_pixel_lists(picture))
+    return F.concat(F.lit('{"data": '), udfs.to_json(picture), F.lit("}"))
 
 
-def encode_batch_request(pictures: Column) -> Column:
+def encode_batch_request(udfs: PictureFunctions, pictures: Column) -> Column:
     """The request for an array of sound pictures, nested by picture, row, column and channel."""
-    return _request_body(F.transform(pictures, _pixel_lists))
+    return F.concat(F.lit('{"data": ['), F.array_join(F.transform(pictures, udfs.to_json), ", "), F.lit("]}"))
 
 
 def _data_field(payload: Column, data_type: str) -> Column:
@@ -96,7 +87,8 @@ def number_depth(payload: Column) -> Column:
 
 def to_chw_tensor(values: Column, channels: Column, scale: float = 1.0) -> Column:
     """Values in row, column, channel order as single-precision values in channel, row, column order."""
-    return F.transform(channels_first(values, channels), lambda value: (value * scale).cast("float"))
+    reordered = channels_first(values, channels)
+    return (reordered if scale == 1 else F.transform(reordered, lambda value: value * scale)).cast("array<float>")
 
 
 def channels_first(values: Column, channels: Column) -> Column:

@@ -18,6 +18,7 @@ from pathlib import Path
 from urllib.parse import quote
 from weakref import WeakSet
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,7 @@ _UDF_TYPES = {
     "Resize": PICTURE,
     "ThreeChannels": PICTURE,
     "ChannelSums": "array<bigint>",
+    "ToJson": "string",
 }
 _lock = threading.Lock()
 _jar_of_application: dict[str, str] = {}
@@ -63,11 +65,6 @@ def is_sound(picture: Column) -> Column:
     return F.coalesce(shaped & filled, F.lit(False))
 
 
-def byte_values(data: Column) -> Column:
-    """Non-empty bytes as an array of numbers from 0 to 255."""
-    return F.transform(F.split(F.decode(data, "ISO-8859-1"), ""), lambda character: F.ascii(character))
-
-
 class PictureFunctions:
     """The picture UDFs of one session. Pictures must be sound or null; null gives null."""
 
@@ -103,6 +100,10 @@ class PictureFunctions:
         """An array with the sum of each channel's values."""
         return self._call("ChannelSums", picture)
 
+    def to_json(self, picture: Column) -> Column:
+        """The values as JSON lists, nested by row, column and channel."""
+        return self._call("ToJson", picture)
+
     @staticmethod
     def _call(udf: str, *arguments: Column) -> Column:
         return F.call_udf(f"pixelyard_{udf}", *arguments)
@@ -130,9 +131,11 @@ def _register(spark: SparkSession) -> None:
     application = spark.sparkContext.applicationId
     jar = spark.conf.get(JAR_SETTING, None) or _jar_of_application.get(application)
     if jar is None:
-        jar = f"{scratch_folder(spark, 'udfs')}/pixelyard-{uuid.uuid4().hex}.jar"
-        hadoop.write_bytes(spark, jar, build_jar(spark))
-        _jar_of_application[application] = jar
-    spark.sql(f"ADD JAR {quote(jar, safe=':/@')}")
+        folder, name = scratch_folder(spark, "udfs"), f"pixelyard-{uuid.uuid4().hex}.jar"
+        hadoop.write_bytes(spark, f"{folder}/{name}", build_jar(spark))
+        # A class loader cannot open every URI that Spark can, so it is given Spark's own copy of the file.
+        spark.sparkContext.addFile(quote(f"{folder}/{name}", safe=":/@"))
+        jar = _jar_of_application[application] = SparkFiles.get(name)
+    spark.sql(f'ADD JAR "{jar}"')
     for udf, result_type in _UDF_TYPES.items():
         spark.udf.registerJavaFunction(f"pixelyard_{udf}", f"pixelyard.functions.Pictures${udf}", result_type)

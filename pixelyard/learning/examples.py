@@ -23,8 +23,8 @@ from pixelyard.functions.pictures import PictureFunctions
 from pixelyard.schemas import DOG, LABELS, SPLITS, TRAIN
 from pixelyard.session import materialize
 
-# A task holds its shard's bytes in memory. Below the minimum, more shards cost more than they save.
-MAX_SHARD_BYTES = 32 << 20
+# A task holds its shard in memory, as floating point. Below the minimum, more shards cost more than they save.
+MAX_SHARD_BYTES = 8 << 20
 MIN_SHARD_ROWS = 512
 # How many sums one task, or the application, adds up.
 FAN_IN = 32

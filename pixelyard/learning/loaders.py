@@ -12,7 +12,7 @@ from dataclasses import asdict
 
 import numpy as np
 
-from pixelyard.functions.inference import Predictor
+from pixelyard.learning.models import Predictor
 from pixelyard.learning.network import NetworkSettings, Pass, Weights, mean_pool
 from pixelyard.sources.file_tree import Files
 
@@ -49,4 +49,24 @@ def load_onnx(location: str) -> Predictor:
     return lambda pictures: session.run(None, {name: pictures})[0]
 
 
-LOADERS = {"network": load_network, "onnx": load_onnx}
+def load_torchscript(location: str) -> Predictor:
+    """A model saved with ``torch.jit.save``. Needs ``torch``."""
+    import torch
+
+    network = torch.jit.load(io.BytesIO(Files().read(location)), map_location="cpu").eval()
+
+    def predict(pictures: np.ndarray) -> np.ndarray:
+        with torch.inference_mode():
+            return network(torch.from_numpy(pictures)).numpy()
+
+    return predict
+
+
+def load_keras(location: str) -> Predictor:
+    """A model saved with ``keras.Model.save``, at a path that every executor has mounted. Needs ``keras``."""
+    import keras
+
+    return keras.models.load_model(location, compile=False).predict_on_batch
+
+
+LOADERS = {"network": load_network, "onnx": load_onnx, "torchscript": load_torchscript, "keras": load_keras}

@@ -15,7 +15,7 @@ import numpy as np
 
 from pixelyard.learning.examples import Examples, Shard, Sums
 from pixelyard.learning.history import History, measure, sigmoid
-from pixelyard.learning.linear import LinearModel, ModelInput
+from pixelyard.learning.models import LinearModel, ModelInput
 from pixelyard.schemas import TRAIN
 
 FRAMEWORK = "numpy"

@@ -1,7 +1,12 @@
-"""Linear picture models: the form in which the registry stores a model's weights."""
+"""The models that jobs score with: linear ones from the registry's table, and networks saved as files.
+
+Both kinds give a ``scorer``: a function from a matrix with one picture per row, in row, column, channel
+order, to a matrix with one score per class. Every scoring job takes either kind.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -9,6 +14,10 @@ from pyspark.sql import Row
 
 from pixelyard.schemas import BATCH_FRAMEWORK
 
+Predictor = Callable[[np.ndarray], np.ndarray]
+# A loader turns a saved network's location into a function from a batch of pictures to a row of scores each.
+Loader = Callable[[str], Predictor]
+
 
 class ModelError(RuntimeError):
     """A model is missing or cannot be loaded. Unlike a bad request, this fails the job."""
@@ -65,12 +74,46 @@ class LinearModel:
             weights = weights.reshape(len(weights), -1, shape.channels).transpose(0, 2, 1).reshape(weights.shape)
         return model_uri, *astuple(shape), weights.tolist(), self.bias.tolist()
 
+    def scorer(self) -> Predictor:
+        # Unlike a BLAS product, einsum sums every row in the same order, so equal pictures score equally.
+        return lambda pictures: np.einsum("pv,cv->pc", np.asarray(pictures, np.float64), self.weights) + self.bias
+
+
+@dataclass(frozen=True)
+class SavedNetwork:
+    """A user's own model. It gets single-precision, unscaled batches in its framework's layout."""
+
+    input: ModelInput
+    location: str
+    loader: Loader
+    batch_size: int = 64
+
+    def scorer(self) -> Predictor:
+        predict, shape = self.loader(self.location), self.input
+
+        def score_batch(pictures: np.ndarray) -> np.ndarray:
+            batch = pictures.reshape(-1, shape.height, shape.width, shape.channels)
+            batch = batch if shape.takes_batches else batch.transpose(0, 3, 1, 2)
+            scores = np.asarray(predict(np.ascontiguousarray(batch, np.float32)), np.float64)
+            if scores.ndim != 2 or len(scores) != len(batch) or not scores.size or not np.isfinite(scores).all():
+                raise ValueError("The model did not give a row of finite scores per picture")
+            return scores
+
+        def score(pictures: np.ndarray) -> np.ndarray:
+            starts = range(0, len(pictures), self.batch_size)
+            return np.concatenate([score_batch(pictures[start : start + self.batch_size]) for start in starts])
+
+        return score
+
+
+Model = LinearModel | SavedNetwork
+
 
 @dataclass(frozen=True)
 class ServedModel:
-    """One version of a registered name, loaded."""
+    """One version of a registered name."""
 
     name: str
     version: int
     uri: str
-    model: LinearModel
+    model: Model

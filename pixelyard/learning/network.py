@@ -55,7 +55,8 @@ def initial_weights(settings: NetworkSettings, height: int, width: int, seed: in
     weights = {name: random.normal(0, np.sqrt(2 / shape[0]), shape) for name, shape in layers.items()}
     weights |= {f"{name}_bias": np.zeros(shape[1]) for name, shape in layers.items()}
     if settings.bath_norm:
-        weights |= {"scale": np.ones(units), "shift": np.zeros(units), "mean": np.zeros(units), "variance": np.ones(units)}
+        weights |= {"scale": np.ones(units), "shift": np.zeros(units)}
+        weights |= {"mean": np.zeros(units), "variance": np.ones(units)}
     return {name: array.astype(np.float32) for name, array in weights.items()}
 
 
@@ -63,7 +64,11 @@ class Pass:
     """One batch through the network. With a random generator it is in training mode and can give gradients."""
 
     def __init__(
-        self, settings: NetworkSettings, weights: Weights, pictures: np.ndarray, random: np.random.Generator | None = None
+        self,
+        settings: NetworkSettings,
+        weights: Weights,
+        pictures: np.ndarray,
+        random: np.random.Generator | None = None,
     ):
         self._weights, self._random = weights, random
         self._backward: list[Callable[[np.ndarray], np.ndarray]] = []

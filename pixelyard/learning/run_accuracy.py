@@ -17,59 +17,68 @@ SETTINGS = (*PARAMS, "lr", "framework")
 # The most common setting values get a weight each. Rarer and unseen ones leave a prediction unchanged.
 VOCABULARY_SIZE = 512
 RIDGE_PENALTY = 1e-4
+# Runs whose id's MD5 starts with one of these digits are held out.
+HELD_OUT_DIGITS = ("0", "1", "2")
 
-_EARLY = {f"{name}_{step}": (name, step) for name in EPOCH_METRICS for step in range(1, EARLY_EPOCHS + 1)}
+_EARLY_METRICS = {f"{name}_{step}": (name, step) for name in EPOCH_METRICS for step in range(1, EARLY_EPOCHS + 1)}
 
 
 def run_features(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per active run: its finite ``test_acc``, a column per early metric, and its settings as ``tokens``."""
+    """Per active run: its finite ``test_acc``, a column per early metric, and one token per setting."""
     name, step = F.col("metric_name"), F.col("step")
 
     def last(wanted: Column) -> Column:
         return finite_or_null(F.max(F.when(wanted, F.struct("step", "logged_at", "metric_value")))["metric_value"])
 
-    early = (last((name == metric) & (step == epoch)).alias(column) for column, (metric, epoch) in _EARLY.items())
+    early = (last((name == metric) & (step == at)).alias(column) for column, (metric, at) in _EARLY_METRICS.items())
     measured = (
         metrics.where((name == "test_acc") | step.between(1, EARLY_EPOCHS))
         .groupBy("run_id")
         .agg(last(name == "test_acc").alias("test_acc"), *early)
     )
     token = F.concat_ws("=", "param_name", F.xxhash64(F.lower(F.trim("param_value"))))
-    settings = params.where(F.col("param_name").isin(*SETTINGS)).groupBy("run_id").agg(F.collect_list(token).alias("tokens"))
-    features = filter_active_runs(runs).select("run_id").join(measured, "run_id", "left").join(settings, "run_id", "left")
-    return features.withColumn("tokens", F.coalesce("tokens", F.array()))
+    settings = params.where(F.col("param_name").isin(*SETTINGS))
+    return (
+        filter_active_runs(runs)
+        .select("run_id")
+        .join(measured, "run_id", "left")
+        .join(settings.groupBy("run_id").agg(F.collect_list(token).alias("tokens")), "run_id", "left")
+        .withColumn("tokens", F.coalesce("tokens", F.array()))
+    )
+
+
+def _clipped(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _encode(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the ``features`` vector, using only what the training rows show.
+
+    A diverged run must not tilt the fit, so extreme metrics are clipped. A missing one becomes the median.
+    """
+    spreads = training.agg(*(F.percentile_approx(column, [0.005, 0.5, 0.995], 1000) for column in _EARLY_METRICS))
+    cleaned = {}
+    for column, spread in zip(_EARLY_METRICS, spreads.first()):
+        if spread is not None:
+            low, median, high = spread
+            cleaned[column] = _clipped(F.coalesce(column, F.lit(median)), low, high)
+
+    usage = training.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    vocabulary = [row.token for row in usage.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
+    settings = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "settings")
+    assembler = VectorAssembler(inputCols=[*cleaned, "settings"], outputCol="features")
+    return assembler.transform(settings.transform(rows.withColumns(cleaned)))
 
 
 def predict_run_accuracy(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Learn from about 13 in 16 of the scored runs, and predict the other active runs."""
+    """Learn from the scored runs that are not held out, and predict all other active runs."""
     features = checkpoint(run_features(runs, params, metrics))
-    is_training = F.col("test_acc").isNotNull() & ~F.substring(F.md5("run_id"), 1, 1).isin("0", "1", "2")
-    training = features.where(is_training)
-
-    quantiles = (F.percentile_approx(column, [0.005, 0.5, 0.995], 1000).alias(column) for column in _EARLY)
-    profile = training.agg(F.avg(_clipped(F.col("test_acc"), 0.0, 1.0)).alias("mean"), *quantiles).first()
-    common = training.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row.token for row in common.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
-
-    # A diverged run must not tilt the fit, so extremes are clipped; a missing value becomes the median.
-    known = {column: profile[column] for column in _EARLY if profile[column]}
-    encoded = features.withColumns(
-        {
-            column: _clipped(F.coalesce(column, F.lit(median)), low, high)
-            for column, (low, median, high) in known.items()
-        }
-    )
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "settings").transform(encoded)
-    encoded = VectorAssembler(inputCols=[*known, "settings"], outputCol="features").transform(encoded)
-
-    if profile["mean"] is None:
+    is_training = F.col("test_acc").isNotNull() & ~F.substring(F.md5("run_id"), 1, 1).isin(*HELD_OUT_DIGITS)
+    if features.where(is_training).isEmpty():
         predicted = features.withColumn("prediction", F.lit(0.5))
     else:
+        encoded = _encode(features, features.where(is_training))
         labelled = encoded.where(is_training).withColumn("label", _clipped(F.col("test_acc"), 0.0, 1.0))
         predicted = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(labelled).transform(encoded)
     prediction = _clipped(F.col("prediction"), 0.0, 1.0).alias("predicted_test_acc")
     return predicted.where(~is_training).select("run_id", "test_acc", prediction)
-
-
-def _clipped(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.functions.numbers import finite_or_null, is_finite
@@ -63,17 +63,25 @@ def _experiment_of_active_run(runs: DataFrame) -> DataFrame:
 def learning_curves(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     """The mean and range of each epoch metric at each step, over an experiment's active runs."""
     steps = standing_values(metrics, **{name: name for name in EPOCH_METRICS})
+
+    def summary(metric: str) -> Column:
+        value = finite_or_null(F.col(metric))
+        return F.struct(
+            F.lit(metric).alias("metric_name"),
+            "step",
+            F.count(value).alias("n_runs"),
+            F.avg(value).alias("mean_value"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+
+    # The four metrics of a step travel as one row through both shuffles.
     return (
         lookup(steps, _experiment_of_active_run(runs), ["run_id"], keys_like=metrics)
-        .unpivot(["experiment_id", "step"], list(EPOCH_METRICS), "metric_name", "value")
-        .where(is_finite(F.col("value")))
-        .groupBy("experiment_id", "metric_name", "step")
-        .agg(
-            F.count("*").alias("n_runs"),
-            F.avg("value").alias("mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+        .groupBy("experiment_id", "step")
+        .agg(F.array(*map(summary, EPOCH_METRICS)).alias("summaries"))
+        .select("experiment_id", F.inline("summaries"))
+        .where(F.col("n_runs") > 0)
     )
 
 

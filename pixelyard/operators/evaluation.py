@@ -9,13 +9,13 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelyard.functions.inference import linear_scores
+from pixelyard.functions.inference import model_scores
 from pixelyard.functions.pictures import PictureFunctions
 from pixelyard.functions.scores import argmax_class, class_label
-from pixelyard.learning.linear import LinearModel, ModelError, ModelInput
+from pixelyard.learning.models import LinearModel, Model, ModelError, ModelInput
 from pixelyard.operators.images import sound_pictures, split_pictures
 from pixelyard.operators.ordered import OrderedGroups, first_rows, group_size, position
-from pixelyard.operators.partitioning import gathered, lookup, spread
+from pixelyard.operators.partitioning import gathered, lookup, spread, with_costly_column
 from pixelyard.schemas import LABELS
 from pixelyard.session import checkpoint, local_frame, materialize
 
@@ -30,24 +30,25 @@ def fitted_values(pictures: DataFrame, shape: ModelInput) -> Column:
     return PictureFunctions(pictures.sparkSession).model_input(F.col("image"), shape.height, shape.width)
 
 
-def _with_prediction(rows: DataFrame, values: Column, uri: Column, models: Mapping[str, LinearModel]) -> DataFrame:
-    scored = rows.withColumn("scores", linear_scores(values, uri, models)[0])
+def _with_prediction(fitted: DataFrame, uri: Column, models: Mapping[str, Model]) -> DataFrame:
+    """Replace ``values`` by what the model makes of them."""
+    scored = with_costly_column(fitted, "scores", model_scores(F.col("values"), uri, models)[0]).drop("values")
     class_id = argmax_class(F.col("scores"))
     return scored.withColumns({"class_id": class_id, "predicted_label": class_label(class_id)})
 
 
-def classify_pictures(pictures: DataFrame, model: LinearModel) -> DataFrame:
-    """Add ``scores``, ``class_id`` and ``predicted_label`` for each sound ``image``, whatever its size."""
+def classify_pictures(pictures: DataFrame, model: Model) -> DataFrame:
+    """Replace each sound ``image``, whatever its size, by ``scores``, ``class_id`` and ``predicted_label``."""
     # Dropping the picture first keeps full-size pixels out of the rows that wait for Python's answer.
-    fitted = pictures.withColumn("values", fitted_values(pictures, model.input)).drop("image")
-    return _with_prediction(fitted, F.col("values"), F.lit(""), {"": model}).drop("values")
+    fitted = with_costly_column(pictures, "values", fitted_values(pictures, model.input)).drop("image")
+    return _with_prediction(fitted, F.lit(""), {"": model})
 
 
 def _is_correct() -> Column:
     return F.col("predicted_label") == F.col("label")
 
 
-def confusion_matrix(pictures: DataFrame, model: LinearModel) -> DataFrame:
+def confusion_matrix(pictures: DataFrame, model: Model) -> DataFrame:
     """Given labels, known to the model or not, against predicted ones.
 
     Where the two agree, ``share_of_label`` is recall and ``share_of_predicted`` is precision.
@@ -67,7 +68,7 @@ def confusion_matrix(pictures: DataFrame, model: LinearModel) -> DataFrame:
     )
 
 
-def worst_predictions(pictures: DataFrame, model: LinearModel, places: int = 20) -> DataFrame:
+def worst_predictions(pictures: DataFrame, model: Model, places: int = 20) -> DataFrame:
     """Per label, the pictures that the model gets wrong by the widest margin. Many are mislabelled."""
     scores = F.col("scores")
     margin = F.abs(scores[0] - F.array_max(F.slice(scores, 2, F.array_size(scores))))
@@ -77,7 +78,7 @@ def worst_predictions(pictures: DataFrame, model: LinearModel, places: int = 20)
     return worst.select("label", "place", "image_id", "margin")
 
 
-def sampled_accuracy(pictures: DataFrame, model: LinearModel, sample_size: int = 1000, seed: int = 7) -> DataFrame:
+def sampled_accuracy(pictures: DataFrame, model: Model, sample_size: int = 1000, seed: int = 7) -> DataFrame:
     """Accuracy per label on a uniform sample of exact size: the pictures whose ids hash lowest."""
     draw = F.xxhash64("image_id", F.lit(seed)).alias("draw")
     candidates = checkpoint(gathered(sound_pictures(pictures, LABELS).select("label", "image_id", draw)))
@@ -108,16 +109,16 @@ def evaluate_model_versions(
     return lookup(named, counts, ["model_uri"]).select("model_name", "version", *counts.columns[1:], accuracy)
 
 
-def _count_correct(split: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+def _count_correct(split: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Score every picture by a few models in one scan."""
     inputs = (
         F.struct(F.lit(uri).alias("model_uri"), fitted_values(split, model.input).alias("values"))
         for uri, model in models.items()
     )
     # In one projection, models of equal size share one resize.
-    fitted = split.select("split", "label", F.array(*inputs).alias("inputs")).select("split", "label", F.inline_outer("inputs"))
+    fitted = split.select("split", "label", F.array(*inputs).alias("inputs"))
     return (
-        _with_prediction(fitted, F.col("values"), F.col("model_uri"), models)
+        _with_prediction(fitted.select("split", "label", F.inline_outer("inputs")), F.col("model_uri"), models)
         .groupBy("model_uri", "split")
         .agg(F.count("*").alias("n_images"), F.count_if(_is_correct()).alias("n_correct"))
     )

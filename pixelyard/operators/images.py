@@ -23,7 +23,8 @@ def decode_images(files: DataFrame) -> DataFrame:
     content = F.col("content")
     decoded = with_costly_column(files, "image", PictureFunctions(files.sparkSession).decode(content))
     failed = F.col("image").isNull()
-    return decoded.withColumns({"format": F.when(~failed, content_format(content)), "error": F.when(failed, UNDECODABLE)})
+    outcome = {"format": F.when(~failed, content_format(content)), "error": F.when(failed, UNDECODABLE)}
+    return decoded.withColumns(outcome)
 
 
 def flag_bad_images(files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.functions.paths import IMAGE_ROOT, NAME_TOKEN, is_accepted_name, to_mount_path
@@ -14,12 +14,19 @@ FILE_KEY = ("env", "label", "name")
 
 def labelled_files(files: DataFrame, root: str = IMAGE_ROOT) -> DataFrame:
     """The rows of a file table that lie at exactly ``<root>/<label>/<name>``, for any ``{env}`` in the root."""
-    if root.count("{env}") != 1:
-        raise ValueError(f"The root must hold {{env}} once, got {root!r}")
+    folders = root.rstrip("/").split("/")
+    if folders.count("{env}") != 1:
+        raise ValueError(f"One folder of the root must be {{env}}, got {root!r}")
     before, after = root.rstrip("/").split("{env}")
-    layout = rf"\A\Q{before}\E([^/]+)\Q{after}\E/([^/]+)/([^/]+)\z"
+    layout = rf"\A\Q{before}\E[^/]+\Q{after}\E/[^/]+/[^/]+\z"
+
+    def piece(from_end: int) -> Column:
+        return F.substring_index(F.substring_index("path", "/", -from_end), "/", 1)
+
     return files.where(F.col("path").startswith(before) & F.col("path").rlike(layout)).select(
-        *(F.regexp_extract("path", layout, group).alias(name) for group, name in enumerate(FILE_KEY, 1)),
+        piece(len(folders) - folders.index("{env}") + 2).alias("env"),
+        piece(2).alias("label"),
+        piece(1).alias("name"),
         "path",
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         "modified_at",

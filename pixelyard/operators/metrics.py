@@ -41,13 +41,22 @@ def latest_values(metrics: DataFrame, **columns: str) -> DataFrame:
     return _last_values(metrics, ["run_id"], ["step", "logged_at"], columns)
 
 
+def steps_in_words(metrics: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per run, metric and span of 64 steps: the number of distinct steps in ``n_steps``, and any aggregates.
+
+    A span's steps are the bits of one word, so counting them shuffles a row per span and not per step.
+    """
+    word = F.bit_or(F.expr("shiftleft(1L, int(step & 63))"))
+    spans = metrics.groupBy("run_id", "metric_name", F.shiftright("step", 6))
+    return spans.agg(F.bit_count(word).alias("n_steps"), *aggregates)
+
+
 def latest_metrics(metrics: DataFrame) -> DataFrame:
     """The latest row of every run and metric, with the number of distinct steps in ``n_steps``."""
-    standing = F.max(F.struct("logged_at", "metric_value")).alias("standing")
-    steps = metrics.groupBy("run_id", "metric_name", "step").agg(standing)
     return (
-        steps.groupBy("run_id", "metric_name")
-        .agg(F.max(F.struct("step", "standing.*")).alias("latest"), F.count("*").alias("n_steps"))
+        steps_in_words(metrics, F.max(F.struct("step", "logged_at", "metric_value")).alias("latest"))
+        .groupBy("run_id", "metric_name")
+        .agg(F.max("latest").alias("latest"), F.sum("n_steps").alias("n_steps"))
         .select("run_id", "metric_name", "latest.step", "latest.metric_value", "latest.logged_at", "n_steps")
     )
 

@@ -12,7 +12,7 @@ from pixelyard.functions.inference import channel_histograms
 from pixelyard.functions.replies import response_classes
 from pixelyard.functions.scores import class_label
 from pixelyard.functions.times import millis_between, seconds_between, week_start
-from pixelyard.learning.linear import ServedModel
+from pixelyard.learning.models import ServedModel
 from pixelyard.operators import scoring
 from pixelyard.operators.evaluation import fitted_values
 from pixelyard.operators.images import sound_pictures
@@ -57,7 +57,8 @@ def input_drift(requests: DataFrame, pictures: DataFrame, served: ServedModel) -
     def per_channel(rows: DataFrame, *group: str) -> DataFrame:
         channels = rows.select(*group, F.posexplode_outer("histograms").alias("channel", "histogram"))
         counts = F.array(*(F.sum(F.col("histogram")[at]) for at in range(DRIFT_BINS)))
-        totals = [F.count("*").alias("n_rows"), counts.alias("counts"), F.sum(F.col("histogram")[DRIFT_BINS]).alias("sum")]
+        total = F.sum(F.col("histogram")[DRIFT_BINS])
+        totals = [F.count("*").alias("n_rows"), counts.alias("counts"), total.alias("sum")]
         return channels.where(F.col("channel").isNotNull()).groupBy(*group, "channel").agg(*totals)
 
     def shares(counts: Column) -> Column:
@@ -144,7 +145,8 @@ def request_traffic(requests: DataFrame) -> DataFrame:
     }
     month = F.trunc(F.col("sent_at").cast("date"), "month").alias("month")
     monthly = requests.groupBy("model_name", month).agg(
-        F.count("*").alias("n_rows"), *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items())
+        F.count("*").alias("n_rows"),
+        *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
     return (

@@ -13,7 +13,7 @@ from pixelyard.session import checkpoint, materialize
 HOT_KEY_PROBE = 0.01
 # The pieces of a hot key are hashed to partitions, so they must be small enough to share one.
 PIECES_PER_PARTITION = 4
-# Metadata for a column that tasks load themselves: it is far larger than the plan suggests, and evenly dealt out.
+# Metadata for a column that evenly loaded tasks read or make themselves, and that is larger than the plan suggests.
 ALREADY_SPREAD = {"pixelyard.spread": True}
 
 

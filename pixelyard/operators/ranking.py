@@ -83,7 +83,7 @@ def best_run_timeline(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     records = by_end.scan(previous=running_max(accuracy).before()).rows
     records = records.where(F.col("previous").isNull() | (accuracy > F.col("previous")))
     # Records rise strictly, so each is the previous one of at most one other.
-    broken = records.select("experiment_id", F.col("previous").alias("test_acc"), F.col("held_from").alias("held_until"))
+    broken = records.selectExpr("experiment_id", "previous AS test_acc", "held_from AS held_until")
     return records.join(broken, ["experiment_id", "test_acc"], "left").select(
         "experiment_id", "run_id", "test_acc", "held_from", "held_until", (accuracy - F.col("previous")).alias("gain")
     )

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from pixelyard.functions import payloads
 from pixelyard.functions.arrays import array_sum
-from pixelyard.functions.pictures import is_sound
+from pixelyard.functions.pictures import PictureFunctions, is_sound
 from pixelyard.functions.replies import decode_response
 from pixelyard.functions.scores import class_label
 from pixelyard.operators.images import sound_pictures
 from pixelyard.operators.ordered import OrderedGroups, position
-from pixelyard.operators.partitioning import gathered, spread, with_costly_column
+from pixelyard.operators.partitioning import ALREADY_SPREAD, gathered, spread, with_costly_column
 from pixelyard.session import checkpoint
 
 
@@ -28,7 +28,8 @@ def once_per_request(rows: DataFrame) -> DataFrame:
 def encode_requests(pictures: DataFrame) -> DataFrame:
     """Every picture's single-picture request; null for a picture that is not sound."""
     image = F.col("image")
-    return spread(pictures).select("image_id", F.when(is_sound(image), payloads.encode_request(image)).alias("payload"))
+    payload = payloads.encode_request(PictureFunctions(pictures.sparkSession), F.when(is_sound(image), image))
+    return spread(pictures).select("image_id", payload.alias("payload", metadata=ALREADY_SPREAD))
 
 
 def encode_batch_requests(pictures: DataFrame, batch_size: int = 4) -> DataFrame:
@@ -47,7 +48,7 @@ def encode_batch_requests(pictures: DataFrame, batch_size: int = 4) -> DataFrame
         *size,
         F.array_size("members").alias("n_images"),
         F.array_join(F.col("members.image_id").cast("array<string>"), ",").alias("image_ids"),
-        payloads.encode_batch_request(F.col("members.image")).alias("payload"),
+        payloads.encode_batch_request(PictureFunctions(pictures.sparkSession), F.col("members.image")).alias("payload"),
     )
 
 

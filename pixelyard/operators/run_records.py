@@ -7,13 +7,11 @@ location. Results with the same ``run_id`` are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelyard.operators.metrics import ACTIVE
+from pixelyard.operators.metrics import ACTIVE, steps_in_words
 from pixelyard.operators.partitioning import lookup
 from pixelyard.schemas import EPOCH_METRICS, PARAMS
 
@@ -32,18 +30,20 @@ def names_experiment() -> Column:
 
 
 def _has_params(keys: Sequence[str]) -> Column:
-    return reduce(and_, (F.col("params")[key].isNotNull() for key in keys))
+    return F.forall(F.lit(list(keys)), lambda key: F.col("params")[key].isNotNull())
 
 
-def _epoch_values(history_list: str) -> Column:
-    """One list of the history, cut to the number of epochs, which ``accuracy`` sets."""
-    return F.slice(F.col("history")[history_list], 1, F.array_size("history.accuracy"))
+def _curves() -> Column:
+    """A map from each epoch metric to its values, cut to the number of epochs, which ``accuracy`` sets."""
+    lists = F.array(*(f"history.{name}" for name in EPOCH_METRICS.values()))
+    cut = F.transform(lists, lambda values: F.slice(values, 1, F.array_size("history.accuracy")))
+    return F.map_from_arrays(F.lit(list(EPOCH_METRICS)), cut)
 
 
 def _has_history() -> Column:
     epochs = F.array_size("history.accuracy")
-    filled = (F.array_size(F.array_compact(_epoch_values(name))) == epochs for name in EPOCH_METRICS.values())
-    return F.coalesce(reduce(and_, filled), F.lit(False))
+    filled = F.forall(F.map_values(_curves()), lambda curve: F.array_size(F.array_compact(curve)) == epochs)
+    return F.coalesce(filled, F.lit(False))
 
 
 def result_problem(keys: Sequence[str] = PARAMS) -> Column:
@@ -59,9 +59,11 @@ def project_run_params(
     results: DataFrame, keys: Sequence[str] = PARAMS, framework: str = DEFAULT_FRAMEWORK
 ) -> DataFrame:
     """One record per listed setting, and one for the framework, for each result that has all the settings."""
-    values = {key: F.col("params")[key] for key in keys} | {"framework": F.lit(framework)}
-    records = [F.struct(F.lit(name).alias("param_name"), value.alias("param_value")) for name, value in values.items()]
-    return results.where(_has_params(keys)).select("run_id", F.inline(F.array(*records)))
+    name = F.col("param_name")
+    value = F.when(name == "framework", framework).otherwise(F.col("params")[name])
+    names = F.explode(F.lit(list(dict.fromkeys([*keys, "framework"]))))
+    listed = results.where(_has_params(keys)).withColumn("param_name", names)
+    return listed.select("run_id", name, value.alias("param_value"))
 
 
 def _measured(results: DataFrame) -> DataFrame:
@@ -70,13 +72,9 @@ def _measured(results: DataFrame) -> DataFrame:
 
 def explode_epoch_metrics(results: DataFrame) -> DataFrame:
     """Four records per epoch, from step 1, for each result with a full history and a test accuracy."""
-    curves = [
-        F.struct(F.lit(metric).alias("metric_name"), _epoch_values(history_list).alias("curve"))
-        for metric, history_list in EPOCH_METRICS.items()
-    ]
     return (
         _measured(results)
-        .select("run_id", F.inline(F.array(*curves)))
+        .select("run_id", F.explode(_curves()).alias("metric_name", "curve"))
         .select("run_id", "metric_name", F.posexplode("curve").alias("epoch", "metric_value"))
         .select("run_id", "metric_name", (F.col("epoch") + 1).cast("bigint").alias("step"), "metric_value")
     )
@@ -119,11 +117,9 @@ def run_records(results: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def run_inventory(experiments: DataFrame, runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every run with its experiment's name, its status and how many settings and metric steps it has."""
-    steps = metrics.select("run_id", "metric_name", "step").distinct()
-    records = steps.select("run_id", F.lit(True).alias("is_metric")).union(params.select("run_id", F.lit(False)))
-    counts = records.groupBy("run_id").agg(
-        F.count_if(~F.col("is_metric")).alias("n_params"), F.count_if("is_metric").alias("n_metrics")
-    )
+    steps = steps_in_words(metrics).select("run_id", F.lit(0).alias("n_params"), "n_steps")
+    records = steps.union(params.select("run_id", F.lit(1), F.lit(0)))
+    counts = records.groupBy("run_id").agg(F.sum("n_params").alias("n_params"), F.sum("n_steps").alias("n_metrics"))
     names = experiments.select("experiment_id", "exp_name")
     named = lookup(runs.select("run_id", "experiment_id", "status"), names, ["experiment_id"], "left")
     return named.select("run_id", "exp_name", "status").join(counts, "run_id", "left").fillna(0)

@@ -6,18 +6,19 @@ against that size. *Answering* runs the model. A bad request gets an error code
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.functions.arrays import array_sum, bind, chunks
-from pixelyard.functions.inference import Loader, linear_scores, loaded_scores
+from pixelyard.functions.inference import model_scores
 from pixelyard.functions.payloads import channels_first, number_depth, read_tensor
 from pixelyard.functions.replies import encode_response
 from pixelyard.functions.scores import argmax_class, decision_margin
-from pixelyard.learning.linear import LinearModel, ModelInput, ServedModel
+from pixelyard.learning.models import LinearModel, ModelInput, ServedModel
 from pixelyard.operators.images import BAD_IMAGE
 from pixelyard.operators.partitioning import fits_broadcast, lookup, spread, with_costly_column
 from pixelyard.operators.requests import decode_replies, encode_requests, once_per_request, one_row_per_class
@@ -27,21 +28,21 @@ from pixelyard.schemas import BATCH_FRAMEWORK
 UNKNOWN_MODEL, BAD_PAYLOAD, BAD_SHAPE, MODEL_ERROR = "unknown_model", "bad_payload", "bad_shape", "model_error"
 
 
-def _route_by_name(requests: DataFrame, routes: Mapping[str, Mapping[str, object]]) -> DataFrame:
-    """The requests for these names, with each name's values as constants that Spark can fold."""
-    name = F.col("model_name")
-    choices = {key: F.struct(*(F.lit(value).alias(k) for k, value in route.items())) for key, route in routes.items()}
-    _, route = choices.popitem()
-    for key, choice in choices.items():
-        route = F.when(name == key, choice).otherwise(route)
-    addressed = spread(requests.where(name.isin(*routes)))
-    return addressed.withColumn("route", route).select(*requests.columns, "route.*")
+def route_to_models(requests: DataFrame, models: Sequence[ServedModel]) -> DataFrame:
+    """Route the requests that name one of these models, and leave out the others.
 
+    The routes are constants, so Spark drops the validation steps that these models do not need.
+    """
 
-def route_to_models(requests: DataFrame, models: Sequence[ServedModel]) -> DataFrame:
-    """Route the requests that name one of the loaded models, and leave out the others."""
-    routes = {one.name: {"version": one.version, "model_uri": one.uri, **asdict(one.model.input)} for one in models}
-    return _route_by_name(requests, routes)
+    def constants(served: ServedModel) -> Column:
+        route = {"version": served.version, "model_uri": served.uri, **asdict(served.model.input)}
+        return F.struct(*(F.lit(value).alias(column) for column, value in route.items()))
+
+    name, route = F.col("model_name"), constants(models[0])
+    for served in models[1:]:
+        route = F.when(name == served.name, constants(served)).otherwise(route)
+    addressed = spread(requests.where(name.isin([served.name for served in models])))
+    return addressed.withColumn("route", route).select(*requests.columns, "route.*")
 
 
 def _is_loadable() -> Column:
@@ -70,34 +71,44 @@ def validate(routed: DataFrame) -> DataFrame:
     or that a value is null. Batch models take a list of pictures. Other models take one picture, which may
     leave out the channel level if they have one channel.
     """
-    payload, tensor, channels = F.col("payload"), F.col("tensor"), F.col("channels")
-    batched = F.col("framework") == BATCH_FRAMEWORK
-    single = F.coalesce(read_tensor(payload, 3), F.when(channels == 1, read_tensor(payload, 2)))
-    parsed = with_costly_column(routed, "tensor", F.when(batched, read_tensor(payload, 4)).when(~batched, single))
+    kept = [name for name in routed.columns if name not in ("payload", "framework", "height", "width", "channels")]
+    return with_costly_column(routed, "findings", _findings()).select(*kept, "findings.*")
 
-    picture_shape = F.slice(F.array_append(tensor["shape"], 1), F.when(batched, 2).otherwise(1), 3)
-    fits = picture_shape == F.array("height", "width", "channels")
+
+@cache
+def _findings() -> Column:
+    """The struct of what validation finds. It is built once, since streams use it in every batch."""
+    payload, channels = F.col("payload"), F.col("channels")
+    batched = F.col("framework") == BATCH_FRAMEWORK
     depths = F.when(batched, F.lit([0, 4])).when(channels == 1, F.lit([0, 2, 3])).otherwise(F.lit([0, 3]))
-    error = (
-        F.when(F.col("framework").isNull(), UNKNOWN_MODEL)
-        .when(tensor.isNotNull(), F.when(~fits, BAD_SHAPE))
-        .when(F.array_contains(depths, number_depth(payload)), BAD_SHAPE)
-        .otherwise(BAD_PAYLOAD)
-    )
-    n_images = F.when(fits, F.when(batched, tensor["shape"][0]).otherwise(1))
-    checked = parsed.withColumns({"values": F.when(fits, tensor["values"]), "n_images": n_images, "error": error})
-    return checked.drop("payload", "tensor", "framework", "height", "width", "channels")
+
+    def judge(tensor: Column) -> Column:
+        # The 1 stands for a channel level that was left out; otherwise it is cut off again.
+        picture_shape = F.slice(F.array_append(tensor["shape"], 1), F.when(batched, 2).otherwise(1), 3)
+        fits = picture_shape == F.array("height", "width", "channels")
+        error = (
+            F.when(F.col("framework").isNull(), UNKNOWN_MODEL)
+            .when(tensor.isNotNull(), F.when(~fits, BAD_SHAPE))
+            .when(F.array_contains(depths, number_depth(payload)), BAD_SHAPE)
+            .otherwise(BAD_PAYLOAD)
+        )
+        n_images = F.when(fits, F.when(batched, tensor["shape"][0]).otherwise(1)).alias("n_images")
+        return F.struct(F.when(fits, tensor["values"]).alias("values"), n_images, error.alias("error"))
+
+    single = F.coalesce(read_tensor(payload, 3), F.when(channels == 1, read_tensor(payload, 2)))
+    return bind(F.when(batched, read_tensor(payload, 4)).when(~batched, single), judge)
 
 
-def _answers(scored: DataFrame) -> DataFrame:
-    answers = once_per_request(scored.drop("values", "model_uri"))
-    return answers.withColumn("class_ids", F.transform("scores", argmax_class))
+def _answers(checked: DataFrame, scores: Column) -> DataFrame:
+    scored = checked.withColumn("scores", scores).drop("values", "model_uri")
+    error = F.coalesce("error", F.when(F.col("scores").isNull(), MODEL_ERROR))
+    return once_per_request(scored).withColumns({"error": error, "class_ids": F.transform("scores", argmax_class)})
 
 
 def answer_requests(requests: DataFrame, models: Sequence[ServedModel]) -> DataFrame:
     """One row per request for these models: ``version``, ``error``, and per picture ``scores`` and ``class_ids``."""
-    scores = linear_scores(F.col("values"), F.col("model_uri"), {one.uri: one.model for one in models})
-    return _answers(validate(route_to_models(requests, models)).withColumn("scores", scores))
+    scores = model_scores(F.col("values"), F.col("model_uri"), {served.uri: served.model for served in models})
+    return _answers(validate(route_to_models(requests, models)), scores)
 
 
 def answer_routed(routed: DataFrame, artifacts: DataFrame) -> DataFrame:
@@ -108,10 +119,10 @@ def answer_routed(routed: DataFrame, artifacts: DataFrame) -> DataFrame:
     checked, loadable = validate(routed), artifacts.where(_is_loadable())
     if fits_broadcast(artifacts):
         models = {artifact.model_uri: LinearModel.from_artifact(artifact) for artifact in loadable.collect()}
-        return _answers(checked.withColumn("scores", linear_scores(F.col("values"), F.col("model_uri"), models)))
+        return _answers(checked, model_scores(F.col("values"), F.col("model_uri"), models))
     joined = lookup(checked, loadable, ["model_uri"], "left", keys_like=routed)
     pictures = chunks(F.col("values"), F.array_size(F.col("weights")[0]))
-    return _answers(joined.select(*checked.columns, F.transform(pictures, _joined_scores).alias("scores")))
+    return _answers(joined, F.transform(pictures, _joined_scores)).drop(*artifacts.columns)
 
 
 def _joined_scores(picture: Column) -> Column:
@@ -146,15 +157,6 @@ def score_as_of_version(requests: DataFrame, versions: DataFrame, artifacts: Dat
     return rows.select("request_id", "pos", "model_name", "version", outcome.alias("outcome"), "class_id")
 
 
-def answer_with_loader(
-    requests: DataFrame, name: str, version: int, location: str, loader: Loader, shape: ModelInput
-) -> DataFrame:
-    """Like ``answer_requests``, with a user's own model. A request on which it fails gets ``model_error``."""
-    checked = validate(_route_by_name(requests, {name: {"version": version, **asdict(shape)}}))
-    scored = checked.withColumn("scores", loaded_scores(F.col("values"), location, loader, shape))
-    return _answers(scored.withColumn("error", F.coalesce("error", F.when(F.col("scores").isNull(), MODEL_ERROR))))
-
-
 def with_reply_body(answers: DataFrame, shape: ModelInput) -> DataFrame:
     """Add the ``body`` that the caller gets back."""
     return answers.withColumn("body", encode_response(F.col("class_ids"), F.col("error"), shape.takes_batches))

@@ -28,10 +28,15 @@ REPORT_FOLDER = "_preparation"
 
 
 class Preparation(NamedTuple):
-    """A row per file with its split and status, and a row per label with the sizes of its splits."""
+    """A row per file with its split and status, and a row per label with the sizes of its splits.
+
+    When the collection has changed since an earlier run into the same output, some files change their
+    split. Nothing is deleted, so ``stale`` lists the old copies, which must go before training reads the tree.
+    """
 
     files: DataFrame
     counts: DataFrame
+    stale: DataFrame
 
 
 def _split_files(labelled: DataFrame, env: str | None, labels: Sequence[str], rule: SplitRule) -> DataFrame:
@@ -82,8 +87,10 @@ def preprocess_images(
     if env is None and "{env}" not in output_root:
         raise ValueError("Environments would overwrite each other's files; put {env} in the output root")
     report = write_prepared_files(_split_files(labelled, env, labels, rule), output_root, size)
-    files = publish(report, f"{report_root}/files")
-    return Preparation(files, publish(split_counts(files, rule), f"{report_root}/counts"))
+    reports = Table(labelled.sparkSession, f"{report_root}/files", report.schema)
+    files = reports.replace(report)
+    stale = reports.history().select("env", "out_path").dropna().subtract(files.select("env", "out_path"))
+    return Preparation(files, publish(split_counts(files, rule), f"{report_root}/counts"), stale)
 
 
 def preprocess_folders(
@@ -156,7 +163,8 @@ def write_split_images(
 
 def read_written_images(report: DataFrame, output_root: str) -> DataFrame:
     """The written files of a ``write_split_images`` report, read back and decoded."""
-    written = report.where(F.col("status") == WRITTEN).withColumn("path", F.concat_ws("/", F.lit(output_root), "out_path"))
+    path = F.concat_ws("/", F.lit(output_root), "out_path")
+    written = report.where(F.col("status") == WRITTEN).withColumn("path", path)
     return decode_images(with_content(written))
 
 

@@ -1,28 +1,29 @@
-"""Batch scoring jobs. A missing or unloadable model fails a job; a bad request or file never does."""
+"""Batch scoring jobs. A missing or unloadable model fails a job; a bad request or file never does.
 
-from __future__ import annotations
+Pass ``NetworkFiles`` as the artifacts to score with a saved network of your own. A request on which that
+network fails gets ``model_error`` and affects no other.
+"""
 
-import posixpath
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelyard.functions.inference import Loader
-from pixelyard.learning.linear import ModelError, ModelInput, ServedModel
+from pixelyard.learning.models import ModelError, ServedModel
 from pixelyard.operators import scoring
 from pixelyard.operators.evaluation import classify_pictures
 from pixelyard.operators.images import decode_images
 from pixelyard.operators.partitioning import gathered, spread
 from pixelyard.operators.requests import once_per_request, one_row_per_class
 from pixelyard.schemas import BATCH_MODEL, SINGLE_MODEL
-from pixelyard.sources.registry import find_version, load_model
+from pixelyard.sources.registry import Artifacts, load_model
 from pixelyard.sources.table import Table, publish
 
 
 def score_images(
     requests: DataFrame,
     versions: DataFrame,
-    artifacts: DataFrame,
+    artifacts: Artifacts,
     root: str,
     model_name: str = SINGLE_MODEL,
     version: int | None = None,
@@ -38,7 +39,7 @@ def score_images(
 def score_batches(
     requests: DataFrame,
     versions: DataFrame,
-    artifacts: DataFrame,
+    artifacts: Artifacts,
     root: str,
     model_name: str = BATCH_MODEL,
     version: int | None = None,
@@ -50,30 +51,12 @@ def score_batches(
     return one_row_per_class(replies).select("request_id", "pos", "version", "class_id", "label", "error")
 
 
-def score_with_user_model(
-    requests: DataFrame,
-    versions: DataFrame,
-    model_root: str,
-    model_name: str,
-    loader: Loader,
-    shape: ModelInput,
-    version: int | None = None,
-) -> DataFrame:
-    """Score a name's requests with the user's own saved network, one row per picture.
-
-    The registry gives the version's ``model_uri``, which is relative to ``model_root`` unless it is a full
-    path or URI. ``loader`` opens it in each task; see ``learning.loaders``.
-    """
-    found = find_version(versions, model_name, version)
-    location = found.model_uri if ":/" in found.model_uri else posixpath.join(model_root, found.model_uri)
-    answers = scoring.answer_with_loader(requests, model_name, found.version, location, loader, shape)
-    return one_row_per_class(answers).select("request_id", "pos", "version", "class_id", "label", "error")
-
-
 def score_image_files(files: DataFrame, served: ServedModel, root: str) -> DataFrame:
     """Decode, resize and classify every file into a table at ``root``. A bad file has a row with its error."""
     decoded = decode_images(spread(files)).select("path", "image", "error")
-    predictions = classify_pictures(decoded, served.model).withColumn("version", F.lit(served.version))
+    error = F.coalesce("error", F.when(F.col("class_id").isNull(), scoring.MODEL_ERROR))
+    predictions = classify_pictures(decoded, served.model)
+    predictions = predictions.withColumns({"version": F.lit(served.version), "error": error})
     return publish(gathered(predictions.select("path", "version", "predicted_label", "error")), root)
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pixelyard.functions.numbers import nan_to_null
 from pixelyard.learning.examples import sharded
-from pixelyard.learning.logistic import FRAMEWORK, GRADIENT_DESCENT, Fit, LogisticSettings, fit_logistic
 from pixelyard.learning.loaders import network_bytes
+from pixelyard.learning.logistic import FRAMEWORK, GRADIENT_DESCENT, Fit, LogisticSettings, fit_logistic
 from pixelyard.learning.network import NetworkSettings
 from pixelyard.learning.neural import fit_network
 from pixelyard.operators.evaluation import classify_pictures
@@ -50,7 +50,9 @@ def _save(fits: Sequence[Fit], workspace: Workspace, exp_name: str, run_ids: Seq
     return workspace.results.append(local_frame(workspace.spark, rows, TABLES["training_results"]), tag)
 
 
-def train_baseline(pictures: DataFrame, workspace: Workspace, exp_name: str = "baseline", epochs: int = 20) -> DataFrame:
+def train_baseline(
+    pictures: DataFrame, workspace: Workspace, exp_name: str = "baseline", epochs: int = 20
+) -> DataFrame:
     """Fit the reproducible baseline by plain gradient descent, and return its training result."""
     split = spread(sound_pictures(pictures, LABELS)).withColumn("split", split_by_id())
     with sharded(split, "image_id", *INPUT_SIZE) as examples:
@@ -138,7 +140,8 @@ def train_release_score(labelled: DataFrame, root: str, job_id: str, env: str =
         registered = workspace.registry.versions.read().where(F.col("run_id") == run_id).first()
         served = workspace.registry.load(registered.model_name, registered.version)
         scored = classify_pictures(prepared.where(F.col("split") == TEST), served.model)
-        predictions.replace(scored.withColumns({"model_name": F.lit(served.name), "version": F.lit(served.version)}), tag)
+        source = {"model_name": F.lit(served.name), "version": F.lit(served.version)}
+        predictions.replace(scored.withColumns(source), tag)
     return predictions.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelyard.functions.scores import decision_margin
-from pixelyard.learning.linear import ServedModel
+from pixelyard.learning.models import ServedModel
 from pixelyard.operators import evaluation
 from pixelyard.operators.images import sound_pictures
 from pixelyard.operators.partitioning import spread

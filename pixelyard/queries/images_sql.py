@@ -32,7 +32,8 @@ ACCEPTED_FILES = f"{_WITH} SELECT env, label, name, path FROM accepted"
 MOUNTED_PATHS = "SELECT path, replace(path, 'dbfs:', '/dbfs') AS mount_path FROM image_files"
 
 INCREMENTAL_PATHS = f"""{_WITH}
-SELECT env, label, name, CASE WHEN u < 0.2 THEN 'Test' WHEN u < 0.4 THEN 'Validation' ELSE 'Train' END AS split, {_PATHS}
+SELECT env, label, name, CASE WHEN u < 0.2 THEN 'Test' WHEN u < 0.4 THEN 'Validation' ELSE 'Train' END AS split,
+       {_PATHS}
 FROM (SELECT *, ('0x' || hash[:8])::BIGINT / 2 ** 32 AS u FROM accepted)
 """
 

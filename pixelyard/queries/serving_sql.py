@@ -73,7 +73,8 @@ replies AS (
     FROM replies
 )"""
 
-_TO_LATEST = "SELECT r.*, (SELECT max(version) FROM models m WHERE m.model_name = r.model_name) AS version FROM parsed r"
+_TO_LATEST = """
+SELECT r.*, (SELECT max(version) FROM models m WHERE m.model_name = r.model_name) AS version FROM parsed r"""
 
 # The single-picture service's requests, each with the version in service around the last release.
 AROUND_LAST_RELEASE = """
@@ -132,7 +133,9 @@ CLASSES_ANSWERED = f"""WITH {_REPLIES}
 SELECT class_id, label, count(*) AS n_answers FROM answers WHERE class_id IS NOT NULL GROUP BY ALL
 """
 
-BAD_REQUESTS = f"{with_predictions()} SELECT request_id, caller_id, model_name, error FROM judged WHERE error IS NOT NULL"
+BAD_REQUESTS = f"""{with_predictions()}
+SELECT request_id, caller_id, model_name, error FROM judged WHERE error IS NOT NULL
+"""
 
 SINGLE_PREDICTIONS = f"""{with_predictions()}
 SELECT request_id, version, class_id, label, error FROM predictions WHERE model_name = 'torch-catdog-model'
@@ -153,7 +156,8 @@ _AS_OF_SENDING = """SELECT r.*, (SELECT max(version) FROM models m
 
 PAST_PREDICTIONS = f"""{with_predictions(_AS_OF_SENDING)}
 SELECT request_id, pos, model_name, version,
-       CASE WHEN error = 'unknown_model' THEN 'no_model' WHEN error IS NULL THEN 'scored' ELSE 'bad_request' END AS outcome,
+       CASE WHEN error = 'unknown_model' THEN 'no_model' WHEN error IS NULL THEN 'scored'
+            ELSE 'bad_request' END AS outcome,
        class_id
 FROM predictions
 """
@@ -199,7 +203,8 @@ WEEKLY_DRIFT = f"""{with_predictions()}, weeks AS (
     WHERE label IN ('Cat', 'Dog') GROUP BY ALL
 )
 SELECT week_start, channel, n_requests, mean_value, sum((p - q) * ln(p / q)) AS drift FROM (
-    SELECT *, (coalesce(bins[bin], 0) + 1) / (n + 8) AS p, (coalesce(base_bins[bin], 0) + 1) / (coalesce(base_n, 0) + 8) AS q
+    SELECT *, (coalesce(bins[bin], 0) + 1) / (n + 8) AS p,
+           (coalesce(base_bins[bin], 0) + 1) / (coalesce(base_n, 0) + 8) AS q
     FROM (SELECT *, unnest(range(8)) AS bin FROM weeks LEFT JOIN baseline USING (channel))
 ) GROUP BY ALL
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelyard.learning.linear import ServedModel
+from pixelyard.learning.models import ServedModel
 from pixelyard.operators.manifest import labelled_files
 from pixelyard.operators.run_records import FAILED, FINISHED, run_inventory
 from pixelyard.schemas import DEPLOYED_MODELS

@@ -39,7 +39,8 @@ def append_test_metric(spark: SparkSession, folder: str) -> DataFrame:
     """All test accuracies: those in the metric log, and those that the waiting results would add to it."""
     logged = read_table(spark, folder, "run_metrics").where(F.col("metric_name") == "test_acc").drop("logged_at")
     waiting = _distinct_results(spark, folder).where(run_records.names_experiment())
-    return run_records.append_test_metric(logged, waiting.join(read_table(spark, folder, "runs"), "run_id", "left_anti"))
+    waiting = waiting.join(read_table(spark, folder, "runs"), "run_id", "left_anti")
+    return run_records.append_test_metric(logged, waiting)
 
 
 def ensure_experiments(spark: SparkSession, folder: str) -> DataFrame:

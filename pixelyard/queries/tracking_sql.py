@@ -274,7 +274,8 @@ WITH ended AS (SELECT * FROM runs WHERE status <> 'RUNNING')
 SELECT run_id, 'unknown_run' AS problem
 FROM (SELECT run_id FROM run_params UNION SELECT run_id FROM run_metrics) ANTI JOIN runs USING (run_id)
 UNION SELECT run_id, 'missing_params' FROM ended r WHERE 8 > (
-    SELECT count(*) FROM run_params p WHERE p.run_id = r.run_id AND (param_name IN {_PARAMS} OR param_name = 'framework'))
+    SELECT count(*) FROM run_params p
+    WHERE p.run_id = r.run_id AND (param_name IN {_PARAMS} OR param_name = 'framework'))
 UNION SELECT run_id, 'no_test_acc' FROM ended ANTI JOIN (FROM run_metrics WHERE metric_name = 'test_acc') USING (run_id)
 UNION SELECT run_id, 'no_model' FROM ended WHERE model_uri IS NULL
 UNION SELECT run_id, 'uneven_epochs' FROM run_metrics WHERE metric_name IN {_CURVES}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -38,12 +37,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for data that must outlive an executor.
 
-    Only a single-process session may leave it unset, and then gets a temporary folder.
+    Only a session on one machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="pixelyard-")
     if context.getCheckpointDir() is None:
@@ -69,9 +68,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows held by the application, such as a model. Sent through Arrow, they need no Python task."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pixelyard.learning.linear import LinearModel, ModelError, ServedModel
+from pixelyard.learning.models import LinearModel, Loader, Model, ModelError, ModelInput, SavedNetwork, ServedModel
 from pixelyard.operators.versions import next_versions
 from pixelyard.schemas import TABLES
 from pixelyard.session import local_frame, run_together
@@ -17,6 +18,19 @@ from pixelyard.sources.inputs import table_path
 from pixelyard.sources.table import Table
 
 
+@dataclass(frozen=True)
+class NetworkFiles:
+    """Saved networks that a loader opens; see ``learning.loaders``. A relative ``model_uri`` is under ``root``."""
+
+    loader: Loader
+    input: ModelInput
+    root: str = ""
+
+
+# Where the registry's URIs lead: to rows of ``model_artifacts``, or to a user's own files.
+Artifacts = DataFrame | NetworkFiles
+
+
 def find_version(versions: DataFrame, name: str, version: int | None = None) -> Row:
     """The registry row of one version of a name, the latest by default."""
     rows = versions.where(F.col("model_name") == name)
@@ -35,21 +49,24 @@ def last_release(versions: DataFrame, name: str) -> tuple[int | None, Column]:
     return older.agg(F.max("version")).first()[0], F.lit(latest.registered_at.isoformat()).cast("timestamp_ntz")
 
 
-def load_artifact(artifacts: DataFrame, model_uri: str) -> LinearModel:
+def load_artifact(artifacts: Artifacts, model_uri: str) -> Model:
     """The model saved under a URI."""
+    if isinstance(artifacts, NetworkFiles):
+        location = model_uri if ":/" in model_uri else posixpath.join(artifacts.root, model_uri)
+        return SavedNetwork(artifacts.input, location, artifacts.loader)
     artifact = artifacts.where(F.col("model_uri") == model_uri).first()
     if artifact is None:
         raise ModelError(f"No model is saved at {model_uri}")
     return LinearModel.from_artifact(artifact)
 
 
-def load_model(versions: DataFrame, artifacts: DataFrame, name: str, version: int | None = None) -> ServedModel:
+def load_model(versions: DataFrame, artifacts: Artifacts, name: str, version: int | None = None) -> ServedModel:
     """Load one version of a name, the latest by default. An older version never stands in for it."""
     found = find_version(versions, name, version)
     return ServedModel(name, found.version, found.model_uri, load_artifact(artifacts, found.model_uri))
 
 
-def load_models(versions: DataFrame, artifacts: DataFrame, names: Sequence[str]) -> list[ServedModel]:
+def load_models(versions: DataFrame, artifacts: Artifacts, names: Sequence[str]) -> list[ServedModel]:
     """Load the latest version of each name."""
     return run_together(versions.sparkSession, [partial(load_model, versions, artifacts, name) for name in names])
 

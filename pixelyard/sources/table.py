@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pixelyard.operators.partitioning import gathered, lookup
-from pixelyard.session import materialize
+from pixelyard.session import local_frame, materialize
 from pixelyard.sources import hadoop
 
 APPEND, UPSERT, REPLACE, ADOPT = "append", "upsert", "replace", "adopt"
@@ -113,6 +113,10 @@ class Table:
         untouched = bulk.join(changes.select(*self.key), list(self.key), "left_anti")
         return untouched.unionByName(newest.select(*self.key, "newest.*")).select(*bulk.columns)
 
+    def history(self) -> DataFrame:
+        """Every row that was ever committed, including those replaced since."""
+        return self._scan(self.commits.finished()).drop("commit")
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of ``keys``. Row groups outside the keys' range are skipped."""
         leading = F.col(keys.columns[0])
@@ -185,7 +189,7 @@ class Table:
         if written:
             scans.append(self.spark.read.schema(schema).option("basePath", self.root).parquet(*written))
         if not scans:
-            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return local_frame(self.spark, [], schema)
         return reduce(DataFrame.unionByName, scans).select(*schema.names)
 
 

@@ -15,7 +15,10 @@ from pixelyard.sources.inputs import table_path
 from pixelyard.sources.table import ADOPT, APPEND, REPLACE, Commits, Table
 
 RECORD_TABLES = ("experiments", "runs", "run_params", "run_metrics")
-_SCHEMAS = {name: TABLES[name] for name in RECORD_TABLES} | {"problems": "run_id string, outcome string, problem string"}
+_SCHEMAS = {
+    **{name: TABLES[name] for name in RECORD_TABLES},
+    "problems": "run_id string, outcome string, problem string",
+}
 
 
 @dataclass(frozen=True)

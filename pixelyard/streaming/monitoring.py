@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelyard.functions.times import hour_start
-from pixelyard.learning.linear import ServedModel
+from pixelyard.learning.models import ServedModel
 from pixelyard.operators.monitoring import match_replies
 from pixelyard.operators.scoring import answer_requests
 from pixelyard.sources.table import Table
@@ -36,18 +36,19 @@ def prediction_windows_stream(
 ) -> StreamingQuery:
     """Keep the ``hourly_counts`` under ``root`` current. A late request counts in the hour it was sent."""
     spark = requests.sparkSession
-    schema = "window_start timestamp_ntz, model_name string, request_id bigint, n_images int, n_cat int"
+    schema = "window_start timestamp_ntz, model_name string, request_id bigint, error string, n_cat int, n_dog int"
     outcomes, counts = Table(spark, f"{root}/outcomes", schema, key=["window_start"]), hourly_counts(spark, root)
+    n_dog = F.array_size(F.array_remove("class_ids", 0))
+    outcome = {"window_start": hour_start(F.col("sent_at")), "n_cat": F.array_size("class_ids") - n_dog, "n_dog": n_dog}
 
     def count(batch: DataFrame) -> None:
-        n_cat = F.array_size(F.filter("class_ids", lambda class_id: class_id == 0))
-        answers = answer_requests(batch, models).withColumns({"window_start": hour_start(F.col("sent_at")), "n_cat": n_cat})
-        hours = outcomes.matching(outcomes.append(answers).select(*counts.key)).distinct().groupBy(*counts.key)
+        touched = outcomes.append(answer_requests(batch, models).withColumns(outcome)).select(*counts.key)
+        hours = outcomes.matching(touched).distinct().groupBy(*counts.key)
         recounted = hours.agg(
             F.count("*").alias("n_requests"),
-            F.count_if(F.col("n_images").isNull()).alias("n_errors"),
+            F.count("error").alias("n_errors"),
             F.sum("n_cat").alias("n_cat"),
-            F.sum(F.col("n_images") - F.col("n_cat")).alias("n_dog"),
+            F.sum("n_dog").alias("n_dog"),
         )
         counts.upsert(recounted.fillna(0))
 

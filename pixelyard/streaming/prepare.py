@@ -39,7 +39,8 @@ def preprocess_incremental(
     A file's split follows from its own name, so no later arrival moves it. ``output_root`` may hold ``{env}``.
     """
     report = preparation_report(labelled.sparkSession, root)
-    files = filter_image_names(labelled, labels=labels).select(*FILE_KEY, threshold_split(rule).alias("split"), "content")
+    chosen = filter_image_names(labelled, labels=labels)
+    files = chosen.select(*FILE_KEY, threshold_split(rule).alias("split"), "content")
 
     def write(batch: DataFrame) -> None:
         report.upsert(write_prepared_files(spread(batch), output_root, size))

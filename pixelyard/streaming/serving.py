@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pixelyard.learning.linear import ServedModel
+from pixelyard.learning.models import ServedModel
 from pixelyard.operators.requests import one_row_per_class
 from pixelyard.operators.scoring import answer_requests
-from pixelyard.sources.registry import load_model
+from pixelyard.sources.registry import Artifacts, load_model
 from pixelyard.sources.table import Table
 from pixelyard.streaming.triggers import for_each_batch, start
 
@@ -44,7 +44,7 @@ def score_stream(
 def deploy(
     requests: DataFrame,
     versions: DataFrame,
-    artifacts: DataFrame,
+    artifacts: Artifacts,
     model_name: str,
     deployment: str,
     root: str,

@@ -46,7 +46,8 @@ def best_run_stream(
     """
     spark = metrics.sparkSession
     schema = "experiment_id string, run_id string, start_time timestamp_ntz, step bigint, metric_value double"
-    standings, leaders = Table(spark, f"{root}/standings", schema, key=["experiment_id", "run_id"]), _leaders(spark, root)
+    standings = Table(spark, f"{root}/standings", schema, key=["experiment_id", "run_id"])
+    leaders = _leaders(spark, root)
     value = F.col("metric_value")
 
     def rank(changed: DataFrame) -> None:

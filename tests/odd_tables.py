@@ -58,7 +58,8 @@ def _files(draw):
         if draw.random() < 0.85
     ]
     paths += ["dbfs:/mnt/qa/images/Dog/0.jpg", "dbfs:/mnt/dev/images/0.jpg", "dbfs:/mnt/dev/images//0.jpg"]
-    paths += ["dbfs:/mnt/dev/images/Cat/", "dbfs:/mnt/dev/images/Preprocessed/Test/Cat/0.jpg", "/mnt/dev/images/Cat/0.jpg"]
+    paths += ["dbfs:/mnt/dev/images/Cat/", "/mnt/dev/images/Cat/0.jpg"]
+    paths += ["dbfs:/mnt/dev/images/Preprocessed/Test/Cat/0.jpg"]
     return [(path, at(days=draw.choice([10, 58, 59, 70])), draw.choice(contents)) for path in paths]
 
 

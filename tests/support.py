@@ -110,5 +110,6 @@ def stopping_before_commit(folder_name):
             raise OSError("stopped for the test")
         write_bytes(spark, location, content)
 
-    with mock.patch.object(hadoop, "write_bytes", write_or_stop), pytest.raises(Exception, match="stopped for the test"):
+    stopping = mock.patch.object(hadoop, "write_bytes", write_or_stop)
+    with stopping, pytest.raises(Exception, match="stopped for the test"):
         yield

@@ -47,7 +47,8 @@ def mutations(texts, count):
 @pytest.fixture(scope="module")
 def fuzzed():
     shapes = [(2, 1), (2, 1, 1), (1, 2, 1, 1), (2, 2, 1, 1), (2, 1, 2)]
-    good = [json.dumps({"data": np.ones(shape, int).tolist()} | extra) for shape in shapes for extra in ({}, {"x": [1]})]
+    arrays = [np.ones(shape, int).tolist() for shape in shapes]
+    good = [json.dumps({"data": data} | extra) for data in arrays for extra in ({}, {"x": [1]})]
     return [*good, *ODD_PAYLOADS, *TRICKY_PAYLOADS, *mutations(good, 6000)]
 
 
@@ -68,7 +69,9 @@ def test_decoding_without_a_model(spark, fuzzed):
     for payload, tensor in evaluate(spark, "string", fuzzed, payloads.decode_request):
         data = brute_force.data_of(payload)
         shape = brute_force.shape_of(data) or ()
-        expected = (list(shape), [float(value) for _, value in brute_force.leaves(data)]) if 2 <= len(shape) <= 4 else None
+        expected = None
+        if 2 <= len(shape) <= 4:
+            expected = list(shape), [float(value) for _, value in brute_force.leaves(data)]
         assert tensor == expected, payload
 
 

@@ -28,7 +28,8 @@ def encode(spark, pictures, file_format):
 
 def resize(spark, cases):
     rows = local_frame(spark, [(as_struct(pixels), *size) for pixels, *size in cases], f"image {PICTURE}, h int, w int")
-    return [as_pixels(row[0]) for row in rows.select(PictureFunctions(spark).resize(rows.image, rows.h, rows.w)).collect()]
+    resized = rows.select(PictureFunctions(spark).resize(rows.image, rows.h, rows.w))
+    return [as_pixels(image) for (image,) in resized.collect()]
 
 
 def test_lossless_files_decode_exactly(spark):
@@ -77,7 +78,7 @@ def test_bad_files_get_a_reason(spark):
 
 
 def test_resizing_worked_by_hand(spark):
-    ramps = [(np.arange(side * side, dtype=np.uint8) * step).reshape(side, side, 1) for side, step in [(4, 10), (3, 30)]]
+    ramps = [np.arange(0, 160, 10, np.uint8).reshape(4, 4, 1), np.arange(0, 241, 30, np.uint8).reshape(3, 3, 1)]
     half = np.array([[[0], [1]]], np.uint8)
     resized = resize(spark, [(ramps[0], 2, 2), (ramps[1], 2, 2), (half, 1, 1), (half * 90, 1, 3)])
     assert [pixels.ravel().tolist() for pixels in resized] == [[25, 45, 105, 125], [40, 80, 160, 200], [1], [0, 45, 90]]

@@ -49,7 +49,8 @@ def test_preparing_folders_twice_leaves_the_same_files(spark, folders):
         if name not in ("empty.jpg", "junk.jpg")
     }
     for _ in range(2):
-        preparation = prepare.preprocess_folders(spark, "dev", str(folders.parent / "{env}"), rule=SplitRule(0.25, 0.1, 3))
+        rule = SplitRule(test_size=0.25, val_size=0.1, seed=3)
+        preparation = prepare.preprocess_folders(spark, "dev", str(folders.parent / "{env}"), rule=rule)
         assert tree(folders / "Preprocessed") == expected
     assert sorted(os.listdir(folders)) == ["0.jpg", "Cat", "Dog", "Preprocessed", "Rabbit", "_preparation"]
     assert_rows(preparation.counts, [("dev", "Cat", 16, 10, 2, 4), ("dev", "Dog", 3, 1, 1, 1)])
@@ -57,6 +58,15 @@ def test_preparing_folders_twice_leaves_the_same_files(spark, folders):
     assert_rows(bad, [("empty.jpg", "undecodable", None), ("junk.jpg", "undecodable", None)])
 
 
+def test_copies_that_a_changed_collection_leaves_behind_are_listed(spark, folders):
+    assert prepare.preprocess_folders(spark, "dev", str(folders)).stale.isEmpty()
+    write_tree(folders, {f"Cat/new{number}.jpg": png(noise(1, 1)) for number in range(30)})
+    again = prepare.preprocess_folders(spark, "dev", str(folders))
+    present = {f"Preprocessed/{path}" for path in tree(folders / "Preprocessed")}
+    left_behind = present - {row.out_path for row in again.files.collect()}
+    assert left_behind and {row.out_path for row in again.stale.collect()} == left_behind
+
+
 def test_resized_files_are_encoded_as_their_extension_says(spark, folders, tmp_path):
     preparation = prepare.preprocess_folders(spark, "dev", str(folders), str(tmp_path / "out"), ["Cat"], size=(5, 7))
     assert_rows(preparation.files.select("status", "height", "width").distinct(), [("written", 5, 7)])
@@ -114,7 +124,8 @@ def test_syncing_a_table_again_changes_nothing(spark, odd_tables, tmp_path):
     first = sync.sync_table(collection)
     assert {row.action for row in sync.sync_table(collection).collect()} == {"same", "prod_only", "conflict"}
     prod = labelled_files(collection.read()).where(F.col("env") == "prod")
-    assert_rows(prod.select("label", "name", F.md5("content"), "size_bytes", "modified_at"), first.drop("action").collect())
+    held = prod.select("label", "name", F.md5("content"), "size_bytes", "modified_at")
+    assert_rows(held, first.drop("action").collect())
 
 
 def test_syncing_folders(spark, tmp_path):
@@ -160,7 +171,8 @@ def labelled(decoded):
 
 
 @pytest.mark.parametrize(
-    "query, assigned", [(images.preprocess_images, images.stratified_split), (streams.preprocess_incremental, images.image_paths)]
+    "query, assigned",
+    [(images.preprocess_images, images.stratified_split), (streams.preprocess_incremental, images.image_paths)],
 )
 def test_preparing_the_generated_files(spark, tables, decoded, query, assigned):
     files, expected = labelled(decoded), []
@@ -169,7 +181,8 @@ def test_preparing_the_generated_files(spark, tables, decoded, query, assigned):
         if label in ("Cat", "Dog") and pixels is None:
             expected.append((env, label, name, split, "undecodable", None, None, None))
         elif label in ("Cat", "Dog"):
-            expected.append((env, label, name, split, "written", *pixels.shape[:2], f"Preprocessed/{split}/{label}/{name}"))
+            out_path = f"Preprocessed/{split}/{label}/{name}"
+            expected.append((env, label, name, split, "written", *pixels.shape[:2], out_path))
     assert_rows(query(spark, tables), expected)
 
 

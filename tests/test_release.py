@@ -10,6 +10,7 @@ from pixelyard.queries import tracking_sql
 from pixelyard.schemas import EPOCH_METRICS, PARAMS, TABLES
 from pixelyard.sources.inputs import read_tables
 from pixelyard.sources.table import Table
+from pixelyard.sources.tracking import RECORD_TABLES
 from pixelyard.sources.workspace import Workspace
 from tests.support import NAN, assert_matches_sql, assert_rows, at, frame, stopping_before_commit
 
@@ -83,7 +84,8 @@ def test_registering_is_all_or_nothing_and_repeatable(spark, workspace):
 
 
 def test_a_release_resumes_without_redoing_finished_stages(spark, tmp_path):
-    batch = results(spark, result("a", curve=[0.1, 0.3]), result("b", curve=[0.9, 0.2]), result("c", "lost", curve=[NAN]))
+    unscored = result("c", "lost", curve=[NAN])
+    batch = results(spark, result("a", curve=[0.1, 0.3]), result("b", curve=[0.9, 0.2]), unscored)
 
     def run(job_id):
         return release.release_best_models(batch, str(tmp_path), job_id, "prod", "val_loss", ascending=True)
@@ -100,7 +102,7 @@ def test_a_release_resumes_without_redoing_finished_stages(spark, tmp_path):
 
 
 def test_choosing_experiments_by_name(spark, odd_tables):
-    experiments, runs, params, metrics = read_tables(spark, odd_tables, "experiments", "runs", "run_params", "run_metrics")
+    experiments, runs, params, metrics = read_tables(spark, odd_tables, *RECORD_TABLES)
     chosen = best_run(experiments, runs, metrics, "val_acc", ["hot", "empty", "never heard of"])
     wanted = f"FROM ({tracking_sql.BEST_RUNS}) WHERE exp_name = 'hot' AND metric_name = 'val_acc'"
     assert_matches_sql(chosen, odd_tables, wanted)

@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pixelyard.learning.linear import ModelError, ModelInput
 from pixelyard.learning.loaders import load_onnx
+from pixelyard.learning.models import ModelError, ModelInput
 from pixelyard.operators import scoring
 from pixelyard.operators.versions import with_version_when_sent
 from pixelyard.plans import score
 from pixelyard.schemas import TABLES
 from pixelyard.sources.inputs import read_tables
-from pixelyard.sources.registry import load_model
+from pixelyard.sources.registry import NetworkFiles, load_model
 from pixelyard.sources.table import Table
 from tests.support import assert_rows, at, frame, stopping_before_commit
 
@@ -64,7 +64,8 @@ def test_joined_weights_keep_their_bias(spark, registry, as_if_large):
 
 def test_a_batch_gets_one_reply_and_a_bad_picture_fails_only_its_request(spark, registry, tmp_path):
     left, right = [[[9], [1]]], [[[1], [9]]]
-    score.score_batches(requests(spark, "b", [right, left, right], [left, [[[1]]]], [left]), *registry, str(tmp_path), "b")
+    log = requests(spark, "b", [right, left, right], [left, [[[1]]]], [left])
+    score.score_batches(log, *registry, str(tmp_path), "b")
     replies = Table(spark, str(tmp_path), "request_id bigint, body string").read()
     assert_rows(replies, [(0, "[1, 0, 1]"), (1, '"bad_shape"'), (2, "[0]")])
 
@@ -78,7 +79,8 @@ def test_good_and_bad_requests_go_to_their_own_tables(spark, registry, tmp_path)
 
 
 def test_an_upsert_can_be_stopped_and_repeated(spark, registry, tmp_path):
-    log, predictions = requests(spark, "m", [[1, 9]], [[1, 2]], []), score.stored_predictions(spark, str(tmp_path / "kept"))
+    log = requests(spark, "m", [[1, 9]], [[1, 2]], [])
+    predictions = score.stored_predictions(spark, str(tmp_path / "kept"))
     score.upsert_predictions(log.where("request_id = 0"), load_model(*registry, "m", 1), predictions)
     with stopping_before_commit("kept"):
         score.upsert_predictions(log, load_model(*registry, "m"), predictions)
@@ -93,7 +95,7 @@ def test_a_long_history_resolves_like_a_short_one(spark, odd_tables, as_if_large
     assert_rows(with_version_when_sent(log, versions, short_history=2), with_version_when_sent(log, versions).collect())
 
 
-def test_requests_on_which_a_users_model_fails_are_isolated(spark, registry):
+def test_requests_on_which_a_users_model_fails_are_isolated(spark, registry, tmp_path):
     def loader(location):
         assert location == "/models/darker"
 
@@ -106,7 +108,8 @@ def test_requests_on_which_a_users_model_fails_are_isolated(spark, registry):
         return predict
 
     log = requests(spark, "m", *([[[50, number]]] for number in range(100)), [])
-    scored = score.score_with_user_model(log, registry[0], "/models", "m", loader, ModelInput("pytorch", 1, 1, 2))
+    files = NetworkFiles(loader, ModelInput("pytorch", 1, 1, 2), "/models")
+    scored = score.score_images(log, registry[0], files, str(tmp_path), "m")
     errors = {13: "model_error", 66: "model_error", 100: "bad_shape"}
     expected = [(number, None if number in errors else int(number > 50), errors.get(number)) for number in range(101)]
     assert_rows(scored.select("request_id", "class_id", "error"), expected)
@@ -120,7 +123,9 @@ def onnx_network(hidden, output):
 
     def message(*fields):
         return b"".join(
-            varint(tag * 8) + varint(value) if isinstance(value, int) else varint(tag * 8 + 2) + varint(len(value)) + value
+            varint(tag * 8) + varint(value)
+            if isinstance(value, int)
+            else varint(tag * 8 + 2) + varint(len(value)) + value
             for tag, value in fields
         )
 
@@ -144,10 +149,10 @@ def test_an_onnx_network_scores_batches(spark, registry, tmp_path):
     random = np.random.default_rng(0)
     hidden, output = random.integers(-3, 4, (12, 6)), random.integers(-3, 4, (6, 4))
     batches = random.integers(-128, 128, (20, 3, 2, 2, 3))
-    log, shape = requests(spark, "b", *batches.tolist()), ModelInput("keras", 2, 2, 3)
+    files = NetworkFiles(load_onnx, ModelInput("keras", 2, 2, 3), str(tmp_path))
 
     def run():
-        return score.score_with_user_model(log, registry[0], str(tmp_path), "b", load_onnx, shape)
+        return score.score_batches(requests(spark, "b", *batches.tolist()), registry[0], files, str(tmp_path), "b")
 
     with pytest.raises(Exception, match="FileNotFoundError"):
         run().collect()

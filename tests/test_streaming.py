@@ -1,10 +1,12 @@
 """Arrival order, batch boundaries, failures and restarts do not change what the streams produce."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pixelyard.learning.linear import ModelError
+from pixelyard.learning.models import ModelError
 from pixelyard.operators.run_records import run_inventory
 from pixelyard.queries import streams_sql
 from pixelyard.schemas import DEPLOYED_MODELS, SINGLE_MODEL
@@ -71,7 +73,8 @@ def test_scoring(spark, odd_tables, root, replay, models):
 
 
 def test_hourly_counts(spark, odd_tables, root, replay, models):
-    replay(lambda requests: monitoring.prediction_windows_stream(requests, models, root), "hourly_counts", "score_requests")
+    start = partial(monitoring.prediction_windows_stream, models=models, root=root)
+    replay(start, "hourly_counts", "score_requests")
     assert_matches_sql(monitoring.hourly_counts(spark, root).read(), odd_tables, streams_sql.HOURLY_COUNTS)
 
 

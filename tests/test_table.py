@@ -40,7 +40,8 @@ def test_appends_upserts_and_replacements(spark, table):
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(words(spark, a=1), tag="first")
     with pytest.raises(Exception, match="lost"):
-        table.replace(words(spark, b=2).repartition(2).withColumn("word", F.raise_error("lost").cast("string")), "second")
+        failing = words(spark, b=2).repartition(2).withColumn("word", F.raise_error("lost").cast("string"))
+        table.replace(failing, tag="second")
     with pytest.raises(KeyboardInterrupt), table.commits.writing("append", "second") as folder:
         table.write_into(folder, words(spark, b=2))
         raise KeyboardInterrupt

@@ -1,15 +1,14 @@
 """Training: exact against one-machine arithmetic where that is possible, and by held-out accuracy elsewhere."""
 
 import json
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pixelyard.learning import examples
-from pixelyard.learning.linear import ModelInput
 from pixelyard.learning.loaders import load_network
+from pixelyard.learning.models import ModelInput
 from pixelyard.learning.network import BLOCKS, OPTIMIZERS, NetworkSettings, Pass, initial_weights
 from pixelyard.learning.neural import train_on_shard
 from pixelyard.learning.run_accuracy import predict_run_accuracy
@@ -17,6 +16,7 @@ from pixelyard.operators.manifest import labelled_files
 from pixelyard.plans import release, score, train
 from pixelyard.queries import training
 from pixelyard.sources.inputs import read_table, read_tables
+from pixelyard.sources.registry import NetworkFiles
 from pixelyard.sources.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import as_pixels, as_struct, md5, noise, png, three_channels
@@ -36,7 +36,7 @@ def pet(label, number, side=8):
 
 
 def pet_files(spark, count, labels=("Cat", "Dog")):
-    paths = ((f"dbfs:/mnt/dev/images/{label}/{number}.jpg", label, number) for label in labels for number in range(count))
+    paths = ((f"dbfs:/mnt/dev/images/{label}/{n}.jpg", label, n) for label in labels for n in range(count))
     return labelled_files(frame(spark, "image_files", [(path, at(), png(pet(*which))) for path, *which in paths]))
 
 
@@ -159,14 +159,14 @@ def test_every_optimizer_learns(optimizer):
 
 def test_a_network_trained_on_shards_is_logged_and_can_be_served(spark, workspace, monkeypatch):
     monkeypatch.setattr(examples, "MIN_SHARD_ROWS", 50)
-    train.train_network(pet_files(spark, 100), workspace, replace(NetworkSettings(), img_size=8, pooled_size=4), epochs=5)
+    train.train_network(pet_files(spark, 100), workspace, NetworkSettings(img_size=8, pooled_size=4), epochs=5)
     assert workspace.tracking.metrics().count() == 4 * 5 + 1
     release.register_best_runs(workspace, "val_acc")
 
     bodies = [json.dumps({"data": pet(label, 500).tolist()}) for label in ("Cat", "Dog")]
-    log = frame(spark, "score_requests", [(number, 1, "dev-network-model", at(), body) for number, body in enumerate(bodies)])
-    versions, shape = workspace.registry.versions.read(), ModelInput("numpy", 8, 8, 3)
-    scored = score.score_with_user_model(log, versions, "", "dev-network-model", load_network, shape)
+    log = frame(spark, "score_requests", [(n, 1, "dev-network-model", at(), body) for n, body in enumerate(bodies)])
+    versions, files = workspace.registry.versions.read(), NetworkFiles(load_network, ModelInput("numpy", 8, 8, 3))
+    scored = score.score_images(log, versions, files, workspace.folder("predictions"), "dev-network-model")
     assert_rows(scored.select("request_id", "label"), [(0, "Cat"), (1, "Dog")])
 
 
@@ -190,4 +190,5 @@ def test_every_held_out_run_gets_a_prediction(spark, odd_tables, without):
     active = [row["run_id"] for row in read_rows(odd_tables, "runs") if row["lifecycle_stage"] == "active"]
     held_out = {run_id for run_id in active if md5(run_id.encode())[0] in "012"}
     assert held_out <= {row.run_id for row in predicted}
-    assert all(0 <= row.predicted_test_acc <= 1 and (row.run_id in held_out or row.test_acc is None) for row in predicted)
+    assert all(row.run_id in held_out or row.test_acc is None for row in predicted)
+    assert all(0 <= row.predicted_test_acc <= 1 for row in predicted)
