@@ -24,6 +24,7 @@ from pixelyard.schemas import LABELS
 DRIFT_BINS = 8
 # Sketches of 2^14 registers have a standard error under 1%.
 SKETCH_BITS = 14
+SKETCH_MERGERS = 256
 
 
 def caller_error_report(requests: DataFrame, versions: DataFrame, artifacts: DataFrame) -> DataFrame:
@@ -144,7 +145,9 @@ def request_traffic(requests: DataFrame) -> DataFrame:
         "approx_payloads": F.when(F.col("payload").isNotNull(), F.xxhash64("payload")),
     }
     month = F.trunc(F.col("sent_at").cast("date"), "month").alias("month")
-    monthly = requests.groupBy("model_name", month).agg(
+    # Every scanning task sends a sketch per service and month; the salt keeps one task from merging them all.
+    salted = requests.withColumn("salt", F.spark_partition_id() % SKETCH_MERGERS)
+    monthly = salted.groupBy("model_name", month, "salt").agg(
         F.count("*").alias("n_rows"),
         *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
     )

@@ -33,9 +33,9 @@ def next_versions(versions: DataFrame, candidates: DataFrame) -> DataFrame:
     fresh = candidates.select("model_name", "run_id", "model_uri", "start_time").distinct()
     registered = versions.select("model_name", "run_id").distinct()
     fresh = fresh.join(registered, ["model_name", "run_id"], "left_anti")
-    numbered = OrderedGroups.by_range(fresh, ["model_name"], ["start_time", "run_id"]).scan(nth=position()).rows
+    by_start = OrderedGroups.by_range(fresh, ["model_name"], ["start_time", "run_id"])
     highest = versions.groupBy("model_name").agg(F.max("version").alias("highest"))
-    return lookup(numbered, highest, ["model_name"], "left", keys_like=candidates).select(
+    return lookup(by_start.scan(nth=position()).rows, highest, ["model_name"], "left", keys_like=by_start.rows).select(
         "model_name",
         (F.coalesce("highest", F.lit(0)) + F.col("nth")).cast("int").alias("version"),
         "run_id",

@@ -74,10 +74,13 @@ def _judge(results: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFram
     return judged.withColumn("outcome", outcome).drop("known")
 
 
+def _candidates(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("model_uri").isNotNull()).withColumn("model_name", model_name_of(F.col("exp_name")))
+
+
 def register_results(results: DataFrame, registry: ModelRegistry, tag: str = "") -> None:
     """Register the model of every result that has one, under its experiment's model name."""
-    saved = results.where(run_records.names_experiment() & F.col("model_uri").isNotNull())
-    registry.register(saved.withColumn("model_name", model_name_of(F.col("exp_name"))), tag)
+    registry.register(_candidates(results.where(run_records.names_experiment())), tag)
 
 
 def register_best_runs(
@@ -88,7 +91,7 @@ def register_best_runs(
     best = best_run(store.experiments(), store.runs(), store.metrics(), metric, exp_names, ascending)
     # With one candidate per name, the start has nothing to order.
     winners = best.where(F.col("metric_value").isNotNull()).withColumn("start_time", F.lit(None).cast("timestamp_ntz"))
-    register_results(winners, workspace.registry, tag)
+    workspace.registry.register(materialize(_candidates(winners)), tag)
 
 
 def release_best_models(

@@ -64,11 +64,11 @@ UNION ALL SELECT * FROM result_metrics SEMI JOIN waiting USING (run_id) WHERE me
 """
 
 EXPERIMENTS_AFTER_RESULTS = f"""{WITH_TRACKING}, counts AS (
-    SELECT exp_name, count(*) AS n FROM results WHERE exp_name <> '' GROUP BY exp_name
+    SELECT exp_name, count(*) AS n FROM results GROUP BY exp_name
 )
 SELECT exp_name, coalesce(e.experiment_id, md5('experiment:' || exp_name)) AS experiment_id,
        e.experiment_id IS NULL AS is_new, coalesce(n, 0) AS n_results
-FROM experiments e FULL JOIN counts USING (exp_name)
+FROM experiments e FULL JOIN counts USING (exp_name) WHERE NOT is_new OR exp_name <> ''
 """
 
 RUNS_AFTER_LOGGING = f"""{WITH_TRACKING}, all_runs AS (

@@ -47,6 +47,18 @@ class Commit(NamedTuple):
     tag: str
 
 
+def _has_upserts(live: Sequence[Commit]) -> bool:
+    """Whether any of the commits can take the place of rows in an earlier one."""
+    return any(commit.kind == UPSERT for commit in live[1:])
+
+
+def _in_range_of(keys: DataFrame) -> Column:
+    """A filter on the first key column. Only literal bounds reach the Parquet reader, so they are fetched."""
+    first = keys.schema[0]
+    bounds = keys.agg(F.min(first.name).cast("string"), F.max(first.name).cast("string")).first()
+    return F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds))
+
+
 @dataclass(frozen=True)
 class Commits:
     """The writes under one root. Tables that share a root change together."""
@@ -85,7 +97,7 @@ class Commits:
 class Table:
     """A table under ``root``.
 
-    ``key`` names the columns by which rows are upserted or found missing. ``wide`` is for rows that hold
+    ``key`` names the columns by which rows are upserted or looked up. ``wide`` is for rows that hold
     pictures or files. ``part`` is the table's subfolder where several tables share their commits.
     """
 
@@ -104,24 +116,22 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the returned DataFrame."""
         live = self.commits.live()
-        if not any(commit.kind == UPSERT for commit in live[1:]):
+        if not _has_upserts(live):
             return self._scan(live).drop("commit")
         # Only the rows written since the first commit are grouped; the bulk is just filtered.
         bulk, changes = self._scan(live[:1]).drop("commit"), self._scan(live[1:])
-        values = [name for name in bulk.columns if name not in self.key]
-        newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*values), "commit").alias("newest"))
         untouched = bulk.join(changes.select(*self.key), list(self.key), "left_anti")
-        return untouched.unionByName(newest.select(*self.key, "newest.*")).select(*bulk.columns)
+        return self._newest(changes).unionByName(untouched)
 
     def history(self) -> DataFrame:
         """Every row that was ever committed, including those replaced since."""
         return self._scan(self.commits.finished()).drop("commit")
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys``. Row groups outside the keys' range are skipped."""
-        leading = F.col(keys.columns[0])
-        in_range = leading.between(keys.agg(F.min(leading)).scalar(), keys.agg(F.max(leading)).scalar())
-        return lookup(self.read().where(in_range), keys.distinct(), keys.columns, "left_semi")
+        """The rows that agree with ``keys`` on some key columns. Row groups outside their range are skipped."""
+        live = self.commits.live()
+        found = lookup(self._scan(live).where(_in_range_of(keys)), keys.distinct(), keys.columns, "left_semi")
+        return self._newest(found) if _has_upserts(live) else found.select(*self._struct().names)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The given rows whose key is not stored yet."""
@@ -176,6 +186,13 @@ class Table:
     def _struct(self) -> StructType:
         return (StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).toNullable()
 
+    def _newest(self, scanned: DataFrame) -> DataFrame:
+        """Of the scanned rows with one key, the one committed last."""
+        columns = self._struct().names
+        values = F.struct(*(name for name in columns if name not in self.key))
+        newest = scanned.groupBy(*self.key).agg(F.max_by(values, "commit").alias("newest"))
+        return newest.select(*self.key, "newest.*").select(*columns)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of these commits, with their folder's name in ``commit``."""
         schema = self._struct().add("commit", "string")

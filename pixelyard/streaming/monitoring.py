@@ -37,7 +37,8 @@ def prediction_windows_stream(
     """Keep the ``hourly_counts`` under ``root`` current. A late request counts in the hour it was sent."""
     spark = requests.sparkSession
     schema = "window_start timestamp_ntz, model_name string, request_id bigint, error string, n_cat int, n_dog int"
-    outcomes, counts = Table(spark, f"{root}/outcomes", schema, key=["window_start"]), hourly_counts(spark, root)
+    counts = hourly_counts(spark, root)
+    outcomes = Table(spark, f"{root}/outcomes", schema, key=counts.key)
     n_dog = F.array_size(F.array_remove("class_ids", 0))
     outcome = {"window_start": hour_start(F.col("sent_at")), "n_cat": F.array_size("class_ids") - n_dog, "n_dog": n_dog}
 

@@ -10,7 +10,6 @@ from pixelyard.functions.numbers import nan_to_null
 from pixelyard.operators.metrics import filter_active_runs
 from pixelyard.operators.ranking import winner
 from pixelyard.plans.release import log_runs
-from pixelyard.session import checkpoint
 from pixelyard.sources.table import Table
 from pixelyard.sources.tracking import TrackingStore
 from pixelyard.streaming.triggers import for_each_batch, start
@@ -51,7 +50,9 @@ def best_run_stream(
     value = F.col("metric_value")
 
     def rank(changed: DataFrame) -> None:
-        touched = standings.upsert(changed.join(filter_active_runs(runs), "run_id")).select("experiment_id")
+        # Spark saves the state only if the whole batch is read, which an inner join does not promise.
+        placed = changed.join(filter_active_runs(runs), "run_id", "left")
+        touched = standings.upsert(placed.coalesce(spark.sparkContext.defaultParallelism)).select("experiment_id")
         leader = winner(F.struct("run_id", "step", value), value, ascending).alias("leader")
         ranked = standings.matching(touched).groupBy("experiment_id").agg(leader, F.count(value).alias("n_runs"))
         leaders.upsert(ranked.select("experiment_id", "leader.*", "n_runs"))
@@ -62,4 +63,4 @@ def best_run_stream(
         .agg(F.max(F.struct("step", "logged_at", value)).alias("latest"))
         .select("run_id", "latest.step", nan_to_null(F.col("latest.metric_value")).alias("metric_value"))
     )
-    return start(for_each_batch(latest, lambda batch: rank(checkpoint(batch))).outputMode("update"), root, interval)
+    return start(for_each_batch(latest, rank).outputMode("update"), root, interval)

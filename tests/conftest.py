@@ -4,7 +4,7 @@ import pytest
 
 from pixelyard.session import build_session
 from tests.odd_tables import odd_rows
-from tests.support import write_rows
+from tests.support import AS_IF_LARGE, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +63,5 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Plan small data as large data is planned: nothing is broadcast, and no partitions are merged."""
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for name, value in AS_IF_LARGE.items():
+        settings(name, value)

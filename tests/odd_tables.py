@@ -76,7 +76,7 @@ def _arrays(draw):
 
 
 def _tracking(draw):
-    experiments = [(f"e{number}", name, at()) for number, name in enumerate(["hot", "Hot", "hot ", "ünï", "empty"])]
+    experiments = [(f"e{number}", name, at()) for number, name in enumerate(["hot", "Hot", "hot ", "", "empty"])]
     runs, params, metrics = [], [], []
     for number in range(70):
         run_id, start = f"r{number}", at(3600 * draw.randrange(3), days=67)
@@ -114,14 +114,14 @@ def _result(draw, run_id):
         values = draw.choices(ODD_VALUES, k=epochs)
         history[name] = rarely(values, None, values[1:], [*values, None], [None, *values[1:]])
     settings = [(name, rarely("x", "", "", None)) for name in PARAMS] + [("framework", "keras"), ("batch_norm", "x")]
-    name = draw.choice(["hot"] * 4 + ["HOT", "new", "empty", "", None])
+    name = draw.choice(["hot"] * 4 + ["HOT", "nëw", "empty", "", None])
     test_acc = rarely(draw.choice(ODD_VALUES), None)
     params, uri = rarely(settings, None, settings[1:]), rarely(f"new/{run_id}", None)
     return run_id, name, at(draw.randrange(3), days=68), rarely(history, None), test_acc, params, uri
 
 
 def _experiment_versions(draw):
-    names = ["hot-model"] * 12 + ["Hot-model", "new-model"] + [f"other-{number}" for number in range(25)]
+    names = ["hot-model"] * 12 + ["Hot-model", "nëw-model"] + [f"other-{number}" for number in range(25)]
     run_ids = [None, "gone", *(f"r{number}" for number in range(40, 75))]
     return [(name, 2 * number + 1, draw.choice(run_ids), "nowhere", at()) for number, name in enumerate(names)]
 

@@ -18,6 +18,8 @@ from pixelyard.session import local_frame
 from pixelyard.sources import hadoop
 
 NAN, INF = math.nan, math.inf
+# Settings under which small data is planned as large data is: nothing is broadcast, and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def at(seconds=0, days=0):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelyard.functions import payloads, replies
+from pixelyard.functions.pictures import PictureFunctions
 from pixelyard.functions.scores import argmax_class, class_label, decision_margin
 from pixelyard.operators.scoring import validate
 from pixelyard.schemas import PICTURE
@@ -97,7 +98,7 @@ def test_a_request_is_what_python_writes_and_reads_back(spark):
     pictures = [np.arange(256, dtype=np.uint8).reshape(4, 16, 4), noise(1, 1, 1), noise(3, 2, 1), noise(2, 5)]
 
     def there_and_back(picture):
-        payload = payloads.encode_request(picture)
+        payload = payloads.encode_request(PictureFunctions(spark), picture)
         values = payloads.decode_request(payload)["values"]
         return F.struct(payload, payloads.to_chw_tensor(values, picture["channels"], scale=0.5))
 

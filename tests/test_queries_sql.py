@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pixelyard.queries import (
@@ -14,7 +16,7 @@ from pixelyard.queries import (
     tracking,
     tracking_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATED = {
     images.scan_image_files: images_sql.MANIFEST,
@@ -77,14 +79,24 @@ STATED = {
     streams.match_replies_stream: streams_sql.PAIRED_CALLS,
 }
 
-every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["generated", "odd_and_planned_as_if_large"])
+def comparisons(request, spark, tables, odd_tables):
+    """The selected queries' comparisons. On small tables a query mostly waits, so several run at a time."""
+    session, folder = spark.newSession(), tables
+    if request.param != "generated":
+        folder = odd_tables
+        for name, value in AS_IF_LARGE.items():
+            session.conf.set(name, value)
+
+    def compare(query):
+        assert_matches_sql(query(session, folder), folder, STATED[query])
 
-@every_query
-def test_on_generated_tables(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, STATED[query])
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in STATED if query in selected}
 
 
-@every_query
-def test_on_odd_tables_planned_as_if_large(spark, odd_tables, as_if_large, query):
-    assert_matches_sql(query(spark, odd_tables), odd_tables, STATED[query])
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_the_result_is_what_the_sql_states(comparisons, query):
+    comparisons[query].result()

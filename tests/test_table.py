@@ -37,6 +37,14 @@ def test_appends_upserts_and_replacements(spark, table):
     assert_rows(before, [(1, "a"), (2, "b")])
 
 
+def test_a_lookup_pushes_its_range_into_the_scan(spark, table, settings):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    table.append(words(spark, a=1, b=5))
+    plan = table.matching(words(spark, x=4, y=7).select("id"))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id,4), LessThanOrEqual(id,7)" in plan
+    assert table.matching(words(spark).select("id")).isEmpty()
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(words(spark, a=1), tag="first")
     with pytest.raises(Exception, match="lost"):
