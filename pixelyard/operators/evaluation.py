@@ -80,9 +80,8 @@ def worst_predictions(pictures: DataFrame, model: Model, places: int = 20) -> Da
 
 def sampled_accuracy(pictures: DataFrame, model: Model, sample_size: int = 1000, seed: int = 7) -> DataFrame:
     """Accuracy per label on a uniform sample of exact size: the pictures whose ids hash lowest."""
-    draw = F.xxhash64("image_id", F.lit(seed)).alias("draw")
-    candidates = checkpoint(gathered(sound_pictures(pictures, LABELS).select("label", "image_id", draw)))
-    by_draw = OrderedGroups.by_prefix(candidates, ["label"], ["draw", "image_id"], F.shiftright("draw", 52))
+    candidates = checkpoint(gathered(sound_pictures(pictures, LABELS).select("label", "image_id")))
+    by_draw = OrderedGroups.by_hash(candidates, ["label"], F.md5(F.concat_ws(":", F.lit(seed), "image_id")), "image_id")
     drawn = by_draw.scan(nth=position(), n_images=group_size()).rows.where(F.col("nth") <= sample_size)
     sample = lookup(pictures, materialize(drawn.select("image_id", "n_images")), ["image_id"])
     return (

@@ -7,6 +7,7 @@ row combines the two. The result is exact, and no task sees more than a block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 
 from pixelyard.session import checkpoint
 
-_BLOCK = "_block"
+# Blocks are hashed to partitions, so there must be several for each.
+BLOCKS_PER_PARTITION = 8
+
+_BLOCK, _HASH = "_block", "_hash"
 
 
 @dataclass(frozen=True)
@@ -74,15 +78,16 @@ class OrderedGroups:
         return cls(checkpoint(blocked), group, order)
 
     @classmethod
-    def by_prefix(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], prefix: Column
-    ) -> OrderedGroups:
-        """Cut the groups by a prefix of the order that is known to be even, such as that of a hash."""
-        return cls(rows.withColumn(_BLOCK, prefix), group, order)
+    def by_hash(cls, rows: DataFrame, group: Sequence[str], hex_hash: Column, tie: str) -> OrderedGroups:
+        """Order each group by a hash. Its first digits make even blocks, so this needs no extra pass."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        digits = math.ceil(math.log(BLOCKS_PER_PARTITION * partitions, 16))
+        blocked = rows.withColumn(_HASH, hex_hash).withColumn(_BLOCK, F.substring(_HASH, 1, digits))
+        return cls(blocked, group, [_HASH, tie])
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocked.drop(_BLOCK)
+        return self.blocked.drop(_BLOCK, _HASH)
 
     def scan(self, **outputs: Running) -> OrderedGroups:
         """Add one column per keyword."""

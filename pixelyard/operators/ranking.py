@@ -20,7 +20,7 @@ from pixelyard.operators.run_records import FINISHED
 from pixelyard.session import checkpoint
 
 # An experiment with at most this many candidates left is ranked by a single task.
-RUNS_PER_TASK = 65_536
+RUNS_PER_TASK = 16_384
 
 
 def run_order(value: Column, ascending: bool = False) -> list[Column]:

@@ -18,8 +18,6 @@ from pixelyard.schemas import TEST, TRAIN, VALIDATION
 from pixelyard.session import materialize
 
 STRATUM = ("env", "label")
-# Three hex digits cut a label into 4,096 even blocks: about 250,000 names each at a billion files.
-_BLOCK_DIGITS = 3
 
 
 @dataclass(frozen=True)
@@ -50,9 +48,8 @@ DEFAULT_RULE = SplitRule()
 
 
 def _ranked(files: DataFrame, rule: SplitRule, stratum: Sequence[str]) -> DataFrame:
-    hashed = files.withColumn("_hash", rule.file_hash())
-    ordered = OrderedGroups.by_prefix(hashed, stratum, ["_hash", "name"], F.substring("_hash", 1, _BLOCK_DIGITS))
-    return ordered.scan(split_rank=position(), n_total=group_size()).rows.drop("_hash")
+    ordered = OrderedGroups.by_hash(files, stratum, rule.file_hash(), tie="name")
+    return ordered.scan(split_rank=position(), n_total=group_size()).rows
 
 
 def _split(in_test: Column, held_out: Column) -> Column:

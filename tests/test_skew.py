@@ -22,12 +22,15 @@ def largest_share(rows, by):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("cut", ["by_range", "by_prefix"])
+@pytest.mark.parametrize("cut", ["by_range", "by_hash"])
 def test_scans_equal_plain_windows(spark, as_if_large, cut):
     value = F.when(F.col("id") % 7 > 1, F.hash("id") % 50)
     rows = lopsided(spark, 2000).dropna().withColumn("value", value)
-    prefix = [F.floor(F.col("id") / 100)] if cut == "by_prefix" else []
-    groups = getattr(OrderedGroups, cut)(rows, ["key"], ["id"], *prefix)
+    order = F.md5(F.col("id").cast("string"))
+    if cut == "by_hash":
+        groups = OrderedGroups.by_hash(rows, ["key"], order, "id")
+    else:
+        groups = OrderedGroups.by_range(rows, ["key"], [order])
     scanned = groups.scan(
         place=ordered.position(),
         size=ordered.group_size(),
@@ -36,7 +39,7 @@ def test_scans_equal_plain_windows(spark, as_if_large, cut):
     ).scan(record=ordered.running_max(F.col("total")).before())
 
     group = Window.partitionBy("key")
-    so_far = group.orderBy("id")
+    so_far = group.orderBy(order)
     expected = rows.select(
         "*",
         F.row_number().over(so_far),
