@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelyard.functions.paths import IMAGE_ROOT
 from pixelyard.functions.pictures import build_jar
 from pixelyard.learning.loaders import LOADERS
 from pixelyard.learning.models import ModelInput
+from pixelyard.learning.network import NetworkSettings
 from pixelyard.operators.ranking import best_run
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule
 from pixelyard.plans import prepare, release, score, sync, train
@@ -84,6 +86,18 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     return predictions.groupBy("model_name", "version", "label", "predicted_label").count()
 
 
+def _train_network(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train the neural classifier on the Cat and Dog folders, and log the run."""
+    workspace, params = _workspace(spark, args), {}
+    if args.like_run:
+        logged = workspace.tracking.params().where(F.col("run_id") == args.like_run)
+        if not (params := dict(logged.drop("run_id").collect())):
+            raise SystemExit(f"No settings are logged for run {args.like_run}")
+    settings = NetworkSettings.from_params(params | dict(args.set))
+    train.train_network(read_label_folders(spark, args.images, args.env, LABELS), workspace, settings, args.epochs)
+    return workspace.results.read().orderBy(F.desc("start_time")).select("run_id", "exp_name", "test_acc", "model_uri")
+
+
 def _release(spark: SparkSession, args: Namespace) -> DataFrame:
     """Log the training results, and register each experiment's best run."""
     results = read_table(spark, args.tables, "training_results")
@@ -163,6 +177,12 @@ def _parser() -> ArgumentParser:
     add("sync", _sync, "--images", "--labels")
     add("adopt", _adopt, "--workspace", "--env", "--tables")
     add("train", _train, "--workspace", "--env", "--images", "--job-id")
+
+    command = add("train-network", _train_network, "--workspace", "--env", "--images")
+    command.add_argument("--like-run", metavar="RUN_ID", help="start from the settings logged for this run")
+    command.add_argument("--set", nargs=2, action="append", default=[], metavar=("SETTING", "VALUE"))
+    command.add_argument("--epochs", type=int, default=train.NETWORK_EPOCHS)
+
     add("release", _release, "--workspace", "--env", "--tables", "--job-id", "--metric", "--ascending")
 
     command = add("best-run", _best_run, "--workspace", "--env", "--metric", "--ascending")

@@ -31,7 +31,7 @@ JPEG_QUALITY = 95
 
 # The bytes that open a file of each format, and the extensions that name it.
 SIGNATURES = {"jpeg": b"\xff\xd8\xff", "png": b"\x89PNG\r\n\x1a\n", "bmp": b"BM"}
-EXTENSIONS = {"jpeg": ("jpg", "jpeg"), "png": ("png",), "bmp": ("bmp",)}
+EXTENSIONS = {"jpeg": "jpg|jpeg", "png": "png", "bmp": "bmp"}
 
 _UDF_TYPES = {
     "Decode": PICTURE,
@@ -53,8 +53,7 @@ def content_format(content: Column) -> Column:
 
 def extension_format(name: Column) -> Column:
     """``jpeg``, ``png`` or ``bmp`` by a file name's extension, else null."""
-    extension = F.lower(F.substring_index(name, ".", -1))
-    return F.coalesce(*(F.when(extension.isin(*known), kind) for kind, known in EXTENSIONS.items()))
+    return F.coalesce(*(F.when(name.rlike(rf"(?i)\.({known})\z"), kind) for kind, known in EXTENSIONS.items()))
 
 
 def is_sound(picture: Column) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import asdict
 import numpy as np
 
 from pixelyard.learning.models import Predictor
-from pixelyard.learning.network import NetworkSettings, Pass, Weights, mean_pool
+from pixelyard.learning.network import NetworkSettings, Pass, Weights, pooling_matrix
 from pixelyard.sources.file_tree import Files
 
 
@@ -30,8 +30,9 @@ def load_network(location: str) -> Predictor:
     settings = NetworkSettings(**json.loads(str(weights.pop("settings"))))
 
     def predict(pictures: np.ndarray) -> np.ndarray:
-        pooled = mean_pool(pictures.transpose(0, 2, 3, 1), settings.img_size // settings.pooled_size)
-        logits = Pass(settings, weights, pooled).logits
+        sides = pictures.shape[2:]
+        down, across = (pooling_matrix(side, side * settings.pooled_size // settings.img_size) for side in sides)
+        logits = Pass(settings, weights, (down @ pictures @ across.T).transpose(0, 2, 3, 1)).logits
         return np.column_stack([np.zeros_like(logits), logits])
 
     return predict

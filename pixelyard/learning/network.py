@@ -6,8 +6,8 @@ normalisation and dropout, and by one output: the log odds of Dog.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, fields
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -41,8 +41,15 @@ class NetworkSettings:
             raise ValueError(f"The model type must be one of {list(BLOCKS)} and the optimizer one of {OPTIMIZERS}")
         if not 0 <= self.dropout < 1:
             raise ValueError("Dropout must lie in [0, 1)")
-        if self.img_size % self.pooled_size or self.pooled_size % 2 ** BLOCKS[self.model_type]:
-            raise ValueError("pooled_size must divide img_size, and halve once per convolution block")
+        if self.pooled_size % 2 ** BLOCKS[self.model_type]:
+            raise ValueError("pooled_size must halve once per convolution block")
+
+    @classmethod
+    def from_params(cls, params: Mapping[str, str]) -> NetworkSettings:
+        """Read settings as runs log them, such as ``Adam`` or ``128.0``. An empty or absent one keeps its default."""
+        readers = {"str": str, "float": float, "int": lambda text: int(float(text)), "bool": "true".__eq__}
+        texts = {name: value.strip().lower() for name, value in params.items()}
+        return cls(**{one.name: readers[one.type](texts[one.name]) for one in fields(cls) if texts.get(one.name)})
 
 
 def initial_weights(settings: NetworkSettings, height: int, width: int, seed: int) -> Weights:
@@ -121,7 +128,8 @@ class Pass:
 
     def _pool(self, values: np.ndarray) -> np.ndarray:
         self._backward.append(lambda slope: (slope / 4).repeat(2, axis=1).repeat(2, axis=2))
-        return mean_pool(values, 2)
+        rows = values[:, ::2] + values[:, 1::2]
+        return (rows[:, :, ::2] + rows[:, :, 1::2]) / 4
 
     def _relu(self, values: np.ndarray) -> np.ndarray:
         return self._mask(values, values > 0)
@@ -153,6 +161,7 @@ def _patches(values: np.ndarray) -> np.ndarray:
     return windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * values.shape[3])
 
 
-def mean_pool(values: np.ndarray, factor: int) -> np.ndarray:
-    rows = sum(values[:, offset::factor] for offset in range(factor))
-    return sum(rows[:, :, offset::factor] for offset in range(factor)) / factor**2
+def pooling_matrix(length: int, cells: int) -> np.ndarray:
+    """The first layer along one axis: the share that each of ``length`` pixels has in the mean of each cell."""
+    edges = np.linspace(0, length, cells + 1)
+    return np.diff(np.clip(edges[:, None] - np.arange(length), 0, 1), axis=0) * cells / length

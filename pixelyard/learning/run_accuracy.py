@@ -36,7 +36,7 @@ def run_features(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> Data
         .groupBy("run_id")
         .agg(last(name == "test_acc").alias("test_acc"), *early)
     )
-    token = F.concat_ws("=", "param_name", F.xxhash64(F.lower(F.trim("param_value"))))
+    token = F.concat_ws("=", "param_name", F.xxhash64("param_value"))
     settings = params.where(F.col("param_name").isin(*SETTINGS))
     return (
         filter_active_runs(runs)

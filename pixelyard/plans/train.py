@@ -31,6 +31,8 @@ from pixelyard.sources.workspace import Workspace
 # Linear models take pictures of the same size as the deployed ones, so the same services can serve them.
 INPUT_SIZE = (6, 8)
 NEWTON_EPOCHS = 3
+NETWORK_EPOCHS = 8
+DEFAULT_NETWORK = NetworkSettings()
 BASELINE = LogisticSettings(GRADIENT_DESCENT, lr=0.5, l2=0.0)
 SWEEP = tuple(LogisticSettings(l2=penalty) for penalty in (1e-1, 1e-2, 3e-3, 1e-3, 3e-4, 1e-4))
 _LOGISTIC_PARAMS = (*PARAMS, "lr", "l2")
@@ -146,7 +148,7 @@ def train_release_score(labelled: DataFrame, root: str, job_id: str, env: str =
 
 
 def train_network(
-    labelled: DataFrame, workspace: Workspace, settings: NetworkSettings = NetworkSettings(), epochs: int = 8
+    labelled: DataFrame, workspace: Workspace, settings: NetworkSettings = DEFAULT_NETWORK, epochs: int = NETWORK_EPOCHS
 ) -> None:
     """Prepare the workspace's environment at ``img_size``, train the network on it, save it and log the run.
 

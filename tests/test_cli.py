@@ -35,6 +35,18 @@ def test_from_folders_to_served_predictions(spark, tmp_path, capsys):
     assert_rows(predictions.read().select("request_id", "label"), [(0, "Cat"), (1, "Dog")])
 
 
+def test_training_a_network_like_an_earlier_run(spark, tmp_path):
+    write_tree(tmp_path / "dev", {f"{label}/{n}.jpg": png(noise(4, 4)) for label in ("Cat", "Dog") for n in range(5)})
+    write_rows(tmp_path, "run_params", [("old", "img_size", "64.0"), ("old", "optimizer", "SGD")])
+    for table in ("experiments", "runs", "run_metrics"):
+        write_rows(tmp_path, table, [])
+    store = Workspace(spark, str(tmp_path)).tracking.adopt(str(tmp_path))
+
+    run(f"train-network --workspace {tmp_path} --images {tmp_path}/dev --like-run old --set dropout 0.5 --epochs 1")
+    logged = dict(store.params().where("run_id <> 'old'").drop("run_id").collect())
+    assert (logged["img_size"], logged["optimizer"], logged["dropout"]) == ("64", "sgd", "0.5")
+
+
 def test_from_existing_tables_to_a_release(spark, tables, tmp_path, capsys):
     places = f"--workspace {tmp_path} --tables {tables}"
     run(f"adopt {places}")

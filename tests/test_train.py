@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pixelyard.learning import examples
 from pixelyard.learning.loaders import load_network
 from pixelyard.learning.models import ModelInput
-from pixelyard.learning.network import BLOCKS, OPTIMIZERS, NetworkSettings, Pass, initial_weights
+from pixelyard.learning.network import BLOCKS, OPTIMIZERS, NetworkSettings, Pass, initial_weights, pooling_matrix
 from pixelyard.learning.neural import train_on_shard
 from pixelyard.learning.run_accuracy import predict_run_accuracy
 from pixelyard.operators.manifest import labelled_files
@@ -147,6 +147,20 @@ def test_the_networks_gradient_matches_finite_differences(model_type, bath_norm)
         assert change / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4, abs=1e-14), name
 
 
+def test_serving_pools_a_picture_as_training_did():
+    pixels = noise(64, 50, 1)
+    pooled = pooling_matrix(64, 20) @ pixels[:, :, 0] @ pooling_matrix(50, 20).T
+    np.testing.assert_allclose(pooled, brute_force.resize(pixels, 20, 20)[:, :, 0], atol=0.5001)
+
+
+def test_logged_settings_describe_a_network():
+    logged = {"model_type": "mlp ", "optimizer": "SGD", "dense_units": "128.0", "augment": "False", "bath_norm": ""}
+    expected = NetworkSettings("mlp", optimizer="sgd", dense_units=128, augment=False)
+    assert NetworkSettings.from_params(logged | {"notes": "ignored"}) == expected
+    with pytest.raises(ValueError, match="model type"):
+        NetworkSettings.from_params({"model_type": "forest"})
+
+
 @pytest.mark.parametrize("optimizer", OPTIMIZERS)
 def test_every_optimizer_learns(optimizer):
     settings = NetworkSettings(optimizer=optimizer, lr=0.05 if optimizer == "sgd" else 0.003)
