@@ -26,7 +26,7 @@ from pixelyard.sources.inputs import read_table, stream_table
 from pixelyard.sources.registry import Artifacts, NetworkFiles
 from pixelyard.sources.workspace import Workspace
 from pixelyard.streaming.prepare import preparation_report, preprocess_incremental
-from pixelyard.streaming.serving import deploy
+from pixelyard.streaming.serving import deploy, served_predictions
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -124,6 +124,14 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
     deploy(requests, *models, args.model, args.deployment, root, args.version, args.interval).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small commits of a workspace, and of stopped deployments. No job may be writing to them."""
+    workspace = _workspace(spark, args)
+    served = (served_predictions(spark, workspace.folder(f"deployments/{name}")) for name in args.deployments)
+    for store in (workspace.tracking, workspace.registry.versions, workspace.registry.artifacts, *served):
+        store.compact()
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a ready-made query over a folder of tables."""
     result = QUERIES[args.name](spark, args.tables)
@@ -195,6 +203,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--deployment", required=True)
     command.add_argument("--interval", help="such as '10 seconds'; without it, stop once nothing is left")
 
+    add("compact", _compact, "--workspace", "--env").add_argument("deployments", nargs="*")
+
     command = add("query", _query, "--tables")
     command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     command.add_argument("--output", help="a new folder for the result as Parquet; without it, show the result")

@@ -82,7 +82,7 @@ def _findings() -> Column:
     batched = F.col("framework") == BATCH_FRAMEWORK
     depths = F.when(batched, F.lit([0, 4])).when(channels == 1, F.lit([0, 2, 3])).otherwise(F.lit([0, 3]))
 
-    def judge(tensor: Column) -> Column:
+    def inspect(tensor: Column) -> Column:
         # The 1 stands for a channel level that was left out; otherwise it is cut off again.
         picture_shape = F.slice(F.array_append(tensor["shape"], 1), F.when(batched, 2).otherwise(1), 3)
         fits = picture_shape == F.array("height", "width", "channels")
@@ -96,7 +96,7 @@ def _findings() -> Column:
         return F.struct(F.when(fits, tensor["values"]).alias("values"), n_images, error.alias("error"))
 
     single = F.coalesce(read_tensor(payload, 3), F.when(channels == 1, read_tensor(payload, 2)))
-    return bind(F.when(batched, read_tensor(payload, 4)).when(~batched, single), judge)
+    return bind(F.when(batched, read_tensor(payload, 4)).when(~batched, single), inspect)
 
 
 def _answers(checked: DataFrame, scores: Column) -> DataFrame:

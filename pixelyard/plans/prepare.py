@@ -20,7 +20,7 @@ from pixelyard.operators.partitioning import gathered, spread, with_costly_colum
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, assign_splits, split_counts, stratified_split
 from pixelyard.schemas import LABELS, PICTURE
 from pixelyard.session import checkpoint
-from pixelyard.sources.file_tree import read_label_folders, with_content, write_file
+from pixelyard.sources.file_tree import absolute, read_label_folders, with_content, write_file
 from pixelyard.sources.table import Table, publish
 
 WRITTEN, WRITE_FAILED = "written", "write_failed"
@@ -67,7 +67,7 @@ def write_prepared_files(split_files: DataFrame, output_root: str, size: tuple[i
         content = pictures.encode(F.col("image"), F.coalesce(extension_format(F.col("name")), "format"))
     ready = with_costly_column(decoded, "content", content)
     ready = ready.select(*FILE_KEY, "split", "image.height", "image.width", "error", "content")
-    report = _written_below(ready, environment_root(F.lit(output_root), F.col("env")))
+    report = _written_below(ready, environment_root(F.lit(absolute(output_root)), F.col("env")))
     return gathered(report.select(*FILE_KEY, "split", "status", "height", "width", "out_path", "detail"))
 
 
@@ -155,7 +155,7 @@ def write_split_images(
     """Encode labelled pixel arrays as files in the tree that training reads, and report on each."""
     split = split_pictures(pictures, labels, rule, extension).withColumn("error", F.lit(None).cast("string"))
     content = PictureFunctions(pictures.sparkSession).encode(F.col("image"), extension_format(F.col("name")), quality)
-    report = _written_below(with_costly_column(split, "content", content), F.lit(output_root))
+    report = _written_below(with_costly_column(split, "content", content), F.lit(absolute(output_root)))
     size = F.octet_length("content").alias("size_bytes")
     report = report.select("image_id", "label", "split", "status", "out_path", size, "detail")
     return publish(gathered(report), f"{output_root}/{REPORT_FOLDER}/pictures")
@@ -163,7 +163,7 @@ def write_split_images(
 
 def read_written_images(report: DataFrame, output_root: str) -> DataFrame:
     """The written files of a ``write_split_images`` report, read back and decoded."""
-    path = F.concat_ws("/", F.lit(output_root), "out_path")
+    path = F.concat_ws("/", F.lit(absolute(output_root)), "out_path")
     written = report.where(F.col("status") == WRITTEN).withColumn("path", path)
     return decode_images(with_content(written))
 

@@ -38,7 +38,7 @@ def log_runs(
     ``store.problems()`` says why. Records already stored are kept, so logging again adds no duplicates.
     """
     experiments = store.experiments()
-    judged = materialize(_judge(run_records.distinct_results(results), store.runs(), keys))
+    judged = materialize(_with_outcome(run_records.distinct_results(results), store.runs(), keys))
     accepted = judged.where(F.col("outcome") != "skipped")
     complete = judged.where(F.col("outcome") == "logged")
 
@@ -64,7 +64,7 @@ def log_runs(
     store.append(additions, tag)
 
 
-def _judge(results: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_outcome(results: DataFrame, runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each result's ``outcome`` (skipped, failed or logged) and the ``problem`` behind it."""
     known = results.join(runs.select("run_id", F.lit(True).alias("known")), "run_id", "left")
     skipped = F.when(F.col("known"), "already_logged").when(~run_records.names_experiment(), "no_experiment_name")

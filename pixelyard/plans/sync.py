@@ -12,7 +12,7 @@ from pixelyard.operators.manifest import compare_environments, labelled_files
 from pixelyard.operators.partitioning import lookup
 from pixelyard.schemas import TABLES
 from pixelyard.session import materialize
-from pixelyard.sources.file_tree import read_label_folders, with_content, write_file
+from pixelyard.sources.file_tree import absolute, read_label_folders, with_content, write_file
 from pixelyard.sources.table import Table
 
 
@@ -39,6 +39,8 @@ def sync_folders(spark: SparkSession, root: str, labels: Sequence[str]) -> DataF
     """Merge between two file trees; ``root`` holds ``{env}``. A copy that failed has a ``write_error``."""
     labelled = read_label_folders(spark, root, "dev", labels).union(read_label_folders(spark, root, "prod", labels))
     actions = materialize(compare_environments(labelled))
-    written = write_file(F.lit(root.replace("{env}", "prod")), F.concat_ws("/", "label", "name"), F.col("content"))
-    copies = with_content(_to_copy(labelled.drop("content"), actions)).withColumn("write_error", written)
+    content, prod_root = F.col("content"), F.lit(absolute(root).replace("{env}", "prod"))
+    written = write_file(prod_root, F.concat_ws("/", "label", "name"), content)
+    error = F.when(content.isNull(), "The file could not be read").otherwise(written)
+    copies = with_content(_to_copy(labelled.drop("content"), actions)).withColumn("write_error", error)
     return actions.join(materialize(copies.select("label", "name", "write_error")), ["label", "name"], "left")

@@ -31,6 +31,7 @@ from pixelyard.session import local_frame, materialize
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_OPEN = 64 << 10
 
+_LOCATION = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?)?(?P<path>.*)", re.DOTALL)
 _LISTING = pa.schema(
     {"label": pa.string(), "name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
 )
@@ -38,6 +39,11 @@ _LISTING = pa.schema(
 _PATH_ERRORS = {errno.ENAMETOOLONG, errno.EISDIR, errno.ENOTDIR, errno.EEXIST, errno.EINVAL, errno.EILSEQ}
 
 
+def absolute(root: str) -> str:
+    """The root in a form that does not depend on the working folder, which differs between machines."""
+    return root.rstrip("/") if _LOCATION.fullmatch(root)["scheme"] else os.path.abspath(root)
+
+
 class Files:
     """Access to files by path or URI. It keeps one connection per file system, so make one per task."""
 
@@ -48,7 +54,7 @@ class Files:
         self._folders: set[str] = set()
 
     def _locate(self, location: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path = re.fullmatch(r"(?:([a-z][a-z0-9]*):(?://([^/]*))?)?(.*)", location, re.S).groups()
+        scheme, authority, path = _LOCATION.fullmatch(location).groups()
         if scheme in (None, "file"):
             return self._local, path
         if scheme == MOUNT_SCHEME:
@@ -118,7 +124,7 @@ def read_label_folders(spark: SparkSession, root: str, env: str, labels: Sequenc
     out evenly, and opened only by steps that use ``content``.
     """
     _check_labels(labels)
-    root = root.replace("{env}", env).rstrip("/")
+    root = absolute(root).replace("{env}", env)
 
     def list_files(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = Files()
@@ -148,11 +154,21 @@ def stream_label_folders(spark: SparkSession, root: str, env: str, labels: Seque
 
 
 def with_content(listing: DataFrame) -> DataFrame:
-    """Add the ``content`` of each ``path``, after dealing the files out to tasks by their ``size_bytes``."""
+    """Add the ``content`` of each ``path``, after dealing the files out to tasks by their ``size_bytes``.
+
+    It is null for a file that has gone since it was listed, or that may not be read.
+    """
+
+    def attempt(files: Files, path: str) -> bytes | None:
+        try:
+            return files.read(path)
+        except (FileNotFoundError, PermissionError):
+            return None
 
     @F.arrow_udf("binary")
     def read(paths: pa.Array) -> pa.Array:
-        return pa.array(map(Files().read, paths.to_pylist()), pa.binary())
+        files = Files()
+        return pa.array([attempt(files, path) for path in paths.to_pylist()], pa.binary())
 
     work = listing.agg(F.sum(F.col("size_bytes").cast("bigint") + BYTES_PER_OPEN)).first()[0] or 0
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, math.ceil(work / BYTES_PER_TASK))

@@ -31,6 +31,7 @@ def test_from_folders_to_served_predictions(spark, tmp_path, capsys):
     bodies = [json.dumps({"data": pixels.tolist()}) for pixels in pets.values()]
     write_rows(tmp_path, "score_requests", [(n, 1, "prod-catdog-model", at(), body) for n, body in enumerate(bodies)])
     run(f"serve {workspace} --tables {tmp_path} --model prod-catdog-model --deployment pets")
+    run(f"compact {workspace} pets")
     predictions = served_predictions(spark, Workspace(spark, str(tmp_path), "prod").folder("deployments/pets"))
     assert_rows(predictions.read().select("request_id", "label"), [(0, "Cat"), (1, "Dog")])
 

@@ -12,7 +12,7 @@ from pixelyard.operators.manifest import labelled_files, scan_image_files
 from pixelyard.operators.splits import SplitRule
 from pixelyard.plans import prepare, sync
 from pixelyard.queries import evaluation, images, streams
-from pixelyard.sources.file_tree import read_label_folders
+from pixelyard.sources.file_tree import Files, read_label_folders
 from pixelyard.sources.inputs import read_table, table_path
 from tests import brute_force
 from tests.brute_force import as_pixels, as_struct, bmp, md5, noise, png, three_channels
@@ -67,6 +67,21 @@ def test_copies_that_a_changed_collection_leaves_behind_are_listed(spark, folder
     assert left_behind and {row.out_path for row in again.stale.collect()} == left_behind
 
 
+def test_a_file_that_vanishes_after_the_listing_is_reported(spark, folders, tmp_path):
+    labelled = read_label_folders(spark, f"{folders}/Cat/..", "dev", ["Dog"])
+    (folders / "Dog/empty.jpg").unlink()
+    report = prepare.preprocess_images(labelled, f"{folders}/../out", str(tmp_path / "report"), "dev").files
+    expected = [("0.jpg", "written"), ("empty.jpg", "undecodable"), ("junk.jpg", "undecodable")]
+    assert_rows(report.select("name", "status"), expected)
+
+
+def test_files_in_a_store_without_folders():
+    files = Files()
+    files.write("mock://", "a b%20.jpg", b"bytes")
+    assert files.read("mock:///a b%20.jpg") == b"bytes"
+    assert [entry[:2] for entry in files.list("mock:///")] == [("a b%20.jpg", 5)]
+
+
 def test_resized_files_are_encoded_as_their_extension_says(spark, folders, tmp_path):
     preparation = prepare.preprocess_folders(spark, "dev", str(folders), str(tmp_path / "out"), ["Cat"], size=(5, 7))
     assert_rows(preparation.files.select("status", "height", "width").distinct(), [("written", 5, 7)])
