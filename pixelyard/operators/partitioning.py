@@ -50,6 +50,14 @@ def lookup(
     return rows.join(F.broadcast(table), on, how)
 
 
+def used_part(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A table for ``lookup``, cut to the keys that the rows use if it is too large to broadcast whole.
+
+    Where the two share few keys, this pass over one column saves shuffling the rows.
+    """
+    return table if fits_broadcast(table) else table.join(rows.select(key).distinct(), key, "left_semi")
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The hashes of the keys, null included, that must be cut into pieces, and into how many.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.operators.ordered import OrderedGroups, position, running_max
-from pixelyard.operators.partitioning import fits_broadcast, lookup
+from pixelyard.operators.partitioning import lookup, used_part
 from pixelyard.session import materialize
 
 # Up to this many versions of one name are kept in one array and searched row by row.
@@ -35,7 +35,8 @@ def next_versions(versions: DataFrame, candidates: DataFrame) -> DataFrame:
     fresh = fresh.join(registered, ["model_name", "run_id"], "left_anti")
     by_start = OrderedGroups.by_range(fresh, ["model_name"], ["start_time", "run_id"])
     highest = versions.groupBy("model_name").agg(F.max("version").alias("highest"))
-    return lookup(by_start.scan(nth=position()).rows, highest, ["model_name"], "left", keys_like=by_start.rows).select(
+    numbered = by_start.scan(nth=position()).rows
+    return lookup(numbered, highest, ["model_name"], "left", keys_like=by_start.rows).select(
         "model_name",
         (F.coalesce("highest", F.lit(0)) + F.col("nth")).cast("int").alias("version"),
         "run_id",
@@ -59,10 +60,7 @@ def resolve_model_version(versions: DataFrame, artifacts: DataFrame, requests: D
 
 def with_latest_version(requests: DataFrame, versions: DataFrame) -> DataFrame:
     """The requests with the ``version`` and ``model_uri`` that their name resolves to now, if any."""
-    latest = latest_versions(versions).drop("run_id")
-    if not fits_broadcast(latest):
-        # Few of the registered names are called, and without the others the payloads need no shuffle.
-        latest = latest.join(requests.select("model_name").distinct(), "model_name", "left_semi")
+    latest = used_part(latest_versions(versions).drop("run_id"), requests, "model_name")
     return lookup(requests, latest, ["model_name"], "left")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.operators import run_records
-from pixelyard.operators.partitioning import lookup
+from pixelyard.operators.partitioning import lookup, used_part
 from pixelyard.operators.ranking import best_run
 from pixelyard.operators.versions import latest_versions, model_name_of
 from pixelyard.schemas import ENVIRONMENTS, PARAMS
@@ -51,7 +51,8 @@ def log_runs(
         """Only records left without a run can clash. They are picked out first, so the log is not grouped."""
         if not store.may_hold_orphans():
             return records
-        orphans = lookup(stored.select("run_id", *key), complete.select("run_id"), ["run_id"], "left_semi")
+        clashing = used_part(complete.select("run_id"), stored, "run_id")
+        orphans = lookup(stored.select("run_id", *key), clashing, ["run_id"], "left_semi")
         return lookup(records, orphans.distinct(), ["run_id", *key], "left_anti")
 
     additions = {

@@ -133,6 +133,10 @@ class Table:
         found = lookup(self._scan(live).where(_in_range_of(keys)), keys.distinct(), keys.columns, "left_semi")
         return self._newest(found) if _has_upserts(live) else found.select(*self._struct().names)
 
+    def touched_by(self, written: DataFrame, *key: str) -> DataFrame:
+        """All rows that share these key columns with the rows that a write has just returned."""
+        return written if len(self.commits.live()) == 1 else self.matching(written.select(*key))
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """The given rows whose key is not stored yet."""
         if not self.commits.live():

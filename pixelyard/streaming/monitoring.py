@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pixelyard.functions.times import hour_start
 from pixelyard.learning.models import ServedModel
 from pixelyard.operators.monitoring import match_replies
+from pixelyard.operators.requests import once_per_request
 from pixelyard.operators.scoring import answer_requests
 from pixelyard.sources.table import Table
 from pixelyard.streaming.triggers import for_each_batch, start
@@ -43,8 +44,8 @@ def prediction_windows_stream(
     outcome = {"window_start": hour_start(F.col("sent_at")), "n_cat": F.array_size("class_ids") - n_dog, "n_dog": n_dog}
 
     def count(batch: DataFrame) -> None:
-        touched = outcomes.append(answer_requests(batch, models).withColumns(outcome)).select(*counts.key)
-        hours = outcomes.matching(touched).distinct().groupBy(*counts.key)
+        written = outcomes.append(answer_requests(batch, models).withColumns(outcome))
+        hours = once_per_request(outcomes.touched_by(written, *counts.key)).groupBy(*counts.key)
         recounted = hours.agg(
             F.count("*").alias("n_requests"),
             F.count("error").alias("n_errors"),
@@ -81,7 +82,7 @@ def match_replies_stream(
     seen, calls = Table(spark, f"{root}/events", events.schema, key=["request_id"]), paired_calls(spark, root)
 
     def pair(batch: DataFrame) -> None:
-        touched = seen.matching(seen.append(batch).select("request_id"))
+        touched = seen.touched_by(seen.append(batch), "request_id")
         is_reply = F.col("replied_at").isNotNull()
         paired = match_replies(touched.where(~is_reply), touched.where(is_reply), timeout_seconds)
         calls.upsert(paired.withColumn("timed_out", F.col("replied_at").isNull()))

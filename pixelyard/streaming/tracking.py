@@ -52,9 +52,10 @@ def best_run_stream(
     def rank(changed: DataFrame) -> None:
         # Spark saves the state only if the whole batch is read, which an inner join does not promise.
         placed = changed.join(filter_active_runs(runs), "run_id", "left")
-        touched = standings.upsert(placed.coalesce(spark.sparkContext.defaultParallelism)).select("experiment_id")
+        written = standings.upsert(placed.coalesce(spark.sparkContext.defaultParallelism))
+        rivals = standings.touched_by(written.dropna(subset="experiment_id"), "experiment_id")
         leader = winner(F.struct("run_id", "step", value), value, ascending).alias("leader")
-        ranked = standings.matching(touched).groupBy("experiment_id").agg(leader, F.count(value).alias("n_runs"))
+        ranked = rivals.groupBy("experiment_id").agg(leader, F.count(value).alias("n_runs"))
         leaders.upsert(ranked.select("experiment_id", "leader.*", "n_runs"))
 
     latest = (
