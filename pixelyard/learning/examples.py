@@ -2,7 +2,7 @@
 
 Every trainer works the same way: it sends the current weights to the shards, each shard answers with a
 fixed-size sum (a gradient, a curvature, locally trained weights, metrics), and Spark adds those up in a tree.
-The application only ever holds the model. A lost shard is rebuilt from a checkpoint.
+The application only ever holds the model. A lost shard is rebuilt from the shared folder.
 """
 
 from __future__ import annotations
@@ -117,9 +117,9 @@ def sharded(pictures: DataFrame, key: str, height: int, width: int) -> Iterator[
     stored = materialize(pictures.select("split", "label", order.alias("order"), pixels.alias("pixels")))
     counts = {(split, label): count for split, label, count in stored.groupBy("split", "label").count().collect()}
 
-    total = sum(counts.values())
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, total // MIN_SHARD_ROWS)
-    shards = max(1, to_fill_cores, math.ceil(total * height * width * 3 / MAX_SHARD_BYTES))
+    total, cores = sum(counts.values()), spark.sparkContext.defaultParallelism
+    needed = max(1, math.ceil(total * height * width * 3 / MAX_SHARD_BYTES))
+    shards = max(needed, min(cores * math.ceil(needed / cores), total // MIN_SHARD_ROWS))
     split = F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1
     rows = stored.repartition(shards, "order").sortWithinPartitions("order")
     rows = rows.select(split.alias("split"), (F.col("label") == DOG).alias("is_dog"), "pixels").persist()

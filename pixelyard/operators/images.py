@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.functions.paths import is_accepted_name
 from pixelyard.functions.pictures import PictureFunctions, content_format, is_sound
+from pixelyard.operators.manifest import FILE_KEY, filter_image_names
 from pixelyard.operators.partitioning import gathered, spread, with_costly_column
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, assign_splits
 from pixelyard.schemas import LABELS
@@ -18,15 +19,32 @@ UNDECODABLE, BAD_IMAGE = "undecodable", "bad_image"
 PREPARED_SIDE = 200
 
 
-def decode_images(files: DataFrame) -> DataFrame:
-    """Add each file's ``image``, in blue, green and red, and its ``format``; or else an ``error``."""
-    content = F.col("content")
-    decoded = with_costly_column(files, "image", PictureFunctions(files.sparkSession).decode(content))
+def _with_outcome(decoded: DataFrame) -> DataFrame:
     failed = F.col("image").isNull()
-    outcome = {"format": F.when(~failed, content_format(content)), "error": F.when(failed, UNDECODABLE)}
+    outcome = {"format": F.when(~failed, content_format(F.col("content"))), "error": F.when(failed, UNDECODABLE)}
     return decoded.withColumns(outcome)
 
 
+def _decoded(files: DataFrame, size: tuple[int, int] | None) -> Column:
+    udfs = PictureFunctions(files.sparkSession)
+    image = udfs.decode(F.col("content"))
+    return image if size is None else udfs.resize(image, *size)
+
+
+def decode_images(files: DataFrame, size: tuple[int, int] | None = None) -> DataFrame:
+    """Add each file's ``format`` and its blue-green-red ``image``, at ``size`` if given; or else an ``error``."""
+    return _with_outcome(with_costly_column(files, "image", _decoded(files, size)))
+
+
+def decode_in_order(files: DataFrame, size: tuple[int, int], order: Sequence[str]) -> DataFrame:
+    """Like ``decode_images``, for a writer that needs each task's rows in order. Do not filter the result.
+
+    The files are sorted while still compressed. Only plain columns follow, so Spark knows that the order
+    holds and does not sort the raw pixels again.
+    """
+    return _with_outcome(files.sortWithinPartitions(*order).withColumn("image", _decoded(files, size)))
+
+
 def flag_bad_images(files: DataFrame) -> DataFrame:
     """The files that cannot be decoded, each with a ``reason``: ``empty``, ``not_an_image`` or ``damaged``."""
     content = F.col("content")
@@ -62,6 +80,14 @@ def sound_pictures(pictures: DataFrame, labels: Sequence[str] | None = None) ->
     return sound if labels is None else sound.where(F.col("label").isin(list(labels)))
 
 
+def split_files(
+    labelled: DataFrame, env: str | None = None, labels: Sequence[str] = LABELS, rule: SplitRule = DEFAULT_RULE
+) -> DataFrame:
+    """The accepted files of these labels, in one environment or in all, with their ``content`` and ``split``."""
+    chosen = filter_image_names(labelled, env, labels).select(*FILE_KEY, "content")
+    return assign_splits(spread(chosen), chosen, rule)
+
+
 def split_pictures(
     pictures: DataFrame, labels: Sequence[str] = LABELS, rule: SplitRule = DEFAULT_RULE, extension: str = "jpg"
 ) -> DataFrame:

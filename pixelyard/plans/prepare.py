@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from pixelyard.functions.paths import environment_root, prepared_path
 from pixelyard.functions.pictures import JPEG_QUALITY, PictureFunctions, extension_format
-from pixelyard.operators.images import PREPARED_SIDE, decode_images, split_pictures, with_digest
+from pixelyard.operators.images import (
+    PREPARED_SIDE,
+    decode_images,
+    decode_in_order,
+    split_files,
+    split_pictures,
+    with_digest,
+)
 from pixelyard.operators.manifest import FILE_KEY, filter_image_names
 from pixelyard.operators.partitioning import gathered, spread, with_costly_column
-from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, assign_splits, split_counts, stratified_split
+from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, split_counts, stratified_split
 from pixelyard.schemas import LABELS, PICTURE
 from pixelyard.session import checkpoint
 from pixelyard.sources.file_tree import absolute, read_label_folders, with_content, write_file
@@ -39,11 +46,6 @@ class Preparation(NamedTuple):
     stale: DataFrame
 
 
-def _split_files(labelled: DataFrame, env: str | None, labels: Sequence[str], rule: SplitRule) -> DataFrame:
-    chosen = filter_image_names(labelled, env, labels).select(*FILE_KEY, "content")
-    return assign_splits(spread(chosen), chosen, rule)
-
-
 def _written_below(rows: DataFrame, root: Column) -> DataFrame:
     """Write ``content`` under its split and label. Adds ``status``, ``out_path`` and a failure's ``detail``."""
     out_path = prepared_path(F.col("split"), F.col("label"), F.col("name"))
@@ -53,19 +55,18 @@ def _written_below(rows: DataFrame, root: Column) -> DataFrame:
     return attempted.withColumns({"status": status, "out_path": F.when(status == WRITTEN, out_path)})
 
 
-def write_prepared_files(split_files: DataFrame, output_root: str, size: tuple[int, int] | None = None) -> DataFrame:
+def write_prepared_files(files: DataFrame, output_root: str, size: tuple[int, int] | None = None) -> DataFrame:
     """A report row per file; computing it writes each decodable file to ``Preprocessed/<split>/<label>``.
 
     Without a ``size`` the file's own bytes are written, which loses nothing to a second compression.
     With one, it is resized and encoded as its extension says, or else in its own format.
     """
-    decoded = decode_images(split_files)
-    content = F.when(F.col("error").isNull(), F.col("content"))
-    if size is not None:
-        pictures = PictureFunctions(split_files.sparkSession)
-        decoded = with_costly_column(decoded, "image", pictures.resize(F.col("image"), *size))
-        content = pictures.encode(F.col("image"), F.coalesce(extension_format(F.col("name")), "format"))
-    ready = with_costly_column(decoded, "content", content)
+    if size is None:
+        content = F.when(F.col("error").isNull(), F.col("content"))
+    else:
+        file_format = F.coalesce(extension_format(F.col("name")), "format")
+        content = PictureFunctions(files.sparkSession).encode(F.col("image"), file_format)
+    ready = with_costly_column(decode_images(files, size), "content", content)
     ready = ready.select(*FILE_KEY, "split", "image.height", "image.width", "error", "content")
     report = _written_below(ready, environment_root(F.lit(absolute(output_root)), F.col("env")))
     return gathered(report.select(*FILE_KEY, "split", "status", "height", "width", "out_path", "detail"))
@@ -86,7 +87,7 @@ def preprocess_images(
     """
     if env is None and "{env}" not in output_root:
         raise ValueError("Environments would overwrite each other's files; put {env} in the output root")
-    report = write_prepared_files(_split_files(labelled, env, labels, rule), output_root, size)
+    report = write_prepared_files(split_files(labelled, env, labels, rule), output_root, size)
     reports = Table(labelled.sparkSession, f"{report_root}/files", report.schema)
     files = reports.replace(report)
     stale = reports.history().select("env", "out_path").dropna().subtract(files.select("env", "out_path"))
@@ -128,12 +129,9 @@ def preprocess_to_table(
     tag: str = "",
 ) -> DataFrame:
     """Split, decode and resize the files, and replace the ``prepared_table`` at ``root`` with the result."""
-    spark = labelled.sparkSession
-    # The writer needs this order. Sorting here moves compressed files and not raw pixels.
-    decoded = decode_images(_split_files(labelled, env, labels, rule).sortWithinPartitions("split", "label"))
-    resized = decoded.withColumn("image", PictureFunctions(spark).resize(F.col("image"), height, width))
-    rows = with_digest(resized).withColumn("status", F.coalesce("error", F.lit(WRITTEN)))
-    return prepared_table(spark, root).replace(rows, tag)
+    table = prepared_table(labelled.sparkSession, root)
+    decoded = decode_in_order(split_files(labelled, env, labels, rule), (height, width), table.partition_by)
+    return table.replace(with_digest(decoded).withColumn("status", F.coalesce("error", F.lit(WRITTEN))), tag)
 
 
 def decode_to_table(files: DataFrame, root: str, quarantine_root: str) -> DataFrame:

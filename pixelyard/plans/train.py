@@ -17,7 +17,7 @@ from pixelyard.learning.logistic import FRAMEWORK, GRADIENT_DESCENT, Fit, Logist
 from pixelyard.learning.network import NetworkSettings
 from pixelyard.learning.neural import fit_network
 from pixelyard.operators.evaluation import classify_pictures
-from pixelyard.operators.images import sound_pictures
+from pixelyard.operators.images import decode_images, sound_pictures, split_files
 from pixelyard.operators.partitioning import spread
 from pixelyard.plans.prepare import WRITTEN, prepared_table, preprocess_to_table
 from pixelyard.plans.release import log_runs, register_results
@@ -152,12 +152,12 @@ def train_network(
 ) -> None:
     """Prepare the workspace's environment at ``img_size``, train the network on it, save it and log the run.
 
-    The network's first layer, mean pooling, has no weights, so it is applied once and not in every epoch.
-    Without both labels in Train, nothing is logged.
+    The network's first layer, mean pooling, has no weights. It is applied as each image is prepared, so
+    the full-size pixels are never stored. Without both labels in Train, nothing is logged.
     """
     spark, side, pooled = workspace.spark, settings.img_size, settings.pooled_size
-    prepared = preprocess_to_table(labelled, workspace.folder(f"prepared-{side}"), workspace.env, LABELS, side, side)
-    with sharded(prepared.where(F.col("status") == WRITTEN), "name", pooled, pooled) as examples:
+    prepared = decode_images(split_files(labelled, workspace.env), (side, side))
+    with sharded(prepared.where(F.col("error").isNull()), "name", pooled, pooled) as examples:
         if not examples.can_learn:
             return
         weights, history = fit_network(examples, settings, epochs)

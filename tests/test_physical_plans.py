@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from pixelyard.operators.images import decode_in_order, split_files, with_digest
+from pixelyard.operators.manifest import labelled_files
 from pixelyard.queries import evaluation, images, serving, tracking
+from pixelyard.sources.inputs import read_table
 
 
 @pytest.fixture
@@ -29,6 +32,15 @@ def test_a_heavy_column_is_not_read_needlessly(plan, query, heavy):
     assert schemas and not any(f"{heavy}:" in schema for schema in schemas)
 
 
+def test_raw_pixels_are_not_sorted_for_the_writer(spark, odd_tables, tmp_path):
+    files = split_files(labelled_files(read_table(spark, odd_tables, "image_files")))
+    rows = with_digest(decode_in_order(files, (2, 2), ["split", "label"]))
+    layout = f"USING parquet PARTITIONED BY (split, label) LOCATION '{tmp_path}'"
+    spark.sql(f"CREATE TABLE prepared ({rows.schema.toNullable().toDDL()}) {layout}")
+    [[plan]] = spark.sql("EXPLAIN INSERT INTO prepared BY NAME SELECT * FROM {rows}", rows=rows).collect()
+    assert plan.count("pixelyard_Decode") == 1 and plan.index("pixelyard_Decode") < plan.index("Sort [")
+
+
 def test_the_metric_and_the_lifecycle_are_filtered_in_the_scan(plan):
     pushed = " ".join(re.findall(r"PushedFilters: (.*), ReadSchema", plan(tracking.best_run)))
     assert "In(metric_name, [test_acc,val_acc])" in pushed and "EqualTo(lifecycle_stage,active)" in pushed

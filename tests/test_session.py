@@ -2,13 +2,17 @@
 
 import subprocess
 import sys
+import threading
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
 import pixelyard
+from pixelyard.queries import serving, tracking
 from pixelyard.session import scratch_folder, shared_folder
+from tests.support import assert_rows
 
 # The first attempt of every writing task fails after its files are written. The package is on the path of
 # the application only.
@@ -53,6 +57,38 @@ def test_retried_tasks_without_the_package_write_each_file_once(tmp_path):
     assert job.returncode == 0, job.stderr[-3000:]
 
 
+@contextmanager
+def losing_shuffle_output(spark, times):
+    """Forget all shuffle output whenever a new stage still has tasks waiting, as a lost executor would."""
+    environment, status = spark._jvm.org.apache.spark.SparkEnv.get(), spark.sparkContext.statusTracker()
+    finished, struck = threading.Event(), set()
+
+    def strike():
+        while len(struck) < times and not finished.wait(0.005):
+            for stage in filter(None, map(status.getStageInfo, set(status.getActiveStageIds()) - struck)):
+                if stage.numTasks - stage.numCompletedTasks > spark.sparkContext.defaultParallelism:
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                    struck.add(stage.stageId)
+                    break
+
+    striker = threading.Thread(target=strike)
+    striker.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        striker.join()
+
+
+@pytest.mark.parametrize("query", [tracking.register_model_versions, serving.flag_bad_requests])
+def test_lost_shuffle_output_changes_no_result(spark, tables, settings, query):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.shuffle.partitions", str(3 * spark.sparkContext.defaultParallelism))
+    with losing_shuffle_output(spark, times=2):
+        result = query(spark, tables).collect()
+    assert_rows(result, query(spark, tables).collect())
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
