@@ -1,4 +1,4 @@
-"""Run the jobs from a shell or a scheduler. On a cluster, hand ``pixelyard/__main__.py`` to spark-submit."""
+"""Run the jobs from a shell or a scheduler. For a cluster, install the package and spark-submit its __main__.py."""
 
 from __future__ import annotations
 

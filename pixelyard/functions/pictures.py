@@ -68,10 +68,7 @@ class PictureFunctions:
     """The picture UDFs of one session. Pictures must be sound or null; null gives null."""
 
     def __init__(self, spark: SparkSession):
-        with _lock:
-            if spark not in _ready_sessions:
-                _register(spark)
-                _ready_sessions.add(spark)
+        install_udfs(spark)
 
     def decode(self, content: Column) -> Column:
         """A complete JPEG, PNG or BMP file as a blue-green-red picture; null for any other content."""
@@ -126,6 +123,14 @@ def build_jar(spark: SparkSession) -> bytes:
     return build.stdout
 
 
+def install_udfs(spark: SparkSession) -> None:
+    """Make the UDFs known to the session and its executors, unless they are already."""
+    with _lock:
+        if spark not in _ready_sessions:
+            _register(spark)
+            _ready_sessions.add(spark)
+
+
 def _register(spark: SparkSession) -> None:
     application = spark.sparkContext.applicationId
     jar = spark.conf.get(JAR_SETTING, None) or _jar_of_application.get(application)

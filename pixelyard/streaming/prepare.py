@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pixelyard.functions.pictures import install_udfs
 from pixelyard.operators.manifest import FILE_KEY, filter_image_names
 from pixelyard.operators.partitioning import spread
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, threshold_split
@@ -38,6 +39,8 @@ def preprocess_incremental(
 
     A file's split follows from its own name, so no later arrival moves it. ``output_root`` may hold ``{env}``.
     """
+    # A file first added from inside a batch would belong to that stream alone.
+    install_udfs(labelled.sparkSession)
     report = preparation_report(labelled.sparkSession, root)
     chosen = filter_image_names(labelled, labels=labels)
     files = chosen.select(*FILE_KEY, threshold_split(rule).alias("split"), "content")
