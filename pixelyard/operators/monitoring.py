@@ -12,7 +12,7 @@ from pixelyard.functions.inference import channel_histograms
 from pixelyard.functions.replies import response_classes
 from pixelyard.functions.scores import class_label
 from pixelyard.functions.times import millis_between, seconds_between, week_start
-from pixelyard.learning.models import ServedModel
+from pixelyard.learning.models import ModelError, ServedModel
 from pixelyard.operators import scoring
 from pixelyard.operators.evaluation import fitted_values
 from pixelyard.operators.images import sound_pictures
@@ -51,20 +51,35 @@ def caller_error_report(requests: DataFrame, versions: DataFrame, artifacts: Dat
     )
 
 
-def input_drift(requests: DataFrame, pictures: DataFrame, served: ServedModel) -> DataFrame:
-    """Per week and channel, the population stability index of the values sent against the labelled pictures."""
-    shape = served.model.input
+def _channel_totals(rows: DataFrame, *group: str) -> DataFrame:
+    """Add up the rows' ``histograms`` per group and channel, into ``counts`` per bin and the ``sum`` of values."""
+    histogram = F.col("histogram")
+    return (
+        rows.select(*group, F.posexplode_outer("histograms").alias("channel", "histogram"))
+        .where(histogram.isNotNull())
+        .groupBy(*group, "channel")
+        .agg(
+            F.count("*").alias("n_pictures"),
+            F.array(*(F.sum(histogram[at]) for at in range(DRIFT_BINS))).alias("counts"),
+            F.sum(histogram[DRIFT_BINS]).alias("sum"),
+        )
+    )
 
-    def per_channel(rows: DataFrame, *group: str) -> DataFrame:
-        channels = rows.select(*group, F.posexplode_outer("histograms").alias("channel", "histogram"))
-        counts = F.array(*(F.sum(F.col("histogram")[at]) for at in range(DRIFT_BINS)))
-        total = F.sum(F.col("histogram")[DRIFT_BINS])
-        totals = [F.count("*").alias("n_rows"), counts.alias("counts"), total.alias("sum")]
-        return channels.where(F.col("channel").isNotNull()).groupBy(*group, "channel").agg(*totals)
 
-    def shares(counts: Column) -> Column:
-        return F.transform(counts, lambda count: (count + 1) / (array_sum(counts) + DRIFT_BINS))
+def _stability_index(counts: Column, expected: Column) -> Column:
+    """How far two histograms differ. One is added to every bin, so that an empty one stays finite."""
 
+    def shares(bins: Column) -> Column:
+        return F.transform(bins, lambda count: (count + 1) / (array_sum(bins) + DRIFT_BINS))
+
+    return array_sum(F.zip_with(shares(counts), shares(expected), lambda p, q: (p - q) * F.log(p / q)))
+
+
+def input_drift(requests: DataFrame, pictures: DataFrame, served: ServedModel) -> DataFrame:
+    """Per week and channel, the population stability index of the values sent against the labelled pictures."""
+    shape = served.model.input
+    if shape.takes_batches:
+        raise ModelError(f"Drift is measured on single-picture requests, but {served.name} takes batches")
     sent = scoring.validate(scoring.route_to_models(requests, [served])).select(
         "request_id",
         week_start(F.col("sent_at")).alias("week_start"),
@@ -72,14 +87,17 @@ def input_drift(requests: DataFrame, pictures: DataFrame, served: ServedModel) -
     )
     known = spread(sound_pictures(pictures, LABELS))
     known = known.select(channel_histograms(fitted_values(known, shape), shape, DRIFT_BINS).alias("histograms"))
-    # The baseline has one row per channel.
-    baseline = F.broadcast(per_channel(known).select("channel", F.col("counts").alias("baseline")))
-
-    expected = F.coalesce("baseline", F.lit([0.0] * DRIFT_BINS))
-    drift = array_sum(F.zip_with(shares(F.col("counts")), shares(expected), lambda p, q: (p - q) * F.log(p / q)))
-    weeks = per_channel(once_per_request(sent), "week_start").join(baseline, "channel", "left")
-    mean_value = (F.col("sum") / array_sum(F.col("counts"))).alias("mean_value")
-    return weeks.select("week_start", "channel", F.col("n_rows").alias("n_requests"), mean_value, drift.alias("drift"))
+    # The baseline has one row for each of three channels.
+    baseline = F.broadcast(_channel_totals(known).select("channel", F.col("counts").alias("baseline")))
+
+    weeks = _channel_totals(once_per_request(sent), "week_start")
+    return weeks.join(baseline, "channel", "left").select(
+        "week_start",
+        "channel",
+        F.col("n_pictures").alias("n_requests"),
+        (F.col("sum") / array_sum(F.col("counts"))).alias("mean_value"),
+        _stability_index(F.col("counts"), F.coalesce("baseline", F.lit([0.0] * DRIFT_BINS))).alias("drift"),
+    )
 
 
 def replay_against_replies(requests: DataFrame, replies: DataFrame, models: Sequence[ServedModel]) -> DataFrame:

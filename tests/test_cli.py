@@ -1,8 +1,10 @@
 """The commands, chained as a user would."""
 
 import json
+import re
+from pathlib import Path
 
-from pixelyard.cli import main
+from pixelyard.cli import QUERIES, main
 from pixelyard.sources.workspace import Workspace
 from pixelyard.streaming.serving import served_predictions
 from tests.brute_force import noise, png
@@ -13,6 +15,11 @@ def run(command):
     main(command.split())
 
 
+def test_the_catalogue_lists_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_from_folders_to_served_predictions(spark, tmp_path, capsys):
     pets = {"Cat": noise(6, 8) // 4, "Dog": 255 - noise(6, 8) // 4}
     write_tree(tmp_path / "dev", {f"{label}/{number}.jpg": png(pets[label]) for label in pets for number in range(5)})

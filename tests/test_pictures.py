@@ -61,7 +61,12 @@ def test_a_file_cut_anywhere_is_undecodable(spark, file_format):
 
 
 def test_a_header_that_claims_a_huge_size_is_undecodable(spark):
-    assert decode(spark, [png_file(2**30, [b"x"] * 8, 8, 2), png_file(2**20, [b"x"] * 250, 8, 6)]) == [None, None]
+    sizes = [(8, 2**30), (250, 2**20), (120, 2**20)]
+    assert decode(spark, [png_file(width, [b"x"] * height, 16, 6) for height, width in sizes]) == [None] * 3
+
+
+def test_a_large_plain_picture_in_a_tiny_file_still_decodes(spark):
+    assert decode(spark, [png_file(2000, [bytes(250)] * 2000, 1, 0)])[0].shape == (2000, 2000, 3)
 
 
 def test_encoded_pictures_read_back(spark):
