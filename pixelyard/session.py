@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from pixelyard.sources import hadoop
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 6
 
 Result = TypeVar("Result")
@@ -68,6 +70,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+class Stage:
+    """Intermediate tables of one job, in a new folder that is removed when the ``with`` block ends.
+
+    What the job returns must not depend on them: pass it through ``materialize`` inside the block.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Stage:
+        return self
+
+    def __exit__(self, *error) -> None:
+        filesystem, path = hadoop.locate(self._spark, self._folder)
+        filesystem.delete(path, True)
+
+    def new_folder(self) -> str:
+        """An unused folder that lasts as long as the stage."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and continue from there. The shuffle files that led to them are freed at once."""
+        folder = self.new_folder()
+        with setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows held by the application, such as a model. Sent through Arrow, they need no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

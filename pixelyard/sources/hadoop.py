@@ -7,32 +7,33 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The JVM's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualify(spark: SparkSession, location: str) -> str:
     """The location as a full URI, so that it means the same on every machine."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     return filesystem.makeQualified(path).toString()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    filesystem, path = _locate(spark, pattern)
+    filesystem, path = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of one file."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     with closing(filesystem.open(path)) as stream:
         return bytes(stream.readAllBytes())
 
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file and its folders. Fails if the file exists."""
-    filesystem, path = _locate(spark, location)
+    filesystem, path = locate(spark, location)
     with closing(filesystem.create(path, False)) as stream:
         stream.write(bytearray(content))
