@@ -37,3 +37,11 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     filesystem, path = locate(spark, location)
     with closing(filesystem.create(path, False)) as stream:
         stream.write(bytearray(content))
+
+
+def make_new_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and those above it. Fails if something is there already."""
+    filesystem, path = locate(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    filesystem.mkdirs(path)

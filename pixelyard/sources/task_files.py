@@ -1,0 +1,18 @@
+"""Reaching files from inside a Python task, where the session's own file systems are out of reach."""
+
+from __future__ import annotations
+
+import re
+from urllib.parse import quote
+
+from pyarrow import fs
+
+
+def open_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a full URI, written as ``hadoop.qualify`` writes it: without escapes."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
+    store = re.match(r"[\w+.-]+://[^/]*", uri)
+    if store is None:
+        raise ValueError(f"Not a full URI: {uri}")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", store[0]) + quote(uri[store.end() :]))

@@ -22,16 +22,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _generated_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tables():
     """The folder of the generated tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
     """Generated tables with enough rows to judge an estimate or a trained model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _generated_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -55,10 +55,8 @@ def read_rows(folder, table):
 def run_sql(folder, sql):
     """Column names and rows of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(folder, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 
