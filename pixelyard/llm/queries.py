@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelyard.llm import decontamination, jaccard_join, line_dedup, quality
+from pixelyard.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    pieces,
+    quality,
+    secret_scan,
+    sharding,
+)
 from pixelyard.llm.columns import joined_sha256
+from pixelyard.operators.partitioning import spread
+from pixelyard.session import scratch_folder
 from pixelyard.sources.inputs import table_path
 
+N_SHARDS = 40
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) or ``pages`` (page_id, url, html)."""
@@ -28,6 +42,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SentencePiece ids and whether decoding them gives the text back."""
+    return pieces.encode_documents(read_corpus_table(spark, folder), pieces.load_transducer(), verify=True)
+
+
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its quality measures, whether it is too short or repetitive, and the verdict with its host's."""
     return quality.judge_documents(read_corpus_table(spark, folder)).select(
@@ -45,11 +64,61 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language by a model that never saw the third of the documents marked ``held_out``."""
+    docs = read_corpus_table(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    model = language_id.train_language_model(docs.where(~held_out))
+    predicted = language_id.identify_languages(spread(docs.select("doc_id", "text")), model)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, the article without its site's template, and its length."""
+    extracted = html_extraction.extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the count and a digest of the secrets known by shape, and the spans of all secrets."""
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def labels(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    return secret_scan.scan_secrets(read_corpus_table(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        joined_sha256(labels(of_kinds(*base_kinds))).alias("base_sha256"),
+        F.concat_ws(",", labels(F.col("spans"))).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the least id that it reaches through five-word shingle similarities of 0.8 or more."""
     return jaccard_join.near_duplicate_groups(read_corpus_table(spark, folder))
 
 
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as forty shards of nearly equal bytes, and list each with its ``slot`` in its shard."""
+    docs, target = read_corpus_table(spark, folder), scratch_folder(spark, "shards")
+    slot_map = sharding.rebalance(docs, f"{target}/map", N_SHARDS)
+    return sharding.shard_manifest(sharding.write_shards(docs, slot_map, f"{target}/data")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(slot_map.version).alias("map_version"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus, exactly or within two edits."""
     return line_dedup.dedup_lines(read_corpus_table(spark, folder))
