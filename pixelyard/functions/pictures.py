@@ -28,6 +28,8 @@ from pixelyard.sources import hadoop
 
 JAR_SETTING = "spark.pixelyard.jar"
 JPEG_QUALITY = 95
+# From this EXIF orientation on, a file's rows are the picture's columns.
+FIRST_SIDEWAYS = 5
 
 # The bytes that open a file of each format, and the extensions that name it.
 SIGNATURES = {"jpeg": b"\xff\xd8\xff", "png": b"\x89PNG\r\n\x1a\n", "bmp": b"BM"}
@@ -35,7 +37,12 @@ EXTENSIONS = {"jpeg": "jpg|jpeg", "png": "png", "bmp": "bmp"}
 
 _UDF_TYPES = {
     "Decode": PICTURE,
+    "DecodeSize": PICTURE,
+    "DecodeResized": PICTURE,
     "Encode": "binary",
+    "Orientation": "int",
+    "Upright": PICTURE,
+    "Crop": PICTURE,
     "Resize": PICTURE,
     "ThreeChannels": PICTURE,
     "ChannelSums": "array<bigint>",
@@ -64,15 +71,43 @@ def is_sound(picture: Column) -> Column:
     return F.coalesce(shaped & filled, F.lit(False))
 
 
+def _check_size(height: Column | int, width: Column | int) -> None:
+    if any(isinstance(side, int) and side < 1 for side in (height, width)):
+        raise ValueError(f"A picture needs a positive size, got {height} x {width}")
+
+
 class PictureFunctions:
     """The picture UDFs of one session. Pictures must be sound or null; null gives null."""
 
     def __init__(self, spark: SparkSession):
         install_udfs(spark)
 
-    def decode(self, content: Column) -> Column:
-        """A complete JPEG, PNG or BMP file as a blue-green-red picture; null for any other content."""
-        return self._call("Decode", content, content_format(content))
+    def decode(self, content: Column, size: tuple[int, int] | None = None, upright: bool = False) -> Column:
+        """A complete JPEG, PNG or BMP file as a blue-green-red picture; null for any other content.
+
+        With a ``size`` the file is resized band by band, so it may have any number of pixels. Without one, pixels
+        beyond the 2 GB of one value fail the task. ``upright`` applies a JPEG's EXIF orientation.
+        """
+        orientation = self.orientation(content) if upright else F.lit(1)
+        if size is None:
+            picture = self._call("Decode", content, content_format(content))
+        else:
+            _check_size(*size)
+            sides = (F.when(orientation >= FIRST_SIDEWAYS, other).otherwise(own) for own, other in (size, size[::-1]))
+            picture = self._call("DecodeResized", content, content_format(content), *sides)
+        return self._call("Upright", picture, orientation) if upright else picture
+
+    def measure(self, content: Column) -> Column:
+        """Like ``decode``, for files of any size, but the picture's ``data`` is null."""
+        return self._call("DecodeSize", content, content_format(content))
+
+    def orientation(self, content: Column) -> Column:
+        """A JPEG file's EXIF orientation, from 1 to 8; 1 for any file without one."""
+        return self._call("Orientation", content)
+
+    def crop(self, picture: Column, top: Column, left: Column, height: Column, width: Column) -> Column:
+        """A rectangle that lies within the picture."""
+        return self._call("Crop", picture, *(number.cast("int") for number in (top, left, height, width)))
 
     def encode(self, picture: Column, file_format: Column, quality: int = JPEG_QUALITY) -> Column:
         """The picture as a three-channel file; null if the format cannot hold it."""
@@ -80,8 +115,7 @@ class PictureFunctions:
 
     def resize(self, picture: Column, height: Column | int, width: Column | int) -> Column:
         """Each new value is the area-weighted mean of those it covers, rounded half up. Height counts rows."""
-        if any(isinstance(side, int) and side < 1 for side in (height, width)):
-            raise ValueError(f"A picture needs a positive size, got {height} x {width}")
+        _check_size(height, width)
         return self._call("Resize", picture, F.lit(height), F.lit(width))
 
     def three_channels(self, picture: Column) -> Column:

@@ -15,25 +15,29 @@ from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, assign_splits
 from pixelyard.schemas import LABELS
 from pixelyard.session import checkpoint
 
-UNDECODABLE, BAD_IMAGE = "undecodable", "bad_image"
+UNREADABLE, UNDECODABLE, BAD_IMAGE = "unreadable", "undecodable", "bad_image"
 PREPARED_SIDE = 200
 
 
 def _with_outcome(decoded: DataFrame) -> DataFrame:
-    failed = F.col("image").isNull()
-    outcome = {"format": F.when(~failed, content_format(F.col("content"))), "error": F.when(failed, UNDECODABLE)}
-    return decoded.withColumns(outcome)
+    failed, content = F.col("image").isNull(), F.col("content")
+    error = F.when(content.isNull(), UNREADABLE).when(failed, UNDECODABLE)
+    return decoded.withColumns({"format": F.when(~failed, content_format(content)), "error": error})
 
 
-def _decoded(files: DataFrame, size: tuple[int, int] | None) -> Column:
-    udfs = PictureFunctions(files.sparkSession)
-    image = udfs.decode(F.col("content"))
-    return image if size is None else udfs.resize(image, *size)
+def decode_images(files: DataFrame, size: tuple[int, int] | None = None, upright: bool = False) -> DataFrame:
+    """Add each file's ``format`` and its blue-green-red ``image``, at ``size`` if given; or else an ``error``.
+
+    ``upright`` turns a JPEG as its EXIF tag says. A file whose ``content`` could not be fetched is ``unreadable``.
+    """
+    image = PictureFunctions(files.sparkSession).decode(F.col("content"), size, upright)
+    return _with_outcome(with_costly_column(files, "image", image))
 
 
-def decode_images(files: DataFrame, size: tuple[int, int] | None = None) -> DataFrame:
-    """Add each file's ``format`` and its blue-green-red ``image``, at ``size`` if given; or else an ``error``."""
-    return _with_outcome(with_costly_column(files, "image", _decoded(files, size)))
+def measure_images(files: DataFrame) -> DataFrame:
+    """Like ``decode_images``, but ``image`` holds only the size, so a file may have any number of pixels."""
+    image = PictureFunctions(files.sparkSession).measure(F.col("content"))
+    return _with_outcome(with_costly_column(files, "image", image))
 
 
 def decode_in_order(files: DataFrame, size: tuple[int, int], order: Sequence[str]) -> DataFrame:
@@ -42,15 +46,17 @@ def decode_in_order(files: DataFrame, size: tuple[int, int], order: Sequence[str
     The files are sorted while still compressed. Only plain columns follow, so Spark knows that the order
     holds and does not sort the raw pixels again.
     """
-    return _with_outcome(files.sortWithinPartitions(*order).withColumn("image", _decoded(files, size)))
+    image = PictureFunctions(files.sparkSession).decode(F.col("content"), size)
+    return _with_outcome(files.sortWithinPartitions(*order).withColumn("image", image))
 
 
 def flag_bad_images(files: DataFrame) -> DataFrame:
-    """The files that cannot be decoded, each with a ``reason``: ``empty``, ``not_an_image`` or ``damaged``."""
+    """The files that cannot be decoded, with a ``reason``: ``unreadable``, ``empty``, ``not_an_image``, ``damaged``."""
     content = F.col("content")
     size = F.octet_length(content).cast("bigint")
-    reason = F.when(size == 0, "empty").when(content_format(content).isNull(), "not_an_image").otherwise("damaged")
-    bad = decode_images(spread(files)).where(F.col("error").isNotNull())
+    fault = F.when(size == 0, "empty").when(content_format(content).isNull(), "not_an_image").otherwise("damaged")
+    reason = F.when(content.isNull(), UNREADABLE).otherwise(fault)
+    bad = measure_images(spread(files)).where(F.col("error").isNotNull())
     return bad.select("path", size.alias("size_bytes"), reason.alias("reason"))
 
 
@@ -103,7 +109,7 @@ def corpus_health_report(labelled: DataFrame, side: int = PREPARED_SIDE) -> Data
     usable = accepted & decodable
     height, width = F.col("image.height"), F.col("image.width")
     return (
-        decode_images(spread(labelled))
+        measure_images(spread(labelled))
         .groupBy("env", "label")
         .agg(
             F.count("*").alias("n_files"),

@@ -1,5 +1,7 @@
 """Decoding, encoding and resizing. The corrupted files are made up for these tests."""
 
+import struct
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from pixelyard.functions.pictures import JAR_SETTING, PictureFunctions, build_jar
-from pixelyard.operators.images import decode_images, flag_bad_images, resize_images
+from pixelyard.operators.images import decode_images, flag_bad_images, measure_images, resize_images
 from pixelyard.schemas import PICTURE
 from pixelyard.session import local_frame
 from tests import brute_force
@@ -65,6 +67,43 @@ def test_a_header_that_claims_a_huge_size_is_undecodable(spark):
     assert decode(spark, [png_file(width, [b"x"] * height, 16, 6) for height, width in sizes]) == [None] * 3
 
 
+@pytest.mark.parametrize("file_format", ["jpeg", "bmp"])
+def test_other_formats_with_a_lying_header_are_undecodable(spark, file_format):
+    [whole] = encode(spark, [noise(9, 9)], file_format)
+    if file_format == "jpeg":
+        lies = [whole.replace(struct.pack(">HH", 9, 9), struct.pack(">HH", 65_000, 65_000), 1)]
+    else:
+        lies = [whole[:18] + struct.pack("<ii", *size) + whole[26:] for size in [(50_000, 50_000), (600_000_000, 1)]]
+    assert decode(spark, lies) == [None] * len(lies)
+
+
+def test_pixels_beyond_one_value_fail_clearly_and_the_file_is_not_called_bad(spark):
+    files = local_frame(spark, [(png_file(28_000, [bytes(3500)] * 28_000, 1, 0),)], "content binary")
+    assert_rows(measure_images(files).select("image.height", "error"), [(28_000, None)])
+    with pytest.raises(Exception, match="do not fit in one value"):
+        decode_images(files).collect()
+
+
+@pytest.mark.parametrize("write", [png, bmp])
+def test_a_picture_of_several_bands_decodes_exactly(spark, write, tmp_path):
+    pixels = np.tile(noise(4200, 1), (1, 4100, 1))
+    (tmp_path / "large").write_bytes(write(pixels))
+    decoded = decode_images(spark.read.format("binaryFile").load(str(tmp_path)), (4200, 1))
+    np.testing.assert_array_equal(as_pixels(decoded.select("image").first().image), pixels[:, :1])
+
+
+def test_jpegs_are_turned_upright_on_request(spark):
+    [jpeg] = encode(spark, [noise(4, 6)], "jpeg")
+    [pixels] = decode(spark, [jpeg])
+    tagged = [(brute_force.with_orientation(jpeg, tag, "<>"[tag % 2]),) for tag in range(1, 10)]
+    files = local_frame(spark, tagged, "content binary")
+    expected = [brute_force.upright(pixels, tag) for tag in (*range(1, 9), 1)]
+    for size in (None, (3, 2)):
+        for row, turned in zip(decode_images(files, size, upright=True).collect(), expected, strict=True):
+            np.testing.assert_array_equal(as_pixels(row.image), brute_force.resize(turned, *size) if size else turned)
+    assert all(np.array_equal(as_pixels(row.image), pixels) for row in decode_images(files).collect())
+
+
 def test_a_large_plain_picture_in_a_tiny_file_still_decodes(spark):
     assert decode(spark, [png_file(2000, [bytes(250)] * 2000, 1, 0)])[0].shape == (2000, 2000, 3)
 
