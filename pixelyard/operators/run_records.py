@@ -16,6 +16,7 @@ from pixelyard.operators.partitioning import lookup
 from pixelyard.schemas import EPOCH_METRICS, PARAMS
 
 FINISHED, FAILED, RUNNING = "FINISHED", "FAILED", "RUNNING"
+DELETED = "deleted"
 DEFAULT_FRAMEWORK = "pytorch"
 
 
@@ -70,25 +71,29 @@ def _measured(results: DataFrame) -> DataFrame:
     return results.where(_has_history() & F.col("test_acc").isNotNull())
 
 
-def explode_epoch_metrics(results: DataFrame) -> DataFrame:
-    """Four records per epoch, from step 1, for each result with a full history and a test accuracy."""
+def metric_records(results: DataFrame) -> DataFrame:
+    """Four records per epoch from step 1, and ``test_acc`` at step 0, for each result that has all these values."""
+    series = F.map_concat(_curves(), F.create_map(F.lit("test_acc"), F.array("test_acc")))
+    step = F.col("place").cast("bigint") + (F.col("metric_name") != "test_acc").cast("int")
     return (
         _measured(results)
-        .select("run_id", F.explode(_curves()).alias("metric_name", "curve"))
-        .select("run_id", "metric_name", F.posexplode("curve").alias("epoch", "metric_value"))
-        .select("run_id", "metric_name", (F.col("epoch") + 1).cast("bigint").alias("step"), "metric_value")
+        .select("run_id", F.explode(series).alias("metric_name", "values"))
+        .select("run_id", "metric_name", F.posexplode("values").alias("place", "metric_value"))
+        .select("run_id", "metric_name", step.alias("step"), "metric_value")
     )
 
 
-def append_test_metric(metrics: DataFrame, results: DataFrame) -> DataFrame:
-    """The metric records, plus ``test_acc`` at step 0 for each result that has epoch records."""
-    record = {"metric_name": F.lit("test_acc"), "step": F.lit(0).cast("bigint"), "metric_value": F.col("test_acc")}
-    return metrics.unionByName(_measured(results).withColumns(record).select(*metrics.columns))
-
+def append_test_metric(metrics: DataFrame, runs: DataFrame, results: DataFrame) -> DataFrame:
+    """The ``test_acc`` records that the metric log would hold once the results were logged.
 
-def metric_records(results: DataFrame) -> DataFrame:
-    """All metric records of the results."""
-    return append_test_metric(explode_epoch_metrics(results), results)
+    Only a complete result with an experiment and a new run adds one, and only if its key is not stored yet.
+    """
+    key = ["run_id", "metric_name", "step"]
+    stored = metrics.where(F.col("metric_name") == "test_acc").select(*key, "metric_value")
+    record = {"metric_name": F.lit("test_acc"), "step": F.lit(0).cast("bigint"), "metric_value": F.col("test_acc")}
+    complete = results.where(names_experiment() & result_problem().isNull())
+    waiting = distinct_results(complete.withColumns(record).select(*stored.columns)).join(runs, "run_id", "left_anti")
+    return stored.unionByName(waiting.join(stored.select(*key).distinct(), key, "left_anti"))
 
 
 def new_experiments(experiments: DataFrame, results: DataFrame) -> DataFrame:
@@ -115,6 +120,21 @@ def run_records(results: DataFrame, experiments: DataFrame) -> DataFrame:
     )
 
 
+def purge_actions(runs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per run: ``kept`` unless it is deleted; then ``protected`` if a version has its id or model, else ``purged``."""
+    for column in ("run_id", "model_uri"):
+        runs = lookup(runs, versions.select(column, F.lit(True).alias(f"by_{column}")).distinct(), [column], "left")
+    fate = F.when(F.col("by_run_id") | F.col("by_model_uri"), "protected").otherwise("purged")
+    return runs.select("run_id", F.when(F.col("lifecycle_stage") == DELETED, fate).otherwise("kept").alias("action"))
+
+
+def record_counts(params: DataFrame, metrics: DataFrame) -> DataFrame:
+    """``n_params`` and ``n_metrics`` of every run id in either table, with repeated rows counted."""
+    records = params.select("run_id", F.lit(True).alias("is_param")).union(metrics.select("run_id", F.lit(False)))
+    is_param = F.col("is_param")
+    return records.groupBy("run_id").agg(F.count_if(is_param).alias("n_params"), F.count_if(~is_param).alias("n_metrics"))
+
+
 def run_inventory(experiments: DataFrame, runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every run with its experiment's name, its status and how many settings and metric steps it has."""
     steps = steps_in_words(metrics).select("run_id", F.lit(0).alias("n_params"), "n_steps")

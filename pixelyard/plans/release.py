@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.operators import run_records
-from pixelyard.operators.partitioning import lookup, used_part
+from pixelyard.operators.partitioning import lookup
 from pixelyard.operators.ranking import best_run
 from pixelyard.operators.versions import latest_versions, model_name_of
 from pixelyard.schemas import ENVIRONMENTS, PARAMS
@@ -37,7 +37,7 @@ def log_runs(
     already there, is skipped. An incomplete one becomes a failed run without settings or metrics.
     ``store.problems()`` says why. Records already stored are kept, so logging again adds no duplicates.
     """
-    experiments = store.experiments()
+    experiments, orphans = store.experiments(), store.orphans()
     judged = materialize(_with_outcome(run_records.distinct_results(results), store.runs(), keys))
     accepted = judged.where(F.col("outcome") != "skipped")
     complete = judged.where(F.col("outcome") == "logged")
@@ -47,19 +47,15 @@ def log_runs(
     metrics = run_records.metric_records(complete).withColumn("logged_at", F.localtimestamp())
     problems = judged.where(F.col("problem").isNotNull()).select("run_id", "outcome", "problem")
 
-    def unless_stored(records: DataFrame, stored: DataFrame, *key: str) -> DataFrame:
-        """Only records left without a run can clash. They are picked out first, so the log is not grouped."""
-        if not store.may_hold_orphans():
-            return records
-        clashing = used_part(complete.select("run_id"), stored, "run_id")
-        orphans = lookup(stored.select("run_id", *key), clashing, ["run_id"], "left_semi")
-        return lookup(records, orphans.distinct(), ["run_id", *key], "left_anti")
+    def unless_stored(records: DataFrame, *key: str) -> DataFrame:
+        """Only records left without a run can clash, and the store lists those, so its logs are not read."""
+        return records if orphans is None else lookup(records, orphans.select(*key).dropna(), key, "left_anti")
 
     additions = {
         "experiments": created,
         "runs": run_records.run_records(accepted, experiments.unionByName(created)),
-        "run_params": unless_stored(params, store.params(), "param_name"),
-        "run_metrics": unless_stored(metrics, store.metrics(), "metric_name", "step"),
+        "run_params": unless_stored(params, "run_id", "param_name"),
+        "run_metrics": unless_stored(metrics, "run_id", "metric_name", "step"),
         "problems": problems.join(store.problems(), ["run_id", "problem"], "left_anti"),
     }
     store.append(additions, tag)
@@ -75,6 +71,20 @@ def _with_outcome(results: DataFrame, runs: DataFrame, keys: Sequence[str]) -> D
     return judged.withColumn("outcome", outcome).drop("known")
 
 
+def purge_deleted_runs(store: TrackingStore, versions: DataFrame) -> DataFrame:
+    """Take deleted runs and their records out of the store in one commit, sparing those that a model version needs.
+
+    Returns ``run_id`` and ``action`` (purged, protected or kept) of every run that the store held. Records without a
+    run stay. With nothing to purge nothing is written, so purging again leaves the same store.
+    """
+    actions = materialize(run_records.purge_actions(store.runs(), versions))
+    purged = actions.where(F.col("action") == "purged").select("run_id")
+    if not purged.isEmpty():
+        tables = {"runs": store.runs(), "run_params": store.params(), "run_metrics": store.metrics()}
+        store.replace({name: lookup(rows, purged, ["run_id"], "left_anti") for name, rows in tables.items()})
+    return actions
+
+
 def _candidates(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("model_uri").isNotNull()).withColumn("model_name", model_name_of(F.col("exp_name")))
 

@@ -37,10 +37,7 @@ def explode_epoch_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_test_metric(spark: SparkSession, folder: str) -> DataFrame:
     """All test accuracies: those in the metric log, and those that the waiting results would add to it."""
-    logged = read_table(spark, folder, "run_metrics").where(F.col("metric_name") == "test_acc").drop("logged_at")
-    waiting = _distinct_results(spark, folder).where(run_records.names_experiment())
-    waiting = waiting.join(read_table(spark, folder, "runs"), "run_id", "left_anti")
-    return run_records.append_test_metric(logged, waiting)
+    return run_records.append_test_metric(*read_tables(spark, folder, "run_metrics", "runs", "training_results"))
 
 
 def ensure_experiments(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +62,17 @@ def log_runs(spark: SparkSession, folder: str) -> DataFrame:
     return _mark_new(runs, before, "run_id").select("run_id", "exp_name", "status", "is_new", "n_params", "n_metrics")
 
 
+def purge_deleted_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Purge the deleted runs that no model version needs, and count each run's records that stayed and that went."""
+    store = TrackingStore(spark, scratch_folder(spark, "tracking")).adopt(folder)
+    before = run_records.record_counts(store.params(), store.metrics()).toDF("run_id", "had_params", "had_metrics")
+    actions = release.purge_deleted_runs(store, read_table(spark, folder, "model_versions"))
+    after = run_records.record_counts(store.params(), store.metrics())
+    runs = actions.join(before, "run_id", "full").join(after, "run_id", "left").fillna(0).fillna("orphan", ["action"])
+    removed = {f"n_{kind}_removed": F.col(f"had_{kind}") - F.col(f"n_{kind}") for kind in ("params", "metrics")}
+    return runs.withColumns(removed).drop("had_params", "had_metrics")
+
+
 def register_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Register the model of every training result as the next version of its name, and list the registry."""
     results, before = read_tables(spark, folder, "training_results", "model_versions")

@@ -60,7 +60,28 @@ RUN_METRIC_RECORDS = f"{WITH_TRACKING} SELECT * FROM result_metrics"
 
 ALL_TEST_ACCURACIES = f"""{WITH_TRACKING}
 SELECT * EXCLUDE (logged_at) FROM run_metrics WHERE metric_name = 'test_acc'
-UNION ALL SELECT * FROM result_metrics SEMI JOIN waiting USING (run_id) WHERE metric_name = 'test_acc'
+UNION ALL
+SELECT * FROM result_metrics
+SEMI JOIN (FROM waiting WHERE complete) USING (run_id) ANTI JOIN run_metrics USING (run_id, metric_name, step)
+WHERE metric_name = 'test_acc'
+"""
+
+RUNS_AFTER_PURGE = """
+WITH actions AS (
+    SELECT run_id, CASE WHEN lifecycle_stage <> 'deleted' THEN 'kept'
+                        WHEN run_id IN (SELECT run_id FROM model_versions) THEN 'protected'
+                        WHEN model_uri IN (SELECT model_uri FROM model_versions) THEN 'protected'
+                        ELSE 'purged' END AS action
+    FROM runs
+), counted AS (
+    SELECT run_id, coalesce(action, 'orphan') AS action, coalesce(params, 0) AS params, coalesce(metrics, 0) AS metrics
+    FROM actions
+    FULL JOIN (SELECT run_id, count(*) AS params FROM run_params GROUP BY run_id) USING (run_id)
+    FULL JOIN (SELECT run_id, count(*) AS metrics FROM run_metrics GROUP BY run_id) USING (run_id)
+)
+SELECT run_id, action, if(action = 'purged', 0, params) AS n_params, if(action = 'purged', 0, metrics) AS n_metrics,
+       params - n_params AS n_params_removed, metrics - n_metrics AS n_metrics_removed
+FROM counted
 """
 
 EXPERIMENTS_AFTER_RESULTS = f"""{WITH_TRACKING}, counts AS (

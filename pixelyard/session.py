@@ -102,11 +102,11 @@ class Stage:
         """An unused folder that lasts as long as the stage."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute the rows once and continue from there. The shuffle files that led to them are freed at once."""
         folder = self.new_folder()
         with setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
-            rows.write.parquet(folder)
+            rows.write.options(**options).parquet(folder)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
 

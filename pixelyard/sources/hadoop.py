@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, location: str):
     """The JVM's file system and path objects for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -25,6 +25,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    filesystem, path = locate(spark, location)
+    return filesystem.exists(path)
+
+
 def read_bytes(spark: SparkSession, location: str) -> bytes:
     """The content of one file."""
     filesystem, path = locate(spark, location)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelyard.schemas import TABLES
 from pixelyard.sources import hadoop
 
+BYTES_PER_BATCH = 256 << 30
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the named table lies."""
@@ -23,7 +25,7 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """One table as a stream of its files. A backlog is worked off in batches of bounded size."""
     # The file source wants a folder or a pattern; a pattern with one choice also finds a single file.
     pattern = table_path(folder, "{" + name + "}")

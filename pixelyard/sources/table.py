@@ -1,20 +1,23 @@
 """Output tables on plain Parquet that a failed or repeated job cannot damage.
 
 Every write goes to a new numbered folder, ``<root>/commit=<number>-<kind>-<tag>``, and counts only once
-its marker file exists. So readers see a write whole or not at all, a DataFrame keeps the rows it was read
-with, and nothing is ever overwritten or deleted. A table expects one writer at a time.
+its marker file exists. So readers see a write whole or not at all, and nothing is ever overwritten. A table
+expects one writer at a time. A stream merges its small commits as it goes, and only such a writer removes
+anything: folders that it wrote itself, some time after a merge has superseded them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,13 +27,21 @@ from pixelyard.sources import hadoop
 
 APPEND, UPSERT, REPLACE, ADOPT = "append", "upsert", "replace", "adopt"
 
+# The newest commits are merged once there are this many of like size, so their number grows only as a logarithm.
+MERGE_WIDTH = 4
+# How long readers can go on using commits that a merge has superseded.
+GRACE_SECONDS = 3600
+# So many of a lookup's lowest keys are searched one by one, lest a few late rows widen its range.
+STRAGGLERS = 16
+
+_MERGED = "merged."
 _MARKER = "_COMMITTED"
 _ADOPTED_PATH = "_SOURCE"
 _TAG = r"[A-Za-z0-9_.-]*"
 _FOLDER = re.compile(rf".*/commit=(\d+)-([a-z]+)-({_TAG})")
 
 # Spark reads up to 4,096 rows of a row group at once, which is too many when each holds a picture.
-_WIDE_ROW_OPTIONS = {
+WIDE_ROW_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
@@ -43,9 +54,22 @@ class Commit(NamedTuple):
     """One finished write."""
 
     folder: str
+    number: int
     kind: str
     tag: str
 
+    @classmethod
+    def at(cls, folder: str) -> Commit:
+        number, kind, tag = _FOLDER.fullmatch(folder).groups()
+        return cls(folder, int(number), kind, tag)
+
+    @property
+    def first(self) -> int:
+        """The number of the oldest write for which this one stands."""
+        if self.kind in (REPLACE, ADOPT):
+            return 0
+        return int(self.tag.removeprefix(_MERGED)) if self.tag.startswith(_MERGED) else self.number
+
 
 def _has_upserts(live: Sequence[Commit]) -> bool:
     """Whether any of the commits can take the place of rows in an earlier one."""
@@ -53,10 +77,15 @@ def _has_upserts(live: Sequence[Commit]) -> bool:
 
 
 def _in_range_of(keys: DataFrame) -> Column:
-    """A filter on the first key column. Only literal bounds reach the Parquet reader, so they are fetched."""
+    """A filter on the first key column. Only literals reach the Parquet reader, so the bounds are fetched."""
     first = keys.schema[0]
-    bounds = keys.agg(F.min(first.name).cast("string"), F.max(first.name).cast("string")).first()
-    return F.col(first.name).between(*(F.lit(bound).cast(first.dataType) for bound in bounds))
+    key, values = F.col(first.name), keys.select(first.name).dropna()
+    ends = values.distinct().orderBy(key).limit(STRAGGLERS + 1).union(values.agg(F.max(key)))
+    [texts] = ends.agg(F.sort_array(F.collect_list(key)).cast("array<string>")).first()
+    if not texts:
+        return F.lit(False)
+    *stragglers, low, high = (F.lit(text).cast(first.dataType) for text in texts)
+    return reduce(or_, (key == value for value in stragglers), key.between(low, high))
 
 
 @dataclass(frozen=True)
@@ -65,32 +94,72 @@ class Commits:
 
     spark: SparkSession
     root: str
+    # By number, the folders that this object wrote and may remove, and when merges superseded them.
+    _own: dict[int, str] = field(default_factory=dict)
+    _superseded_at: dict[int, float] = field(default_factory=dict)
 
     def finished(self) -> list[Commit]:
         """Every finished write, oldest first."""
-        markers = hadoop.glob(self.spark, f"{self.root}/commit=*/{_MARKER}")
-        return [Commit(*_FOLDER.match(marker).group(0, 2, 3)) for marker in markers]
+        return list(filter(self._is_finished, self._begun()))
 
     def live(self) -> list[Commit]:
-        """The writes that make up the present rows. Folders before these are only history."""
-        commits = self.finished()
-        start = max((at for at, commit in enumerate(commits) if commit.kind in (REPLACE, ADOPT)), default=0)
-        return commits[start:]
+        """The writes that make up the present rows, oldest first. No other folder is opened to find them."""
+        live = []
+        for commit in reversed(self._begun()):
+            if (not live or commit.number < live[-1].first) and self._is_finished(commit):
+                live.append(commit)
+        return live[::-1]
+
+    def superseded(self) -> list[str]:
+        """The folders that the present rows do not need. Once no reader or resumed job does, they can be expired."""
+        live = self.live()
+        return [old.folder for old in self._begun() if live and old.number < live[-1].number and old not in live]
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag finished, which tells a resumed job to skip that stage."""
-        return bool(tag) and any(commit.tag == tag for commit in self.finished())
+        return bool(tag) and any(commit.tag == tag and self._is_finished(commit) for commit in self._begun())
 
     @contextmanager
     def writing(self, kind: str, tag: str = "") -> Iterator[str]:
         """A new folder to write into, which becomes visible when the block ends without an error."""
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag may hold letters, digits, '_', '.' and '-', got {tag!r}")
-        begun = hadoop.glob(self.spark, f"{self.root}/commit=*")
-        number = int(_FOLDER.match(begun[-1])[1]) + 1 if begun else 1
+        number = max((commit.number for commit in self._begun()), default=0) + 1
         folder = f"{self.root}/commit={number:09d}-{kind}-{tag}"
         yield folder
         hadoop.write_bytes(self.spark, f"{folder}/{_MARKER}", b"")
+        if not tag or tag.startswith(_MERGED):
+            self._own[number] = folder
+
+    def merge_recent(self, write: Callable[[str, Sequence[Commit]], None]) -> None:
+        """Have ``write`` put the newest commits into one folder, if enough are no larger than all after them."""
+        while len(recent := self._recent()) >= MERGE_WIDTH:
+            kind = UPSERT if any(commit.kind == UPSERT for commit in recent) else APPEND
+            with self.writing(kind, f"{_MERGED}{recent[0].first}") as folder:
+                write(folder, recent)
+            self._superseded_at.update((old.number, time.monotonic()) for old in recent if old.number in self._own)
+        self._expire_own()
+
+    def _recent(self) -> list[Commit]:
+        recent = []
+        for commit in reversed(self.live()):
+            if commit.first == 0 or (recent and commit.number - commit.first >= recent[-1].number - commit.number):
+                break
+            recent.insert(0, commit)
+        return recent
+
+    def _expire_own(self) -> None:
+        for number, moment in list(self._superseded_at.items()):
+            if time.monotonic() - moment >= GRACE_SECONDS:
+                filesystem, path = hadoop.locate(self.spark, self._own.pop(number))
+                filesystem.delete(path, True)
+                del self._superseded_at[number]
+
+    def _begun(self) -> list[Commit]:
+        return list(map(Commit.at, hadoop.glob(self.spark, f"{self.root}/commit=*")))
+
+    def _is_finished(self, commit: Commit) -> bool:
+        return hadoop.exists(self.spark, f"{commit.folder}/{_MARKER}")
 
 
 @dataclass(frozen=True)
@@ -109,7 +178,7 @@ class Table:
     wide: bool = False
     part: str = ""
 
-    @property
+    @cached_property
     def commits(self) -> Commits:
         return Commits(self.spark, self.root)
 
@@ -123,10 +192,6 @@ class Table:
         untouched = bulk.join(changes.select(*self.key), list(self.key), "left_anti")
         return self._newest(changes).unionByName(untouched)
 
-    def history(self) -> DataFrame:
-        """Every row that was ever committed, including those replaced since."""
-        return self._scan(self.commits.finished()).drop("commit")
-
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with ``keys`` on some key columns. Row groups outside their range are skipped."""
         live = self.commits.live()
@@ -164,6 +229,15 @@ class Table:
         rows = self.read()
         self.replace(rows.orderBy(*self.key) if self.key else gathered(rows))
 
+    def merge_recent(self) -> None:
+        """Merge the newest commits if there are enough. A writer of many small ones calls this after each."""
+        self.commits.merge_recent(self.merge_into)
+
+    def merge_into(self, folder: str, commits: Sequence[Commit]) -> None:
+        """This table's share of a merge: the rows of these commits, in key order so that lookups can skip most."""
+        rows = self._newest(self._scan(commits)) if _has_upserts(commits) else self._scan(commits)
+        self.write_into(folder, rows.orderBy(*self.key) if self.key else gathered(rows))
+
     def adopt(self, path: str) -> None:
         """Start from an existing Parquet table, which is neither copied nor changed."""
         with self.commits.writing(ADOPT) as folder:
@@ -177,12 +251,12 @@ class Table:
     def write_into(self, folder: str, rows: DataFrame) -> None:
         """This table's share of a commit that the caller holds open."""
         writer = rows.to(self._struct()).write.partitionBy(*self.partition_by)
-        writer.options(**(_WIDE_ROW_OPTIONS if self.wide else {})).parquet(self._inside(folder))
+        writer.options(**(WIDE_ROW_OPTIONS if self.wide else {})).parquet(self._inside(folder))
 
     def _commit(self, kind: str, rows: DataFrame, tag: str) -> DataFrame:
         with self.commits.writing(kind, tag) as folder:
             self.write_into(folder, rows)
-        return self._scan([Commit(folder, kind, tag)]).drop("commit")
+        return self._scan([Commit.at(folder)]).drop("commit")
 
     def _inside(self, folder: str) -> str:
         return f"{folder}/{self.part}" if self.part else folder

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelyard.operators.partitioning import gathered
+from pixelyard.operators.partitioning import gathered, lookup
 from pixelyard.schemas import TABLES
 from pixelyard.session import run_together
-from pixelyard.sources.inputs import table_path
-from pixelyard.sources.table import ADOPT, APPEND, REPLACE, Commits, Table
+from pixelyard.sources import hadoop
+from pixelyard.sources.inputs import read_tables, table_path
+from pixelyard.sources.table import ADOPT, APPEND, REPLACE, Commit, Commits, Table
 
 RECORD_TABLES = ("experiments", "runs", "run_params", "run_metrics")
 _SCHEMAS = {
     **{name: TABLES[name] for name in RECORD_TABLES},
     "problems": "run_id string, outcome string, problem string",
 }
+# Only the commit that a store starts from can hold records without a run, so only it has this table.
+_ORPHANS, _ORPHAN_SCHEMA = "orphans", "run_id string, param_name string, metric_name string, step bigint"
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,7 @@ class TrackingStore:
     spark: SparkSession
     root: str
 
-    @property
+    @cached_property
     def commits(self) -> Commits:
         return Commits(self.spark, self.root)
 
@@ -49,29 +52,54 @@ class TrackingStore:
         return self._table("problems").read()
 
     def adopt(self, folder: str) -> TrackingStore:
-        """Start an empty store from the tables in a folder, without copying them."""
-        if not self.commits.finished():
+        """Start an empty store from the tables in a folder, without copying them. Their orphans are noted once."""
+        if not self.commits.live():
             with self.commits.writing(ADOPT) as commit:
                 for name in RECORD_TABLES:
                     self._table(name).adopt_into(commit, table_path(folder, name))
+                runs, params, metrics = read_tables(self.spark, folder, "runs", "run_params", "run_metrics")
+                keys = params.select("run_id", "param_name").unionByName(
+                    metrics.select("run_id", "metric_name", "step"), allowMissingColumns=True
+                )
+                orphans = lookup(keys, runs.select("run_id"), ["run_id"], "left_anti").distinct()
+                orphans.write.parquet(f"{commit}/{_ORPHANS}")
         return self
 
-    def may_hold_orphans(self) -> bool:
-        """Whether there can be settings or metrics without a run. Only adopted tables bring such rows."""
-        return any(ADOPT in (commit.kind, commit.tag) for commit in self.commits.live())
+    def orphans(self) -> DataFrame | None:
+        """The keys of the settings and metrics whose run was missing when the store was adopted; None if it was not."""
+        folders = [f"{commit.folder}/{_ORPHANS}" for commit in self.commits.live()[:1]]
+        if folders and hadoop.exists(self.spark, folders[0]):
+            return self.spark.read.schema(_ORPHAN_SCHEMA).parquet(folders[0])
+        return None
 
     def append(self, additions: Mapping[str, DataFrame], tag: str = "") -> None:
         """Add rows to all five tables, by name, in one commit."""
-        self._commit(APPEND, additions, tag)
+        with self.commits.writing(APPEND, tag) as commit:
+            self._write_all(commit, additions)
+
+    def replace(self, changed: Mapping[str, DataFrame]) -> None:
+        """Rewrite the store as one commit, in which these rows take the place of the named tables'."""
+        unchanged = {name: gathered(self._table(name).read()) for name in _SCHEMAS if name not in changed}
+        orphans = self.orphans()
+        with self.commits.writing(REPLACE) as commit:
+            self._write_all(commit, {**unchanged, **changed})
+            if orphans is not None:
+                orphans.write.parquet(f"{commit}/{_ORPHANS}")
 
     def compact(self) -> None:
         """Rewrite the store as one commit."""
-        rows = {name: gathered(self._table(name).read()) for name in _SCHEMAS}
-        self._commit(REPLACE, rows, tag=ADOPT if self.may_hold_orphans() else "")
+        self.replace({})
 
-    def _commit(self, kind: str, rows: Mapping[str, DataFrame], tag: str = "") -> None:
-        with self.commits.writing(kind, tag) as commit:
-            run_together(self.spark, [partial(self._table(name).write_into, commit, rows[name]) for name in _SCHEMAS])
+    def merge_recent(self) -> None:
+        """Merge the newest commits if there are enough. A writer of many small ones calls this after each."""
+
+        def merge(commit: str, recent: Sequence[Commit]) -> None:
+            run_together(self.spark, [partial(self._table(name).merge_into, commit, recent) for name in _SCHEMAS])
+
+        self.commits.merge_recent(merge)
+
+    def _write_all(self, commit: str, rows: Mapping[str, DataFrame]) -> None:
+        run_together(self.spark, [partial(self._table(name).write_into, commit, rows[name]) for name in _SCHEMAS])
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, self.root, _SCHEMAS[name], part=name)

@@ -55,7 +55,8 @@ def prediction_windows_stream(
         counts.upsert(recounted.fillna(0))
 
     own = requests.where(F.col("model_name").isin([one.name for one in models]))
-    return start(for_each_batch(own.select("request_id", "model_name", "sent_at", "payload"), count), root, interval)
+    own = own.select("request_id", "model_name", "sent_at", "payload")
+    return start(for_each_batch(own, count, outcomes, counts), root, interval)
 
 
 def paired_calls(spark: SparkSession, root: str) -> Table:
@@ -87,4 +88,4 @@ def match_replies_stream(
         paired = match_replies(touched.where(~is_reply), touched.where(is_reply), timeout_seconds)
         calls.upsert(paired.withColumn("timed_out", F.col("replied_at").isNull()))
 
-    return start(for_each_batch(events, pair), root, interval)
+    return start(for_each_batch(events, pair, seen, calls), root, interval)

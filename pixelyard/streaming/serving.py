@@ -37,7 +37,7 @@ def score_stream(
         predictions.append(predictions.missing(rows))
 
     own = requests.where(F.col("model_name").isin([one.name for one in models]))
-    writer = for_each_batch(own.select("request_id", "model_name", "payload"), answer)
+    writer = for_each_batch(own.select("request_id", "model_name", "payload"), answer, predictions)
     return start(writer.queryName(name) if name else writer, root, interval)
 
 

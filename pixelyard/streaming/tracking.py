@@ -17,7 +17,7 @@ from pixelyard.streaming.triggers import for_each_batch, start
 
 def log_runs_stream(results: DataFrame, store: TrackingStore, root: str, interval: str | None = None) -> StreamingQuery:
     """Log each batch of results in one commit. The store knows its runs, so none is logged twice, however late."""
-    return start(for_each_batch(results, lambda batch: log_runs(batch, store)), root, interval)
+    return start(for_each_batch(results, lambda batch: log_runs(batch, store), store), root, interval)
 
 
 def _leaders(spark: SparkSession, root: str) -> Table:
@@ -64,4 +64,4 @@ def best_run_stream(
         .agg(F.max(F.struct("step", "logged_at", value)).alias("latest"))
         .select("run_id", "latest.step", nan_to_null(F.col("latest.metric_value")).alias("metric_value"))
     )
-    return start(for_each_batch(latest, rank).outputMode("update"), root, interval)
+    return start(for_each_batch(latest, rank, standings, leaders).outputMode("update"), root, interval)

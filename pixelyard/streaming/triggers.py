@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pixelyard.sources.table import Table
+from pixelyard.sources.tracking import TrackingStore
+
 
 def start(writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     """Start from the checkpoint under ``root``.
@@ -18,6 +21,17 @@ def start(writer: DataStreamWriter, root: str, interval: str | None) -> Streamin
     return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
-def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """A writer that hands over each batch. After a failure a batch comes again, so ``handle`` must allow that."""
-    return rows.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame], object], *outputs: Table | TrackingStore
+) -> DataStreamWriter:
+    """A writer that hands over each batch. After a failure a batch comes again, so ``handle`` must allow that.
+
+    The small commits of its ``outputs`` are merged on the way, so a late batch opens about as few files as an early one.
+    """
+
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        handle(batch)
+        for output in outputs:
+            output.merge_recent()
+
+    return rows.writeStream.foreachBatch(run)

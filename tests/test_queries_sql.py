@@ -33,6 +33,7 @@ STATED = {
     tracking.append_test_metric: tracking_sql.ALL_TEST_ACCURACIES,
     tracking.ensure_experiments: tracking_sql.EXPERIMENTS_AFTER_RESULTS,
     tracking.log_runs: tracking_sql.RUNS_AFTER_LOGGING,
+    tracking.purge_deleted_runs: tracking_sql.RUNS_AFTER_PURGE,
     tracking.register_model_versions: tracking_sql.REGISTRY_AFTER_RESULTS,
     tracking.release_best_models: tracking_sql.MODELS_AFTER_RELEASE,
     tracking.resolve_model_version: tracking_sql.RESOLVED_MODEL_VERSIONS,

@@ -1,16 +1,18 @@
 """Logging, choosing and registering: repeatable, and whole or not at all."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from pixelyard.operators.comparison import experiment_runs
 from pixelyard.operators.ranking import best_run, successive_halving
 from pixelyard.plans import release
-from pixelyard.queries import tracking_sql
+from pixelyard.queries import tracking, tracking_sql
 from pixelyard.schemas import EPOCH_METRICS, PARAMS, TABLES
-from pixelyard.sources.inputs import read_tables
+from pixelyard.sources.inputs import read_table, read_tables
 from pixelyard.sources.table import Table
-from pixelyard.sources.tracking import RECORD_TABLES
+from pixelyard.sources.tracking import RECORD_TABLES, TrackingStore
 from pixelyard.sources.workspace import Workspace
 from tests.support import NAN, assert_matches_sql, assert_rows, at, frame, stopping_before_commit
 
@@ -62,6 +64,36 @@ def test_a_stopped_logging_shows_nothing_and_a_repeated_one_adds_nothing(spark,
     assert sizes(store) == [2, 2, 16, 18]
 
 
+def test_logging_reads_no_stored_records_and_leaves_the_promised_test_accuracies(spark, workspace, odd_tables):
+    store = workspace.tracking.adopt(odd_tables)
+    store.compact()
+    with mock.patch.multiple(TrackingStore, params=None, metrics=None):
+        release.log_runs(read_table(spark, odd_tables, "training_results"), store)
+    logged = store.metrics().where("metric_name = 'test_acc'").drop("logged_at")
+    assert_rows(tracking.append_test_metric(spark, odd_tables), logged.collect())
+
+
+def test_merging_a_stores_commits_keeps_its_rows(spark, workspace):
+    store = workspace.tracking
+    for run_id in "abcd":
+        release.log_runs(results(spark, result(run_id)), store)
+        store.merge_recent()
+    assert len(store.commits.live()) == 1 and sizes(store) == [1, 4, 32, 36]
+
+
+def test_a_stopped_purge_shows_nothing_and_a_repeated_one_changes_nothing(spark, workspace, tables):
+    store, versions = workspace.tracking.adopt(tables), read_table(spark, tables, "model_versions")
+    before = sizes(store)
+    with stopping_before_commit("tracking"):
+        release.purge_deleted_runs(store, versions)
+    assert sizes(store) == before
+    n_purged = release.purge_deleted_runs(store, versions).where("action = 'purged'").count()
+    assert 0 < n_purged == before[1] - store.runs().count()
+    commits = store.commits.finished()
+    assert release.purge_deleted_runs(store, versions).where("action = 'purged'").isEmpty()
+    assert store.commits.finished() == commits
+
+
 def test_ensuring_experiments_again_changes_no_id(spark, tmp_path):
     experiments = Table(spark, str(tmp_path), TABLES["experiments"])
     batch = results(spark, result("a"), result("b"), result("c", "pets "), result("d", None))

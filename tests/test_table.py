@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixelyard.session import local_frame
+from pixelyard.sources import hadoop
+from pixelyard.sources import table as tables
 from pixelyard.sources.table import Table, publish
 from tests.support import assert_rows
 
@@ -37,14 +39,31 @@ def test_appends_upserts_and_replacements(spark, table):
     assert_rows(before, [(1, "a"), (2, "b")])
 
 
-def test_a_lookup_pushes_its_range_into_the_scan(spark, table, settings):
+def test_a_lookup_pushes_a_range_into_the_scan_that_a_late_key_does_not_widen(spark, table, settings):
     settings("spark.sql.maxMetadataStringLength", "1000")
     table.append(words(spark, a=1, b=5))
-    plan = table.matching(words(spark, x=4, y=7).select("id"))._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(id,4), LessThanOrEqual(id,7)" in plan
+    keys = local_frame(spark, [(1,), *((number,) for number in range(1000, 1100))], "id int")
+    plan = table.matching(keys)._jdf.queryExecution().executedPlan().toString()
+    assert "And(GreaterThanOrEqual(id,1015),LessThanOrEqual(id,1099))" in plan and "EqualTo(id,1)" in plan
     assert table.matching(words(spark).select("id")).isEmpty()
 
 
+def test_the_fiftieth_batch_opens_about_as_many_files_as_the_tenth(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
+    Table(spark, table.root, SCHEMA, key=["id"]).upsert(words(spark, earlier=-1))
+    expected, n_files = {-1: "earlier"}, []
+    for batch in range(50):
+        on_time_and_late = {batch: f"new{batch}", batch // 3: f"late{batch}"}
+        table.upsert(local_frame(spark, on_time_and_late.items(), SCHEMA).coalesce(1))
+        table.merge_recent()
+        expected |= on_time_and_late
+        n_files.append(sum(len(hadoop.glob(spark, f"{live.folder}/*.parquet")) for live in table.commits.live()))
+    assert_rows(table.read(), expected.items())
+    assert max(n_files[40:]) <= max(n_files[:10]) + 3
+    # A writer expires only what it wrote itself.
+    assert table.commits.superseded() == [table.commits.finished()[0].folder]
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.append(words(spark, a=1), tag="first")
     with pytest.raises(Exception, match="lost"):
