@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from pixelyard.functions.paths import IMAGE_ROOT, NAME_TOKEN, is_accepted_name, to_mount_path
 
 FILE_KEY = ("env", "label", "name")
+# Metadata of ``path`` that names the root from which the key was cut.
+_ROOT = "pixelyard.root"
 
 
 def labelled_files(files: DataFrame, root: str = IMAGE_ROOT) -> DataFrame:
@@ -27,7 +31,7 @@ def labelled_files(files: DataFrame, root: str = IMAGE_ROOT) -> DataFrame:
         piece(len(folders) - folders.index("{env}") + 2).alias("env"),
         piece(2).alias("label"),
         piece(1).alias("name"),
-        "path",
+        F.col("path").alias("path", metadata={_ROOT: root.rstrip("/")}),
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         "modified_at",
         "content",
@@ -51,10 +55,20 @@ def filter_image_names(
     """The files with an accepted name, of one environment and some labels, or of all."""
     chosen = labelled.where((F.col("label") != "") & is_accepted_name(F.col("name"), token))
     if env is not None:
-        chosen = chosen.where(F.col("env") == env)
+        chosen = chosen.where((F.col("env") == env) & _below_folders(labelled, env, labels))
     return chosen if labels is None else chosen.where(F.col("label").isin(list(labels)))
 
 
+def _below_folders(labelled: DataFrame, env: str, labels: Sequence[str] | None) -> Column:
+    """The same choice as prefixes of the path, which unlike pieces cut from it let the scan skip row groups."""
+    root = labelled.schema["path"].metadata.get(_ROOT) if "path" in labelled.columns else None
+    if root is None:
+        return F.lit(True)
+    folders = [""] if labels is None else [f"{label}/" for label in labels]
+    prefixes = (f"{root.replace('{env}', env)}/{folder}" for folder in folders)
+    return reduce(or_, map(F.col("path").startswith, prefixes), F.lit(False))
+
+
 def compare_environments(labelled: DataFrame) -> DataFrame:
     """What merging dev into prod does to each label and name, and which file prod holds afterwards.
 

@@ -71,14 +71,15 @@ def assign_splits(
     Only ``names``, the same rows' strata and names, are ranked. That yields two cut points per stratum,
     against which each row compares its own hash.
     """
+    return apply_splits(rows, stratified_split(names.select(*stratum, "name"), rule, stratum), rule, stratum)
+
+
+def apply_splits(rows: DataFrame, splits: DataFrame, rule: SplitRule, stratum: Sequence[str] = STRATUM) -> DataFrame:
+    """Like ``assign_splits``, given the result of ``stratified_split`` under the same rule."""
     order = F.concat(rule.file_hash(), "name")
-    cuts = (
-        stratified_split(names.select(*stratum, "name"), rule, stratum)
-        .groupBy(*stratum)
-        .agg(
-            F.max(F.when(F.col("split") == TEST, order)).alias("_last_test"),
-            F.max(F.when(F.col("split") != TRAIN, order)).alias("_last_held_out"),
-        )
+    cuts = splits.groupBy(*stratum).agg(
+        F.max(F.when(F.col("split") == TEST, order)).alias("_last_test"),
+        F.max(F.when(F.col("split") != TRAIN, order)).alias("_last_held_out"),
     )
     split = _split(order <= F.col("_last_test"), order <= F.col("_last_held_out"))
     return lookup(rows, materialize(cuts), stratum).select(*rows.columns, split.alias("split"))

@@ -18,13 +18,14 @@ from pixelyard.operators.images import (
     PREPARED_SIDE,
     decode_images,
     decode_in_order,
+    measure_images,
     split_files,
     split_pictures,
     with_digest,
 )
 from pixelyard.operators.manifest import FILE_KEY, filter_image_names
 from pixelyard.operators.partitioning import gathered, spread, with_costly_column
-from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, split_counts, stratified_split
+from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, apply_splits, split_counts, stratified_split
 from pixelyard.schemas import LABELS, PICTURE
 from pixelyard.session import checkpoint
 from pixelyard.sources.file_tree import absolute, read_label_folders, with_content, write_file
@@ -32,44 +33,62 @@ from pixelyard.sources.table import Table, publish
 
 WRITTEN, WRITE_FAILED = "written", "write_failed"
 REPORT_FOLDER = "_preparation"
+REPORT_SCHEMA = (
+    "env string, label string, name string, split string, status string, height int, width int, "
+    "out_path string, size_bytes int, detail string"
+)
 
 
-class Preparation(NamedTuple):
-    """A row per file with its split and status, and a row per label with the sizes of its splits.
+class Rewriting(NamedTuple):
+    """Whether to turn JPEGs as their EXIF tags say, and whether to encode even files that are otherwise unchanged."""
 
-    When the collection has changed since an earlier run into the same output, some files change their
-    split. Nothing is deleted, so ``stale`` lists the old copies, which must go before training reads the tree.
-    """
+    upright: bool = False
+    reencode: bool = False
+
+
+AS_THEY_ARE = Rewriting()
+
+
+class Preparation(NamedTuple):
+    """A row per file with its split and status, a row per label with its splits' sizes, and where the tree is."""
 
     files: DataFrame
     counts: DataFrame
-    stale: DataFrame
+    root: str
+
+
+def _split_path() -> Column:
+    return prepared_path(F.col("split"), F.col("label"), F.col("name"))
 
 
-def _written_below(rows: DataFrame, root: Column) -> DataFrame:
-    """Write ``content`` under its split and label. Adds ``status``, ``out_path`` and a failure's ``detail``."""
-    out_path = prepared_path(F.col("split"), F.col("label"), F.col("name"))
+def written_below(rows: DataFrame, root: Column, out_path: Column) -> DataFrame:
+    """Write each ``content`` without an ``error``. Adds ``status``, ``out_path``, ``size_bytes`` and ``detail``."""
     unencoded = F.when(F.col("error").isNull() & F.col("content").isNull(), "The format cannot hold this picture")
     attempted = rows.withColumn("detail", F.coalesce(unencoded, write_file(root, out_path, F.col("content"))))
     status = F.coalesce("error", F.when(F.col("detail").isNull(), WRITTEN).otherwise(WRITE_FAILED))
-    return attempted.withColumns({"status": status, "out_path": F.when(status == WRITTEN, out_path)})
+    written = {"out_path": out_path, "size_bytes": F.octet_length("content")}
+    written = {name: F.when(status == WRITTEN, value) for name, value in written.items()}
+    return attempted.withColumns({"status": status, **written})
 
 
-def write_prepared_files(files: DataFrame, output_root: str, size: tuple[int, int] | None = None) -> DataFrame:
+def write_prepared_files(
+    files: DataFrame, output_root: str, size: tuple[int, int] | None = None, rewriting: Rewriting = AS_THEY_ARE
+) -> DataFrame:
     """A report row per file; computing it writes each decodable file to ``Preprocessed/<split>/<label>``.
 
-    Without a ``size`` the file's own bytes are written, which loses nothing to a second compression.
-    With one, it is resized and encoded as its extension says, or else in its own format.
+    By default the file's own bytes are written, which loses nothing to a second compression. With a ``size`` or any
+    ``rewriting``, it is encoded with three channels as its extension says, or else in its own format.
     """
-    if size is None:
-        content = F.when(F.col("error").isNull(), F.col("content"))
+    spark = files.sparkSession
+    if size is None and rewriting == AS_THEY_ARE:
+        decoded, content = measure_images(files), F.when(F.col("error").isNull(), F.col("content"))
     else:
-        file_format = F.coalesce(extension_format(F.col("name")), "format")
-        content = PictureFunctions(files.sparkSession).encode(F.col("image"), file_format)
-    ready = with_costly_column(decode_images(files, size), "content", content)
+        decoded = decode_images(files, size, rewriting.upright)
+        content = PictureFunctions(spark).encode(F.col("image"), F.coalesce(extension_format(F.col("name")), "format"))
+    ready = with_costly_column(decoded, "content", content)
     ready = ready.select(*FILE_KEY, "split", "image.height", "image.width", "error", "content")
-    report = _written_below(ready, environment_root(F.lit(absolute(output_root)), F.col("env")))
-    return gathered(report.select(*FILE_KEY, "split", "status", "height", "width", "out_path", "detail"))
+    report = written_below(ready, environment_root(F.lit(absolute(spark, output_root)), F.col("env")), _split_path())
+    return gathered(report.select(*FILE_KEY, "split", "status", "height", "width", "out_path", "size_bytes", "detail"))
 
 
 def preprocess_images(
@@ -80,18 +99,51 @@ def preprocess_images(
     labels: Sequence[str] = LABELS,
     rule: SplitRule = DEFAULT_RULE,
     size: tuple[int, int] | None = None,
+    rewriting: Rewriting = AS_THEY_ARE,
 ) -> Preparation:
     """Split, decode and write the files of one environment, or of all; ``output_root`` may hold ``{env}``.
 
     A bad file keeps its split. The tables ``files`` and ``counts`` under ``report_root`` say what was done.
+
+    Splits have exact sizes, so new files can move old ones. A run in which a file has moved or gone leaves the
+    earlier tree as it is, and writes a fresh one below ``<output_root>/tree-<number>``. No tree ever holds a file in
+    two splits, even after a stop midway, because each run records its plan before it writes.
     """
     if env is None and "{env}" not in output_root:
         raise ValueError("Environments would overwrite each other's files; put {env} in the output root")
-    report = write_prepared_files(split_files(labelled, env, labels, rule), output_root, size)
-    reports = Table(labelled.sparkSession, f"{report_root}/files", report.schema)
-    files = reports.replace(report)
-    stale = reports.history().select("env", "out_path").dropna().subtract(files.select("env", "out_path"))
-    return Preparation(files, publish(split_counts(files, rule), f"{report_root}/counts"), stale)
+    spark, chosen = labelled.sparkSession, filter_image_names(labelled, env, labels)
+    splits = stratified_split(chosen.select(*FILE_KEY), rule)
+    plans = assignments_table(spark, f"{report_root}/plan")
+    tree = _tree_for(splits, plans)
+    planned = plans.replace(splits, tag=str(tree))
+
+    root = _tree_root(spark, output_root, tree)
+    assigned = apply_splits(spread(chosen.select(*FILE_KEY, "content")), planned, rule)
+    files = publish(write_prepared_files(assigned, root, size, rewriting), f"{report_root}/files")
+    return Preparation(files, publish(split_counts(files, rule), f"{report_root}/counts"), root)
+
+
+def finished_preparation(spark: SparkSession, output_root: str, report_root: str) -> Preparation | None:
+    """The result of a ``preprocess_images`` that is run once into these roots; None if it has not finished."""
+    schema = "env string, label string, n_total bigint, n_train bigint, n_validation bigint, n_test bigint"
+    counts = Table(spark, f"{report_root}/counts", schema)
+    if not counts.commits.live():
+        return None
+    [plan] = assignments_table(spark, f"{report_root}/plan").commits.live()
+    files = Table(spark, f"{report_root}/files", REPORT_SCHEMA).read()
+    return Preparation(files, counts.read(), _tree_root(spark, output_root, int(plan.tag)))
+
+
+def _tree_root(spark: SparkSession, output_root: str, tree: int) -> str:
+    return absolute(spark, output_root) + ("" if tree == 1 else f"/tree-{tree}")
+
+
+def _tree_for(splits: DataFrame, plans: Table) -> int:
+    """The number of the last tree if every file planned for it keeps its place, and otherwise the next."""
+    if not (live := plans.commits.live()):
+        return 1
+    displaced = plans.read().join(splits, [*FILE_KEY, "split"], "left_anti")
+    return int(live[-1].tag) + (not displaced.isEmpty())
 
 
 def preprocess_folders(
@@ -102,11 +154,12 @@ def preprocess_folders(
     labels: Sequence[str] = LABELS,
     rule: SplitRule = DEFAULT_RULE,
     size: tuple[int, int] | None = None,
+    rewriting: Rewriting = AS_THEY_ARE,
 ) -> Preparation:
     """Prepare the label folders of a file tree, by default into ``Preprocessed`` beside them."""
-    output_root = (output_root or input_root).replace("{env}", env)
+    output = (output_root or input_root).replace("{env}", env)
     labelled = read_label_folders(spark, input_root, env, labels)
-    return preprocess_images(labelled, output_root, f"{output_root}/{REPORT_FOLDER}", env, labels, rule, size)
+    return preprocess_images(labelled, output, f"{output}/{REPORT_FOLDER}", env, labels, rule, size, rewriting)
 
 
 def prepared_table(spark: SparkSession, root: str) -> Table:
@@ -153,17 +206,17 @@ def write_split_images(
     """Encode labelled pixel arrays as files in the tree that training reads, and report on each."""
     split = split_pictures(pictures, labels, rule, extension).withColumn("error", F.lit(None).cast("string"))
     content = PictureFunctions(pictures.sparkSession).encode(F.col("image"), extension_format(F.col("name")), quality)
-    report = _written_below(with_costly_column(split, "content", content), F.lit(absolute(output_root)))
-    size = F.octet_length("content").alias("size_bytes")
-    report = report.select("image_id", "label", "split", "status", "out_path", size, "detail")
+    root = F.lit(absolute(pictures.sparkSession, output_root))
+    report = written_below(with_costly_column(split, "content", content), root, _split_path())
+    report = report.select("image_id", "label", "split", "status", "out_path", "size_bytes", "detail")
     return publish(gathered(report), f"{output_root}/{REPORT_FOLDER}/pictures")
 
 
-def read_written_images(report: DataFrame, output_root: str) -> DataFrame:
-    """The written files of a ``write_split_images`` report, read back and decoded."""
-    path = F.concat_ws("/", F.lit(absolute(output_root)), "out_path")
+def read_written_images(report: DataFrame, output_root: str, size: tuple[int, int] | None = None) -> DataFrame:
+    """The files that a report lists as written below a root, read back and decoded, at ``size`` if given."""
+    path = F.concat_ws("/", F.lit(absolute(report.sparkSession, output_root)), "out_path")
     written = report.where(F.col("status") == WRITTEN).withColumn("path", path)
-    return decode_images(with_content(written))
+    return decode_images(with_content(written), size)
 
 
 def assignments_table(spark: SparkSession, root: str) -> Table:

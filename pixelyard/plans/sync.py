@@ -39,7 +39,7 @@ def sync_folders(spark: SparkSession, root: str, labels: Sequence[str]) -> DataF
     """Merge between two file trees; ``root`` holds ``{env}``. A copy that failed has a ``write_error``."""
     labelled = read_label_folders(spark, root, "dev", labels).union(read_label_folders(spark, root, "prod", labels))
     actions = materialize(compare_environments(labelled))
-    content, prod_root = F.col("content"), F.lit(absolute(root).replace("{env}", "prod"))
+    content, prod_root = F.col("content"), F.lit(absolute(spark, root).replace("{env}", "prod"))
     written = write_file(prod_root, F.concat_ws("/", "label", "name"), content)
     error = F.when(content.isNull(), "The file could not be read").otherwise(written)
     copies = with_content(_to_copy(labelled.drop("content"), actions)).withColumn("write_error", error)

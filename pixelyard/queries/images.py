@@ -132,7 +132,7 @@ def preprocess_images(spark: SparkSession, folder: str) -> DataFrame:
     """Write every environment's Cat and Dog files under their splits, and report on each file."""
     output = scratch_folder(spark, "prepared")
     preparation = prepare.preprocess_images(_labelled(spark, folder), output + "/images/{env}", f"{output}/report")
-    return preparation.files.drop("detail")
+    return preparation.files.drop("size_bytes", "detail")
 
 
 def preprocess_images_resized(spark: SparkSession, folder: str) -> DataFrame:

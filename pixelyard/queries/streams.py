@@ -25,7 +25,7 @@ def preprocess_incremental(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "incremental")
     labelled = labelled_files(stream_table(spark, folder, "image_files"))
     prepare.preprocess_incremental(labelled, root + "/images/{env}", root).awaitTermination()
-    return prepare.preparation_report(spark, root).read().drop("detail")
+    return prepare.preparation_report(spark, root).read().drop("size_bytes", "detail")
 
 
 def log_runs_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,12 @@ import math
 import os
 import posixpath
 import re
+import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -26,22 +29,27 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pixelyard.functions.paths import MOUNT_SCHEME, PREPARED_FOLDER
 from pixelyard.operators.partitioning import ALREADY_SPREAD
 from pixelyard.session import local_frame, materialize
+from pixelyard.sources import hadoop
 
 # Reading tasks get about this many bytes, with a fixed amount added per file for opening it.
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_OPEN = 64 << 10
+# How many requests a task keeps in flight to a remote store, where each mostly waits.
+REMOTE_THREADS = 8
 
 _LOCATION = re.compile(r"(?:(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?)?(?P<path>.*)", re.DOTALL)
-_LISTING = pa.schema(
-    {"label": pa.string(), "name": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
-)
+_LISTING = pa.schema({"folder": pa.string(), "name": pa.string(), "is_file": pa.bool_()})
+_STATUS = pa.struct({"size_bytes": pa.int64(), "modified_at": pa.timestamp("us")})
 # Errors that belong to one path. Any other, such as a full disk, fails the task so that Spark retries it.
 _PATH_ERRORS = {errno.ENAMETOOLONG, errno.EISDIR, errno.ENOTDIR, errno.EEXIST, errno.EINVAL, errno.EILSEQ}
 
 
-def absolute(root: str) -> str:
-    """The root in a form that does not depend on the working folder, which differs between machines."""
-    return root.rstrip("/") if _LOCATION.fullmatch(root)["scheme"] else os.path.abspath(root)
+def absolute(spark: SparkSession, root: str) -> str:
+    """The root as a full URI. Without a scheme it lies on the session's default file system, as tables do.
+
+    On a cluster whose default is another, write ``file:`` before a folder that every machine has mounted.
+    """
+    return root.rstrip("/") if _LOCATION.fullmatch(root)["scheme"] else hadoop.qualify(spark, root)
 
 
 class Files:
@@ -50,10 +58,11 @@ class Files:
     def __init__(self) -> None:
         self._local = fs.LocalFileSystem()
         self._remote: dict[str, tuple[fs.FileSystem, str]] = {}
-        self._staging: dict[str, tuple[fs.FileSystem, str]] = {}
+        self._staging: dict[tuple[str, int], tuple[fs.FileSystem, str]] = {}
         self._folders: set[str] = set()
 
-    def _locate(self, location: str) -> tuple[fs.FileSystem, str]:
+    def locate(self, location: str) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system for a location, and the path on it."""
         scheme, authority, path = _LOCATION.fullmatch(location).groups()
         if scheme in (None, "file"):
             return self._local, path
@@ -65,19 +74,26 @@ class Files:
         filesystem, prefix = self._remote[base]
         return filesystem, prefix.rstrip("/") + path
 
-    def list(self, folder: str) -> Iterator[tuple[str, int, int]]:
-        """Name, size and time of change in microseconds of the files directly in a folder, if it exists."""
-        filesystem, path = self._locate(folder)
+    def list(self, folder: str) -> Iterator[tuple[str, bool]]:
+        """The names directly in a folder, if it exists, each with whether it is a file rather than a folder."""
+        filesystem, path = self.locate(folder)
         if filesystem is not self._local:
             found = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            yield from ((info.base_name, info.size, info.mtime_ns // 1000) for info in found if info.is_file)
+            yield from ((info.base_name, info.is_file) for info in found)
         elif os.path.isdir(path):
             with os.scandir(path) as entries:
-                for entry in filter(os.DirEntry.is_file, entries):
-                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+                for entry in entries:
+                    if entry.is_file() or entry.is_dir(follow_symlinks=False):
+                        yield entry.name, entry.is_file()
+
+    def status(self, location: str) -> tuple[int, int] | None:
+        """A file's size and time of change in microseconds; None if it has gone."""
+        filesystem, path = self.locate(location)
+        info = filesystem.get_file_info(path)
+        return (info.size, info.mtime_ns // 1000) if info.is_file else None
 
     def read(self, location: str) -> bytes:
-        filesystem, path = self._locate(location)
+        filesystem, path = self.locate(location)
         with filesystem.open_input_stream(path, compression=None) as stream:
             return stream.read()
 
@@ -85,7 +101,7 @@ class Files:
         """Write a file below a root, creating folders. It appears under its name whole or not at all."""
         if ".." in f"{root}/{relative_path}".split("/"):
             raise ValueError("The path leads out of its root")
-        filesystem, path = self._locate(f"{root}/{relative_path}")
+        filesystem, path = self.locate(f"{root}/{relative_path}")
         if filesystem.type_name not in ("local", "hdfs"):
             # An object store shows an upload only once it is complete.
             self._put(filesystem, path, content)
@@ -93,11 +109,11 @@ class Files:
         if (folder := posixpath.dirname(path)) not in self._folders:
             filesystem.create_dir(folder)
             self._folders.add(folder)
-        if root not in self._staging:
-            _, staging = self._locate(f"{root}/_staging-{uuid.uuid4().hex}")
+        if (writer := (root, threading.get_ident())) not in self._staging:
+            _, staging = self.locate(f"{root}/_staging-{uuid.uuid4().hex}")
             filesystem.create_dir(staging)
-            self._staging[root] = filesystem, staging
-        staged = f"{self._staging[root][1]}/file"
+            self._staging[writer] = filesystem, staging
+        staged = f"{self._staging[writer][1]}/file"
         self._put(filesystem, staged, content)
         filesystem.move(staged, path)
 
@@ -117,40 +133,66 @@ def _check_labels(labels: Sequence[str]) -> None:
         raise ValueError(f"A label is the name of a folder other than {PREPARED_FOLDER}, got {list(labels)}")
 
 
-def read_label_folders(spark: SparkSession, root: str, env: str, labels: Sequence[str]) -> DataFrame:
-    """The files directly in ``<root>/<label>``, with the columns of ``manifest.labelled_files``.
+def _for_each_file(action: Callable[..., object], locations: pa.Array, *others: pa.Array) -> list:
+    """``action(files, location, ...)`` for each row of a batch, several at a time if the files are remote."""
+    columns = [column.to_pylist() for column in (locations, *others)]
+    with closing(Files()) as files, ThreadPoolExecutor(REMOTE_THREADS) as pool:
+        remote = any(files.locate(location)[0].type_name != "local" for location in columns[0][:1])
+        return list((pool.map if remote else map)(partial(action, files), *columns))
 
-    The folders are listed once, so every later step and retry sees the same files. These are then dealt
-    out evenly, and opened only by steps that use ``content``.
+
+def _list_folders(folders: DataFrame) -> DataFrame:
+    """``folder``, ``name`` and ``is_file`` for what lies in each ``folder``.
+
+    A folder can be listed by one task only, so that task passes on nothing but names, page by page.
     """
-    _check_labels(labels)
-    root = absolute(root).replace("{env}", env)
 
-    def list_files(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = Files()
-        for batch in folders:
-            entries = ((label, *file) for label in batch["label"].to_pylist() for file in files.list(f"{root}/{label}"))
-            for page in batched(entries, 10_000):
-                yield pa.record_batch(list(zip(*page)), _LISTING)
+        own = (folder for batch in batches for folder in batch["folder"].to_pylist())
+        for page in batched(((folder, *entry) for folder in own for entry in files.list(folder)), 10_000):
+            yield pa.record_batch(list(zip(*page)), _LISTING)
 
-    folders = local_frame(spark, [(label,) for label in dict.fromkeys(labels)], "label string")
-    listing = materialize(folders.mapInArrow(list_files, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)))
-    path = F.concat_ws("/", F.lit(root), "label", "name").alias("path")
-    return with_content(listing.select(F.lit(env).alias("env"), "label", "name", path, "size_bytes", "modified_at"))
+    entries = folders.mapInArrow(list_entries, from_arrow_schema(_LISTING))
+    tasks = int(folders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return entries.withColumn("path", F.concat_ws("/", "folder", "name")).repartition(tasks, "path")
 
 
-def stream_label_folders(spark: SparkSession, root: str, env: str, labels: Sequence[str]) -> DataFrame:
-    """New files in ``<root>/<label>`` as a stream of ``env``, ``label``, ``name`` and ``content``.
+def with_status(listing: DataFrame) -> DataFrame:
+    """Add ``size_bytes`` and ``modified_at`` of each ``path``; null for a file that has gone."""
 
-    This is Spark's own source, so empty files and names that start with ``_`` or ``.`` are not seen.
-    """
+    @F.arrow_udf("size_bytes bigint, modified_at timestamp_ntz")
+    def status(paths: pa.Array) -> pa.Array:
+        return pa.array(_for_each_file(Files.status, paths), _STATUS)
+
+    return listing.select("*", F.inline(F.array(status("path"))))
+
+
+def list_label_folders(spark: SparkSession, root: str, env: str, labels: Sequence[str]) -> DataFrame:
+    """The files directly in ``<root>/<label>``, without content. Each evaluation lists the folders anew."""
     _check_labels(labels)
-    choices = ",".join(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", label) for label in labels)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).load(f"{root.replace('{env}', env)}/{{{choices}}}")
-    parts = F.split("path", "/")
-    label, name = F.element_at(parts, -2), F.element_at(parts, -1)
-    return files.select(F.lit(env).alias("env"), label.alias("label"), name.alias("name"), "content")
+    root = absolute(spark, root).replace("{env}", env)
+    folders = local_frame(spark, [(f"{root}/{label}",) for label in dict.fromkeys(labels)], "folder string")
+    label = F.substring_index("folder", "/", -1).alias("label")
+    return with_status(_list_folders(folders).where("is_file").select(F.lit(env).alias("env"), label, "name", "path"))
+
+
+def read_label_folders(spark: SparkSession, root: str, env: str, labels: Sequence[str]) -> DataFrame:
+    """The files directly in ``<root>/<label>``, with the columns of ``manifest.labelled_files``.
+
+    The folders are listed once, so every later step and retry sees the same files. These are then dealt
+    out evenly, and opened only by steps that use ``content``.
+    """
+    return with_content(materialize(list_label_folders(spark, root, env, labels)))
+
+
+def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``path``, ``size_bytes``, ``modified_at`` and ``content`` of all files below a root, listed level by level."""
+    level = entries = materialize(_list_folders(local_frame(spark, [(absolute(spark, root),)], "folder string")))
+    while not (folders := level.where(~F.col("is_file"))).isEmpty():
+        level = materialize(_list_folders(folders.select(F.col("path").alias("folder"))))
+        entries = entries.union(level)
+    return with_content(materialize(with_status(entries.where("is_file").select("path"))))
 
 
 def with_content(listing: DataFrame) -> DataFrame:
@@ -167,8 +209,7 @@ def with_content(listing: DataFrame) -> DataFrame:
 
     @F.arrow_udf("binary")
     def read(paths: pa.Array) -> pa.Array:
-        files = Files()
-        return pa.array([attempt(files, path) for path in paths.to_pylist()], pa.binary())
+        return pa.array(_for_each_file(attempt, paths), pa.binary())
 
     work = listing.agg(F.sum(F.col("size_bytes").cast("bigint") + BYTES_PER_OPEN)).first()[0] or 0
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, math.ceil(work / BYTES_PER_TASK))
@@ -194,8 +235,6 @@ def write_file(root: Column, relative_path: Column, content: Column) -> Column:
 
     @F.arrow_udf("string")
     def write(roots: pa.Array, relative_paths: pa.Array, contents: pa.Array) -> pa.Array:
-        with closing(Files()) as files:
-            rows = zip(roots.to_pylist(), relative_paths.to_pylist(), contents.to_pylist())
-            return pa.array([attempt(files, *row) for row in rows], pa.string())
+        return pa.array(_for_each_file(attempt, roots, relative_paths, contents), pa.string())
 
     return write.asNondeterministic()(root, relative_path, content)

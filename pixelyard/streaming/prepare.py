@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixelyard.functions.pictures import install_udfs
+from pixelyard.operators.images import UNREADABLE
 from pixelyard.operators.manifest import FILE_KEY, filter_image_names
 from pixelyard.operators.partitioning import spread
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule, threshold_split
-from pixelyard.plans.prepare import write_prepared_files
+from pixelyard.plans.prepare import AS_THEY_ARE, REPORT_SCHEMA, Rewriting, write_prepared_files
 from pixelyard.schemas import LABELS
+from pixelyard.session import Stage
+from pixelyard.sources.file_tree import BYTES_PER_OPEN, list_label_folders, with_content
+from pixelyard.sources.inputs import BYTES_PER_BATCH
 from pixelyard.sources.table import Table
 from pixelyard.streaming.triggers import for_each_batch, start
 
 
 def preparation_report(spark: SparkSession, root: str) -> Table:
     """One row per file handled so far, the bad ones included."""
-    schema = (
-        "env string, label string, name string, split string, status string, height int, width int, "
-        "out_path string, detail string"
-    )
-    return Table(spark, f"{root}/report", schema, key=FILE_KEY)
+    return Table(spark, f"{root}/report", REPORT_SCHEMA, key=FILE_KEY)
 
 
 def preprocess_incremental(
@@ -33,6 +35,7 @@ def preprocess_incremental(
     labels: Sequence[str] = LABELS,
     rule: SplitRule = DEFAULT_RULE,
     size: tuple[int, int] | None = None,
+    rewriting: Rewriting = AS_THEY_ARE,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Write each new file under its split, and record it in the ``preparation_report`` under ``root``.
@@ -46,6 +49,39 @@ def preprocess_incremental(
     files = chosen.select(*FILE_KEY, threshold_split(rule).alias("split"), "content")
 
     def write(batch: DataFrame) -> None:
-        report.upsert(write_prepared_files(spread(batch), output_root, size))
+        report.upsert(write_prepared_files(spread(batch), output_root, size, rewriting))
 
-    return start(for_each_batch(files, write), root, interval)
+    return start(for_each_batch(files, write, report), root, interval)
+
+
+def preprocess_new_files(
+    spark: SparkSession,
+    env: str,
+    input_root: str,
+    output_root: str,
+    root: str,
+    labels: Sequence[str] = LABELS,
+    rule: SplitRule = DEFAULT_RULE,
+    size: tuple[int, int] | None = None,
+    rewriting: Rewriting = AS_THEY_ARE,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """Like ``preprocess_incremental``, for label folders: handle the files that the report lacks, and return it.
+
+    Spark's file stream would miss empty files and names that start with ``_`` or ``.``, so the folders are listed in
+    tasks and the report is the only record of progress. A backlog is committed in batches of about
+    ``bytes_per_batch``. A file that was unreadable is tried again.
+    """
+    report = preparation_report(spark, root)
+    listed = filter_image_names(list_label_folders(spark, input_root, env, labels))
+    handled = report.read().where(F.col("status") != UNREADABLE)
+    with Stage(spark, "new-files") as stage:
+        waiting = stage.write(listed.join(handled, list(FILE_KEY), "left_anti"))
+        work = waiting.agg(F.sum(F.coalesce("size_bytes", F.lit(0)) + BYTES_PER_OPEN)).first()[0] or 0
+        n_batches = math.ceil(work / bytes_per_batch)
+        for number in range(n_batches):
+            batch = with_content(waiting.where(F.pmod(F.xxhash64("path"), F.lit(n_batches)) == number))
+            files = batch.select(*FILE_KEY, threshold_split(rule).alias("split"), "content")
+            report.upsert(write_prepared_files(files, output_root, size, rewriting))
+            report.merge_recent()
+    return report.read()

@@ -8,16 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pixelyard.learning.models import LinearModel, ModelInput, ServedModel
 from pixelyard.operators.manifest import labelled_files, scan_image_files
 from pixelyard.operators.splits import SplitRule
-from pixelyard.plans import prepare, sync
+from pixelyard.plans import normalize, prepare, score, sync
 from pixelyard.queries import evaluation, images, streams
 from pixelyard.sources.file_tree import Files, read_label_folders
 from pixelyard.sources.inputs import read_table, table_path
 from tests import brute_force
-from tests.brute_force import as_pixels, as_struct, bmp, md5, noise, png, three_channels
+from tests.brute_force import as_pixels, as_struct, bmp, md5, noise, png, png_file, three_channels
 from tests.odd_tables import ODD_NAMES
 from tests.support import assert_rows, frame, read_rows, tree, write_tree
+from tests.test_pictures import decode, encode
 
 NAMES = [*ODD_NAMES, "x" * 251 + ".jpg", "z.jpg.gz", *(f"{number}.jpg" for number in range(6))]
 
@@ -58,20 +60,72 @@ def test_preparing_folders_twice_leaves_the_same_files(spark, folders):
     assert_rows(bad, [("empty.jpg", "undecodable", None), ("junk.jpg", "undecodable", None)])
 
 
-def test_copies_that_a_changed_collection_leaves_behind_are_listed(spark, folders):
-    assert prepare.preprocess_folders(spark, "dev", str(folders)).stale.isEmpty()
-    write_tree(folders, {f"Cat/new{number}.jpg": png(noise(1, 1)) for number in range(30)})
-    again = prepare.preprocess_folders(spark, "dev", str(folders))
-    present = {f"Preprocessed/{path}" for path in tree(folders / "Preprocessed")}
-    left_behind = present - {row.out_path for row in again.files.collect()}
-    assert left_behind and {row.out_path for row in again.stale.collect()} == left_behind
+def test_no_file_lies_in_two_splits_after_the_collection_has_grown(spark, tmp_path):
+    def prepared_after(count):
+        write_tree(tmp_path, {f"Cat/{number}.jpg": png(noise(1, 1)) for number in range(count)})
+        preparation = prepare.preprocess_folders(spark, "dev", str(tmp_path))
+        root = Path(preparation.root.removeprefix("file:"))
+        present = [(f"Preprocessed/{path}",) for path in tree(root / "Preprocessed")]
+        assert len(present) == count
+        assert_rows(preparation.files.select("out_path"), present)
+        return root
+
+    assert [prepared_after(count) for count in (100, 150, 150)] == [tmp_path, tmp_path / "tree-2", tmp_path / "tree-2"]
+    assert len(tree(tmp_path / "Preprocessed")) == 100
+
+
+def test_a_picture_of_any_size_is_written_resized_and_scored(spark, tmp_path):
+    half_white = png_file(12_000, [bytes(1500)] * 6000 + [b"\xff" * 1500] * 6000, 1, 0)
+    files = frame(spark, "image_files", [("dbfs:/mnt/dev/images/Cat/huge.jpg", None, half_white)])
+    report = prepare.preprocess_images(labelled_files(files), str(tmp_path), str(tmp_path / "report"), "dev").files
+    assert_rows(report.select("status", "height", "width"), [("written", 12_000, 12_000)])
+    [resized] = prepare.preprocess_to_table(labelled_files(files), str(tmp_path / "table"), height=3, width=1).collect()
+    assert as_pixels(resized.image)[:, 0, 0].tolist() == [0, 128, 255]
+    lower_is_brighter = LinearModel(ModelInput("keras", 2, 1, 3), np.eye(6)[[0, 3]], np.zeros(2))
+    scored = score.score_image_files(files, ServedModel("m", 1, "m", lower_is_brighter), str(tmp_path / "scores"))
+    assert_rows(scored.select("predicted_label", "error"), [("Dog", None)])
+
+
+def test_files_are_turned_and_encoded_by_extension_on_request(spark, tmp_path):
+    sideways = brute_force.with_orientation(encode(spark, [noise(4, 6)], "jpeg")[0], 6)
+    write_tree(tmp_path, {"Cat/sideways.jpg": sideways, "Cat/alpha.jpg": png(noise(2, 5, 4))})
+    prepare.preprocess_folders(spark, "dev", str(tmp_path), rewriting=prepare.Rewriting(upright=True, reencode=True))
+    written = [next(tmp_path.glob(f"Preprocessed/*/Cat/{name}.jpg")).read_bytes() for name in ("sideways", "alpha")]
+    assert all(content.startswith(b"\xff\xd8") and b"Exif" not in content for content in written)
+    assert [pixels.shape for pixels in decode(spark, written)] == [(6, 4, 3), (2, 5, 3)]
+
+
+def test_normalizing_a_tree_twice_leaves_the_same_files(spark, tmp_path):
+    [jpeg] = encode(spark, [noise(5, 3)], "jpeg")
+    files = {"a/b/_turned.PNG": brute_force.with_orientation(jpeg, 7), "grey.bmp": png(noise(2, 2, 1))}
+    write_tree(tmp_path / "in", files | {"a/notes.txt": jpeg, "a/empty.jpg": b""})
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+    for _ in range(2):
+        report = normalize.normalize_folder(spark, source, output)
+        assert {path for path in tree(tmp_path / "out") if not path.startswith(normalize.REPORT_FOLDER)} == set(files)
+
+    def measures(pixels):
+        rows, columns = ((side + 1) // 2 for side in pixels.shape[:2])
+        corners = pixels[:rows, :columns], pixels[:rows, -columns:], pixels[-rows:, :columns]
+        return *pixels.shape, pixels[:, :, 2].mean(), *(corner.mean() for corner in corners)
+
+    expected = {
+        "a/b/_turned.PNG": ("written", 7, "png", *measures(brute_force.upright(decode(spark, [jpeg])[0], 7))),
+        "grey.bmp": ("written", 1, "bmp", *measures(three_channels(noise(2, 2, 1)))),
+        "a/notes.txt": ("unknown_extension", *[None] * 9),
+        "a/empty.jpg": ("undecodable", *[None] * 9),
+    }
+    expected = [(f"file:{source}/{path}", *row) for path, row in expected.items()]
+    assert_rows(normalize.measure_normalized(report, output), expected)
+    with pytest.raises(ValueError, match="outside the input"):
+        normalize.normalize_folder(spark, source, f"{source}/out")
 
 
 def test_a_file_that_vanishes_after_the_listing_is_reported(spark, folders, tmp_path):
     labelled = read_label_folders(spark, f"{folders}/Cat/..", "dev", ["Dog"])
     (folders / "Dog/empty.jpg").unlink()
     report = prepare.preprocess_images(labelled, f"{folders}/../out", str(tmp_path / "report"), "dev").files
-    expected = [("0.jpg", "written"), ("empty.jpg", "undecodable"), ("junk.jpg", "undecodable")]
+    expected = [("0.jpg", "written"), ("empty.jpg", "unreadable"), ("junk.jpg", "undecodable")]
     assert_rows(report.select("name", "status"), expected)
 
 
@@ -79,7 +133,8 @@ def test_files_in_a_store_without_folders():
     files = Files()
     files.write("mock://", "a b%20.jpg", b"bytes")
     assert files.read("mock:///a b%20.jpg") == b"bytes"
-    assert [entry[:2] for entry in files.list("mock:///")] == [("a b%20.jpg", 5)]
+    assert list(files.list("mock:///")) == [("a b%20.jpg", True)]
+    assert files.status("mock:///a b%20.jpg")[0] == 5 and files.status("mock:///gone") is None
 
 
 def test_resized_files_are_encoded_as_their_extension_says(spark, folders, tmp_path):

@@ -10,7 +10,6 @@ from pixelyard.learning.models import ModelError
 from pixelyard.operators.run_records import run_inventory
 from pixelyard.queries import streams_sql
 from pixelyard.schemas import DEPLOYED_MODELS, SINGLE_MODEL
-from pixelyard.sources.file_tree import stream_label_folders
 from pixelyard.sources.inputs import read_table, read_tables, stream_table
 from pixelyard.sources.registry import load_models
 from pixelyard.sources.tracking import TrackingStore
@@ -83,6 +82,17 @@ def test_matching_replies(spark, odd_tables, root, replay):
     assert_matches_sql(monitoring.paired_calls(spark, root).read(), odd_tables, streams_sql.PAIRED_CALLS)
 
 
+def test_a_stream_of_many_batches_merges_its_commits(spark, odd_tables, root):
+    for name in ("score_requests", "score_replies"):
+        for part in range(5):
+            write_arrow(root, name, pq.read_table(f"{odd_tables}/{name}.parquet")[part::5])
+    logs = (stream_table(spark, root, name, bytes_per_batch=1) for name in ("score_requests", "score_replies"))
+    monitoring.match_replies_stream(*logs, root).awaitTermination()
+    calls = monitoring.paired_calls(spark, root)
+    assert len(calls.commits.live()) == 2
+    assert_matches_sql(calls.read(), odd_tables, streams_sql.PAIRED_CALLS)
+
+
 def test_logging(spark, odd_tables, root, replay):
     store = TrackingStore(spark, f"{root}/store")
     replay(lambda results: tracking.log_runs_stream(results, store, root), "store", "training_results")
@@ -148,8 +158,8 @@ def test_a_new_deployment_takes_over_from_a_running_one(spark, odd_tables, root,
 def test_a_restarted_preparation_handles_only_new_files(spark, tmp_path, root):
     def prepare_after(files):
         write_tree(tmp_path / "dev", files)
-        arriving = stream_label_folders(spark, f"{root}/{{env}}", "dev", ["Cat", "Dog"])
-        prepare.preprocess_incremental(arriving, f"{root}/{{env}}", root).awaitTermination()
+        images = f"{root}/{{env}}"
+        prepare.preprocess_new_files(spark, "dev", images, images, root, bytes_per_batch=200_000)
 
     picture, output = png(noise(2, 2)), tmp_path / "dev/Preprocessed"
     prepare_after({"Cat/a b%+é.jpg": picture, "Cat/junk.jpg": b"junk"})
@@ -157,9 +167,12 @@ def test_a_restarted_preparation_handles_only_new_files(spark, tmp_path, root):
     first.write_bytes(b"left alone")
     with stopping_before_commit("report"):
         prepare_after({"Dog/1.jpg": picture})
-    prepare_after({"Dog/2.jpg": picture, "Dog/3.png": picture})
+    prepare_after({"Dog/_b.jpg": picture, "Dog/.c.jpg": picture, "Dog/empty.jpg": b"", "Dog/3.png": picture})
+    prepare_after({})
+    assert len(prepare.preparation_report(spark, root).commits.finished()) == 3
 
     report = prepare.preparation_report(spark, root).read()
-    assert sorted(row.name for row in report.collect()) == ["1.jpg", "2.jpg", "a b%+é.jpg", "junk.jpg"]
+    names = [".c.jpg", "1.jpg", "_b.jpg", "a b%+é.jpg", "empty.jpg", "junk.jpg"]
+    assert sorted(row.name for row in report.collect()) == names
     assert_rows(report.select("out_path").dropna(), [(f"Preprocessed/{path}",) for path in tree(output)])
     assert first.read_bytes() == b"left alone"
