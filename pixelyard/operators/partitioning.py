@@ -13,6 +13,8 @@ from pixelyard.session import checkpoint, materialize
 HOT_KEY_PROBE = 0.01
 # The pieces of a hot key are hashed to partitions, so they must be small enough to share one.
 PIECES_PER_PARTITION = 4
+# The bitmap of repeated keys has at most this many 64-bit words, which bounds what is broadcast.
+REPEAT_BITMAP_WORDS = 1 << 21
 # Metadata for a column that evenly loaded tasks read or make themselves, and that is larger than the plan suggests.
 ALREADY_SPREAD = {"pixelyard.spread": True}
 
@@ -82,6 +84,22 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, for heavy rows of which few are copies. Only those few are shuffled.
+
+    The key column alone shows which keys repeat. They are noted in a bitmap of bounded size, and rows whose bit is
+    clear pass straight on. A bit that is set by chance costs a row the shuffle, and changes no result.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(REPEAT_BITMAP_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    may_repeat = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    single, suspect = (marked.where(condition).select(*rows.columns) for condition in (~may_repeat, may_repeat))
+    return single.union(suspect.dropDuplicates([key]))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal an input out to all cores before costly per-row work, if it is too small for Spark to split it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

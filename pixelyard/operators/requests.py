@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelyard.functions import payloads
@@ -11,8 +11,8 @@ from pixelyard.functions.pictures import PictureFunctions, is_sound
 from pixelyard.functions.replies import decode_response
 from pixelyard.functions.scores import class_label
 from pixelyard.operators.images import sound_pictures
-from pixelyard.operators.ordered import OrderedGroups, position
-from pixelyard.operators.partitioning import ALREADY_SPREAD, gathered, spread, with_costly_column
+from pixelyard.operators.ordered import BLOCKS_PER_PARTITION, OrderedGroups, position
+from pixelyard.operators.partitioning import ALREADY_SPREAD, gathered, spread, with_costly_column, without_copies
 from pixelyard.session import checkpoint
 
 
@@ -33,14 +33,24 @@ def encode_requests(pictures: DataFrame) -> DataFrame:
 
 
 def encode_batch_requests(pictures: DataFrame, batch_size: int = 4) -> DataFrame:
-    """Pack sound pictures of equal size into batch requests, in order of ``image_id``."""
+    """Pack sound pictures of equal size into batch requests, in order of ``image_id``.
+
+    The ids alone are ranked, to cut each size into blocks of whole batches. The pixels then cross one exchange, to
+    their block. There are only a few cuts per shuffle partition in all, which bounds what is broadcast.
+    """
     size = ["height", "width", "channels"]
-    sound = sound_pictures(pictures).select("image_id", "image")
-    sizes = checkpoint(gathered(sound.select("image_id", *(f"image.{name}" for name in size))))
+    sound = sound_pictures(pictures).select("image_id", "image", *(f"image.{name}" for name in size))
+    sizes = checkpoint(gathered(sound.drop("image")))
+    n_blocks = BLOCKS_PER_PARTITION * int(pictures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = batch_size * (sizes.count() // (n_blocks * batch_size) + 1)
     numbered = OrderedGroups.by_range(sizes, size, ["image_id"]).scan(nth=position()).rows
+    cuts = numbered.where(F.col("nth") % block_rows == 0).groupBy(*size).agg(F.collect_list("image_id").alias("cuts"))
+    block = F.array_size(F.filter("cuts", lambda cut: cut < F.col("image_id")))
     batches = (
-        sound.join(numbered, "image_id")
-        .groupBy(*size, F.floor((F.col("nth") - 1) / batch_size))
+        sound.join(F.broadcast(cuts), size, "left")
+        .select(*sound.columns, block.alias("block"))
+        .withColumn("nth", F.row_number().over(Window.partitionBy(*size, "block").orderBy("image_id")))
+        .groupBy(*size, "block", F.floor((F.col("nth") - 1) / batch_size))
         .agg(F.sort_array(F.collect_list(F.struct("image_id", "image"))).alias("members"))
     )
     return batches.select(
@@ -70,15 +80,15 @@ def describe_requests(requests: DataFrame) -> DataFrame:
 
 def to_chw_tensors(requests: DataFrame, scale: float = 1.0) -> DataFrame:
     """Each single-picture request as a flat ``tensor`` of ``shape`` (1, channels, height, width)."""
-    decoded = with_costly_column(spread(requests), "picture", payloads.decode_request(F.col("payload"), ranks=(3, 2)))
+    distinct = without_copies(spread(requests.select("request_id", "payload")), "request_id")
+    decoded = with_costly_column(distinct, "picture", payloads.decode_request(F.col("payload"), ranks=(3, 2)))
     shape = F.col("picture.shape")
     channels = F.coalesce(F.get(shape, 2), F.lit(1))
-    tensors = decoded.where(F.col("picture").isNotNull()).select(
+    return decoded.where(F.col("picture").isNotNull()).select(
         "request_id",
         F.array(F.lit(1), channels, shape[0], shape[1]).alias("shape"),
         payloads.to_chw_tensor(F.col("picture.values"), channels, scale).alias("tensor"),
     )
-    return once_per_request(tensors)
 
 
 def one_row_per_class(answers: DataFrame) -> DataFrame:

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from pixelyard.operators.images import decode_in_order, split_files, with_digest
-from pixelyard.operators.manifest import labelled_files
+from pixelyard.operators.manifest import filter_image_names, labelled_files
+from pixelyard.operators.partitioning import without_copies
 from pixelyard.queries import evaluation, images, serving, tracking
+from pixelyard.sources.file_tree import list_label_folders
 from pixelyard.sources.inputs import read_table
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -46,6 +49,34 @@ def test_the_metric_and_the_lifecycle_are_filtered_in_the_scan(plan):
     assert "In(metric_name, [test_acc,val_acc])" in pushed and "EqualTo(lifecycle_stage,active)" in pushed
 
 
+def test_an_environment_and_its_labels_are_filtered_in_the_scan(plan):
+    def chosen(spark, folder):
+        return filter_image_names(labelled_files(read_table(spark, folder, "image_files")), "prod", ["Cat", "Dog"])
+
+    [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", plan(chosen))
+    assert all(f"StringStartsWith(path,dbfs:/mnt/prod/images/{label}/)" in pushed for label in ("Cat", "Dog"))
+
+
+def test_file_sizes_are_fetched_after_the_names_have_been_dealt_out(plan):
+    steps = plan(lambda spark, folder: list_label_folders(spark, folder, "dev", ["Cat"]))
+    assert steps.index("ArrowEvalPython [status") < steps.index("Exchange") < steps.index("MapInArrow")
+
+
+def test_only_repeated_requests_carry_their_payload_through_an_exchange(spark, tables, plan):
+    def distinct(spark, folder):
+        return without_copies(read_table(spark, folder, "score_requests"), "request_id")
+
+    straight, deduplicated = re.split(r"\n   [:+]- ", plan(distinct))[1:]
+    assert straight.index("payload:string") < straight.index("Exchange")
+    assert deduplicated.index("Exchange") < deduplicated.index("Filter") < deduplicated.index("payload:string")
+    assert_rows(distinct(spark, tables), read_table(spark, tables, "score_requests").distinct().collect())
+
+
+def test_pixels_cross_one_exchange_on_their_way_into_batches(plan):
+    steps = plan(serving.encode_batch_requests)
+    assert steps[: steps.index("FileScan")].count("Exchange") == 1
+
+
 @pytest.mark.parametrize("query", [tracking.run_leaderboard, evaluation.worst_predictions])
 def test_a_top_list_is_trimmed_before_the_shuffle(plan, query):
     assert re.search(r"WindowGroupLimit .*, Partial", plan(query))
