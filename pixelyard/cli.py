@@ -10,22 +10,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelyard.functions.paths import IMAGE_ROOT
+from pixelyard.functions.paths import IMAGE_ROOT, PREPARED_FOLDER
 from pixelyard.functions.pictures import build_jar
 from pixelyard.learning.loaders import LOADERS
 from pixelyard.learning.models import ModelInput
 from pixelyard.learning.network import NetworkSettings
 from pixelyard.operators.ranking import best_run
 from pixelyard.operators.splits import DEFAULT_RULE, SplitRule
-from pixelyard.plans import prepare, release, score, sync, train
+from pixelyard.plans import normalize, prepare, release, score, sync, train
 from pixelyard.queries import evaluation, images, serving, streams, tracking, training
 from pixelyard.schemas import ENVIRONMENTS, LABELS, SINGLE_MODEL
 from pixelyard.session import build_session
-from pixelyard.sources.file_tree import read_label_folders, stream_label_folders
+from pixelyard.sources.file_tree import read_label_folders
 from pixelyard.sources.inputs import read_table, stream_table
 from pixelyard.sources.registry import Artifacts, NetworkFiles
 from pixelyard.sources.workspace import Workspace
-from pixelyard.streaming.prepare import preparation_report, preprocess_incremental
+from pixelyard.streaming.prepare import preprocess_new_files
 from pixelyard.streaming.serving import deploy, served_predictions
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -45,7 +45,7 @@ def _workspace(spark: SparkSession, args: Namespace) -> Workspace:
 def _versions_and_artifacts(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Artifacts]:
     registry = _workspace(spark, args).registry
     if args.loader is None:
-        return registry.versions.read(), registry.artifacts.read()
+        return registry.versions.read(), registry.saved()
     shape = ModelInput(args.framework, *args.input_size)
     return registry.versions.read(), NetworkFiles(LOADERS[args.loader], shape, args.model_root)
 
@@ -54,19 +54,24 @@ def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split, decode and write the label folders, and show the counts per label."""
     rule, size = SplitRule(args.test_size, args.val_size, args.seed), args.resize and tuple(args.resize)
     output = (args.output or args.images).replace("{env}", args.env)
+    options = args.labels, rule, size, prepare.Rewriting(args.upright, args.reencode)
     if args.incremental:
-        files, state = stream_label_folders(spark, args.images, args.env, args.labels), f"{output}/_incremental"
-        preprocess_incremental(files, output, state, args.labels, rule, size).awaitTermination()
-        return preparation_report(spark, state).read().groupBy("label", "split", "status").count()
-    preparation = prepare.preprocess_folders(spark, args.env, args.images, output, args.labels, rule, size)
+        report = preprocess_new_files(spark, args.env, args.images, output, f"{output}/_incremental", *options)
+        return report.groupBy("label", "split", "status").count()
+    preparation = prepare.preprocess_folders(spark, args.env, args.images, output, *options)
     skipped = preparation.files.where(preparation.files.status != prepare.WRITTEN)
-    for heading, files in [("Not written:", skipped), ("Left from an earlier run; remove these:", preparation.stale)]:
-        if not files.isEmpty():
-            print(heading)
-            files.show(args.rows, truncate=False)
+    if not skipped.isEmpty():
+        print("Not written:")
+        skipped.show(args.rows, truncate=False)
+    print(f"Prepared in {preparation.root}/{PREPARED_FOLDER}")
     return preparation.counts
 
 
+def _normalize(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rewrite every image below a folder upright, with three channels and in the format of its extension."""
+    return normalize.normalize_folder(spark, args.input, args.output).groupBy("status", "orientation").count()
+
+
 def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy new and newer files from dev's label folders to prod's."""
     return sync.sync_folders(spark, args.images, args.labels).groupBy("label", "action", "write_error").count()
@@ -104,6 +109,22 @@ def _release(spark: SparkSession, args: Namespace) -> DataFrame:
     return release.release_best_models(results, args.workspace, args.job_id, args.env, args.metric, args.ascending)
 
 
+def _register(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Register the ONNX networks in a folder under a name, and show that name's versions."""
+    registry = _workspace(spark, args).registry
+    rejected = registry.register_folder(args.folder, args.model, args.framework)
+    if not rejected.isEmpty():
+        print("Not registered:")
+        rejected.show(args.rows, truncate=False)
+    return registry.versions.read().where(F.col("model_name") == args.model).orderBy(F.desc("version"))
+
+
+def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take deleted runs out of the tracking store, sparing those that a model version needs."""
+    workspace = _workspace(spark, args)
+    return release.purge_deleted_runs(workspace.tracking, workspace.registry.versions.read()).groupBy("action").count()
+
+
 def _best_run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the best active run of the named experiments, or of all."""
     store = _workspace(spark, args).tracking
@@ -125,11 +146,13 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the many small commits of a workspace, and of stopped deployments. No job may be writing to them."""
+    """Rewrite a workspace, and stopped deployments, as one commit each; list the folders that can then be expired."""
     workspace = _workspace(spark, args)
     served = (served_predictions(spark, workspace.folder(f"deployments/{name}")) for name in args.deployments)
     for store in (workspace.tracking, workspace.registry.versions, workspace.registry.artifacts, *served):
         store.compact()
+        for folder in store.commits.superseded():
+            print(folder)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -154,9 +177,9 @@ _OPTIONS = {
     "--ascending": {"action": "store_true", "help": "lower is better"},
     "--model": {"default": SINGLE_MODEL},
     "--version": {"type": int, "help": "the latest by default"},
-    "--loader": {"choices": sorted(LOADERS), "help": "open the version's file as a saved network"},
+    "--loader": {"choices": sorted(LOADERS), "help": "for a model that is neither in the registry nor ONNX"},
     "--model-root": {"default": "", "help": "with --loader: the folder to which model URIs are relative"},
-    "--framework": {"default": "pytorch", "help": "with --loader: keras takes batches, any other one picture"},
+    "--framework": {"default": "pytorch", "help": "keras takes batches, channels last; any other one picture"},
     "--input-size": {"type": int, "nargs": 3, "default": (200, 200, 3), "metavar": ("HEIGHT", "WIDTH", "CHANNELS")},
 }
 _MODEL_OPTIONS = ("--model", "--version", "--loader", "--model-root", "--framework", "--input-size")
@@ -181,6 +204,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("--seed", type=int, default=DEFAULT_RULE.seed)
     command.add_argument("--resize", type=int, nargs=2, metavar=("HEIGHT", "WIDTH"))
     command.add_argument("--incremental", action="store_true", help="handle only files not seen before")
+    command.add_argument("--upright", action="store_true", help="turn JPEGs as their EXIF tags say")
+    command.add_argument("--reencode", action="store_true", help="encode every file as its extension says")
+
+    command = add("normalize", _normalize)
+    command.add_argument("input")
+    command.add_argument("output")
 
     add("sync", _sync, "--images", "--labels")
     add("adopt", _adopt, "--workspace", "--env", "--tables")
@@ -192,6 +221,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--epochs", type=int, default=train.NETWORK_EPOCHS)
 
     add("release", _release, "--workspace", "--env", "--tables", "--job-id", "--metric", "--ascending")
+    add("register", _register, "--workspace", "--env", "--model", "--framework").add_argument("folder")
+    add("purge", _purge, "--workspace", "--env")
 
     command = add("best-run", _best_run, "--workspace", "--env", "--metric", "--ascending")
     command.add_argument("experiments", nargs="*")

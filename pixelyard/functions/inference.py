@@ -7,7 +7,8 @@ column, channel order. Scores come back as one array per picture, with one score
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pixelyard.learning.models import Model, ModelInput, Predictor
+from pixelyard.learning.models import RESOURCE_ERRORS, Model, ModelInput, Predictor
+
+# How many loaded models a task keeps.
+MODELS_PER_TASK = 32
 
 # Some of a batch's row numbers, and the scores of those rows.
 Part = tuple[np.ndarray, pa.Array]
@@ -44,6 +48,8 @@ def _score_rows(score: Predictor, size: int, values: pa.Array, rows: np.ndarray)
     pictures = as_matrix(own, size)
     try:
         scores = score(pictures)
+    except RESOURCE_ERRORS:
+        raise
     except Exception:
         if len(rows) > 1:
             return [part for half in np.array_split(rows, 2) for part in _score_rows(score, size, values, half)]
@@ -62,23 +68,27 @@ def _in_row_order(parts: list[Part], length: int) -> pa.Array:
     return pa.concat_arrays([scores for _, scores in parts]).take(pa.array(source, mask=source < 0))
 
 
-def model_scores(values: Column, model_uri: Column, models: Mapping[str, Model]) -> Column:
+def model_scores(values: Column, model_key: Column, load: Callable[[str], Model]) -> Column:
     """The scores of each row's pictures under the model that the row names; null where that model fails.
 
-    Each task loads the models once. A failure to load one fails the job.
+    A task loads a model when it first meets it. A failure to load one, or a lack of memory, fails the task.
     """
 
     @F.arrow_udf("array<array<double>>")
     def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        scorers = {uri: model.scorer() for uri, model in models.items()}
-        for values, uris in batches:
+        @lru_cache(MODELS_PER_TASK)
+        def scorer_and_size(key: str) -> tuple[Predictor, int]:
+            model = load(key)
+            return model.scorer(), model.input.size
+
+        for values, keys in batches:
             parts = []
-            for uri in uris.filter(values.is_valid()).unique().to_pylist():
-                rows = pc.indices_nonzero(pc.and_(values.is_valid(), pc.equal(uris, uri))).to_numpy()
-                parts += _score_rows(scorers[uri], models[uri].input.size, values, rows)
+            for key in keys.filter(values.is_valid()).unique().to_pylist():
+                rows = pc.indices_nonzero(pc.and_(values.is_valid(), pc.equal(keys, key))).to_numpy()
+                parts += _score_rows(*scorer_and_size(key), values, rows)
             yield _in_row_order(parts, len(values))
 
-    return score(values, model_uri)
+    return score(values, model_key)
 
 
 def channel_histograms(values: Column, shape: ModelInput, bins: int) -> Column:

@@ -9,23 +9,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.functions.inference import as_matrix
 from pixelyard.functions.pictures import PictureFunctions
 from pixelyard.schemas import DOG, LABELS, SPLITS, TRAIN
-from pixelyard.session import materialize
+from pixelyard.session import Stage, checkpoint
+from pixelyard.sources.table import WIDE_ROW_OPTIONS
 
-# A task holds its shard in memory, as floating point. Below the minimum, more shards cost more than they save.
+# A task holds one shard in memory at a time. Unless a trainer asks for a size, a shard has this many bytes.
 MAX_SHARD_BYTES = 8 << 20
-MIN_SHARD_ROWS = 512
+BYTES_PER_TASK = 512 << 20
 # How many sums one task, or the application, adds up.
 FAN_IN = 32
 
@@ -35,7 +35,7 @@ _SUMS = "name string, numbers binary"
 
 @dataclass(frozen=True)
 class Shard:
-    """One task's examples, in an order that does not depend on how they arrived."""
+    """Examples that are handled together, in an order that does not depend on how they arrived."""
 
     number: int
     pixels: np.ndarray
@@ -55,7 +55,7 @@ class Examples:
     rows: DataFrame
     height: int
     width: int
-    shards: int
+    tasks: int
     counts: dict[tuple[str, str], int]
 
     def count(self, split: str) -> int:
@@ -73,13 +73,13 @@ class Examples:
             return contribution(Shard(0, np.empty((0, size), np.uint8), np.empty(0, bool), np.empty(0, int)))
 
         def contribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if own := list(batches):
-                yield _to_batch(contribution(_read_shard(own, size)))
+            parts = (_to_batch(contribution(shard)) for shard in _read_shards(batches, size))
+            yield from add_up(parts)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _to_batch(_add_rows(row for batch in batches for row in batch.to_pylist()))
 
-        sums, parts = self.rows.mapInArrow(contribute, _SUMS), self.shards
+        sums, parts = self.rows.mapInArrow(contribute, _SUMS), self.tasks
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)
             numbered = sums.withColumn("part", F.spark_partition_id())
@@ -99,31 +99,35 @@ def _add_rows(rows: Iterable[Mapping]) -> Sums:
     return sums
 
 
-def _read_shard(batches: list[pa.RecordBatch], size: int) -> Shard:
-    rows = pa.concat_batches(batches)
-    is_dog = rows["is_dog"].to_numpy(zero_copy_only=False)
-    return Shard(TaskContext.get().partitionId(), as_matrix(rows["pixels"], size), is_dog, rows["split"].to_numpy())
+def _read_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Shard]:
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        edges = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        return (batch[start:stop] for start, stop in pairwise(edges))
 
+    for number, own in groupby((run for batch in batches for run in runs(batch)), lambda run: run["shard"][0].as_py()):
+        rows = pa.concat_batches(list(own))
+        is_dog = rows["is_dog"].to_numpy(zero_copy_only=False)
+        yield Shard(number, as_matrix(rows["pixels"], size), is_dog, rows["split"].to_numpy())
 
-@contextmanager
-def sharded(pictures: DataFrame, key: str, height: int, width: int) -> Iterator[Examples]:
+
+def sharded(pictures: DataFrame, key: str, height: int, width: int, shard_rows: int | None = None) -> Examples:
     """Examples from rows with a sound ``image``, a Cat or Dog ``label``, a ``split`` and a ``key`` column.
 
-    They are cached until the block ends. The key, with the label, decides the shard and the order in it.
+    A shard has about ``shard_rows`` examples. A hash of key and label decides the shard and the order in it, so the
+    shards are the same on any cluster; its size only decides how many of them one task works through.
     """
-    spark = pictures.sparkSession
+    spark, row_bytes = pictures.sparkSession, height * width * 3
     pixels = PictureFunctions(spark).model_input(F.col("image"), height, width)
-    order = F.xxhash64("label", key)
-    stored = materialize(pictures.select("split", "label", order.alias("order"), pixels.alias("pixels")))
-    counts = {(split, label): count for split, label, count in stored.groupBy("split", "label").count().collect()}
-
-    total, cores = sum(counts.values()), spark.sparkContext.defaultParallelism
-    needed = max(1, math.ceil(total * height * width * 3 / MAX_SHARD_BYTES))
-    shards = max(needed, min(cores * math.ceil(needed / cores), total // MIN_SHARD_ROWS))
-    split = F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1
-    rows = stored.repartition(shards, "order").sortWithinPartitions("order")
-    rows = rows.select(split.alias("split"), (F.col("label") == DOG).alias("is_dog"), "pixels").persist()
-    try:
-        yield Examples(rows, height, width, shards, counts)
-    finally:
-        rows.unpersist()
+    hashed = pictures.select("split", "label", F.xxhash64("label", key).alias("order"), pixels.alias("pixels"))
+    with Stage(spark, "examples") as stage:
+        stored = stage.write(hashed, **WIDE_ROW_OPTIONS)
+        counts = {(split, label): count for split, label, count in stored.groupBy("split", "label").count().collect()}
+
+        total = max(1, sum(counts.values()))
+        shards = math.ceil(total / (shard_rows or math.ceil(MAX_SHARD_BYTES / row_bytes)))
+        tasks = min(shards, max(spark.sparkContext.defaultParallelism, math.ceil(total * row_bytes / BYTES_PER_TASK)))
+        dealt = stored.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int")).repartitionById(tasks, "shard")
+        split = (F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1).alias("split")
+        is_dog = (F.col("label") == DOG).alias("is_dog")
+        rows = checkpoint(dealt.sortWithinPartitions("shard", "order").select("shard", split, is_dog, "pixels"))
+    return Examples(rows, height, width, tasks, counts)

@@ -12,10 +12,13 @@ from dataclasses import asdict
 
 import numpy as np
 
-from pixelyard.learning.models import Predictor
-from pixelyard.learning.network import NetworkSettings, Pass, Weights, pooling_matrix
+from pixelyard.learning.models import RESOURCE_ERRORS, ModelError, ModelInput, Predictor, SavedNetwork
+from pixelyard.learning.network import NetworkSettings, Pass, Weights
+from pixelyard.schemas import BATCH_FRAMEWORK
 from pixelyard.sources.file_tree import Files
 
+NETWORK_FILE = "network.npz"
+
 
 def network_bytes(settings: NetworkSettings, weights: Weights) -> bytes:
     """One of this library's networks as the file that ``load_network`` reads."""
@@ -24,30 +27,78 @@ def network_bytes(settings: NetworkSettings, weights: Weights) -> bytes:
     return file.getvalue()
 
 
+def _read_network(location: str) -> tuple[NetworkSettings, Weights]:
+    weights = dict(np.load(io.BytesIO(Files().read(location))))
+    return NetworkSettings(**json.loads(str(weights.pop("settings")))), weights
+
+
 def load_network(location: str) -> Predictor:
     """A network that this library trained. It takes pictures of its ``img_size``, channels first."""
-    weights = dict(np.load(io.BytesIO(Files().read(location))))
-    settings = NetworkSettings(**json.loads(str(weights.pop("settings"))))
+    settings, weights = _read_network(location)
 
     def predict(pictures: np.ndarray) -> np.ndarray:
-        sides = pictures.shape[2:]
-        down, across = (pooling_matrix(side, side * settings.pooled_size // settings.img_size) for side in sides)
-        logits = Pass(settings, weights, (down @ pictures @ across.T).transpose(0, 2, 3, 1)).logits
+        logits = Pass(settings, weights, pictures.transpose(0, 2, 3, 1)).logits
         return np.column_stack([np.zeros_like(logits), logits])
 
     return predict
 
 
-def load_onnx(location: str) -> Predictor:
-    """An ONNX model with one input, as the common training frameworks can export. Needs ``onnxruntime``."""
+def own_network(location: str) -> SavedNetwork:
+    """A network that this library trained, with the input size that its file states."""
+    side = _read_network(location)[0].img_size
+    return SavedNetwork(ModelInput("numpy", side, side, 3), location, load_network)
+
+
+def _onnx_session(content: bytes):
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
-    # Spark already runs one task per core.
-    options.intra_op_num_threads = 1
-    session = onnxruntime.InferenceSession(Files().read(location), options, providers=["CPUExecutionProvider"])
-    name = session.get_inputs()[0].name
-    return lambda pictures: session.run(None, {name: pictures})[0]
+    # Spark already runs one task per core, and failures are raised, so they need not be printed too.
+    options.intra_op_num_threads, options.log_severity_level = 1, 4
+    try:
+        return onnxruntime.InferenceSession(content, options, providers=["CPUExecutionProvider"])
+    except Exception as error:
+        _raise_if_out_of_resources(error)
+        raise ModelError(f"Not a complete ONNX network: {error}") from error
+
+
+def _raise_if_out_of_resources(error: Exception) -> None:
+    """The runtime reports a lack of memory as one of its own errors."""
+    if isinstance(error, RESOURCE_ERRORS):
+        raise error
+    if "bad_alloc" in str(error) or "Failed to allocate" in str(error):
+        raise MemoryError(str(error)) from error
+
+
+def _onnx_predictor(content: bytes) -> Predictor:
+    session = _onnx_session(content)
+
+    def predict(pictures: np.ndarray) -> np.ndarray:
+        try:
+            return session.run(None, {session.get_inputs()[0].name: pictures})[0]
+        except Exception as error:
+            _raise_if_out_of_resources(error)
+            raise
+
+    return predict
+
+
+def load_onnx(location: str) -> Predictor:
+    """An ONNX model with one input, as the common training frameworks can export. Needs ``onnxruntime``."""
+    return _onnx_predictor(Files().read(location))
+
+
+def onnx_network(content: bytes, framework: str, model_uri: str) -> SavedNetwork:
+    """An ONNX file with the input size that it declares. Raises ``ModelError`` unless it maps pictures to scores."""
+    session = _onnx_session(content)
+    ends = [*session.get_inputs(), *session.get_outputs()]
+    if [(end.type, len(end.shape)) for end in ends] != [("tensor(float)", 4), ("tensor(float)", 2)]:
+        raise ModelError("The network must have one input of pictures and one output of scores, at single precision")
+    sizes = ends[0].shape[1:]
+    if not all(isinstance(size, int) and size > 0 for size in sizes):
+        raise ModelError("The network does not declare the size of its pictures")
+    shape = ModelInput(framework, *(sizes if framework == BATCH_FRAMEWORK else [*sizes[1:], sizes[0]]))
+    return SavedNetwork(shape, model_uri, lambda _: _onnx_predictor(content))
 
 
 def load_torchscript(location: str) -> Predictor:

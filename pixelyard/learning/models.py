@@ -18,6 +18,9 @@ Predictor = Callable[[np.ndarray], np.ndarray]
 # A loader turns a saved network's location into a function from a batch of pictures to a row of scores each.
 Loader = Callable[[str], Predictor]
 
+# Failures of the machine. They say nothing about a request, and must fail the task so that Spark runs it again.
+RESOURCE_ERRORS = (MemoryError, OSError)
+
 
 class ModelError(RuntimeError):
     """A model is missing or cannot be loaded. Unlike a bad request, this fails the job."""
@@ -89,6 +92,7 @@ class SavedNetwork:
     batch_size: int = 64
 
     def scorer(self) -> Predictor:
+        """Load the network. One that can score neither a black, a grey nor a noisy picture counts as not loadable."""
         predict, shape = self.loader(self.location), self.input
 
         def score_batch(pictures: np.ndarray) -> np.ndarray:
@@ -103,7 +107,16 @@ class SavedNetwork:
             starts = range(0, len(pictures), self.batch_size)
             return np.concatenate([score_batch(pictures[start : start + self.batch_size]) for start in starts])
 
-        return score
+        noise = np.random.default_rng(0).integers(0, 256, (3, shape.size))
+        for trial in (np.zeros(shape.size), np.full(shape.size, 128), *noise):
+            try:
+                score_batch(trial)
+                return score
+            except RESOURCE_ERRORS:
+                raise
+            except Exception as error:
+                failure = error
+        raise ModelError(f"The network at {self.location} fails on every trial picture") from failure
 
 
 Model = LinearModel | SavedNetwork

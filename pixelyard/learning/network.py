@@ -1,7 +1,7 @@
 """The small network that a run's logged settings describe: its forward pass and its gradient on one batch.
 
-Convolution blocks (3 x 3, ReLU, 2 x 2 mean pooling) are followed by one dense layer with optional batch
-normalisation and dropout, and by one output: the log odds of Dog.
+A strided convolution with ReLU reads every pixel into a grid of features. Convolution blocks (3 x 3, ReLU, 2 x 2 mean
+pooling) follow, then one dense layer with optional batch normalisation and dropout, and one output: the log odds of Dog.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The logged settings, with the learning rate and the side to which the first layer pools a picture."""
+    """The logged settings. Beside the usual ones, ``grid_size`` is the side of the first layer's output, and
+    ``shard_rows`` the number of pictures in each group that trains a copy before the copies are averaged."""
 
     model_type: str = "cnn"
     img_size: int = 200
@@ -34,15 +35,21 @@ class NetworkSettings:
     dense_units: int = 64
     bath_norm: bool = True
     lr: float = 0.003
-    pooled_size: int = 20
+    grid_size: int = 20
+    shard_rows: int = 512
 
     def __post_init__(self) -> None:
         if self.model_type not in BLOCKS or self.optimizer not in OPTIMIZERS:
             raise ValueError(f"The model type must be one of {list(BLOCKS)} and the optimizer one of {OPTIMIZERS}")
         if not 0 <= self.dropout < 1:
             raise ValueError("Dropout must lie in [0, 1)")
-        if self.pooled_size % 2 ** BLOCKS[self.model_type]:
-            raise ValueError("pooled_size must halve once per convolution block")
+        if self.grid_size % 2 ** BLOCKS[self.model_type]:
+            raise ValueError("grid_size must halve once per convolution block")
+
+    @property
+    def stride(self) -> int:
+        """The stride and the kernel side of the first layer. Pictures are padded to a whole number of strides."""
+        return -(-self.img_size // self.grid_size)
 
     @classmethod
     def from_params(cls, params: Mapping[str, str]) -> NetworkSettings:
@@ -52,14 +59,15 @@ class NetworkSettings:
         return cls(**{one.name: readers[one.type](texts[one.name]) for one in fields(cls) if texts.get(one.name)})
 
 
-def initial_weights(settings: NetworkSettings, height: int, width: int, seed: int) -> Weights:
-    """He initialisation for pooled pictures of this size."""
+def initial_weights(settings: NetworkSettings, seed: int) -> Weights:
+    """He initialisation."""
     blocks, units = BLOCKS[settings.model_type], settings.dense_units
-    depths = [3] + [FILTERS] * blocks
-    layers = {f"conv{block}": (9 * depths[block], FILTERS) for block in range(blocks)}
-    layers |= {"dense": (height * width // 4**blocks * depths[-1], units), "output": (units, 1)}
+    layers = {"strided": (3 * settings.stride**2, FILTERS)}
+    layers |= {f"conv{block}": (9 * FILTERS, FILTERS) for block in range(blocks)}
+    layers |= {"dense": (settings.grid_size**2 // 4**blocks * FILTERS, units), "output": (units, 1)}
     random = np.random.default_rng(seed)
     weights = {name: random.normal(0, np.sqrt(2 / shape[0]), shape) for name, shape in layers.items()}
+    weights["strided"] *= settings.stride
     weights |= {f"{name}_bias": np.zeros(shape[1]) for name, shape in layers.items()}
     if settings.bath_norm:
         weights |= {"scale": np.ones(units), "shift": np.zeros(units)}
@@ -82,10 +90,10 @@ class Pass:
         self._gradients: Weights = {}
         self.statistics: Weights = {}
 
-        values = pictures.astype(weights["dense"].dtype) / 255 - 0.5
+        values = self._relu(self._convolve_strided(pictures, settings.grid_size, settings.stride))
         for block in range(BLOCKS[settings.model_type]):
             skip = settings.model_type == "residual" and block > 0
-            values = self._pool(self._relu(self._convolve(values, f"conv{block}", skip, first=block == 0)))
+            values = self._pool(self._relu(self._convolve(values, f"conv{block}", skip)))
         values = self._dense(values, "dense")
         values = self._relu(self._normalise(values) if settings.bath_norm else values)
         if random is not None:
@@ -112,13 +120,23 @@ class Pass:
         self._backward.append(backward)
         return inputs @ kernel + self._weights[f"{name}_bias"]
 
-    def _convolve(self, values: np.ndarray, name: str, skip: bool, first: bool) -> np.ndarray:
+    def _convolve_strided(self, pictures: np.ndarray, grid: int, stride: int) -> np.ndarray:
+        margin = grid * stride - pictures.shape[1]
+        padding = (margin // 2, margin - margin // 2)
+        cells = np.pad(pictures, [(0, 0), padding, padding, (0, 0)], "edge").reshape(-1, grid, stride, grid, stride * 3)
+        kernel = self._weights["strided"]
+        # Dividing by the stride keeps a step of the optimizer as gentle here as in the narrower layers.
+        inputs = cells.swapaxes(2, 3).reshape(-1, len(kernel)).astype(kernel.dtype)
+        inputs -= 127.5
+        inputs /= 255 * stride
+        self._backward.append(lambda slope: self._record("strided", inputs, slope.reshape(-1, FILTERS)))
+        return (inputs @ kernel + self._weights["strided_bias"]).reshape(-1, grid, grid, FILTERS)
+
+    def _convolve(self, values: np.ndarray, name: str, skip: bool) -> np.ndarray:
         inputs, kernel = _patches(values), self._weights[name]
 
         def backward(slope: np.ndarray) -> np.ndarray:
             self._record(name, inputs, slope.reshape(-1, FILTERS))
-            if first:
-                return slope
             mirrored = kernel.reshape(9, -1, FILTERS)[::-1].transpose(0, 2, 1).reshape(9 * FILTERS, -1)
             return (_patches(slope) @ mirrored).reshape(values.shape) + (slope if skip else 0)
 
@@ -159,9 +177,3 @@ def _patches(values: np.ndarray) -> np.ndarray:
     """One row per pixel, with its 3 x 3 neighbourhood."""
     windows = sliding_window_view(np.pad(values, [(0, 0), (1, 1), (1, 1), (0, 0)]), (3, 3), axis=(1, 2))
     return windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * values.shape[3])
-
-
-def pooling_matrix(length: int, cells: int) -> np.ndarray:
-    """The first layer along one axis: the share that each of ``length`` pixels has in the mean of each cell."""
-    edges = np.linspace(0, length, cells + 1)
-    return np.diff(np.clip(edges[:, None] - np.arange(length), 0, 1), axis=0) * cells / length

@@ -3,7 +3,7 @@
 In each epoch every shard trains a copy on its own Train pictures, and the copies are averaged by their
 number of pictures (McMahan et al., 2017, "Communication-Efficient Learning of Deep Networks from
 Decentralized Data"). That is one pass and one exchange of weights per epoch. Shards draw their random
-numbers from the seed, the epoch and their number, so a retried task gives the same weights.
+numbers from the seed, the epoch and their number, so a retried task, or a larger cluster, gives the same weights.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def train_on_shard(
 
 def _shard_sums(settings: NetworkSettings, weights: Weights, draw: tuple[int, int] | None, shard: Shard) -> Sums:
     """Measure the given weights; with a ``draw`` of (seed, epoch), also train them on."""
-    shape = (-1, settings.pooled_size, settings.pooled_size, 3)
+    shape = (-1, settings.img_size, settings.img_size, 3)
 
     def logits_of(pixels: np.ndarray) -> np.ndarray:
         batches = np.array_split(pixels.reshape(shape), max(1, len(pixels) // BATCH_SIZE))
@@ -64,8 +64,8 @@ def _shard_sums(settings: NetworkSettings, weights: Weights, draw: tuple[int, in
 
 
 def fit_network(examples: Examples, settings: NetworkSettings, epochs: int, seed: int = 7) -> tuple[Weights, History]:
-    """Train on examples of the settings' ``pooled_size``, of which some must be in Train."""
-    weights, history = initial_weights(settings, examples.height, examples.width, seed), History()
+    """Train on examples of the settings' ``img_size``, of which some must be in Train."""
+    weights, history = initial_weights(settings, seed), History()
     sums = examples.total(partial(_shard_sums, settings, weights, (seed, 0)))
     for epoch in range(1, epochs + 1):
         weights = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pixelyard.session import checkpoint
 
 EARLY_EPOCHS = 3
 SETTINGS = (*PARAMS, "lr", "framework")
-# The most common setting values get a weight each. Rarer and unseen ones leave a prediction unchanged.
-VOCABULARY_SIZE = 512
+# Every setting value, however rare, is hashed to two of this many weights, so two values hardly ever share both.
+SETTING_WEIGHTS = 1024
 RIDGE_PENALTY = 1e-4
 # Runs whose id's MD5 starts with one of these digits are held out.
 HELD_OUT_DIGITS = ("0", "1", "2")
@@ -63,11 +63,10 @@ def _encode(rows: DataFrame, training: DataFrame) -> DataFrame:
             low, median, high = spread
             cleaned[column] = _clipped(F.coalesce(column, F.lit(median)), low, high)
 
-    usage = training.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row.token for row in usage.orderBy(F.desc("count"), "token").take(VOCABULARY_SIZE)]
-    settings = CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "settings")
+    twice = F.concat("tokens", F.transform("tokens", lambda token: F.concat(token, F.lit("'"))))
+    settings = HashingTF(numFeatures=SETTING_WEIGHTS, inputCol="tokens", outputCol="settings")
     assembler = VectorAssembler(inputCols=[*cleaned, "settings"], outputCol="features")
-    return assembler.transform(settings.transform(rows.withColumns(cleaned)))
+    return assembler.transform(settings.transform(rows.withColumns({**cleaned, "tokens": twice})))
 
 
 def predict_run_accuracy(runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def fitted_values(pictures: DataFrame, shape: ModelInput) -> Column:
 
 def _with_prediction(fitted: DataFrame, uri: Column, models: Mapping[str, Model]) -> DataFrame:
     """Replace ``values`` by what the model makes of them."""
-    scored = with_costly_column(fitted, "scores", model_scores(F.col("values"), uri, models)[0]).drop("values")
+    scored = with_costly_column(fitted, "scores", model_scores(F.col("values"), uri, models.get)[0]).drop("values")
     class_id = argmax_class(F.col("scores"))
     return scored.withColumns({"class_id": class_id, "predicted_label": class_label(class_id)})
 

@@ -13,17 +13,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelyard.functions.arrays import array_sum, bind, chunks
+from pixelyard.functions.arrays import bind
 from pixelyard.functions.inference import model_scores
-from pixelyard.functions.payloads import channels_first, number_depth, read_tensor
+from pixelyard.functions.payloads import number_depth, read_tensor
 from pixelyard.functions.replies import encode_response
 from pixelyard.functions.scores import argmax_class, decision_margin
-from pixelyard.learning.models import LinearModel, ModelInput, ServedModel
+from pixelyard.learning.models import ModelInput, ServedModel
 from pixelyard.operators.images import BAD_IMAGE
-from pixelyard.operators.partitioning import fits_broadcast, lookup, spread, with_costly_column
+from pixelyard.operators.partitioning import lookup, spread, with_costly_column
 from pixelyard.operators.requests import decode_replies, encode_requests, once_per_request, one_row_per_class
 from pixelyard.operators.versions import with_latest_version, with_version_when_sent
 from pixelyard.schemas import BATCH_FRAMEWORK
+from pixelyard.sources.saved_models import DESCRIPTION, SavedModels, describe_artifacts, load_model_file
 
 UNKNOWN_MODEL, BAD_PAYLOAD, BAD_SHAPE, MODEL_ERROR = "unknown_model", "bad_payload", "bad_shape", "model_error"
 
@@ -45,23 +46,16 @@ def route_to_models(requests: DataFrame, models: Sequence[ServedModel]) -> DataF
     return addressed.withColumn("route", route).select(*requests.columns, "route.*")
 
 
-def _is_loadable() -> Column:
-    size = F.col("height").cast("bigint") * F.col("width") * F.col("channels")
-    return (F.array_size("weights") > 0) & F.forall("weights", lambda row: F.array_size(F.array_compact(row)) == size)
-
-
-def route_to_artifacts(versioned: DataFrame, artifacts: DataFrame) -> DataFrame:
+def _route(versioned: DataFrame, models: DataFrame) -> DataFrame:
     """Route requests that have a ``model_uri``. A request for a model that cannot be loaded fails the job."""
-    inputs = artifacts.select("model_uri", "framework", "height", "width", "channels", _is_loadable().alias("loadable"))
-    unloadable = F.col("framework").isNotNull() & ~F.col("loadable").eqNullSafe(True)
-    failure = F.raise_error(F.format_string("The weights of %s do not match its input size", "model_uri"))
-    routed = lookup(versioned, inputs, ["model_uri"], "left")
-    return routed.withColumn("framework", F.when(unloadable, failure).otherwise(F.col("framework"))).drop("loadable")
+    problem = F.col("problem")
+    framework = F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.col("framework"))
+    return lookup(versioned, models, ["model_uri"], "left").withColumn("framework", framework).drop("problem")
 
 
 def route_to_latest(requests: DataFrame, versions: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """Route every request to the latest version of the name that it calls."""
-    return route_to_artifacts(with_latest_version(spread(requests), versions), artifacts)
+    """Route every request to the latest version of the name that it calls, to be validated but not scored."""
+    return _route(with_latest_version(spread(requests), versions), describe_artifacts(artifacts).select(*DESCRIPTION))
 
 
 def validate(routed: DataFrame) -> DataFrame:
@@ -100,60 +94,46 @@ def _findings() -> Column:
 
 
 def _answers(checked: DataFrame, scores: Column) -> DataFrame:
-    scored = checked.withColumn("scores", scores).drop("values", "model_uri")
+    scored = checked.withColumn("scores", scores).drop("values", "model_file")
     error = F.coalesce("error", F.when(F.col("scores").isNull(), MODEL_ERROR))
     return once_per_request(scored).withColumns({"error": error, "class_ids": F.transform("scores", argmax_class)})
 
 
 def answer_requests(requests: DataFrame, models: Sequence[ServedModel]) -> DataFrame:
     """One row per request for these models: ``version``, ``error``, and per picture ``scores`` and ``class_ids``."""
-    scores = model_scores(F.col("values"), F.col("model_uri"), {served.uri: served.model for served in models})
-    return _answers(validate(route_to_models(requests, models)), scores)
+    scores = model_scores(F.col("values"), F.col("model_uri"), {served.uri: served.model for served in models}.get)
+    return _answers(validate(route_to_models(requests, models)), scores).drop("model_uri")
 
 
-def answer_routed(routed: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """Like ``answer_requests``, for requests that are routed to any of the artifacts.
+def answer_versioned(versioned: DataFrame, saved: SavedModels) -> DataFrame:
+    """Like ``answer_requests``, for requests whose ``model_uri`` may lead to any number of saved models.
 
-    Artifacts within the broadcast limit go to every task. Larger ones are joined to their requests.
+    Only a model's description is joined to its requests. Each task loads the models that it meets from their files.
     """
-    checked, loadable = validate(routed), artifacts.where(_is_loadable())
-    if fits_broadcast(artifacts):
-        models = {artifact.model_uri: LinearModel.from_artifact(artifact) for artifact in loadable.collect()}
-        return _answers(checked, model_scores(F.col("values"), F.col("model_uri"), models))
-    joined = lookup(checked, loadable, ["model_uri"], "left", keys_like=routed)
-    pictures = chunks(F.col("values"), F.array_size(F.col("weights")[0]))
-    return _answers(joined, F.transform(pictures, _joined_scores)).drop(*artifacts.columns)
-
-
-def _joined_scores(picture: Column) -> Column:
-    """One picture's scores from the artifact columns beside it."""
-
-    def scores(values: Column) -> Column:
-        def score(weights: Column, class_id: Column) -> Column:
-            bias = F.coalesce(F.get("bias", class_id), F.lit(0.0))
-            return array_sum(F.zip_with(weights, values, lambda weight, value: weight * value)) + bias
+    checked = validate(_route(versioned, saved.export(versioned)))
+    return _answers(checked, model_scores(F.col("values"), F.col("model_file"), load_model_file))
 
-        return F.transform("weights", score)
 
-    reordered = channels_first(picture, F.col("channels"))
-    return bind(F.when(F.col("framework") == BATCH_FRAMEWORK, picture).otherwise(reordered), scores)
+def answer_by_name(requests: DataFrame, versions: DataFrame, saved: SavedModels) -> DataFrame:
+    """Answer each request by the latest version of the name that it calls, whatever kind of model that is."""
+    calls = spread(requests.select("request_id", "model_name", "payload"))
+    return answer_versioned(with_latest_version(calls, versions), saved)
 
 
 def score_routed_models(requests: DataFrame, versions: DataFrame, artifacts: DataFrame) -> DataFrame:
     """Score a mixed log, each request by the latest version of its name, with the margin of each decision."""
-    routed = route_to_latest(requests.select("request_id", "model_name", "payload"), versions, artifacts)
     scores = F.col("scores")[F.col("pos")]
     decision = [F.array_max(scores).alias("top_score"), decision_margin(scores).alias("margin")]
-    rows = one_row_per_class(answer_routed(routed, artifacts))
+    rows = one_row_per_class(answer_by_name(requests, versions, SavedModels(artifacts)))
     return rows.select("request_id", "pos", "model_name", "version", "class_id", *decision, "error")
 
 
 def score_as_of_version(requests: DataFrame, versions: DataFrame, artifacts: DataFrame) -> DataFrame:
     """Reproduce past predictions: score each request by the version that was the latest when it was sent."""
-    routed = route_to_artifacts(with_version_when_sent(spread(requests), versions), artifacts)
+    versioned = with_version_when_sent(spread(requests), versions)
     error = F.col("error")
     outcome = F.when(error.isNull(), "scored").when(error == UNKNOWN_MODEL, "no_model").otherwise("bad_request")
-    rows = one_row_per_class(answer_routed(routed, artifacts))
+    rows = one_row_per_class(answer_versioned(versioned, SavedModels(artifacts)))
     return rows.select("request_id", "pos", "model_name", "version", outcome.alias("outcome"), "class_id")
 
 

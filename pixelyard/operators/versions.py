@@ -24,16 +24,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy("model_name").agg(latest).select("model_name", "latest.*")
 
 
-def next_versions(versions: DataFrame, candidates: DataFrame) -> DataFrame:
+def next_versions(versions: DataFrame, candidates: DataFrame, known_by: str = "run_id") -> DataFrame:
     """Registry rows for the candidates (``model_name``, ``run_id``, ``model_uri``, ``start_time``).
 
-    A run that its name already holds is skipped. The others follow the name's highest version, in order
-    of their start.
+    One whose name already holds its run, or its URI if that is what it is ``known_by``, is skipped. The others
+    follow the name's highest version, in order of their start.
     """
     fresh = candidates.select("model_name", "run_id", "model_uri", "start_time").distinct()
-    registered = versions.select("model_name", "run_id").distinct()
-    fresh = fresh.join(registered, ["model_name", "run_id"], "left_anti")
-    by_start = OrderedGroups.by_range(fresh, ["model_name"], ["start_time", "run_id"])
+    registered = versions.select("model_name", known_by).distinct()
+    fresh = fresh.join(registered, ["model_name", known_by], "left_anti")
+    by_start = OrderedGroups.by_range(fresh, ["model_name"], ["start_time", known_by])
     highest = versions.groupBy("model_name").agg(F.max("version").alias("highest"))
     numbered = by_start.scan(nth=position()).rows
     return lookup(numbered, highest, ["model_name"], "left", keys_like=by_start.rows).select(

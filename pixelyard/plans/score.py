@@ -1,6 +1,6 @@
 """Batch scoring jobs. A missing or unloadable model fails a job; a bad request or file never does.
 
-Pass ``NetworkFiles`` as the artifacts to score with a saved network of your own. A request on which that
+Pass ``SavedModels`` or ``NetworkFiles`` as the artifacts to score with saved networks. A request on which a
 network fails gets ``model_error`` and affects no other.
 """
 
@@ -13,10 +13,11 @@ from pixelyard.learning.models import ModelError, ServedModel
 from pixelyard.operators import scoring
 from pixelyard.operators.evaluation import classify_pictures
 from pixelyard.operators.images import decode_images
-from pixelyard.operators.partitioning import gathered, spread
-from pixelyard.operators.requests import once_per_request, one_row_per_class
+from pixelyard.operators.partitioning import gathered, spread, without_copies
+from pixelyard.operators.requests import one_row_per_class
 from pixelyard.schemas import BATCH_MODEL, SINGLE_MODEL
-from pixelyard.sources.registry import Artifacts, load_model
+from pixelyard.session import Stage
+from pixelyard.sources.registry import Artifacts, ModelRegistry, load_model
 from pixelyard.sources.table import Table, publish
 
 
@@ -51,9 +52,16 @@ def score_batches(
     return one_row_per_class(replies).select("request_id", "pos", "version", "class_id", "label", "error")
 
 
+def score_by_name(requests: DataFrame, registry: ModelRegistry, root: str) -> DataFrame:
+    """Score every request by the latest version of its name, network or linear, into a table at ``root``."""
+    rows = one_row_per_class(scoring.answer_by_name(requests, registry.versions.read(), registry.saved()))
+    return publish(rows.select("request_id", "pos", "model_name", "version", "model_uri", "class_id", "error"), root)
+
+
 def score_image_files(files: DataFrame, served: ServedModel, root: str) -> DataFrame:
     """Decode, resize and classify every file into a table at ``root``. A bad file has a row with its error."""
-    decoded = decode_images(spread(files)).select("path", "image", "error")
+    shape = served.model.input
+    decoded = decode_images(spread(files), (shape.height, shape.width)).select("path", "image", "error")
     error = F.coalesce("error", F.when(F.col("class_id").isNull(), scoring.MODEL_ERROR))
     predictions = classify_pictures(decoded, served.model)
     predictions = predictions.withColumns({"version": F.lit(served.version), "error": error})
@@ -63,13 +71,17 @@ def score_image_files(files: DataFrame, served: ServedModel, root: str) -> DataF
 def quarantine_bad_requests(
     requests: DataFrame, versions: DataFrame, artifacts: DataFrame, quarantine_root: str, accepted_root: str
 ) -> DataFrame:
-    """Sort the requests into two tables, and return the quarantined ones with their ``payload`` and ``error``."""
-    routed = scoring.route_to_latest(requests, versions, artifacts).withColumn("sent", F.col("payload"))
-    bad = scoring.validate(routed).where(F.col("error").isNotNull()).withColumnRenamed("sent", "payload")
-    quarantined = publish(once_per_request(bad.select(*requests.columns, "error")), quarantine_root)
-    # The good requests are all the others, so no payload is parsed twice.
-    publish(once_per_request(requests).join(quarantined, "request_id", "left_anti"), accepted_root)
-    return quarantined
+    """Sort the requests into two tables, and return the quarantined ones with their ``payload`` and ``error``.
+
+    Each payload is parsed once, and only those of repeated requests are shuffled.
+    """
+    distinct = without_copies(requests, "request_id")
+    routed = scoring.route_to_latest(distinct, versions, artifacts).withColumn("sent", F.col("payload"))
+    judged = scoring.validate(routed).withColumnRenamed("sent", "payload").select(*requests.columns, "error")
+    with Stage(requests.sparkSession, "requests") as stage:
+        judged = stage.write(judged)
+        publish(judged.where(F.col("error").isNull()).drop("error"), accepted_root)
+        return publish(gathered(judged.where(F.col("error").isNotNull())), quarantine_root)
 
 
 def stored_predictions(spark: SparkSession, root: str) -> Table:

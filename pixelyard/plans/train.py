@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from pixelyard.functions.numbers import nan_to_null
 from pixelyard.learning.examples import sharded
-from pixelyard.learning.loaders import network_bytes
+from pixelyard.learning.loaders import NETWORK_FILE, network_bytes
 from pixelyard.learning.logistic import FRAMEWORK, GRADIENT_DESCENT, Fit, LogisticSettings, fit_logistic
 from pixelyard.learning.network import NetworkSettings
 from pixelyard.learning.neural import fit_network
 from pixelyard.operators.evaluation import classify_pictures
 from pixelyard.operators.images import decode_images, sound_pictures, split_files
 from pixelyard.operators.partitioning import spread
-from pixelyard.plans.prepare import WRITTEN, prepared_table, preprocess_to_table
+from pixelyard.plans.prepare import REPORT_FOLDER, finished_preparation, preprocess_images, read_written_images
 from pixelyard.plans.release import log_runs, register_results
 from pixelyard.schemas import CAT, DOG, LABELS, PARAMS, SPLITS, TABLES, TEST, TRAIN, VALIDATION
 from pixelyard.session import local_frame
@@ -57,8 +57,8 @@ def train_baseline(
 ) -> DataFrame:
     """Fit the reproducible baseline by plain gradient descent, and return its training result."""
     split = spread(sound_pictures(pictures, LABELS)).withColumn("split", split_by_id())
-    with sharded(split, "image_id", *INPUT_SIZE) as examples:
-        fits = fit_logistic(examples, [BASELINE], epochs)
+    examples = sharded(split, "image_id", *INPUT_SIZE)
+    fits = fit_logistic(examples, [BASELINE], epochs)
     return _save(fits, workspace, exp_name, [uuid.uuid4().hex])
 
 
@@ -67,8 +67,7 @@ def train_and_label(pictures: DataFrame, workspace: Workspace, exp_name: str = "
     sound = sound_pictures(pictures)
     is_training = F.coalesce(F.col("label").isin(*LABELS) & (split_by_id() != TEST), F.lit(False))
     training = spread(sound.where(is_training)).withColumn("split", F.lit(TRAIN))
-    with sharded(training, "image_id", *INPUT_SIZE) as examples:
-        fits = fit_logistic(examples, [LogisticSettings()], NEWTON_EPOCHS)
+    fits = fit_logistic(sharded(training, "image_id", *INPUT_SIZE), [LogisticSettings()], NEWTON_EPOCHS)
     result = _save(fits, workspace, exp_name, [uuid.uuid4().hex])
 
     model = load_artifact(workspace.registry.artifacts.read(), result.first().model_uri)
@@ -86,8 +85,8 @@ def tune_classifier(
     All trials share their passes over the pictures. Returns one row per trial.
     """
     split = spread(sound_pictures(pictures, LABELS)).withColumn("split", split_by_id())
-    with sharded(split, "image_id", *INPUT_SIZE) as examples:
-        fits = fit_logistic(examples, trials, NEWTON_EPOCHS)
+    examples = sharded(split, "image_id", *INPUT_SIZE)
+    fits = fit_logistic(examples, trials, NEWTON_EPOCHS)
     run_ids = [uuid.uuid4().hex for _ in fits]
     results = _save(fits, workspace, exp_name, run_ids)
     log_runs(results, workspace.tracking, _LOGISTIC_PARAMS, FRAMEWORK)
@@ -111,25 +110,28 @@ def tune_classifier(
 def train_release_score(labelled: DataFrame, root: str, job_id: str, env: str = "dev") -> DataFrame:
     """From one environment's image files to predictions: prepare, train, log, register, and score Test.
 
+    The images are prepared at their own size, and resized only as they are read for the model.
     The model is registered as ``<env>-catdog-model`` and loaded back for scoring. Without both labels in
     Train there is no model and no row. Called again with the same ``job_id``, it skips the stages that finished.
     """
     spark = labelled.sparkSession
     workspace, tag = Workspace(spark, root, env), f"train-{job_id}"
     run_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{env}/{job_id}").hex
-    pixels = prepared_table(spark, workspace.folder(f"jobs/{tag}/prepared"))
+    output = workspace.folder(f"jobs/{tag}/prepared")
     schema = "env string, label string, name string, model_name string, version int, predicted_label string"
     predictions = Table(spark, workspace.folder(f"jobs/{tag}/predictions"), schema)
 
-    if not pixels.commits.has(tag):
-        preprocess_to_table(labelled, pixels.root, env, LABELS, *INPUT_SIZE, tag=tag)
-    prepared = pixels.read().where(F.col("status") == WRITTEN)
+    roots = output, f"{output}/{REPORT_FOLDER}"
+    preparation = finished_preparation(spark, *roots) or preprocess_images(labelled, *roots, env)
+
+    def prepared(*splits: str) -> DataFrame:
+        return read_written_images(preparation.files.where(F.col("split").isin(*splits)), preparation.root, INPUT_SIZE)
 
     if not workspace.results.commits.has(tag):
-        with sharded(prepared, "name", *INPUT_SIZE) as examples:
-            if not examples.can_learn:
-                return predictions.read()
-            fits = fit_logistic(examples, [LogisticSettings()], NEWTON_EPOCHS)
+        examples = sharded(prepared(*SPLITS), "name", *INPUT_SIZE)
+        if not examples.can_learn:
+            return predictions.read()
+        fits = fit_logistic(examples, [LogisticSettings()], NEWTON_EPOCHS)
         _save(fits, workspace, f"{env}-catdog", [run_id], tag)
     result = workspace.results.read().where(F.col("run_id") == run_id)
 
@@ -141,7 +143,7 @@ def train_release_score(labelled: DataFrame, root: str, job_id: str, env: str =
     if not predictions.commits.has(tag):
         registered = workspace.registry.versions.read().where(F.col("run_id") == run_id).first()
         served = workspace.registry.load(registered.model_name, registered.version)
-        scored = classify_pictures(prepared.where(F.col("split") == TEST), served.model)
+        scored = classify_pictures(prepared(TEST), served.model)
         source = {"model_name": F.lit(served.name), "version": F.lit(served.version)}
         predictions.replace(scored.withColumns(source), tag)
     return predictions.read()
@@ -152,18 +154,17 @@ def train_network(
 ) -> None:
     """Prepare the workspace's environment at ``img_size``, train the network on it, save it and log the run.
 
-    The network's first layer, mean pooling, has no weights. It is applied as each image is prepared, so
-    the full-size pixels are never stored. Without both labels in Train, nothing is logged.
+    Without both labels in Train, nothing is logged.
     """
-    spark, side, pooled = workspace.spark, settings.img_size, settings.pooled_size
+    spark, side = workspace.spark, settings.img_size
     prepared = decode_images(split_files(labelled, workspace.env), (side, side))
-    with sharded(prepared.where(F.col("error").isNull()), "name", pooled, pooled) as examples:
-        if not examples.can_learn:
-            return
-        weights, history = fit_network(examples, settings, epochs)
+    examples = sharded(prepared.where(F.col("error").isNull()), "name", side, side, settings.shard_rows)
+    if not examples.can_learn:
+        return
+    weights, history = fit_network(examples, settings, epochs)
 
     run_id = uuid.uuid4().hex
-    model_uri = hadoop.qualify(spark, workspace.folder(f"runs/{run_id}/network.npz"))
+    model_uri = hadoop.qualify(spark, workspace.folder(f"runs/{run_id}/{NETWORK_FILE}"))
     hadoop.write_bytes(spark, model_uri, network_bytes(settings, weights))
     row = history.to_result(run_id, f"{workspace.env}-network", asdict(settings), model_uri)
     result = workspace.results.append(local_frame(spark, [row], TABLES["training_results"]))

@@ -11,7 +11,8 @@ from pixelyard.plans import score
 from pixelyard.schemas import DEPLOYED_MODELS, SINGLE_MODEL
 from pixelyard.session import scratch_folder
 from pixelyard.sources.inputs import read_table, read_tables
-from pixelyard.sources.registry import last_release, load_model, load_models
+from pixelyard.sources.registry import ModelRegistry, last_release, load_model, load_models
+from pixelyard.sources.saved_models import SavedModels
 from pixelyard.sources.table import publish
 
 
@@ -75,6 +76,21 @@ def score_batches(spark: SparkSession, folder: str) -> DataFrame:
     return score.score_batches(*_log_and_registry(spark, folder), scratch_folder(spark, "replies"))
 
 
+def score_with_user_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the single-picture service's requests with the user's own network; those it fails on get ``model_error``."""
+    log, versions, artifacts = _log_and_registry(spark, folder)
+    saved = SavedModels(artifacts, read_table(spark, folder, "saved_networks"))
+    return score.score_images(log, versions, saved, scratch_folder(spark, "predictions"))
+
+
+def deploy_user_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the users' networks under the names they chose, then score the whole log by model name alone."""
+    root = scratch_folder(spark, "deployment")
+    registry = ModelRegistry(spark, f"{root}/registry").adopt(folder)
+    publish(registry.register_networks(read_table(spark, folder, "saved_networks")), f"{root}/rejected")
+    return score.score_by_name(read_table(spark, folder, "score_requests"), registry, f"{root}/predictions")
+
+
 def score_routed_models(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole log, each request by the latest version of the model that it names."""
     return scoring.score_routed_models(*_log_and_registry(spark, folder))

@@ -17,6 +17,9 @@ from pixelyard.session import run_together, scratch_folder
 from pixelyard.sources.inputs import read_table, read_tables
 from pixelyard.sources.workspace import Workspace
 
+# Each environment is a job of its own, which the application has to drive.
+MAX_ENVIRONMENTS = 100
+
 
 def _workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, scratch_folder(spark, "training"))
@@ -33,7 +36,9 @@ def _epochs(results: DataFrame, *columns: str) -> DataFrame:
 def _per_environment(spark: SparkSession, folder: str, job: Callable[[DataFrame, Workspace], DataFrame]) -> DataFrame:
     """Run a job for each environment that has files, side by side and each in its own workspace."""
     labelled, root = labelled_files(read_table(spark, folder, "image_files")), scratch_folder(spark, "training")
-    environments = [row.env for row in labelled.select("env").distinct().collect()] or ENVIRONMENTS[:1]
+    environments = [row.env for row in labelled.select("env").distinct().take(MAX_ENVIRONMENTS + 1)] or ENVIRONMENTS[:1]
+    if len(environments) > MAX_ENVIRONMENTS:
+        raise ValueError(f"More than {MAX_ENVIRONMENTS} environments; run the job for each by itself")
     jobs = [partial(job, labelled, Workspace(spark, root, env)) for env in environments]
     return reduce(DataFrame.union, run_together(spark, jobs))
 

@@ -23,6 +23,7 @@ TABLES = {
         "model_uri string, framework string, height int, width int, channels int, "
         "weights array<array<float>>, bias array<float>"
     ),
+    "saved_networks": "model_uri string, model_name string, framework string, saved_at timestamp_ntz, content binary",
     "score_requests": "request_id bigint, caller_id bigint, model_name string, sent_at timestamp_ntz, payload string",
     "score_replies": "request_id bigint, replied_at timestamp_ntz, body string",
 }

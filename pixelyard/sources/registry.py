@@ -10,11 +10,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pixelyard.learning.loaders import NETWORK_FILE, onnx_network, own_network
 from pixelyard.learning.models import LinearModel, Loader, Model, ModelError, ModelInput, SavedNetwork, ServedModel
 from pixelyard.operators.versions import next_versions
 from pixelyard.schemas import TABLES
-from pixelyard.session import local_frame, run_together
+from pixelyard.session import local_frame, materialize, run_together
+from pixelyard.sources.file_tree import read_tree
 from pixelyard.sources.inputs import table_path
+from pixelyard.sources.saved_models import SavedModels, describe_networks
 from pixelyard.sources.table import Table
 
 
@@ -27,8 +30,8 @@ class NetworkFiles:
     root: str = ""
 
 
-# Where the registry's URIs lead: to rows of ``model_artifacts``, or to a user's own files.
-Artifacts = DataFrame | NetworkFiles
+# Where the registry's URIs lead: to rows of ``model_artifacts``, to those and saved networks, or to a user's files.
+Artifacts = DataFrame | SavedModels | NetworkFiles
 
 
 def find_version(versions: DataFrame, name: str, version: int | None = None) -> Row:
@@ -54,6 +57,12 @@ def load_artifact(artifacts: Artifacts, model_uri: str) -> Model:
     if isinstance(artifacts, NetworkFiles):
         location = model_uri if ":/" in model_uri else posixpath.join(artifacts.root, model_uri)
         return SavedNetwork(artifacts.input, location, artifacts.loader)
+    if isinstance(artifacts, SavedModels):
+        if artifacts.networks is not None and (saved := artifacts.networks.where(F.col("model_uri") == model_uri).first()):
+            return onnx_network(bytes(saved.content), saved.framework, model_uri)
+        if model_uri.endswith(f"/{NETWORK_FILE}"):
+            return own_network(model_uri)
+        artifacts = artifacts.artifacts
     artifact = artifacts.where(F.col("model_uri") == model_uri).first()
     if artifact is None:
         raise ModelError(f"No model is saved at {model_uri}")
@@ -86,11 +95,19 @@ class ModelRegistry:
     def artifacts(self) -> Table:
         return self._table("model_artifacts", key=["model_uri"])
 
+    @property
+    def networks(self) -> Table:
+        return Table(self.spark, f"{self.root}/saved_networks", TABLES["saved_networks"], ["model_uri"], wide=True)
+
+    def saved(self) -> SavedModels:
+        """All models that the registry holds, linear or not."""
+        return SavedModels(self.artifacts.read(), self.networks.read() if self.networks.commits.live() else None)
+
     def adopt(self, folder: str, names: Sequence[str] = ("model_versions", "model_artifacts")) -> ModelRegistry:
         """Start empty tables from those in a folder, without copying them."""
         for name in names:
             table = self._table(name)
-            if not table.commits.finished():
+            if not table.commits.live():
                 table.adopt(table_path(folder, name))
         return self
 
@@ -103,9 +120,35 @@ class ModelRegistry:
         """Add each candidate as the next version of its name, all or none. See ``next_versions``."""
         self.versions.append(next_versions(self.versions.read(), candidates), tag)
 
+    def register_networks(self, networks: DataFrame) -> DataFrame:
+        """Store rows of ``saved_networks``, and register each under its ``model_name``, in order of ``saved_at``.
+
+        Returns ``model_uri``, ``model_name`` and ``problem`` of those that have no name or cannot be loaded. A stored
+        URI keeps its content, and a name that holds the URI already gets no new version.
+        """
+        self.networks.append(self.networks.missing(networks))
+        unnamed = F.when(F.coalesce("model_name", F.lit("")) == "", "The network has no name")
+        described = describe_networks(networks).withColumn("problem", F.coalesce("problem", unnamed))
+        described = materialize(described.select("model_uri", "model_name", "problem", "saved_at"))
+        origin = {"run_id": F.lit(None).cast("string"), "start_time": F.col("saved_at")}
+        candidates = described.where(F.col("problem").isNull()).withColumns(origin)
+        self.versions.append(next_versions(self.versions.read(), candidates, known_by="model_uri"))
+        return described.where(F.col("problem").isNotNull()).drop("saved_at")
+
+    def register_folder(self, folder: str, name: str, framework: str = "pytorch") -> DataFrame:
+        """``register_networks`` for the ONNX files in and below a folder; no run is needed.
+
+        A file's URI is its path with a hash of its content, so saving over it makes a new version and changes no old one.
+        """
+        files = read_tree(self.spark, folder).where(F.lower("path").endswith(".onnx"))
+        if files.drop("content").isEmpty():
+            raise ModelError(f"There is no .onnx file in {folder}")
+        columns = F.concat_ws("#", "path", F.md5("content")), F.lit(name), F.lit(framework), "modified_at", "content"
+        return self.register_networks(materialize(files.select(*columns).toDF(*self.networks.read().columns)))
+
     def load(self, name: str, version: int | None = None) -> ServedModel:
         """Load one version of a name, the latest by default."""
-        return load_model(self.versions.read(), self.artifacts.read(), name, version)
+        return load_model(self.versions.read(), self.saved(), name, version)
 
     def _table(self, name: str, key: Sequence[str] = ()) -> Table:
         return Table(self.spark, f"{self.root}/{name}", TABLES[name], key)

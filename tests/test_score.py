@@ -1,6 +1,8 @@
 """Loading models, the scoring jobs' tables, and users' own models."""
 
 import json
+import re
+from contextlib import suppress
 
 import numpy as np
 import pytest
@@ -11,11 +13,13 @@ from pixelyard.learning.models import ModelError, ModelInput
 from pixelyard.operators import scoring
 from pixelyard.operators.versions import with_version_when_sent
 from pixelyard.plans import score
-from pixelyard.schemas import TABLES
+from pixelyard.queries import serving
+from pixelyard.schemas import SINGLE_MODEL, TABLES
 from pixelyard.sources.inputs import read_tables
-from pixelyard.sources.registry import NetworkFiles, load_model
+from pixelyard.sources.registry import ModelRegistry, NetworkFiles, load_model
 from pixelyard.sources.table import Table
-from tests.support import assert_rows, at, frame, stopping_before_commit
+from tests import brute_force
+from tests.support import assert_rows, at, frame, read_rows, stopping_before_commit, write_tree
 
 ARTIFACTS = [
     ("brighter", "pytorch", 1, 2, 1, [[1, 0], [0, 1]]),
@@ -58,8 +62,14 @@ def test_routing_fails_only_on_a_broken_model_that_is_called(spark, registry):
         scoring.score_routed_models(requests(spark, "broken", [[1, 2]]), *registry).collect()
 
 
-def test_joined_weights_keep_their_bias(spark, registry, as_if_large):
-    assert scoring.score_routed_models(requests(spark, "m", [[1, 2]]), *registry).first().top_score == 3
+def test_unused_artifacts_change_neither_the_plan_nor_the_scores(spark, registry, as_if_large):
+    versions, artifacts = registry
+    unused = frame(spark, "model_artifacts", [(f"big{n}", "keras", 200, 200, 1, [[0.5] * 40_000]) for n in range(3)])
+    log = requests(spark, "m", [[1, 2]])
+    scored = [scoring.score_routed_models(log, versions, saved) for saved in (artifacts, artifacts.union(unused))]
+    few, many = (rows._jdf.queryExecution().executedPlan().toString() for rows in scored)
+    assert re.findall(r"- (\w+)", few) == re.findall(r"- (\w+)", many) and "weights" not in many
+    assert [rows.first().top_score for rows in scored] == [3, 3]
 
 
 def test_a_batch_gets_one_reply_and_a_bad_picture_fails_only_its_request(spark, registry, tmp_path):
@@ -115,6 +125,101 @@ def test_requests_on_which_a_users_model_fails_are_isolated(spark, registry, tmp
     assert_rows(scored.select("request_id", "class_id", "error"), expected)
 
 
+@pytest.mark.parametrize("error, message", [(MemoryError, "MemoryError"), (ValueError, "every trial picture")])
+def test_a_lack_of_memory_or_a_model_that_never_works_fails_the_job(spark, registry, tmp_path, error, message):
+    def predict(pictures):
+        if error is ValueError or (pictures == 1000).any():
+            raise error
+        return pictures[:, :, 0, 0]
+
+    files = NetworkFiles(lambda location: predict, ModelInput("pytorch", 1, 1, 2))
+    with pytest.raises(Exception, match=message):
+        score.score_images(requests(spark, "m", [[[1000, 1]]]), registry[0], files, str(tmp_path), "m")
+
+
+@pytest.fixture(scope="module")
+def networks(tables):
+    """The generated networks that can be loaded, by URI, each with a session of its own."""
+    runtime = pytest.importorskip("onnxruntime")
+    errors = runtime.capi.onnxruntime_pybind11_state
+    loaded = {}
+    for row in read_rows(tables, "saved_networks"):
+        with suppress(errors.InvalidProtobuf, errors.InvalidArgument):
+            loaded[row["model_uri"]] = row | {"session": runtime.InferenceSession(row["content"])}
+    return loaded
+
+
+@pytest.fixture(scope="module")
+def answer_alone(tables, networks):
+    """The (pos, class_id, error) rows of one payload under the model at a URI."""
+    artifacts = {row["model_uri"]: row for row in read_rows(tables, "model_artifacts")}
+
+    def answer(uri, payload):
+        model = networks.get(uri) or artifacts.get(uri)
+        if model is None:
+            return [(0, None, "unknown_model")]
+        axes = (0, 1, 2, 3) if model["framework"] == "keras" else (0, 3, 1, 2)
+        if session := model.get("session"):
+            size = [session.get_inputs()[0].shape[axes.index(axis)] for axis in (1, 2, 3)]
+        else:
+            size = [model[name] for name in ("height", "width", "channels")]
+        if error := brute_force.request_error(payload, model["framework"], *size):
+            return [(0, None, error)]
+        pictures = np.array(brute_force.data_of(payload), np.float32).reshape(-1, *size).transpose(axes).copy()
+        if not session:
+            scores = pictures.reshape(len(pictures), -1) @ np.array(model["weights"]).T
+        else:
+            try:
+                [scores] = session.run(None, {session.get_inputs()[0].name: pictures})
+            except Exception:
+                return [(0, None, "model_error")]
+        return [(pos, int(class_id), None) for pos, class_id in enumerate(scores.argmax(axis=1))]
+
+    return answer
+
+
+def distinct_requests(folder):
+    return {row["request_id"]: (row["model_name"], row["payload"]) for row in read_rows(folder, "score_requests")}
+
+
+def test_a_users_network_gives_model_errors_beside_good_rows(spark, tables, answer_alone):
+    own = [row for row in read_rows(tables, "model_versions") if row["model_name"] == SINGLE_MODEL]
+    uri = max(own, key=lambda row: row["version"])["model_uri"]
+    calls = distinct_requests(tables).items()
+    expected = [(key, *answer_alone(uri, payload)[0][1:]) for key, (name, payload) in calls if name == SINGLE_MODEL]
+    assert {None, "model_error"} <= {error for *_, error in expected}
+    assert_rows(serving.score_with_user_model(spark, tables).select("request_id", "class_id", "error"), expected)
+
+
+def test_deployed_networks_and_linear_models_answer_as_they_would_alone(spark, tables, networks, answer_alone):
+    versions = [(row["model_name"], row["version"], row["model_uri"]) for row in read_rows(tables, "model_versions")]
+    latest = {name: (version, uri) for name, version, uri in sorted(versions)}
+    for _, uri, name in sorted((row["saved_at"], uri, row["model_name"]) for uri, row in networks.items()):
+        if name and (name, uri) not in {row[::2] for row in versions}:
+            latest[name] = latest.get(name, [0])[0] + 1, uri
+    expected = []
+    for request_id, (name, payload) in distinct_requests(tables).items():
+        version, uri = latest.get(name, (None, None))
+        expected += [(request_id, pos, name, version, uri, *outcome) for pos, *outcome in answer_alone(uri, payload)]
+    assert_rows(serving.deploy_user_models(spark, tables), expected)
+
+
+def test_a_folder_is_registered_once_and_then_served_by_name_alone(spark, networks, answer_alone, tmp_path):
+    uri, network = next((uri, row) for uri, row in networks.items() if row["framework"] == "keras")
+    # The cut file is made up for the test.
+    write_tree(tmp_path / "models", {"good.onnx": network["content"], "cut.onnx": network["content"][:99]})
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    for _ in range(2):
+        [rejected] = registry.register_folder(str(tmp_path / "models"), "mine", "keras").collect()
+        assert "cut.onnx" in rejected.model_uri
+    assert_rows(registry.versions.read().select("model_name", "version", "run_id"), [("mine", 1, None)])
+
+    shape = registry.load("mine").model.input
+    data = [brute_force.noise(shape.height, shape.width, shape.channels, seed).tolist() for seed in range(3)]
+    scored = score.score_by_name(requests(spark, "mine", data), registry, str(tmp_path / "scores"))
+    assert_rows(scored.select("pos", "class_id", "error"), answer_alone(uri, json.dumps({"data": data})))
+
+
 def onnx_network(hidden, output):
     """The ONNX file of flatten, matrix product, ReLU, matrix product, written field by field."""
 

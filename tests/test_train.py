@@ -1,27 +1,27 @@
 """Training: exact against one-machine arithmetic where that is possible, and by held-out accuracy elsewhere."""
 
 import json
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pixelyard.learning import examples
-from pixelyard.learning.loaders import load_network
-from pixelyard.learning.models import ModelInput
-from pixelyard.learning.network import BLOCKS, OPTIMIZERS, NetworkSettings, Pass, initial_weights, pooling_matrix
+from pixelyard.learning.network import BLOCKS, OPTIMIZERS, NetworkSettings, Pass, initial_weights
 from pixelyard.learning.neural import train_on_shard
 from pixelyard.learning.run_accuracy import predict_run_accuracy
 from pixelyard.operators.manifest import labelled_files
 from pixelyard.plans import release, score, train
 from pixelyard.queries import training
 from pixelyard.sources.inputs import read_table, read_tables
-from pixelyard.sources.registry import NetworkFiles
 from pixelyard.sources.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import as_pixels, as_struct, md5, noise, png, three_channels
 from tests.support import assert_rows, at, frame, read_rows, stopping_before_commit, write_rows
 
+SMALL_NETWORK = NetworkSettings(img_size=8, grid_size=4, shard_rows=50)
+
 
 @pytest.fixture
 def workspace(spark, tmp_path):
@@ -118,6 +118,8 @@ def test_the_whole_flow_resumes_and_numbers_versions(spark, workspace, tmp_path)
     assert len(rows) == 4 and share_correct(rows) == 1 and rows[0].version == 1
     added = set(tmp_path.rglob("_COMMITTED")) - finished
     assert sorted(marker.parents[1].name for marker in added) == ["model_versions", "predictions"]
+    prepared = sorted(path.read_bytes() for path in tmp_path.rglob("Preprocessed/*/Cat/*.jpg"))
+    assert prepared == sorted(png(pet("Cat", number)) for number in range(10))
     assert run("b")[0].version == 2
 
 
@@ -129,9 +131,9 @@ def test_one_label_trains_nothing(spark, workspace):
 @pytest.mark.parametrize("bath_norm", [False, True])
 @pytest.mark.parametrize("model_type", BLOCKS)
 def test_the_networks_gradient_matches_finite_differences(model_type, bath_norm):
-    settings = NetworkSettings(model_type, dense_units=5, bath_norm=bath_norm)
-    weights = {name: array.astype(float) for name, array in initial_weights(settings, 4, 8, seed=0).items()}
-    pictures, is_dog = np.stack([noise(4, 8, seed=seed) for seed in range(4)]), np.array([0, 1, 1, 0])
+    settings = NetworkSettings(model_type, img_size=15, grid_size=8, dense_units=5, bath_norm=bath_norm)
+    weights = {name: array.astype(float) for name, array in initial_weights(settings, seed=0).items()}
+    pictures, is_dog = np.stack([noise(15, 15, seed=seed) for seed in range(4)]), np.array([0, 1, 1, 0])
 
     def forward(weights):
         return Pass(settings, weights, pictures, np.random.default_rng(0))
@@ -147,10 +149,15 @@ def test_the_networks_gradient_matches_finite_differences(model_type, bath_norm)
         assert change / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4, abs=1e-14), name
 
 
-def test_serving_pools_a_picture_as_training_did():
-    pixels = noise(64, 50, 1)
-    pooled = pooling_matrix(64, 20) @ pixels[:, :, 0] @ pooling_matrix(50, 20).T
-    np.testing.assert_allclose(pooled, brute_force.resize(pixels, 20, 20)[:, :, 0], atol=0.5001)
+def test_the_network_learns_a_texture_that_shrinking_would_erase():
+    stripes = np.broadcast_to((np.arange(200) % 2 * 128).astype(np.uint8)[:, None, None], (200, 200, 3))
+    textures = stripes, stripes.swapaxes(0, 1)
+    np.testing.assert_array_equal(*(brute_force.resize(texture, 20, 20) for texture in textures))
+    settings, is_dog = NetworkSettings(), np.arange(250) % 2 == 1
+    pictures = np.stack([textures[number % 2] + noise(200, 200, seed=number) // 2 for number in range(250)])
+    start = initial_weights(settings, seed=0)
+    weights = train_on_shard(settings, start, pictures[50:], is_dog[50:], np.random.default_rng(0))
+    assert np.mean((Pass(settings, weights, pictures[:50]).logits > 0) == is_dog[:50]) >= 0.95
 
 
 def test_logged_settings_describe_a_network():
@@ -163,23 +170,30 @@ def test_logged_settings_describe_a_network():
 
 @pytest.mark.parametrize("optimizer", OPTIMIZERS)
 def test_every_optimizer_learns(optimizer):
-    settings = NetworkSettings(optimizer=optimizer, lr=0.05 if optimizer == "sgd" else 0.003)
+    settings = NetworkSettings(img_size=8, grid_size=8, optimizer=optimizer, lr=0.05 if optimizer == "sgd" else 0.003)
     is_dog = np.arange(640) % 2 == 1
     pictures = np.stack([pet("Dog" if dog else "Cat", number) for number, dog in enumerate(is_dog)])
-    start = initial_weights(settings, 8, 8, seed=0)
+    start = initial_weights(settings, seed=0)
     weights = train_on_shard(settings, start, pictures[100:], is_dog[100:], np.random.default_rng(0))
     assert np.mean((Pass(settings, weights, pictures[:100]).logits > 0) == is_dog[:100]) >= 0.95
 
 
-def test_a_network_trained_on_shards_is_logged_and_can_be_served(spark, workspace, monkeypatch):
-    monkeypatch.setattr(examples, "MIN_SHARD_ROWS", 50)
-    train.train_network(pet_files(spark, 100), workspace, NetworkSettings(img_size=8, pooled_size=4), epochs=5)
+def test_the_history_does_not_depend_on_the_number_of_cores(spark, workspace):
+    for cores in (1, 4):
+        with mock.patch.object(type(spark.sparkContext), "defaultParallelism", cores):
+            train.train_network(pet_files(spark, 100), workspace, SMALL_NETWORK, epochs=2)
+    alone, spread = (np.array(row.history) for row in workspace.results.read().collect())
+    np.testing.assert_allclose(alone, spread, rtol=1e-4)
+
+
+def test_a_network_trained_on_shards_is_logged_and_can_be_served_by_name(spark, workspace):
+    train.train_network(pet_files(spark, 100), workspace, SMALL_NETWORK, epochs=5)
     assert workspace.tracking.metrics().count() == 4 * 5 + 1
     release.register_best_runs(workspace, "val_acc")
 
     bodies = [json.dumps({"data": pet(label, 500).tolist()}) for label in ("Cat", "Dog")]
     log = frame(spark, "score_requests", [(n, 1, "dev-network-model", at(), body) for n, body in enumerate(bodies)])
-    versions, files = workspace.registry.versions.read(), NetworkFiles(load_network, ModelInput("numpy", 8, 8, 3))
+    versions, files = workspace.registry.versions.read(), workspace.registry.saved()
     scored = score.score_images(log, versions, files, workspace.folder("predictions"), "dev-network-model")
     assert_rows(scored.select("request_id", "label"), [(0, "Cat"), (1, "Dog")])
 
@@ -195,6 +209,16 @@ def test_run_accuracy_is_predicted_far_better_than_by_the_mean(spark, tables):
     assert np.sqrt(np.mean((predicted - actual) ** 2)) <= 0.4 * actual.std()
 
 
+def test_a_setting_rarer_than_hundreds_of_others_still_counts(spark):
+    values = {f"r{number}": "rare" if number < 12 else f"common{number % 600}" for number in range(12_000)}
+    runs = frame(spark, "runs", [(run_id, "e", at(), None, "FINISHED", "active", None) for run_id in values])
+    params = frame(spark, "run_params", [(run_id, "lr", value) for run_id, value in values.items()])
+    logged = [(run_id, "test_acc", 0, 0.9 if value == "rare" else 0.5, at()) for run_id, value in values.items()]
+    predicted = predict_run_accuracy(runs, params, frame(spark, "run_metrics", logged)).collect()
+    rare = [row.predicted_test_acc for row in predicted if values[row.run_id] == "rare"]
+    assert rare and min(rare) > 0.8
+
+
 @pytest.mark.parametrize("without", ["nothing", "test_acc", "features"])
 def test_every_held_out_run_gets_a_prediction(spark, odd_tables, without):
     runs, params, metrics = read_tables(spark, odd_tables, "runs", "run_params", "run_metrics")
