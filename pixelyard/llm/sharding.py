@@ -1,7 +1,8 @@
 """Sharding a corpus by bytes through a fixed set of virtual slots.
 
-A record's slot follows from a hash of its id and never changes. Which shard holds a slot is written down in a small,
-versioned map. Rebalancing, or changing the number of shards, edits that map, and moves only the slots that it names.
+A record's slot follows from a hash of its text, so copies of a text share a shard. Which shard holds a slot is written
+down in a small, versioned map. Rebalancing, or changing the number of shards, edits that map and moves only the slots
+that it names. The map also lists the texts whose copies outweigh a whole shard; those are spread by their ids.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelyard.operators.ordered import OrderedGroups, position
-from pixelyard.session import local_frame, materialize
+from pixelyard.session import Stage, local_frame, materialize
 from pixelyard.sources.table import Table
 
 N_SLOTS = 4096
@@ -23,7 +24,7 @@ MAX_SLOTS = 1 << 18
 RECORD_OVERHEAD_BYTES = 16
 FILE_BYTES = 128 << 20
 
-_MAP_SCHEMA = "version int, n_shards int, shards array<int>, slot_bytes array<bigint>"
+_MAP_SCHEMA = "version int, n_shards int, shards array<int>, slot_bytes array<bigint>, spread_texts array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,10 @@ class SlotMap:
     n_shards: int
     shards: list[int]
     slot_bytes: list[int]
+    spread_texts: list[int]
 
     def moved_since(self, earlier: SlotMap) -> list[int]:
-        """The slots whose records must be moved to get from an earlier version to this one."""
+        """The slots that lie in another shard than in an earlier version."""
         return [slot for slot, (old, new) in enumerate(zip(earlier.shards, self.shards)) if old != new]
 
 
@@ -45,10 +47,14 @@ def record_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD_BYTES
 
 
-def virtual_slot(n_slots: int) -> Column:
-    """The slot of a record. Rows that share an id share a slot; those without one are placed by their text."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.pmod(F.xxhash64(doc_id, F.when(doc_id.isNull(), F.col("text"))), F.lit(n_slots)).cast("int")
+def _group() -> Column:
+    """What equal texts have in common. Null texts are one group."""
+    return F.xxhash64("text")
+
+
+def _slot(group: Column, n_slots: int, spread_texts: Sequence[int]) -> Column:
+    salt = F.when(group.isin(list(spread_texts)), F.col("doc_id").cast("long"))
+    return F.pmod(F.xxhash64(group, salt), F.lit(n_slots)).cast("int")
 
 
 def read_slot_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
@@ -70,16 +76,25 @@ def rebalance(docs: DataFrame, folder: str, n_shards: int, n_slots: int = N_SLOT
     n_slots = len(last.shards) if last else n_slots
     if not 0 < n_shards <= n_slots <= MAX_SLOTS:
         raise ValueError(f"Need 0 < shards <= slots <= {MAX_SLOTS}")
-    totals = docs.groupBy(virtual_slot(n_slots)).agg(F.sum(record_size()))
     slot_bytes = [0] * n_slots
-    for slot, n_bytes in totals.collect():
-        slot_bytes[slot] = n_bytes
+    with Stage(spark, "slots") as stage:
+        records = stage.write(docs.select("doc_id", _group().alias("group"), record_size().alias("size")))
+        spread_texts = _oversized_groups(records, n_shards)
+        for slot, n_bytes in records.groupBy(_slot(F.col("group"), n_slots, spread_texts)).sum("size").collect():
+            slot_bytes[slot] = n_bytes
     shards = place_slots(slot_bytes, n_shards, last.shards if last else None, tolerance)
-    made = SlotMap(last.version + 1 if last else 1, n_shards, shards, slot_bytes)
+    made = SlotMap(last.version + 1 if last else 1, n_shards, shards, slot_bytes, spread_texts)
     Table(spark, folder, _MAP_SCHEMA).append(local_frame(spark, [tuple(vars(made).values())], _MAP_SCHEMA))
     return made
 
 
+def _oversized_groups(records: DataFrame, n_shards: int) -> list[int]:
+    """The hashes of the texts whose copies hold more than a shard's share, of which there are fewer than shards."""
+    groups = records.groupBy("group").agg(F.sum("size").alias("n_bytes"))
+    oversized = groups.where(F.col("n_bytes") > groups.agg(F.sum("n_bytes") / n_shards).scalar())
+    return sorted(row.group for row in oversized.collect())
+
+
 def place_slots(slot_bytes: Sequence[int], n_shards: int, before: Sequence[int] | None, tolerance: float) -> list[int]:
     """Give homeless slots, largest first, to the lightest shard; then move single slots from heavy shards to it."""
     sizes = np.array(slot_bytes, np.int64)
@@ -115,8 +130,8 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str, file_bytes: in
         filled[shard] += n_bytes
     slots = local_frame(docs.sparkSession, layout, "virtual_slot int, shard int, offset bigint, extent bigint")
 
-    rows = docs.drop("virtual_slot", "shard")
-    rows = rows.select(F.struct("*").alias("row"), virtual_slot(len(layout)).alias("virtual_slot"))
+    own_slot = _slot(_group(), len(layout), slot_map.spread_texts).alias("virtual_slot")
+    rows = docs.drop("virtual_slot", "shard").select(F.struct("*").alias("row"), own_slot)
     place = F.col("offset") + F.pmod(F.xxhash64("row.doc_id", F.spark_partition_id()), F.col("extent"))
     placed = rows.join(F.broadcast(slots), "virtual_slot").withColumn("file", F.floor(place / file_bytes))
     ordered = placed.repartition("shard", "file").select("row.*", "virtual_slot", "shard")

@@ -10,7 +10,7 @@ from pixelyard.llm.sharding import place_slots, read_slot_map, rebalance, shard_
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_rows, read_rows
 
-ROWS = [*((number, "x" * (number % 3 * number % 500)) for number in range(3000)), *ODD_ROWS]
+ROWS = [*((number, str(number) + "x" * (number % 3 * number % 500)) for number in range(3000)), *ODD_ROWS]
 
 
 def digest(doc_id, text):
@@ -70,6 +70,15 @@ def test_every_row_is_written_once_to_the_shard_of_its_slot(spark, tmp_path, as_
     assert len(list(tmp_path.glob("data/shard=*/*.parquet"))) > 3
 
 
+def test_copies_share_a_shard_unless_they_would_overfill_it(spark, tmp_path):
+    copies = [(10_000 + number, "y" * 200 if number >= 20 else "few") for number in range(1500)]
+    docs = documents(spark, ROWS + copies)
+    slot_map = rebalance(docs, f"{tmp_path}/map", 8)
+    stored = write_shards(docs, slot_map, f"{tmp_path}/data").where("doc_id >= 10000").select("text", "shard")
+    assert_rows(stored.distinct().groupBy("text").count(), [("few", 1), ("y" * 200, 8)])
+    assert imbalance(slot_map.shards, slot_map.slot_bytes) <= 0.01
+
+
 def test_an_empty_table_gives_a_usable_map_and_no_rows(spark, tmp_path):
     docs = documents(spark, [])
     slot_map = rebalance(docs, f"{tmp_path}/map", 2, n_slots=4)
