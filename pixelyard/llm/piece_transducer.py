@@ -17,13 +17,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pixelyard.llm.batches import as_binaries, as_lists, code_points, offsets_of
+from pixelyard.llm.batches import as_binaries, as_lists, bounded_slices, code_points, offsets_of
 from pixelyard.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, UNKNOWN_SURFACE, Normalizer, Piece, PieceModel
 
 _CODE_POINT_BITS = 21
 _NEIGHBOUR_BITS = 22
-# Fewer junctions than this, as deep inside one very long word, are cheaper to recall than to work out.
-_FEW_JUNCTIONS = 64
+_LATTICE_SYMBOLS = 1 << 19
+# Up to this many symbols into their spans, the arcs of all spans are relaxed together. Few spans go deeper.
+_SHARED_DEPTH = 128
 _MAX_RECALLED = 1 << 18
 
 
@@ -72,7 +73,9 @@ class PieceTransducer:
         spans = as_binaries(symbols, np.diff(cuts)).dictionary_encode()
         lengths = pc.binary_length(spans.dictionary).to_numpy() // symbols.itemsize
         distinct = np.frombuffer(spans.dictionary.buffers()[2], np.uint32, lengths.sum())
-        paths = self._shortest_paths(distinct, lengths).take(spans.indices)
+        starts, lattices = offsets_of(lengths), bounded_slices(lengths, _LATTICE_SYMBOLS)
+        found = [self._shortest_paths(distinct[starts[at.start] : starts[at.stop]], lengths[at]) for at in lattices]
+        paths = pa.concat_arrays(found).take(spans.indices)
         return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -98,18 +101,16 @@ class PieceTransducer:
                 return tuple(map(np.concatenate, zip(*arcs)))
             first, state = first[goes_on], state[goes_on]
 
-    def _shortest_paths(self, symbols: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-        """The ids of spans that lie end to end. A node stands after a symbol, and one more is every span's start."""
-        offsets, origin = offsets_of(lengths), len(symbols)
-        depth = np.arange(origin) - np.repeat(offsets[:-1], lengths)
-        first, last, piece = self._compose(symbols, np.repeat(lengths, lengths) - depth)
-        node_before = np.where(depth > 0, np.arange(origin) - 1, origin)
-
+    def _relax(
+        self, sources: np.ndarray, targets: np.ndarray, labels: np.ndarray, per_depth: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the last piece and the node before it on its shortest path. Arcs come in order of depth."""
+        origin = sources[0]
         distance = np.append(np.full(origin, np.inf), 0)
         came_by, came_from = np.full(origin + 1, self._fallback), np.full(origin + 1, origin)
-        arc_depth = depth.astype(np.min_scalar_type(lengths.max()))[last]
-        for arcs in np.split(np.argsort(arc_depth, kind="stable"), np.cumsum(np.bincount(arc_depth))[:-1]):
-            source, target, label = node_before[first[arcs]], last[arcs].astype(np.int64), piece[arcs]
+        edges = offsets_of(per_depth[:_SHARED_DEPTH])
+        for start, stop in pairwise(edges):
+            source, target, label = sources[start:stop], targets[start:stop].astype(np.int64), labels[start:stop]
             total = distance[source] + self._weights[label]
             if self._filter:
                 total += self._filter.weights(came_by[source] << 32 | label)
@@ -117,6 +118,24 @@ class PieceTransducer:
             best = np.flatnonzero(total == distance[target])
             came_by[target[best]], came_from[target[best]] = label[best], source[best]
 
+        for source, target, label in zip(*(memoryview(column[edges[-1] :]) for column in (sources, targets, labels))):
+            total = distance.item(source) + self._weights.item(label)
+            if self._filter:
+                total += self._filter.weight(came_by.item(source) << 32 | label)
+            if total <= distance.item(target):
+                distance[target], came_by[target], came_from[target] = total, label, source
+        return came_by, came_from
+
+    def _shortest_paths(self, symbols: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        """The ids of spans that lie end to end. A node stands after a symbol, and one more is every span's start."""
+        offsets, origin = offsets_of(lengths), len(symbols)
+        depth = np.arange(origin) - np.repeat(offsets[:-1], lengths)
+        first, last, piece = self._compose(symbols, np.repeat(lengths, lengths) - depth)
+        node_before = np.where(depth > 0, np.arange(origin) - 1, origin)
+        arc_depth = depth.astype(np.min_scalar_type(lengths.max()))[last]
+        order = np.argsort(arc_depth, kind="stable")
+        came_by, came_from = self._relax(node_before[first[order]], last[order], piece[order], np.bincount(arc_depth))
+
         n_ids, nodes = np.zeros(origin, np.int64), offsets[1:] - 1
         while len(nodes := nodes[nodes != origin]):
             n_ids[nodes] = 1
@@ -162,22 +181,24 @@ class _MergeFilter:
 
     def weights(self, junctions: np.ndarray) -> np.ndarray:
         """Zero or infinity for each junction, given as the left piece's id shifted 32 bits above the right one's."""
-        if len(junctions) > _FEW_JUNCTIONS:
-            codes, distinct = pd.factorize(junctions)
-            return self._replay(distinct)[codes]
-        keys = junctions.tolist()
-        if not self._recalled.keys() >= set(keys):
+        codes, distinct = pd.factorize(junctions)
+        return self._replay(distinct)[codes]
+
+    def weight(self, junction: int) -> float:
+        """The weight of one junction. A very long span repeats its junctions, so they are remembered."""
+        if junction not in self._recalled:
             if len(self._recalled) > _MAX_RECALLED:
                 self._recalled.clear()
-            self._recalled.update(zip(keys, self._replay(junctions).tolist()))
-        return np.array([self._recalled[key] for key in keys])
+            self._recalled[junction] = self._replay(np.array([junction])).item()
+        return self._recalled[junction]
 
     def _replay(self, junctions: np.ndarray) -> np.ndarray:
         """Build both pieces side by side, best and leftmost merge first, and see if one across them gets its turn."""
         left, right = self._starts[junctions >> 32], self._starts[junctions & 0xFFFFFFFF]
         weights, pending = np.where(self._buildable[junctions & 0xFFFFFFFF], 0, np.inf), np.arange(len(junctions))
         while len(pending):
-            across = self._merge_ranks[self._merges.get_indexer(self._last_parts[left] << 32 | self._first_parts[right])]
+            touching = self._last_parts[left] << 32 | self._first_parts[right]
+            across = self._merge_ranks[self._merges.get_indexer(touching)]
             in_left, in_right = self._next_ranks[left], self._next_ranks[right]
             crosses = (across < in_left) & (across <= in_right)
             weights[pending[crosses]] = np.inf

@@ -57,6 +57,7 @@ def test_unigram_models_and_bpe_models_with_tied_and_unordered_merges_agree_with
     scores = {text: -chooser.randint(1, 6 if model_type == 2 else 4000) for text in texts}
     content = model_file(scores, model_type, collapse_spaces=seed % 2)
     samples = ["".join(chooser.choices("aaabbb  é", k=length % 40)) for length in range(300)]
+    samples.append("".join(chooser.choices("ab", k=1000)))
     found = PieceTransducer(PieceModel.parse(content)).encode(pa.array(samples))
     assert found.to_pylist() == SentencePieceProcessor(model_proto=content).encode(samples)
 
@@ -67,7 +68,7 @@ def test_a_model_that_cannot_be_compiled_is_refused():
 
 
 def test_odd_and_very_long_rows_make_the_round_trip(spark, library):
-    rows = [*ODD_ROWS, (1, prose(500_000, seed=1)), (2, "a" * 5000 + " " * 999)]
+    rows = [*ODD_ROWS, (1, prose(500_000, seed=1)), (2, "a" * 100_000 + " " * 999)]
     encoded = encode_documents(documents(spark, rows), load_transducer(), verify=True)
     expected = [(doc_id, len(ids := library.encode(text or "")), ids, True) for doc_id, text in rows]
     assert_rows(encoded, expected)
