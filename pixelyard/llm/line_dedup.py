@@ -164,14 +164,15 @@ def _with_lines(docs: DataFrame, probes: DataFrame) -> DataFrame:
 def _near_copies(suspects: DataFrame, edits: int, stage: Stage) -> DataFrame:
     """The places of the lines that an earlier line matches.
 
-    The first pass probes one piece of every bucket, which for most is all there is. Only the lines that are still
-    unmatched go on to further pieces, so a huge family of near copies is settled after a look at few of them.
+    In the first pass a line probes only its own piece of a bucket, which for most is all there is. Only the lines that
+    are still unmatched go on to further pieces, so a huge family of near copies is settled in many small tasks.
     """
 
     def entries(lines: DataFrame) -> DataFrame:
         return lines.select(F.struct(*_PLACE).alias("place"), "line", "n_chars", "sketch", F.inline("probes"))
 
-    index = entries(suspects).where("indexed").withColumn("piece", F.pmod(F.xxhash64("place"), F.col("pieces")))
+    own_piece = F.pmod(F.xxhash64("place"), F.col("pieces"))
+    index = entries(suspects).where("indexed").withColumn("piece", own_piece)
     length_gap = F.col("probe.n_chars") - F.col("index.n_chars")
     candidate = (
         (F.abs(length_gap) <= edits)
@@ -188,7 +189,8 @@ def _near_copies(suspects: DataFrame, edits: int, stage: Stage) -> DataFrame:
     matched, first, stop = suspects.select(*_PLACE).limit(0), 0, 1
     while first < most_pieces:
         probes = entries(suspects.join(matched, _PLACE, "left_anti")).where(F.col("pieces") > first)
-        probes = probes.withColumn("piece", F.explode(F.sequence(F.lit(first), F.least("pieces", F.lit(stop)) - 1)))
+        probes = probes.withColumn("step", F.explode(F.sequence(F.lit(first), F.least("pieces", F.lit(stop)) - 1)))
+        probes = probes.withColumn("piece", (own_piece + F.col("step")) % F.col("pieces"))
         found = probes.alias("probe").join(index.alias("index"), matches, "left_semi")
         matched = matched.unionByName(stage.write(found.select("place.*")))
         first, stop = stop, stop * PASS_GROWTH
