@@ -103,10 +103,10 @@ def _equivalence_classes(pages: DataFrame, deduction: Deduction) -> DataFrame:
         return ([(token, count, firsts[token], token in texts) for token, count in Counter(page.tokens).items()],)
 
     schema = "tokens array<struct<token bigint, count int, first int, is_text boolean>>"
-    tokens = _for_each_page(pages, occurrences, schema).withColumn("page", F.monotonically_increasing_id())
+    tokens = _for_each_page(pages.withColumn("page", F.xxhash64("html")), occurrences, schema)
     vectors = tokens.select("host", "page", F.inline("result.tokens")).groupBy("host", "token", "is_text")
     vectors = vectors.agg(
-        F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
+        F.sum(F.hash("page", "count")).alias("vector"),
         F.count("*").alias("support"),
         (F.max("count") > 1).alias("repeats"),
         F.sum("first").alias("order"),
