@@ -17,7 +17,8 @@ import xxhash
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Block elements that structure a text rather than a page.
 TEXT_BLOCKS = HEADINGS | set(
-    "address blockquote caption dd details dl dt figcaption figure li ol p pre summary tbody tfoot th thead tr ul".split()
+    "address blockquote caption dd details dl dt figcaption figure li ol p pre summary tbody tfoot th thead tr"
+    " ul".split()
 )
 # Elements, ARIA roles, and words in class names or ids by which a page marks what is not its article.
 FURNITURE_TAGS = set("aside audio button dialog footer menu nav object select svg template video".split())
@@ -117,7 +118,8 @@ class Page:
             self._parts, self._linked_parts = [], []
 
     def _start(self, tag: str, attributes: str) -> None:
-        while (self._current.tag == "p" and tag not in FURNITURE_TAGS) or self._current.tag in IMPLIED_ENDS.get(tag, ()):
+        ended = IMPLIED_ENDS.get(tag, ())
+        while self._current.tag in ended or (self._current.tag == "p" and tag not in FURNITURE_TAGS):
             self._pop()
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
         words = re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}") if values else []

@@ -246,7 +246,8 @@ def _follow_the_leader(
             weights = leader(pulls[:, used], square)
             errors = _softmax(batch._replace(columns=columns).times(weights))
             errors[np.arange(len(rows)), labels[rows]] -= 1
-            gradient = np.stack([np.bincount(columns, batch.values * np.repeat(row, batch.lengths)) for row in errors.T])
+            entries = batch.values * np.repeat(errors.T, batch.lengths, axis=1)
+            gradient = np.stack([np.bincount(columns, row) for row in entries])
             stiffening = (np.sqrt(square + gradient**2) - np.sqrt(square)) / training.learning_rate
             pulls[:, used] += gradient - stiffening * weights
             squares[:, used] += gradient**2

@@ -37,7 +37,9 @@ class Rule(NamedTuple):
 
 # Secrets known by their shape alone: an assigned value, a cloud access key id, and a long hexadecimal string.
 BASE_RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<secret>[A-Za-z0-9+/_.=-]+)""", 8),
+    Rule(
+        "assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<secret>[A-Za-z0-9+/_.=-]+)""", 8
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )

@@ -20,7 +20,8 @@ ROWS = [
     (103, f"{prose(60_000, seed=2)} {QUOTE} and {QUOTE}"),
     *ODD_ROWS,
 ]
-ITEMS = [(2, QUOTE), (10, QUOTE), (10, QUOTE), (3, "a b c"), (4, "Éa"), (5, "éa"), (6, None), (7, "?!"), (None, "one id")]
+ITEMS = [(2, QUOTE), (10, QUOTE), (10, QUOTE), (3, "a b c"), (4, "Éa"), (5, "éa")]
+ITEMS += [(6, None), (7, "?!"), (None, "one id")]
 
 
 def terms(text):

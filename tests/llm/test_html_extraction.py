@@ -13,6 +13,7 @@ from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, read_rows
 
 SCHEMA = "page_id bigint, url string, html string"
+SCRAPS = [*"<>/=\"' a&#;", "<p>", "</p>", "<div", "</div>", "<li>", "<!--", "<script>", "9" * 99]
 
 
 def article(number):
@@ -47,7 +48,7 @@ def alone(markup):
         ("<title>t</title><script>a='</p><p>'</script><style>p{}</style><!-- <p>x --><p>kept<script>cut", "kept"),
         ("<nav>menu</nav><footer>only furniture</footer><div class=ad>buy</div>", ""),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1></header><p>a<footer>f</footer></article>", "T\na"),
-        ("<main><h1>T</h1><p>lead</p><div><p>long body</p><p>goes on</p></div></main><aside>x y z</aside>", "T\nlead\nlong body\ngoes on"),
+        ("<main><h1>T</h1><p>lead<div><p>long body<p>goes on</div></main><aside>x", "T\nlead\nlong body\ngoes on"),
         ("<article><p>a</p><form><p>b</form><div id=comments><article><p>long comment</article></div></article>", "a"),
         ("<article><ul><li>a<li><a href=x>more</a></ul><table><tr><td>b<td>c</table><p hidden>d</article>", "a\nb\nc"),
         ("<form><div class=has-sidebar><h1>T</h1><p>body <a href=x>link</a></p></div></form>", "T\nbody link"),
@@ -58,7 +59,7 @@ def test_a_page_without_neighbours_is_judged_by_its_markup(markup, expected):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' a&#;", "<p>", "</p>", "<div", "</div>", "<li>", "<!--", "<script>", "9" * 99])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_string_is_a_page(parts):
     assert all(line == " ".join(line.split()) for line in alone("".join(parts)).split("\n"))
 
@@ -79,11 +80,11 @@ def test_classes_that_are_out_of_order_or_straddle_another_are_invalid():
 def test_a_template_removes_what_no_markup_gives_away(spark, as_if_large):
     assert all(alone(unmarked_page(number)) != "\n".join(article(number)) for number in range(12))
     very_long = [prose(50, seed=line) for line in range(5000)]
-    copied = ["Title", *article(3)]
+    copied, copied_page = ["Title", *article(3)], "<p>".join(["<div><h1>Title</h1>", *article(3)])
     rows = [(number, f"https://news.example/{number}", unmarked_page(number), article(number)) for number in range(12)]
     rows += [
         rows[0],
-        *((20 + copy, "http://copies.example", "<div><h1>{}</h1><p>{}".format(copied[0], "<p>".join(copied[1:])), copied) for copy in range(5)),
+        *((20 + copy, "http://copies.example", copied_page, copied) for copy in range(5)),
         (30, "https://news.example/null", None, []),
         (31, "https://news.example/empty", "", []),
         (None, None, "<p>no address", ["no address"]),

@@ -33,10 +33,10 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, token_bytes, bloc
         "deeper/open.bin": [5] * 14,
         "empty.bin": [],
     }
-    write_tree(tmp_path, {name: np.array(tokens, layout.dtype).tobytes() + b"\x02" for name, tokens in contents.items()})
+    write_tree(tmp_path, {name: np.array(ids, layout.dtype).tobytes() + b"\x02" for name, ids in contents.items()})
     listed = list_token_files(spark, str(tmp_path))
     files = listed.union(listed).union(local_frame(spark, [(None, 8), ("file:/gone", None)], FILES))
-    expected = [(f"file:{tmp_path}/{name}", *row) for name, tokens in contents.items() for row in brute_force(tokens, 2)]
+    expected = [(f"file:{tmp_path}/{name}", *row) for name, ids in contents.items() for row in brute_force(ids, 2)]
     counts = count_tokens(files, layout, block_tokens)
     assert_rows(counts, expected)
     assert (f"file:{tmp_path}/long.bin", 1, 40, 40) in token_totals(counts).collect()
