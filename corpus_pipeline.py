@@ -25,7 +25,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, drop documents that lose every line, and bring ``n_chars`` up to date."""
+    """Remove lines that repeat an earlier one, drop documents that lose every line, and update ``n_chars``."""
     cleaned = without_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
