@@ -1,7 +1,8 @@
 """The small network that a run's logged settings describe: its forward pass and its gradient on one batch.
 
-A strided convolution with ReLU reads every pixel into a grid of features. Convolution blocks (3 x 3, ReLU, 2 x 2 mean
-pooling) follow, then one dense layer with optional batch normalisation and dropout, and one output: the log odds of Dog.
+A strided convolution with ReLU reads every pixel into a grid of features. Convolution blocks (3 x 3, ReLU, 2 x 2
+mean pooling) follow, then one dense layer with optional batch normalisation and dropout, and one output: the log
+odds of Dog.
 """
 
 from __future__ import annotations

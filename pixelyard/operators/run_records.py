@@ -131,8 +131,8 @@ def purge_actions(runs: DataFrame, versions: DataFrame) -> DataFrame:
 def record_counts(params: DataFrame, metrics: DataFrame) -> DataFrame:
     """``n_params`` and ``n_metrics`` of every run id in either table, with repeated rows counted."""
     records = params.select("run_id", F.lit(True).alias("is_param")).union(metrics.select("run_id", F.lit(False)))
-    is_param = F.col("is_param")
-    return records.groupBy("run_id").agg(F.count_if(is_param).alias("n_params"), F.count_if(~is_param).alias("n_metrics"))
+    counts = F.count_if("is_param").alias("n_params"), F.count_if(~F.col("is_param")).alias("n_metrics")
+    return records.groupBy("run_id").agg(*counts)
 
 
 def run_inventory(experiments: DataFrame, runs: DataFrame, params: DataFrame, metrics: DataFrame) -> DataFrame:

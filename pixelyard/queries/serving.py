@@ -77,7 +77,7 @@ def score_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_with_user_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the single-picture service's requests with the user's own network; those it fails on get ``model_error``."""
+    """Score the single-picture service's requests with the user's network; those it fails on get ``model_error``."""
     log, versions, artifacts = _log_and_registry(spark, folder)
     saved = SavedModels(artifacts, read_table(spark, folder, "saved_networks"))
     return score.score_images(log, versions, saved, scratch_folder(spark, "predictions"))

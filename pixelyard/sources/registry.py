@@ -58,7 +58,8 @@ def load_artifact(artifacts: Artifacts, model_uri: str) -> Model:
         location = model_uri if ":/" in model_uri else posixpath.join(artifacts.root, model_uri)
         return SavedNetwork(artifacts.input, location, artifacts.loader)
     if isinstance(artifacts, SavedModels):
-        if artifacts.networks is not None and (saved := artifacts.networks.where(F.col("model_uri") == model_uri).first()):
+        networks = artifacts.networks
+        if networks is not None and (saved := networks.where(F.col("model_uri") == model_uri).first()):
             return onnx_network(bytes(saved.content), saved.framework, model_uri)
         if model_uri.endswith(f"/{NETWORK_FILE}"):
             return own_network(model_uri)
@@ -138,7 +139,7 @@ class ModelRegistry:
     def register_folder(self, folder: str, name: str, framework: str = "pytorch") -> DataFrame:
         """``register_networks`` for the ONNX files in and below a folder; no run is needed.
 
-        A file's URI is its path with a hash of its content, so saving over it makes a new version and changes no old one.
+        A file's URI is its path with a hash of its content, so saving over it changes no old version.
         """
         files = read_tree(self.spark, folder).where(F.lower("path").endswith(".onnx"))
         if files.drop("content").isEmpty():

@@ -26,7 +26,7 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that hands over each batch. After a failure a batch comes again, so ``handle`` must allow that.
 
-    The small commits of its ``outputs`` are merged on the way, so a late batch opens about as few files as an early one.
+    The small commits of its ``outputs`` are merged on the way, so a batch opens few files however late it is.
     """
 
     def run(batch: DataFrame, _batch_id: int) -> None:

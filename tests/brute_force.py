@@ -35,14 +35,15 @@ def bmp(pixels, top_down=False):
 
 def with_orientation(jpeg, orientation, byte_order=">"):
     """The JPEG file with an EXIF segment that holds this orientation."""
-    tiff = {">": b"MM", "<": b"II"}[byte_order] + struct.pack(f"{byte_order}HIHHHIHHI", 42, 8, 1, 0x112, 3, 1, orientation, 0, 0)
+    directory = struct.pack(f"{byte_order}HIHHHIHHI", 42, 8, 1, 0x112, 3, 1, orientation, 0, 0)
+    tiff = {">": b"MM", "<": b"II"}[byte_order] + directory
     return jpeg[:2] + struct.pack(">HH", 0xFFE1, len(tiff) + 8) + b"Exif\0\0" + tiff + jpeg[2:]
 
 
 def upright(pixels, orientation):
     """Mirror left and right, then turn anticlockwise, as the EXIF standard describes each orientation."""
-    mirrored, turns = {1: (0, 0), 2: (1, 0), 3: (0, 2), 4: (1, 2), 5: (1, 1), 6: (0, 3), 7: (1, 3), 8: (0, 1)}[orientation]
-    return np.rot90(pixels[:, ::-1] if mirrored else pixels, turns)
+    turns = {1: 0, 2: 0, 3: 2, 4: 2, 5: 1, 6: 3, 7: 3, 8: 1}[orientation]
+    return np.rot90(pixels[:, ::-1] if orientation in (2, 4, 5, 7) else pixels, turns)
 
 
 def noise(height, width, channels=3, seed=0):
