@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import batched
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,15 +10,13 @@ from pyspark.sql import functions as F
 from pixelyard.functions.inference import model_scores
 from pixelyard.functions.pictures import PictureFunctions
 from pixelyard.functions.scores import argmax_class, class_label
-from pixelyard.learning.models import LinearModel, Model, ModelError, ModelInput
+from pixelyard.learning.models import Model, ModelError, ModelInput
 from pixelyard.operators.images import sound_pictures, split_pictures
 from pixelyard.operators.ordered import OrderedGroups, first_rows, group_size, position
 from pixelyard.operators.partitioning import gathered, lookup, spread, with_costly_column
 from pixelyard.schemas import LABELS
-from pixelyard.session import checkpoint, local_frame, materialize
-
-# How many saved models the application and each task hold at a time while versions are compared.
-MODELS_PER_PASS = 16
+from pixelyard.session import checkpoint, materialize
+from pixelyard.sources.saved_models import SavedModels, load_model_file
 
 
 def fitted_values(pictures: DataFrame, shape: ModelInput) -> Column:
@@ -30,9 +26,9 @@ def fitted_values(pictures: DataFrame, shape: ModelInput) -> Column:
     return PictureFunctions(pictures.sparkSession).model_input(F.col("image"), shape.height, shape.width)
 
 
-def _with_prediction(fitted: DataFrame, uri: Column, models: Mapping[str, Model]) -> DataFrame:
+def _with_prediction(fitted: DataFrame, model_key: Column, load: Callable[[str], Model]) -> DataFrame:
     """Replace ``values`` by what the model makes of them."""
-    scored = with_costly_column(fitted, "scores", model_scores(F.col("values"), uri, models.get)[0]).drop("values")
+    scored = with_costly_column(fitted, "scores", model_scores(F.col("values"), model_key, load)[0]).drop("values")
     class_id = argmax_class(F.col("scores"))
     return scored.withColumns({"class_id": class_id, "predicted_label": class_label(class_id)})
 
@@ -41,7 +37,7 @@ def classify_pictures(pictures: DataFrame, model: Model) -> DataFrame:
     """Replace each sound ``image``, whatever its size, by ``scores``, ``class_id`` and ``predicted_label``."""
     # Dropping the picture first keeps full-size pixels out of the rows that wait for Python's answer.
     fitted = with_costly_column(pictures, "values", fitted_values(pictures, model.input)).drop("image")
-    return _with_prediction(fitted, F.lit(""), {"": model})
+    return _with_prediction(fitted, F.lit(""), lambda _: model)
 
 
 def _is_correct() -> Column:
@@ -94,30 +90,26 @@ def sampled_accuracy(pictures: DataFrame, model: Model, sample_size: int = 1000,
 def evaluate_model_versions(
     pictures: DataFrame, versions: DataFrame, artifacts: DataFrame, names: Sequence[str]
 ) -> DataFrame:
-    """The accuracy of every saved version of the named models, on each split of the labelled pictures."""
-    named = versions.where(F.col("model_name").isin(list(names))).select("model_name", "version", "model_uri")
-    saved = artifacts.join(named.select("model_uri").distinct(), "model_uri", "left_semi")
-    split = split_pictures(pictures)
-    passes = [
-        checkpoint(_count_correct(split, {row.model_uri: LinearModel.from_artifact(row) for row in group}))
-        for group in batched(saved.toLocalIterator(), MODELS_PER_PASS)
-    ]
-    schema = "model_uri string, split string, n_images bigint, n_correct bigint"
-    counts = reduce(DataFrame.union, passes, local_frame(pictures.sparkSession, [], schema))
-    accuracy = (F.col("n_correct") / F.col("n_images")).alias("accuracy")
-    return lookup(named, counts, ["model_uri"]).select("model_name", "version", *counts.columns[1:], accuracy)
+    """The accuracy of every saved version of the named models, on each split of the labelled pictures.
 
-
-def _count_correct(split: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Score every picture by a few models in one scan."""
-    inputs = (
-        F.struct(F.lit(uri).alias("model_uri"), fitted_values(split, model.input).alias("values"))
-        for uri, model in models.items()
-    )
-    # In one projection, models of equal size share one resize.
-    fitted = split.select("split", "label", F.array(*inputs).alias("inputs"))
-    return (
-        _with_prediction(fitted.select("split", "label", F.inline_outer("inputs")), F.col("model_uri"), models)
-        .groupBy("model_uri", "split")
+    One scan serves all versions. A picture is resized once per input size, and tasks load the models from files.
+    """
+    named = versions.where(F.col("model_name").isin(list(names))).select("model_name", "version", "model_uri")
+    saved = SavedModels(artifacts).export(named)
+    if unfit := saved.where(F.col("problem").isNotNull() | (F.col("channels") != 3)).first():
+        raise ModelError(unfit.problem or f"Pictures have three channels, but {unfit.model_uri} takes {unfit.channels}")
+    sizes = saved.groupBy("height", "width").agg(F.collect_list("model_file").alias("files"))
+    sizes = sizes.agg(F.collect_list(F.struct("height", "width", "files"))).scalar()
+
+    values = PictureFunctions(pictures.sparkSession).model_input(F.col("image"), F.col("height"), F.col("width"))
+    sized = split_pictures(pictures).withColumn("sizes", sizes).select("split", "label", "image", F.inline("sizes"))
+    fitted = with_costly_column(sized, "values", values)
+    fitted = fitted.select("split", "label", "values", F.explode("files").alias("model_file"))
+    counts = (
+        _with_prediction(fitted, F.col("model_file"), load_model_file)
+        .groupBy("model_file", "split")
         .agg(F.count("*").alias("n_images"), F.count_if(_is_correct()).alias("n_correct"))
     )
+    accuracy = (F.col("n_correct") / F.col("n_images")).alias("accuracy")
+    by_version = lookup(named, counts.join(saved, "model_file"), ["model_uri"])
+    return by_version.select("model_name", "version", *counts.columns[1:], accuracy)

@@ -14,7 +14,7 @@ from pixelyard.operators.versions import latest_versions, model_name_of
 from pixelyard.schemas import ENVIRONMENTS, PARAMS
 from pixelyard.session import materialize
 from pixelyard.sources.registry import ModelRegistry
-from pixelyard.sources.table import Table
+from pixelyard.sources.table import Table, in_range_of
 from pixelyard.sources.tracking import TrackingStore
 from pixelyard.sources.workspace import Workspace
 
@@ -38,7 +38,8 @@ def log_runs(
     ``store.problems()`` says why. Records already stored are kept, so logging again adds no duplicates.
     """
     experiments, orphans = store.experiments(), store.orphans()
-    judged = materialize(_with_outcome(run_records.distinct_results(results), store.runs(), keys))
+    concerned = in_range_of(results.select("run_id"))
+    judged = materialize(_with_outcome(run_records.distinct_results(results), store.runs().where(concerned), keys))
     accepted = judged.where(F.col("outcome") != "skipped")
     complete = judged.where(F.col("outcome") == "logged")
 
@@ -56,7 +57,7 @@ def log_runs(
         "runs": run_records.run_records(accepted, experiments.unionByName(created)),
         "run_params": unless_stored(params, "run_id", "param_name"),
         "run_metrics": unless_stored(metrics, "run_id", "metric_name", "step"),
-        "problems": problems.join(store.problems(), ["run_id", "problem"], "left_anti"),
+        "problems": problems.join(store.problems().where(concerned), ["run_id", "problem"], "left_anti"),
     }
     store.append(additions, tag)
 

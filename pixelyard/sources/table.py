@@ -76,7 +76,7 @@ def _has_upserts(live: Sequence[Commit]) -> bool:
     return any(commit.kind == UPSERT for commit in live[1:])
 
 
-def _in_range_of(keys: DataFrame) -> Column:
+def in_range_of(keys: DataFrame) -> Column:
     """A filter on the first key column. Only literals reach the Parquet reader, so the bounds are fetched."""
     first = keys.schema[0]
     key, values = F.col(first.name), keys.select(first.name).dropna()
@@ -194,8 +194,9 @@ class Table:
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with ``keys`` on some key columns. Row groups outside their range are skipped."""
-        live = self.commits.live()
-        found = lookup(self._scan(live).where(_in_range_of(keys)), keys.distinct(), keys.columns, "left_semi")
+        if not (live := self.commits.live()):
+            return self._scan([]).drop("commit")
+        found = lookup(self._scan(live).where(in_range_of(keys)), keys.distinct(), keys.columns, "left_semi")
         return self._newest(found) if _has_upserts(live) else found.select(*self._struct().names)
 
     def touched_by(self, written: DataFrame, *key: str) -> DataFrame:

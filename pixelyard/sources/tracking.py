@@ -20,6 +20,8 @@ _SCHEMAS = {
     **{name: TABLES[name] for name in RECORD_TABLES},
     "problems": "run_id string, outcome string, problem string",
 }
+# Logging looks these tables up by run, so merges keep them in that order.
+_KEYS = {"runs": ["run_id"], "problems": ["run_id"]}
 # Only the commit that a store starts from can hold records without a run, so only it has this table.
 _ORPHANS, _ORPHAN_SCHEMA = "orphans", "run_id string, param_name string, metric_name string, step bigint"
 
@@ -102,4 +104,4 @@ class TrackingStore:
         run_together(self.spark, [partial(self._table(name).write_into, commit, rows[name]) for name in _SCHEMAS])
 
     def _table(self, name: str) -> Table:
-        return Table(self.spark, self.root, _SCHEMAS[name], part=name)
+        return Table(self.spark, self.root, _SCHEMAS[name], _KEYS.get(name, ()), part=name)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,24 +12,39 @@ from pixelyard.functions.numbers import nan_to_null
 from pixelyard.operators.metrics import filter_active_runs
 from pixelyard.operators.ranking import winner
 from pixelyard.plans.release import log_runs
-from pixelyard.sources.table import Table
+from pixelyard.session import Stage
+from pixelyard.sources.table import UPSERT, Commit, Table
 from pixelyard.sources.tracking import TrackingStore
 from pixelyard.streaming.triggers import for_each_batch, start
 
+_STANDING = (
+    "experiment_id string, run_id string, start_time timestamp_ntz, "
+    "latest struct<step bigint, logged_at timestamp_ntz, metric_value double>"
+)
+_RUN = ["experiment_id", "run_id"]
+
 
 def log_runs_stream(results: DataFrame, store: TrackingStore, root: str, interval: str | None = None) -> StreamingQuery:
     """Log each batch of results in one commit. The store knows its runs, so none is logged twice, however late."""
     return start(for_each_batch(results, lambda batch: log_runs(batch, store), store), root, interval)
 
 
-def _leaders(spark: SparkSession, root: str) -> Table:
-    schema = "experiment_id string, run_id string, step bigint, metric_value double, n_runs bigint"
-    return Table(spark, f"{root}/leaders", schema, key=["experiment_id"])
+def _standings_and_leaders(spark: SparkSession, root: str) -> tuple[Table, Table]:
+    """Each run's latest value and each experiment's best run. They share their commits, so they always agree."""
+    return (
+        Table(spark, f"{root}/leaders", _STANDING, _RUN, part="runs"),
+        Table(spark, f"{root}/leaders", f"{_STANDING}, n_runs bigint", ["experiment_id"], part="experiments"),
+    )
+
+
+def _value(row: str = "latest") -> Column:
+    return nan_to_null(F.col(row)["metric_value"])
 
 
 def current_leaders(spark: SparkSession, root: str) -> DataFrame:
     """The leading run of each experiment that has a run with a value, and the number of such runs."""
-    return _leaders(spark, root).read().where(F.col("n_runs") > 0)
+    leaders = _standings_and_leaders(spark, root)[1].read().where(F.col("n_runs") > 0)
+    return leaders.select(*_RUN, "latest.step", "latest.metric_value", "n_runs")
 
 
 def best_run_stream(
@@ -40,28 +57,38 @@ def best_run_stream(
 ) -> StreamingQuery:
     """Keep ``current_leaders`` up to date.
 
-    The stream's state is one row per run: its latest value. A leader can lose its place when that value
-    gets worse, so every experiment that a batch touches is ranked again from the values of all its runs.
+    The stream holds no state. The runs that a batch changes compete with their experiment's stored leader. Only when
+    that leader's own value gets worse are the experiment's other runs read. A repeated batch changes no run.
     """
     spark = metrics.sparkSession
-    schema = "experiment_id string, run_id string, start_time timestamp_ntz, step bigint, metric_value double"
-    standings = Table(spark, f"{root}/standings", schema, key=["experiment_id", "run_id"])
-    leaders = _leaders(spark, root)
-    value = F.col("metric_value")
-
-    def rank(changed: DataFrame) -> None:
-        # Spark saves the state only if the whole batch is read, which an inner join does not promise.
-        placed = changed.join(filter_active_runs(runs), "run_id", "left")
-        written = standings.upsert(placed.coalesce(spark.sparkContext.defaultParallelism))
-        rivals = standings.touched_by(written.dropna(subset="experiment_id"), "experiment_id")
-        leader = winner(F.struct("run_id", "step", value), value, ascending).alias("leader")
-        ranked = rivals.groupBy("experiment_id").agg(leader, F.count(value).alias("n_runs"))
-        leaders.upsert(ranked.select("experiment_id", "leader.*", "n_runs"))
-
-    latest = (
-        metrics.where(F.col("metric_name") == metric)
-        .groupBy("run_id")
-        .agg(F.max(F.struct("step", "logged_at", value)).alias("latest"))
-        .select("run_id", "latest.step", nan_to_null(F.col("latest.metric_value")).alias("metric_value"))
-    )
-    return start(for_each_batch(latest, rank, standings, leaders).outputMode("update"), root, interval)
+    standings, leaders = _standings_and_leaders(spark, root)
+
+    def rank(batch: DataFrame) -> None:
+        latest = batch.groupBy("run_id").agg(F.max(F.struct("step", "logged_at", "metric_value")).alias("latest"))
+        with Stage(spark, "leaders") as stage:
+            seen = stage.write(latest.join(filter_active_runs(runs), "run_id").select(*_RUN, "start_time", "latest"))
+            stored = standings.matching(seen.select(_RUN)).select(*_RUN, F.col("latest").alias("stored"))
+            is_newer = F.col("stored").isNull() | (F.col("latest") > F.col("stored"))
+            changed = stage.write(seen.join(stored, _RUN, "left").where(is_newer))
+            holders = stage.write(leaders.matching(changed.select("experiment_id")))
+
+            holds_up = _value() <= _value("stored") if ascending else _value() >= _value("stored")
+            contested = changed.join(holders, _RUN, "left_semi").where(~holds_up.eqNullSafe(True))
+            others = standings.matching(contested.select("experiment_id")).unionByName(holders.drop("n_runs"))
+            rivals = changed.drop("stored").unionByName(others.join(changed, _RUN, "left_anti"))
+            best = winner(F.struct("run_id", "start_time", "latest"), _value(), ascending).alias("best")
+
+            gained = _value().isNotNull().cast("bigint") - _value("stored").isNotNull().cast("bigint")
+            counts = holders.select("experiment_id", "n_runs").union(changed.select("experiment_id", gained))
+            counts = counts.groupBy("experiment_id").agg(F.sum("n_runs").alias("n_runs"))
+            ranked = rivals.groupBy("experiment_id").agg(best).join(counts, "experiment_id")
+            with leaders.commits.writing(UPSERT) as commit:
+                standings.write_into(commit, changed)
+                leaders.write_into(commit, ranked.select("experiment_id", "best.*", "n_runs"))
+        leaders.commits.merge_recent(merge)
+
+    def merge(commit: str, recent: Sequence[Commit]) -> None:
+        for table in (standings, leaders):
+            table.merge_into(commit, recent)
+
+    return start(for_each_batch(metrics.where(F.col("metric_name") == metric), rank), root, interval)
