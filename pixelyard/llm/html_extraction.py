@@ -71,7 +71,7 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
         covered = _with_templates(pages, stage.write(candidates)).where(F.col("classes").isNotNull())
         schema = (
             "nesting array<struct<vector bigint, parent bigint, valid boolean>>,"
-            " weights array<struct<role bigint, weight double>>"
+            " weights array<struct<name bigint, weight double>>"
         )
         seen = stage.write(_for_each_page(covered, inspect, schema))
 
@@ -79,9 +79,9 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
         nesting = nesting.agg(F.min("parent").alias("parent"), F.avg(F.col("valid").cast("int")).alias("valid_share"))
         valid = classes.join(nesting.where(F.col("valid_share") >= deduction.min_valid_share), ["host", "vector"])
         nested = valid.groupBy("host").agg(F.collect_list(F.struct(*TokenClass._fields, "parent")).alias("classes"))
-        weights = seen.select("host", F.inline("result.weights")).groupBy("host", "role")
+        weights = seen.select("host", F.inline("result.weights")).groupBy("host", "name")
         slots = weights.agg(F.round(F.avg("weight"), 3).alias("weight")).groupBy("host")
-        return materialize(nested.join(slots.agg(F.collect_list(F.struct("role", "weight")).alias("slots")), "host"))
+        return materialize(nested.join(slots.agg(F.collect_list(F.struct("name", "weight")).alias("slots")), "host"))
 
 
 def _by_host(pages: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def _for_each_page(rows: DataFrame, describe: Callable[[Page, Template], tuple],
     def template_of(row: pa.RecordBatch) -> Template:
         [host] = row.drop_columns("html").to_pylist()
         classes = [TokenClass(*map(found.get, TokenClass._fields)) for found in host.get("classes") or ()]
-        return Template(classes, {slot["role"]: slot["weight"] for slot in host.get("slots") or ()})
+        return Template(classes, {slot["name"]: slot["weight"] for slot in host.get("slots") or ()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES, "html"):

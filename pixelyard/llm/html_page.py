@@ -53,14 +53,19 @@ _ROOT_ROLE = 0
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element, which holds the page's texts from number ``first`` up to ``stop``."""
+    """A block element, which holds the page's texts from number ``first`` up to ``stop``.
+
+    Its ``name`` is its role together with the number of elements of that role before it.
+    """
 
     tag: str
     role: int
     parent: Element | None
     first: int
     stop: int = 0
+    name: int = 0
     is_article: bool = False
+    in_article: bool = False
     in_main: bool = False
     is_furniture: bool = False
     looks_like_furniture: bool = False
@@ -81,7 +86,7 @@ class Page:
     def __init__(self, markup: str):
         self.tokens, self.texts = [_ROOT_ROLE], []
         self.elements = [Element("", _ROOT_ROLE, None, 0)]
-        self._current, self._open_tags = self.elements[0], Counter()
+        self.role_counts, self._open_tags, self._current = Counter([_ROOT_ROLE]), Counter(), self.elements[0]
         self._parts, self._linked_parts, in_link = [], [], False
 
         pieces = _MARKUP.split(markup.removeprefix("\ufeff"))
@@ -126,11 +131,16 @@ class Page:
         parent = self._current
         element = Element(tag, _token(" ".join([tag, *words]), parent.role), parent, len(self.texts))
         element.is_article = tag == "article" or values.get("itemprop") == "articlebody"
+        element.in_article = parent.in_article or element.is_article
         element.in_main = parent.in_main or element.is_article or "main" in (tag, values.get("role"))
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         element.is_furniture = hidden or tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES
         page_header = "header" in (tag, *words) and not element.in_main
-        element.looks_like_furniture = page_header or tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
+        # In HTML, an article within an article is a comment on it.
+        comment = tag == "article" and parent.in_article
+        element.looks_like_furniture = page_header or comment or tag == "form" or not FURNITURE_WORDS.isdisjoint(words)
+        element.name = element.role + self.role_counts[element.role]
+        self.role_counts[element.role] += 1
         self.elements.append(element)
         self.tokens.append(element.role)
         self._open_tags[tag] += 1

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pixelyard.llm.html_page import HEADINGS, TEXT_BLOCKS, Element, Page, Text
@@ -50,9 +50,9 @@ class Template:
         return {vector: (parent, vector not in invalid) for vector, parent in parents.items()}
 
     def slot_weights(self, page: Page) -> dict[int, float]:
-        """By the role of each slot that holds text on the page, how much that text looks like an article."""
+        """By the name of each slot that holds text on the page, how much that text looks like an article."""
         weights = self._weigh_slots(page, self._furniture(page))
-        return {slot.role: weight for slot, weight in weights.items() if weight}
+        return {slot.name: weight for slot, weight in weights.items() if weight}
 
     def main_text(self, page: Page) -> str:
         """What the template leaves of the page's main slot, a line per block."""
@@ -61,26 +61,33 @@ class Template:
         filled = [slot for slot, weight in weights.items() if weight or slot.is_article]
         if not filled:
             return ""
-        slot = max(filled, key=lambda slot: self._slot_weights.get(slot.role, weights[slot]))
+        slot = max(filled, key=lambda slot: self._slot_weights.get(slot.name, weights[slot]))
         texts = [text for text in self._extent(page, slot, furniture) if not _is_menu_entry(text)]
 
-        fixed = [text for text in texts if text.token in self._places and text.element.tag != "h1"]
+        fixed = [text for text in texts if text.token in self._places and not _is_marked_title(text)]
         mostly_fixed = 2 * _length(fixed) > _length(texts)
         is_copy = mostly_fixed and (len(fixed) >= COPIED_TEXTS or all(text.token in self._places for text in texts))
         dropped = set() if is_copy else {text.token for text in fixed}
         return "\n".join(text.content for text in texts if text.token not in dropped)
 
+    def _class_of(self, element: Element) -> TokenClass | None:
+        return self._places.get(element.role, [None])[0]
+
+    def _titles(self, page: Page, furniture: set[Element]) -> list[int]:
+        """The numbers of the texts that may be the article's title."""
+        return [
+            number
+            for number, text in enumerate(page.texts)
+            if text.element.tag == "h1" and text.element not in furniture and text.token not in self._places
+        ]
+
     def _furniture(self, page: Page) -> set[Element]:
         """The elements that are not part of any article, with all that they hold.
 
         A repeated class with fixed words of its own, such as "Reply", is a list of comments or teasers. Class names
-        are not believed on a wrapper, which holds the main element, or the title with paragraphs and most text.
+        are not believed on a wrapper, which holds the main element, or the title and paragraphs of the article.
         """
-        holds_main = set()
-        for element in reversed(page.elements):
-            if element.tag == "main" or element in holds_main:
-                holds_main.update((element, element.parent))
-
+        holds_main = _with_ancestors(element for element in page.elements if element.tag == "main")
         lengths, n_titles, n_paragraphs = [0], [0], [0]
         for text in page.texts:
             lengths.append(lengths[-1] + len(text.content))
@@ -89,11 +96,12 @@ class Template:
 
         def is_wrapper(element: Element) -> bool:
             length, titles, paragraphs = (s[element.stop] - s[element.first] for s in (lengths, n_titles, n_paragraphs))
-            return element in holds_main or (titles > 0 and paragraphs > 0 and 2 * length > lengths[-1])
+            is_large = element.in_main or 2 * length > lengths[-1]
+            return element in holds_main or (titles > 0 and paragraphs > 0 and is_large)
 
         furniture = set()
         for element in page.elements:
-            found, _ = self._places.get(element.role, (None, 0))
+            found = self._class_of(element)
             is_record = found and found.repeats and found.has_text and element.tag != "p"
             suspect = element.looks_like_furniture or is_record
             if element.is_furniture or element.parent in furniture or (suspect and not is_wrapper(element)):
@@ -101,19 +109,24 @@ class Template:
         return furniture
 
     def _weigh_slots(self, page: Page, furniture: set[Element]) -> dict[Element, float]:
-        """A slot is a container that the template has once per page; a text lies in the innermost one."""
-        counts = Counter(element.role for element in page.elements)
+        """A slot is a container that the template has once per page; a text lies in the innermost one.
+
+        Like elements of which just one holds a title are parts of a layout rather than a list, and each is a slot.
+        """
+        titled = _with_ancestors(page.texts[number].element for number in self._titles(page, furniture))
+        layout = {role for role, count in Counter(element.role for element in titled).items() if count == 1}
+        listed = {role for role, count in page.role_counts.items() if count > 1} - layout
         slots, boxed, weights = {}, set(), {}
         for element in page.elements:
             if element in furniture:
                 continue
-            is_container = element.tag not in TEXT_BLOCKS
-            known = element.role in self._places or not self._places or element.is_article
-            if element.parent is None or (is_container and known and counts[element.role] == 1):
+            found, parent = self._class_of(element), element.parent
+            known = not self._places or element.is_article or element.role in layout or (found and not found.repeats)
+            if parent is None or (known and element.tag not in TEXT_BLOCKS and element.role not in listed):
                 slots[element], weights[element] = element, 0.0
             else:
-                slots[element] = slots[element.parent]
-                if element.parent in boxed or (counts[element.parent.role] > 1 and element.parent.tag != "section"):
+                slots[element] = slots[parent]
+                if parent in boxed or (parent.role in listed and parent.tag != "section"):
                     boxed.add(element)
         for text in page.texts:
             if text.element not in furniture:
@@ -123,21 +136,32 @@ class Template:
         return weights
 
     def _extent(self, page: Page, slot: Element, furniture: set[Element]) -> list[Text]:
-        """The texts of the article element around a slot, or else those from the title above it to the slot's end."""
-        article, outer = None, slot
-        while outer:
-            article, outer = outer if outer.is_article else article, outer.parent
+        """The texts of the article or main element around a slot, or else those from the title above it to its end."""
+        marked, outer = [], slot
+        while outer.in_main:
+            marked.insert(0, outer)
+            outer = outer.parent
+        article = max(marked, key=lambda element: element.is_article, default=None)
         first, stop = (article or slot).first, (article or slot).stop
-        titles = [
-            number
-            for number, text in enumerate(page.texts[:stop])
-            if text.element.tag == "h1" and text.element not in furniture and text.token not in self._places
-        ]
-        if titles and not article:
+        titles = [number for number in self._titles(page, furniture) if number < stop]
+        if titles and not slot.in_article:
             first = min(first, titles[-1])
         return [text for text in page.texts[first:stop] if text.element not in furniture]
 
 
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _is_marked_title(text: Text) -> bool:
+    return text.element.tag == "h1" and text.element.in_main
+
+
 def _is_menu_entry(text: Text) -> bool:
     return text.link_share > 0.8 and text.element.tag != "p" and text.element.tag not in HEADINGS
 

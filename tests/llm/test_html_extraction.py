@@ -51,6 +51,10 @@ def alone(markup):
         ("<main><h1>T</h1><p>lead<div><p>long body<p>goes on</div></main><aside>x", "T\nlead\nlong body\ngoes on"),
         ("<article><p>a</p><form><p>b</form><div id=comments><article><p>long comment</article></div></article>", "a"),
         ("<article><ul><li>a<li><a href=x>more</a></ul><table><tr><td>b<td>c</table><p hidden>d</article>", "a\nb\nc"),
+        ("<main><div class=a><p>the long part</div><div class=b><p>end</div></main><p>outside", "the long part\nend"),
+        ("<article class=tag-ads><h1>T</h1><p>a<article><p>reply</article></article><nav>a longer menu", "T\na"),
+        ("<div>offer</div><div><h1>T</h1><p>the body</div><div>imprint</div>", "T\nthe body"),
+        ("<table><tr><td>offer<td><h1>T</h1>the body<tr><td>imprint</table>", "T\nthe body"),
         ("<form><div class=has-sidebar><h1>T</h1><p>body <a href=x>link</a></p></div></form>", "T\nbody link"),
     ],
 )
