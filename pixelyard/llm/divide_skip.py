@@ -36,19 +36,27 @@ class _ShortList(NamedTuple):
 
 def linked_nodes(sets: Sequence[WeightedSet], percent: int) -> list[tuple[int, int]]:
     """Pairs of a node and the least node that it reaches through Jaccard similarities of ``percent`` or more."""
-    search = _Search(sorted(sets, key=lambda found: (found.size, found.node)), percent)
-    for query in range(len(sets)):
-        search.link(query)
+    search = _Search(sets, percent)
+    for query, match, _ in search.matches():
+        search.unite(query, match)
     pairs = ((found.node, search.sets[search.root(number)].node) for number, found in enumerate(search.sets))
     return [(node, root) for node, root in pairs if node != root]
 
 
+def similar_nodes(sets: Sequence[WeightedSet], percent: int) -> Iterator[tuple[int, int, float]]:
+    """Every pair of nodes whose Jaccard similarity is ``percent`` or more, with that similarity."""
+    search = _Search(sets, percent)
+    for query, match, overlap in search.matches():
+        one, other = search.sets[query], search.sets[match]
+        yield one.node, other.node, overlap / (one.size + other.size - overlap)
+
+
 class _Search:
     """Inverted lists over sets that are numbered by rising size, and the components found so far."""
 
-    def __init__(self, sets: list[WeightedSet], percent: int):
-        self.sets, self.percent = sets, percent
-        self.sizes = [found.size for found in sets]
+    def __init__(self, sets: Sequence[WeightedSet], percent: int):
+        self.sets, self.percent = sorted(sets, key=lambda found: (found.size, found.node)), percent
+        self.sizes = [found.size for found in self.sets]
         self.parents = list(range(len(sets)))
         self.members = defaultdict(list)
         # The members for which a list is itself short, and for each where its run within one component ends.
@@ -61,26 +69,30 @@ class _Search:
             number = parents[number]
         return number
 
-    def link(self, query: int) -> None:
-        """Join a set to the components of all similar sets before it, then add it to the lists."""
-        found = self.sets[query]
-        least = -(-self.percent * found.size // 100)
-        short = [
-            _ShortList(name, weight, bisect_right(self.sizes, largest))
-            for name, weight, largest in self._short_lists(found, least)
-            if name in self.short_members
-        ]
-        first = bisect_left(self.sizes, least)
-        for candidate, seen_on in self._merge_skip(query, short, first, min(SHORT_OVERLAP, least)):
-            if self._reaches_overlap(found, candidate, seen_on):
-                low, high = sorted((self.root(query), self.root(candidate)), key=lambda root: self.sets[root].node)
-                self.parents[high] = low
-
-        for name in found.lists:
-            self.members[name].append(query)
-        for name, _, _ in self._short_lists(found, found.size):
-            self.short_members[name].append(query)
-            self.run_ends[name].append(len(self.short_members[name]))
+    def unite(self, number: int, other: int) -> None:
+        """Join two components under the root with the lesser node."""
+        low, high = sorted((self.root(number), self.root(other)), key=lambda root: self.sets[root].node)
+        self.parents[high] = low
+
+    def matches(self) -> Iterator[tuple[int, int, int]]:
+        """Each set with the similar sets before it and their overlap. Sets that were united with it are skipped."""
+        for query, found in enumerate(self.sets):
+            least = -(-self.percent * found.size // 100)
+            short = [
+                _ShortList(name, weight, bisect_right(self.sizes, largest))
+                for name, weight, largest in self._short_lists(found, least)
+                if name in self.short_members
+            ]
+            first = bisect_left(self.sizes, least)
+            for candidate, seen_on in self._merge_skip(query, short, first, min(SHORT_OVERLAP, least)):
+                if overlap := self._sufficient_overlap(found, candidate, seen_on):
+                    yield query, candidate, overlap
+
+            for name in found.lists:
+                self.members[name].append(query)
+            for name, _, _ in self._short_lists(found, found.size):
+                self.short_members[name].append(query)
+                self.run_ends[name].append(len(self.short_members[name]))
 
     def _short_lists(self, found: WeightedSet, smallest: int) -> Iterator[tuple[int, int, int]]:
         """The lists that are short for partners from size ``smallest`` on, with the largest size for which each is."""
@@ -118,16 +130,16 @@ class _Search:
             place = run_ends[start] = run_ends[place]
         return members[place] if place < len(members) else len(self.sets)
 
-    def _reaches_overlap(self, found: WeightedSet, candidate: int, seen_on: set) -> bool:
-        """Probe the other lists for the candidate, until it has missed too many."""
+    def _sufficient_overlap(self, found: WeightedSet, candidate: int, seen_on: set) -> int:
+        """Probe the other lists for the candidate. Gives the overlap, or 0 as soon as it has missed too many."""
         required = -(-self.percent * (found.size + self.sizes[candidate]) // (100 + self.percent))
-        spare = sum(found.weights) - required
+        possible = sum(found.weights)
         for name, weight in zip(found.lists, found.weights):
-            if spare < 0:
-                break
             if name not in seen_on:
                 members = self.members[name]
                 place = bisect_left(members, candidate)
                 if place == len(members) or members[place] != candidate:
-                    spare -= weight
-        return spare >= 0
+                    possible -= weight
+            if possible < required:
+                return 0
+        return possible

@@ -13,7 +13,7 @@ Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from pixelyard.llm.batches import as_lists, offsets_of, ranges, split_words, text_blocks
 from pixelyard.llm.columns import id_and_text
 from pixelyard.llm.components import connected_components
-from pixelyard.llm.divide_skip import WeightedSet, linked_nodes
+from pixelyard.llm.divide_skip import WeightedSet, linked_nodes, similar_nodes
 from pixelyard.operators.partitioning import lookup, spread
 from pixelyard.session import Stage, materialize
 
@@ -65,14 +65,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     shingle. A null text or one without words links with nothing. Repeated rows get equal results, and rows that only
     share an id are judged each by its text. A row without an id takes no part and has a null component.
     """
-    texts = id_and_text(docs)
-    screened_share = SCREEN_MARGIN * (100 - similarity.percent) / 100
     with Stage(docs.sparkSession, "jaccard-join") as stage:
-        rows = stage.write(_shingle_sets(spread(texts), similarity.shingle_words, screened_share))
-        distinct = stage.write(_distinct_sets(rows))
-        suspects = stage.write(_not_ruled_out(distinct, similarity.percent))
-        sets = stage.write(_whole_sets(texts, suspects, similarity.shingle_words))
-        members = stage.write(_with_inverted_lists(sets, similarity.percent, stage))
+        rows, distinct, members = _index(docs, similarity, stage)
         roots = _components(members, similarity, stage)
 
         rooted = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -84,6 +78,27 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         return materialize(labelled.select("doc_id", "n_shingles", component.alias("component_id")))
 
 
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The join itself, between representatives: of documents with equal shingle sets, the one with the least id.
+
+    Returns the links as ``doc_id``, a greater ``other_id`` and their ``jaccard``; and for every document with an id
+    and words, its ``doc_id`` and ``representative_id``. A family of n distinct near copies can have n² / 2 links, so
+    use ``near_duplicate_groups`` where groups are enough.
+    """
+    with Stage(docs.sparkSession, "jaccard-pairs") as stage:
+        rows, distinct, sets = _index(docs, similarity, stage)
+        dealt, _ = _in_pieces(sets, similarity, stage)
+        all_tiles = dealt.withColumn("open_pieces", F.col("pieces"))
+        links = _search_tiles(all_tiles, similarity.percent, similar_nodes, "node bigint, other bigint, jaccard double")
+        links = stage.write(links.distinct())
+        for end in ("node", "other"):
+            links = lookup(links, distinct.select(F.col("node").alias(end), F.col("doc_id").alias(f"{end}_id")), [end])
+        ends = F.least("node_id", "other_id").alias("doc_id"), F.greatest("node_id", "other_id").alias("other_id")
+        representatives = distinct.select("fingerprint", F.col("doc_id").alias("representative_id"))
+        members = lookup(rows.where(_takes_part()).select("doc_id", "fingerprint"), representatives, ["fingerprint"])
+        return materialize(links.select(*ends, "jaccard")), materialize(members.drop("fingerprint"))
+
+
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the least id of each group, with all its columns, and once even if its row is repeated.
 
@@ -94,6 +109,16 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
+def _index(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's fingerprint, the distinct sets as nodes, and the inverted lists of the nodes that may link."""
+    texts, screened_share = spread(id_and_text(docs)), SCREEN_MARGIN * (100 - similarity.percent) / 100
+    rows = stage.write(_shingle_sets(texts, similarity.shingle_words, screened_share))
+    distinct = stage.write(_distinct_sets(rows))
+    suspects = stage.write(_not_ruled_out(distinct, similarity.percent))
+    sets = stage.write(_whole_sets(texts, suspects, similarity.shingle_words))
+    return rows, distinct, stage.write(_with_inverted_lists(sets, similarity.percent, stage))
+
+
 def _takes_part() -> Column:
     return F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
 
@@ -152,7 +177,7 @@ def _not_ruled_out(distinct: DataFrame, percent: int) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    sets = _shingle_sets(spread(texts).join(suspects, "doc_id"), width)
+    sets = _shingle_sets(texts.join(suspects, "doc_id"), width)
     sets = sets.where(F.col("fingerprint") == F.col("expected"))
     return sets.select("node", "n_shingles", "shingles").dropDuplicates(["node"])
 
@@ -191,6 +216,23 @@ def _with_inverted_lists(sets: DataFrame, percent: int, stage: Stage) -> DataFra
     )
 
 
+def _pieces_for(entries: Column, similarity: Similarity) -> Column:
+    return F.ceil(entries / similarity.piece_entries)
+
+
+def _one_of(pieces: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), pieces)
+
+
+def _in_pieces(sets: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Each set once per ``block`` that it shares, with its ``piece`` there; and the blocks with their ``pieces``."""
+    members = sets.withColumn("block", F.explode("blocks")).drop("blocks")
+    pieces = _pieces_for(F.sum("n_entries"), similarity).alias("pieces")
+    blocks = members.groupBy("block").agg(pieces, F.count("*").alias("n_sets"))
+    blocks = stage.write(blocks.where(F.col("n_sets") > 1).drop("n_sets"))
+    return lookup(members, blocks, ["block"]).withColumn("piece", _one_of(F.col("pieces"))), blocks
+
+
 def _components(sets: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Search every block, in two passes where it has more than two pieces.
 
@@ -199,37 +241,31 @@ def _components(sets: DataFrame, similarity: Similarity, stage: Stage) -> DataFr
     pieces of the other sets with all pieces.
     """
 
-    def pieces_for(entries: Column) -> Column:
-        return F.ceil(entries / similarity.piece_entries)
+    def links(dealt: DataFrame) -> DataFrame:
+        return _search_tiles(dealt, similarity.percent, linked_nodes, "node bigint, root bigint")
 
-    def one_of(pieces: Column) -> Column:
-        return F.pmod(F.xxhash64("node"), pieces)
-
-    members = sets.withColumn("block", F.explode("blocks")).drop("blocks")
-    blocks = members.groupBy("block").agg(pieces_for(F.sum("n_entries")).alias("pieces"), F.count("*").alias("n_sets"))
-    blocks = stage.write(blocks.where(F.col("n_sets") > 1).select("block", "pieces", F.lit(1).alias("open_pieces")))
-    dealt = lookup(members, blocks, ["block"]).withColumn("piece", one_of(F.col("pieces")))
-    roots = connected_components(_search_tiles(dealt, similarity.percent), stage)
-
-    unfinished = blocks.where(F.col("pieces") > 2).select("block")
-    if unfinished.isEmpty():
+    dealt, blocks = _in_pieces(sets, similarity, stage)
+    roots = connected_components(links(dealt.withColumn("open_pieces", F.lit(1))), stage)
+    unfinished = F.col("pieces") > 2
+    if blocks.where(unfinished).isEmpty():
         return roots
-    members = lookup(members, unfinished, ["block"]).join(roots, "node", "left")
+
+    members = dealt.where(unfinished).join(roots, "node", "left")
     members = stage.write(members.withColumn("root", F.coalesce("root", "node")))
     parts = members.groupBy("block", "root").agg(F.sum("n_entries").alias("n_entries"))
     blocks = parts.groupBy("block").agg(
         F.max_by("root", F.struct("n_entries", "root")).alias("largest"),
-        pieces_for(F.max("n_entries")).alias("settled_pieces"),
-        pieces_for(F.sum("n_entries") - F.max("n_entries")).alias("open_pieces"),
+        _pieces_for(F.max("n_entries"), similarity).alias("settled_pieces"),
+        _pieces_for(F.sum("n_entries") - F.max("n_entries"), similarity).alias("open_pieces"),
     )
     settled, unsettled = F.col("settled_pieces"), F.col("open_pieces")
-    piece = F.when(F.col("root") == F.col("largest"), unsettled + one_of(settled)).otherwise(one_of(unsettled))
+    piece = F.when(F.col("root") == F.col("largest"), unsettled + _one_of(settled)).otherwise(_one_of(unsettled))
     dealt = lookup(members, stage.write(blocks.where(unsettled > 0)), ["block"])
     dealt = dealt.withColumns({"piece": piece, "pieces": unsettled + settled})
-    return connected_components(roots.unionByName(_search_tiles(dealt, similarity.percent)), stage)
+    return connected_components(roots.unionByName(links(dealt)), stage)
 
 
-def _search_tiles(dealt: DataFrame, percent: int) -> DataFrame:
+def _search_tiles(dealt: DataFrame, percent: int, find: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Links within the tiles that pair each of a block's first ``open_pieces`` with every other of its ``pieces``."""
     piece, pieces, open_pieces = F.col("piece"), F.col("pieces"), F.col("open_pieces")
     others = F.array_remove(F.sequence(F.lit(0), F.when(piece < open_pieces, pieces).otherwise(open_pieces) - 1), piece)
@@ -251,8 +287,9 @@ def _search_tiles(dealt: DataFrame, percent: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_tile = groupby(tiled_sets(batches), key=itemgetter(0))
-        links = (link for _, rows in by_tile for link in linked_nodes([found for _, found in rows], percent))
+        links = (link for _, rows in by_tile for link in find([found for _, found in rows], percent))
         for some in batched(links, LINKS_PER_BATCH):
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], ["node", "root"])
+            yield pa.record_batch([pa.array(column) for column in zip(*some)], names)
 
-    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(search, "node bigint, root bigint")
+    names = StructType.fromDDL(schema).names
+    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(search, schema)

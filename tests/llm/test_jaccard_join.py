@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pixelyard.llm import queries, queries_sql
 from pixelyard.llm.components import connected_components
 from pixelyard.llm.divide_skip import WeightedSet, linked_nodes
-from pixelyard.llm.jaccard_join import Similarity, near_duplicate_groups
+from pixelyard.llm.jaccard_join import Similarity, near_duplicate_groups, similar_pairs
 from pixelyard.session import Stage, local_frame
 from tests.llm.corpus import ODD_ROWS, documents, edited, made_up_words, prose
 from tests.support import assert_matches_sql, assert_rows
@@ -53,15 +53,28 @@ def test_a_large_family_of_near_copies_is_joined_without_meeting_in_pairs():
     assert linked_nodes(family, 80) == [(node, 0) for node in range(1, 20_000)]
 
 
-def test_groups_equal_brute_force_when_blocks_are_cut_into_many_pieces(spark):
-    # The near copies are made up for the test.
+@pytest.fixture(scope="module")
+def rows():
+    """A family, a chain and borderline cases of near copies, all made up for the tests."""
     chooser, words = random.Random(1), made_up_words(400, seed=1)
     texts = [" ".join(edited(words[:60], chooser.randint(0, 3), chooser, words[:3])) for _ in range(70)]
     texts += [" ".join(words[100 + 4 * step : 150 + 4 * step]) for step in range(5)]
     texts += [" ".join(words[200 : 200 + count]) for count in (14, 12, 9)]
     texts += ["Short Text", "short\ttext", "short text too", "É", "é", prose(30_000, seed=2), prose(29_000, seed=2)]
     chooser.shuffle(texts)
-    rows = [*enumerate(texts), *ODD_ROWS]
+    return [*enumerate(texts), *ODD_ROWS]
+
+
+def test_pairs_of_representatives_equal_brute_force(spark, rows):
+    named = sorted((key, frozenset(shingles(text))) for key, text in rows if key is not None and shingles(text))
+    first = {found: doc_id for doc_id, found in reversed(named)}
+    scored = [(*sorted((first[a], first[b])), len(a & b) / len(a | b)) for a, b in combinations(first, 2)]
+    links, members = similar_pairs(documents(spark, rows), Similarity(piece_entries=200))
+    assert_rows(links, [link for link in scored if link[2] >= 0.8])
+    assert_rows(members, [(doc_id, first[found]) for doc_id, found in named])
+
+
+def test_groups_equal_brute_force_when_blocks_are_cut_into_many_pieces(spark, rows):
     sets = [shingles(text) for _, text in rows]
     groups = components([set() if doc_id is None else found for (doc_id, _), found in zip(rows, sets)], 80)
     expected = [(row[0], len(found), min(rows[at][0] for at in group)) for row, found, group in zip(rows, sets, groups)]
