@@ -24,7 +24,7 @@ from pixelyard.operators.ordered import OrderedGroups, running_max, running_sum
 from pixelyard.operators.partitioning import spread
 from pixelyard.session import materialize
 from pixelyard.sources import hadoop
-from pixelyard.sources.task_files import open_location
+from pixelyard.sources.file_tree import Files
 
 BLOCK_TOKENS = 4 << 20
 BLOCKS_PER_TASK = 16
@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, transducer: PieceTransducer, folder: str)
     hadoop.make_new_folder(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, (filesystem, root) = TaskContext.get(), open_location(folder)
+        task, (filesystem, root) = TaskContext.get(), Files().locate(folder)
         name, unfinished, n_docs = f"part-{task.partitionId():07d}.bin", f"{root}/_attempt-{task.taskAttemptId()}", 0
         with filesystem.open_output_stream(unfinished) as stream:
             for block in text_blocks(batches, BLOCK_BYTES):
@@ -120,8 +120,9 @@ def _find_separators(files: DataFrame, layout: TokenFormat, block_tokens: int) -
     """Per block, the offsets at which documents end. A file's own end is one if no separator precedes it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = Files()
         for path, first, file_tokens in (block.values() for batch in batches for block in batch.to_pylist()):
-            filesystem, location = open_location(path)
+            filesystem, location = stores.locate(path)
             n_tokens = min(block_tokens, file_tokens - first)
             with filesystem.open_input_file(location) as file:
                 content = file.read_at(n_tokens * layout.token_bytes, first * layout.token_bytes)
