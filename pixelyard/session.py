@@ -78,7 +78,9 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        # Of several threads that want the same value, only the one that found another puts it back.
+        if before != value:
+            spark.conf.set(name, before)
 
 
 class Stage:
