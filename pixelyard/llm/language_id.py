@@ -1,6 +1,6 @@
 """Language identification by sparse multinomial logistic regression on TF-IDF character n-grams.
 
-Document frequencies are counted over all labelled documents across the cluster. The weights are fitted on a bounded
+Document frequencies are counted over all labelled documents across the cluster. A task fits the weights on a bounded
 sample of them by FTRL-Proximal (McMahan et al., 2013), and a held-out part of that sample sets the temperature.
 The model's size is fixed by the number of hash buckets, and prediction needs no shuffle.
 """
@@ -128,16 +128,14 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     languages = tuple(language for language, *_ in totals)
     n_docs = sum(count for _, count, *_ in totals)
     idf = (1 + np.log((1 + n_docs) / (1 + _document_frequencies(spread(labelled))))).astype(np.float32)
-    counts, labels = _sample(labelled, totals, training)
-    seen, columns = np.unique(counts.columns, return_inverse=True)
-    examples = counts.tf_idf(idf)._replace(columns=columns)
 
-    held_out = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % CALIBRATE_ON_EVERY == 0
-    fit, calibrate = np.flatnonzero(~held_out), np.flatnonzero(held_out)
-    weights = _follow_the_leader(examples.take(fit), labels[fit], (len(languages), len(seen)), training)
-    temperature = _temperature(examples.take(calibrate).times(weights), labels[calibrate]) if held_out.any() else 1.0
-    used = weights.any(axis=0)
-    return LanguageModel(languages, idf, seen[used], weights[:, used].astype(np.float32), temperature)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _fit(pa.concat_batches(list(batches)), len(languages), training)
+
+    sample = _sample(labelled, totals, idf, training).coalesce(1)
+    fitted = sample.mapInArrow(fit, "buckets binary, weights binary, temperature double").collect()[0]
+    buckets, weights = np.frombuffer(fitted.buckets, np.int64), np.frombuffer(fitted.weights, np.float32)
+    return LanguageModel(languages, idf, buckets, weights.reshape(len(languages), len(buckets)), fitted.temperature)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -197,29 +195,43 @@ def _document_frequencies(labelled: DataFrame) -> np.ndarray:
     return np.bincount(totals["bucket"].to_numpy(), totals["n_docs"].to_numpy(), N_BUCKETS)
 
 
-def _sample(labelled: DataFrame, totals: list[tuple], training: Training) -> tuple[SparseRows, np.ndarray]:
-    """The n-gram counts of the sample and the numbers of their languages, in order of language."""
+def _sample(labelled: DataFrame, totals: list[tuple], idf: np.ndarray, training: Training) -> DataFrame:
+    """The TF-IDF vectors of the sample with the numbers of their languages, in an order that the texts decide."""
 
     def share(n_docs: int, n_bytes: int, least_draw: float) -> float:
         even = min(training.max_examples / n_docs, training.max_example_bytes / n_bytes) / len(totals)
         return max(even, least_draw)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            lengths, buckets, counts = count_ngrams(block["text"])
-            lists = [as_lists(buckets, lengths), as_lists(counts.astype(np.int32), lengths)]
-            yield pa.record_batch([block["label"], block["rank"], *lists], ["label", "rank", "buckets", "counts"])
+            lengths, buckets, values = count_ngrams(block["text"]).tf_idf(idf)
+            columns = [block["label"], block["rank"], as_lists(buckets, lengths), as_lists(values, lengths)]
+            yield pa.record_batch(columns, ["label", "rank", "buckets", "values"])
 
     label = F.array_position(F.lit([language for language, *_ in totals]), F.col("lang")) - 1
     shares = F.lit([share(*numbers) for _, *numbers in totals])
     drawn = labelled.select(label.alias("label"), (_draw() / shares[label.cast("int")]).alias("rank"), "text")
     drawn = drawn.where(F.col("rank") <= 1).distinct()
-    counted = drawn.mapInArrow(count, "label bigint, rank double, buckets array<int>, counts array<int>")
-    sample = counted.orderBy("rank", "label").limit(training.max_examples).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("rank", "ascending")])
-    buckets, counts = (sample[name].combine_chunks() for name in ("buckets", "counts"))
-    rows = SparseRows(buckets.value_lengths().to_numpy(), buckets.flatten().to_numpy(), counts.flatten().to_numpy())
-    return rows, sample["label"].to_numpy()
+    vectors = drawn.mapInArrow(vectorize, "label bigint, rank double, buckets array<int>, values array<float>")
+    return vectors.orderBy("rank", "label").limit(training.max_examples)
+
+
+def _fit(sample: pa.RecordBatch, n_languages: int, training: Training) -> pa.RecordBatch:
+    """Fit the weights on most of each language's examples, and the temperature on the others."""
+    buckets, labels = sample["buckets"], sample["label"].to_numpy()
+    columns = buckets.value_lengths(), buckets.flatten(), sample["values"].flatten()
+    examples = SparseRows(*(column.to_numpy() for column in columns))
+    held_out = np.zeros(len(labels), bool)
+    for label in range(n_languages):
+        held_out[np.flatnonzero(labels == label)[CALIBRATE_ON_EVERY - 1 :: CALIBRATE_ON_EVERY]] = True
+
+    weights = _follow_the_leader(examples, labels, np.flatnonzero(~held_out), n_languages, training)
+    temperature = 1.0
+    if held_out.any():
+        temperature = _temperature(examples.take(np.flatnonzero(held_out)).times(weights), labels[held_out])
+    used = np.flatnonzero(weights.any(axis=0))
+    model = {"buckets": used.tobytes(), "weights": weights[:, used].tobytes(), "temperature": temperature}
+    return pa.RecordBatch.from_pylist([model])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -228,10 +240,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def _follow_the_leader(
-    examples: SparseRows, labels: np.ndarray, shape: tuple[int, int], training: Training
+    examples: SparseRows, labels: np.ndarray, fitted_rows: np.ndarray, n_languages: int, training: Training
 ) -> np.ndarray:
     """FTRL-Proximal with per-weight rates. A step reads and writes only the columns that its batch uses."""
-    pulls, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
+    pulls, squares = np.zeros((2, n_languages, N_BUCKETS), np.float32)
 
     def leader(pull: np.ndarray, square: np.ndarray) -> np.ndarray:
         stiffness = (training.smoothing + np.sqrt(square)) / training.learning_rate + training.l2
@@ -239,7 +251,7 @@ def _follow_the_leader(
 
     shuffler = np.random.default_rng(0)
     for _ in range(training.epochs):
-        for rows in np.array_split(shuffler.permutation(len(labels)), -(-len(labels) // training.batch_size)):
+        for rows in np.array_split(shuffler.permutation(fitted_rows), -(-len(fitted_rows) // training.batch_size)):
             batch = examples.take(rows)
             used, columns = np.unique(batch.columns, return_inverse=True)
             square = squares[:, used]
