@@ -50,10 +50,10 @@ def _score_rows(score: Predictor, size: int, values: pa.Array, rows: np.ndarray)
         scores = score(pictures)
     except RESOURCE_ERRORS:
         raise
-    except Exception:
+    except Exception as error:
         if len(rows) > 1:
             return [part for half in np.array_split(rows, 2) for part in _score_rows(score, size, values, half)]
-        logging.getLogger(__name__).warning("The model failed on a row", exc_info=True)
+        logging.getLogger(__name__).warning("The model failed on a row: %r", error)
         return []
     return [(rows, pa.ListArray.from_arrays(_picture_offsets(own, size), _rows_as_lists(scores)))]
 
