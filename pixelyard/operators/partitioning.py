@@ -13,8 +13,8 @@ from pixelyard.session import checkpoint, materialize
 HOT_KEY_PROBE = 0.01
 # The pieces of a hot key are hashed to partitions, so they must be small enough to share one.
 PIECES_PER_PARTITION = 4
-# The bitmap of repeated keys has at most this many 64-bit words, which bounds what is broadcast.
-REPEAT_BITMAP_WORDS = 1 << 21
+# A bitmap of keys has at most this many 64-bit words, which bounds what is broadcast.
+BITMAP_WORDS = 1 << 20
 # Metadata for a column that evenly loaded tasks read or make themselves, and that is larger than the plan suggests.
 ALREADY_SPREAD = {"pixelyard.spread": True}
 
@@ -84,19 +84,29 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def without_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key, for heavy rows of which few are copies. Only those few are shuffled.
+def sift(rows: DataFrame, keys: DataFrame, *on: Column) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows that may have one of the keys, and those that surely do not.
 
-    The key column alone shows which keys repeat. They are noted in a bitmap of bounded size, and rows whose bit is
-    clear pass straight on. A bit that is set by chance costs a row the shuffle, and changes no result.
+    Only the former need go through a join on those keys. ``on`` gives a row's key, by default its columns of the
+    same names. The keys are noted in a bitmap of bounded size. A bit that is set by chance changes no result, but
+    beyond some ten million keys ever more rows meet one.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(REPEAT_BITMAP_WORDS)).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
-    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
-    may_repeat = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
-    single, suspect = (marked.where(condition).select(*rows.columns) for condition in (~may_repeat, may_repeat))
+
+    def word_and_bit(key_hash: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS)), bit
+
+    word, bit = word_and_bit(F.xxhash64(*keys.columns))
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")).alias("_bitmap"))
+    own_key = (column.cast(field.dataType) for column, field in zip(on or map(F.col, keys.columns), keys.schema))
+    word, bit = word_and_bit(F.xxhash64(*own_key))
+    is_set = (word == F.col("_bitmap._word")) & (F.col("_bitmap._bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, for heavy rows of which few are copies. The keys alone show which, and only those move."""
+    suspect, single = sift(rows, rows.groupBy(key).count().where(F.col("count") > 1).select(key))
     return single.union(suspect.dropDuplicates([key]))
 
 
