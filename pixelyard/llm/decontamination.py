@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pixelyard.functions.arrays import bind
 from pixelyard.llm.columns import valid_text
 from pixelyard.llm.phrase_index import PhraseIndex, terms_of
+from pixelyard.operators.partitioning import sift
 from pixelyard.session import Stage, materialize
 
 WINDOW_WORDS = 10
@@ -66,7 +67,8 @@ def without_contaminated(docs: DataFrame, items: DataFrame, window_words: int =
 
     Rows that share an id go together. A row without an id is known by a hash of its text.
     """
-    name = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]))
+    name = F.coalesce("doc_id", F.xxhash64("text"))
     report = find_contamination(docs.select(name.alias("doc_id"), "text"), items, window_words)
-    leaks = report.where("contaminated").select("doc_id")
-    return docs.join(leaks, name == leaks["doc_id"], "left_anti")
+    leaks = report.where("contaminated").select(F.col("doc_id").alias("name"))
+    suspect, clean = sift(docs, leaks, name)
+    return clean.union(suspect.join(leaks.alias("_leaks"), name == F.col("_leaks.name"), "left_anti"))

@@ -29,7 +29,7 @@ from pixelyard.llm.batches import as_lists, offsets_of, ranges, split_words, tex
 from pixelyard.llm.columns import id_and_text
 from pixelyard.llm.components import connected_components
 from pixelyard.llm.divide_skip import WeightedSet, linked_nodes, similar_nodes
-from pixelyard.operators.partitioning import lookup, spread
+from pixelyard.operators.partitioning import lookup, sift, spread
 from pixelyard.session import Stage, materialize
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -104,9 +104,11 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
 
     Rows without an id or without words are in no group, and stay.
     """
-    groups = near_duplicate_groups(docs, similarity)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti").dropDuplicates(["doc_id", "text"])
+    groups = near_duplicate_groups(docs, similarity).withColumn("is_later", F.col("doc_id") != F.col("component_id"))
+    ids = groups.groupBy("doc_id").agg((F.bool_or("is_later") | (F.count("*") > 1)).alias("is_concerned"))
+    concerned, others = sift(docs, ids.where("is_concerned").select("doc_id"))
+    staying = concerned.join(groups.where("is_later"), "doc_id", "left_anti")
+    return others.unionByName(staying.dropDuplicates(["doc_id", "text"]))
 
 
 def _index(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -177,7 +179,8 @@ def _not_ruled_out(distinct: DataFrame, percent: int) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
-    sets = _shingle_sets(texts.join(suspects, "doc_id"), width)
+    wanted, _ = sift(texts, suspects.select("doc_id"))
+    sets = _shingle_sets(wanted.join(suspects, "doc_id"), width)
     sets = sets.where(F.col("fingerprint") == F.col("expected"))
     return sets.select("node", "n_shingles", "shingles").dropDuplicates(["node"])
 
@@ -193,7 +196,8 @@ def _with_inverted_lists(sets: DataFrame, percent: int, stage: Stage) -> DataFra
     )
     weighted = lists.where(F.col("length") > 1).groupBy("length", "block", "members")
     weighted = stage.write(weighted.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight")))
-    by_set = lookup(postings, weighted.drop("members"), ["shingle"]).groupBy("node", "n_shingles")
+    shared, _ = sift(postings, weighted.select("shingle"))
+    by_set = lookup(shared, weighted.drop("members"), ["shingle"]).groupBy("node", "n_shingles")
     entries = F.sort_array(F.collect_list(F.struct("length", "shingle", "weight", "block")))
     by_set = by_set.agg(entries.alias("entries"), F.sum("weight").alias("n_shared"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pixelyard.functions.arrays import bind
 from pixelyard.llm.edit_distance import count_sketch, is_within, may_be_within
-from pixelyard.operators.partitioning import lookup, spread, with_costly_column
+from pixelyard.operators.partitioning import lookup, sift, spread, with_costly_column
 from pixelyard.session import Stage, materialize
 
 # Segment widths keep this many leading bits, so that lines of nearly equal length mostly share an index.
@@ -146,7 +146,8 @@ def _probes_of_shared_buckets(firsts: DataFrame, matching: LineMatching, stage:
     buckets = probes.groupBy("key").agg(F.count("*").alias("n_probes"), F.count_if("indexed").alias("n_indexed"))
     shared = buckets.where((F.col("n_probes") > 1) & (F.col("n_indexed") > 0))
     shared = stage.write(shared.select("key", F.ceil(F.col("n_indexed") / matching.piece_lines).alias("pieces")))
-    by_line = lookup(probes, shared, ["key"]).groupBy(*_PLACE)
+    meeting, _ = sift(probes, shared.select("key"))
+    by_line = lookup(meeting, shared, ["key"]).groupBy(*_PLACE)
     by_line = by_line.agg(F.collect_list(F.struct("key", "indexed", "pieces")).alias("probes"))
     return by_line.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_no", "probes")).alias("wanted"))
 
@@ -157,7 +158,8 @@ def _with_lines(docs: DataFrame, probes: DataFrame) -> DataFrame:
     def fetched(lines: Column) -> Column:
         return F.transform("wanted", lambda wanted: wanted.withField("line", lines[wanted["line_no"]]))
 
-    rows = docs.join(probes, _DOCUMENT).select(*_DOCUMENT, F.inline(bind(F.split("text", "\n"), fetched)))
+    holders, _ = sift(docs, probes.select("doc_order"))
+    rows = holders.join(probes, _DOCUMENT).select(*_DOCUMENT, F.inline(bind(F.split("text", "\n"), fetched)))
     return rows.dropDuplicates(_PLACE).withColumns({"n_chars": F.length("line"), "sketch": count_sketch(F.col("line"))})
 
 
