@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelyard.llm.batches import as_lists, code_points, offsets_of, ranges, text_blocks, text_slices
 from pixelyard.llm.columns import valid_text
 from pixelyard.operators.partitioning import spread, with_costly_column
+from pixelyard.sources import hadoop
 
 UNDETERMINED = "und"
 NGRAM_SIZES = (1, 2, 3)
@@ -86,6 +88,19 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that corpora without labels can be judged by it later."""
+        content = BytesIO()
+        np.savez_compressed(content, **vars(self))
+        hadoop.write_bytes(spark, path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """A model that ``save`` wrote."""
+        with np.load(BytesIO(hadoop.read_bytes(spark, path))) as saved:
+            languages, temperature = tuple(saved["languages"].tolist()), saved["temperature"].item()
+            return cls(languages, saved["idf"], saved["buckets"], saved["weights"], temperature)
+
     def predict(self, text: Column) -> Column:
         """A struct of ``lang_pred`` and its calibrated probability ``score``, from the whole text alone.
 

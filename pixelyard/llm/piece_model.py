@@ -29,12 +29,14 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A BPE or unigram vocabulary with byte fallback; a piece's id is its place in ``pieces``."""
+    """A BPE or unigram vocabulary with the settings of its normaliser; a piece's id is its place in ``pieces``."""
 
     pieces: tuple[Piece, ...]
     is_bpe: bool
     add_prefix: bool = True
     collapse_spaces: bool = False
+    byte_fallback: bool = True
+    character_map: bytes = b""
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
@@ -49,31 +51,25 @@ class PieceModel:
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         unsupported = {
             "a type other than BPE or unigram": model_type not in (_UNIGRAM, _BPE),
-            "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "a character map in its normaliser": normalizer.get(_CHARACTER_MAP),
             "trailing or unmarked spaces": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_ESCAPE_SPACES, True),
-            "user-defined or unused pieces": any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces),
+            "runs of unmarked spaces in a piece": any("  " in piece.text for piece in pieces),
+            "unused pieces": any(piece.kind == UNUSED for piece in pieces),
         }
         if problems := [problem for problem, applies in unsupported.items() if applies]:
             raise ValueError(f"Cannot compile a SentencePiece model with {', '.join(problems)}")
         switches = (bool(normalizer.get(number, True)) for number in (_ADD_PREFIX, _COLLAPSE_SPACES))
-        return cls(pieces, model_type == _BPE, *switches)
-
-
-class Normalizer(NamedTuple):
-    """The unweighted first stage of the transducer: it marks spaces, and may add one first or collapse runs."""
-
-    add_prefix: bool
-    collapse_spaces: bool
-
-    def apply(self, text: str) -> str:
-        if self.collapse_spaces:
-            text = re.sub(" +", " ", text).lstrip(" ").rstrip(" " + SPACE_MARK)
-        return (" " + text if text and self.add_prefix else text).replace(" ", SPACE_MARK)
-
-    def undo(self, text: str) -> str:
-        """Take the added space off a text whose marks are spaces again."""
-        return text.removeprefix(" ") if self.add_prefix else text
+        byte_fallback, character_map = bool(trainer.get(_BYTE_FALLBACK)), normalizer.get(_CHARACTER_MAP, b"")
+        return cls(pieces, model_type == _BPE, *switches, byte_fallback, character_map)
+
+    @property
+    def user_pieces(self) -> dict[str, int]:
+        """The ids of the pieces that the model's owner defined, such as markers of chat turns."""
+        return {piece.text: number for number, piece in enumerate(self.pieces) if piece.kind == USER_DEFINED}
+
+    @property
+    def user_pattern(self) -> str:
+        """A regular expression for the longest user-defined piece at a place."""
+        return "|".join(map(re.escape, sorted(self.user_pieces, key=len, reverse=True)))
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:

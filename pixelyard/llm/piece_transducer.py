@@ -5,11 +5,14 @@ for every character that is no piece. Composed with a text, it gives a lattice o
 is the shortest path in the tropical semiring. A unigram arc weighs minus its score. A BPE score is a merge priority
 and no weight, so there the lexicon is composed with a filter that remembers the last piece and makes a junction
 infinitely heavy if BPE would have merged across it. Exactly one path then stays finite: the BPE encoding.
+
+In a model without byte fallback, a run of fallback arcs gives one unknown piece.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from itertools import count, pairwise
 
 import numpy as np
@@ -18,9 +21,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from pixelyard.llm.batches import as_binaries, as_lists, bounded_slices, code_points, offsets_of
-from pixelyard.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, UNKNOWN_SURFACE, Normalizer, Piece, PieceModel
+from pixelyard.llm.piece_model import (
+    BYTE,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    UNKNOWN_SURFACE,
+    USER_DEFINED,
+    Piece,
+    PieceModel,
+)
+from pixelyard.llm.piece_normalizer import Normalizer
 
 _CODE_POINT_BITS = 21
+# Symbols from here on are no characters; each stands for a whole user-defined piece.
+_FIRST_PIECE_SYMBOL = 0x110000
+# What a user-defined piece scores in a unigram model for each of its bytes after the first.
+_USER_SCORE_PER_BYTE = 0.1
 _NEIGHBOUR_BITS = 22
 _LATTICE_SYMBOLS = 1 << 19
 # Up to this many symbols into their spans, the arcs of all spans are relaxed together. Few spans go deeper.
@@ -34,13 +51,30 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         self.ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind != NORMAL}
         self.vocabulary_size = len(model.pieces)
-        self._normalizer = Normalizer(model.add_prefix, model.collapse_spaces)
+        self._normalizer = Normalizer(model)
         self._fallback = next(number for number, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
-        self._byte_ids = np.array([self.ids[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
-        self._surfaces = pa.array(map(_surface, model.pieces), pa.binary())
+        byte_ids = (self.ids[f"<0x{byte:02X}>"] if model.byte_fallback else self._fallback for byte in range(256))
+        self._byte_ids, self._byte_fallback = np.fromiter(byte_ids, np.int32), model.byte_fallback
+
+        # Until a text has begun, a piece decodes without the space that the normaliser added or would have dropped.
+        added = SPACE_MARK if model.add_prefix or model.collapse_spaces else ""
+        inner, opening = ([_surface(piece, dropped) for piece in model.pieces] for dropped in ("", added))
+        self._surfaces = pa.array(inner + opening, pa.binary())
+        self._begins_text = np.fromiter(map(bool, opening if model.collapse_spaces else inner), bool)
 
         lexicon = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == NORMAL}
+        self._weights = np.array([1.0 if model.is_bpe else -piece.score for piece in model.pieces])
+        self._weights[self._fallback] = self._weights.max() + 10
+        self._filter = _MergeFilter(model, lexicon) if model.is_bpe else None
+
+        # BPE sets user-defined pieces aside before it merges. In a unigram model they compete with a high score.
+        self._set_aside = re.compile(model.user_pattern) if model.is_bpe and model.user_pieces else None
         targets, outputs = {}, {}
+        for text, number in model.user_pieces.items():
+            if model.is_bpe:
+                outputs[targets.setdefault(_FIRST_PIECE_SYMBOL + number, len(targets) + 1)] = number
+            else:
+                lexicon[text], self._weights[number] = number, -_USER_SCORE_PER_BYTE * (len(text.encode()) - 1)
         for text, number in lexicon.items():
             state = 0
             for char in text:
@@ -53,17 +87,13 @@ class PieceTransducer:
         self._spanned = np.zeros(1 << _NEIGHBOUR_BITS, bool)
         self._spanned[_neighbour_hash(*neighbours.T)] = True
 
-        self._weights = np.array([1.0 if model.is_bpe else -piece.score for piece in model.pieces])
-        self._weights[self._fallback] = self._weights.max() + 10
-        self._filter = _MergeFilter(model, lexicon) if model.is_bpe else None
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text; a null text has none.
 
         Every path passes between two characters that no piece holds side by side. The texts are cut there, and the
         shortest path is found once for each distinct span.
         """
-        symbols, offsets = code_points([self._normalizer.apply(text) for text in texts.fill_null("").to_pylist()])
+        symbols, offsets = self._symbols([self._normalizer.apply(text) for text in texts.fill_null("").to_pylist()])
         if not len(symbols):
             return as_lists(np.zeros(0, np.int32), np.diff(offsets))
         is_cut = np.ones(len(symbols) + 1, bool)
@@ -76,15 +106,31 @@ class PieceTransducer:
         starts, lattices = offsets_of(lengths), bounded_slices(lengths, _LATTICE_SYMBOLS)
         found = [self._shortest_paths(distinct[starts[at.start] : starts[at.stop]], lengths[at]) for at in lattices]
         paths = pa.concat_arrays(found).take(spans.indices)
-        return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values)
+        ids = pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values)
+        return ids if self._byte_fallback else _without_runs_of(ids, self._fallback)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control pieces give nothing, ids that are null or no piece give the unknown
         mark, and bytes that are not UTF-8 give U+FFFD. A null list gives an empty text."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        surfaces = self._surfaces.take(np.where((flat >= 0) & (flat < self.vocabulary_size), flat, self._fallback))
-        joined = pc.binary_join(as_lists(surfaces, ids.value_lengths().fill_null(0).to_numpy()), b"")
-        return pa.array([self._normalizer.undo(text.decode(errors="replace")) for text in joined.to_pylist()], "utf8")
+        flat = np.where((flat >= 0) & (flat < self.vocabulary_size), flat, self._fallback)
+        lengths, n_begun = ids.value_lengths().fill_null(0).to_numpy(), offsets_of(self._begins_text[flat])
+        is_opening = n_begun[:-1] == np.repeat(n_begun[offsets_of(lengths)[:-1]], lengths)
+        surfaces = self._surfaces.take(flat + is_opening * self.vocabulary_size)
+        joined = pc.binary_join(as_lists(surfaces, lengths), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], "utf8")
+
+    def _symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The input symbols of normalised texts, end to end, and the offsets of the texts."""
+        symbols, offsets = code_points(texts)
+        if not self._set_aside:
+            return symbols, offsets
+        symbols, stays = symbols.copy(), np.ones(len(symbols), bool)
+        for text, offset in zip(texts, offsets):
+            for found in self._set_aside.finditer(text):
+                symbols[offset + found.start()] = _FIRST_PIECE_SYMBOL + self.ids[found[0]]
+                stays[offset + found.start() + 1 : offset + found.end()] = False
+        return symbols[stays], offsets_of(stays)[offsets]
 
     def _compose(self, symbols: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
         """The lattice as the first symbol, last symbol and piece of each arc, shorter pieces first."""
@@ -213,7 +259,16 @@ def _neighbour_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * np.uint32(4099) + right) & np.uint32((1 << _NEIGHBOUR_BITS) - 1)
 
 
-def _surface(piece: Piece) -> bytes:
+def _without_runs_of(ids: pa.ListArray, piece: int) -> pa.ListArray:
+    """Within each list, keep only the first of every run of this piece."""
+    flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+    stays = (flat != piece) | (np.roll(flat, 1) != piece)
+    stays[offsets[offsets < len(flat)]] = True
+    return as_lists(flat[stays], np.diff(offsets_of(stays)[offsets]))
+
+
+def _surface(piece: Piece, dropped_prefix: str) -> bytes:
     if piece.kind == BYTE:
         return bytes([int(piece.text[1:-1], 16)])
-    return {NORMAL: piece.text.replace(SPACE_MARK, " "), UNKNOWN: UNKNOWN_SURFACE}.get(piece.kind, "").encode()
+    text = piece.text.removeprefix(dropped_prefix).replace(SPACE_MARK, " ")
+    return {NORMAL: text, USER_DEFINED: text, UNKNOWN: UNKNOWN_SURFACE}.get(piece.kind, "").encode()

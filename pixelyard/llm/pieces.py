@@ -38,8 +38,8 @@ def encode_documents(docs: DataFrame, transducer: PieceTransducer, verify: bool
     """Per row: ``doc_id``, ``n_tokens`` and the ``token_ids`` of the whole text, without begin or end tokens.
 
     With ``verify`` the ids are decoded again, and ``round_trip`` says whether that gave the text. It does unless the
-    normaliser lost something, as it does with a literal U+2581. A null text is encoded as an empty one, which has no
-    tokens. Ids are only passed on, so they may be null or repeated.
+    model lost something: a literal U+2581, a character that it rewrites, or an unknown one without byte fallback.
+    A null text is encoded as an empty one, which has no tokens. Ids are only passed on, so may be null or repeated.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

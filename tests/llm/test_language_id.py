@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from pixelyard.llm import queries
-from pixelyard.llm.language_id import Training, identify_languages, in_known_languages, train_language_model
+from pixelyard.llm.language_id import (
+    LanguageModel,
+    Training,
+    identify_languages,
+    in_known_languages,
+    train_language_model,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_rows, read_rows
 
@@ -36,6 +42,12 @@ def test_the_model_does_not_depend_on_partitions(spark, model):
     assert np.array_equal(other.weights, model.weights) and other.temperature == model.temperature
 
 
+def test_a_saved_model_predicts_as_before(spark, model, tmp_path):
+    docs, path = documents(spark, ROWS, SCHEMA), f"{tmp_path}/languages.npz"
+    model.save(spark, path)
+    assert_rows(identify_languages(docs, LanguageModel.load(spark, path)), identify_languages(docs, model).collect())
+
+
 def test_a_stronger_l1_penalty_leaves_fewer_weights(spark, model):
     sparser = train_language_model(documents(spark, ROWS, SCHEMA), Training(max_examples=90, l1=0.5))
     assert 0 < np.count_nonzero(sparser.weights) < np.count_nonzero(model.weights) / 3

@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from pixelyard.llm import queries
-from pixelyard.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from pixelyard.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from pixelyard.llm.piece_transducer import PieceTransducer
 from pixelyard.llm.pieces import DEFAULT_MODEL, decode_documents, encode_documents, load_transducer
 from pixelyard.session import local_frame
@@ -26,17 +26,23 @@ def library():
     return SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
-def model_file(scores, model_type, collapse_spaces=False, byte_fallback=True):
-    """The bytes of a made-up model with these pieces."""
+def model_file(scores, model_type, collapse_spaces=False, byte_fallback=True, rules=None, user_pieces=()):
+    """The bytes of a made-up model with these pieces, and the character map that ``rules`` names."""
+
+    def varint(value):
+        return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + varint(value >> 7)
 
     def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
+        return bytes([number << 3 | 2]) + varint(len(content)) + content
 
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
-    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256)]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256) if byte_fallback]
+    pieces += [(text, 0, USER_DEFINED) for text in user_pieces]
     pieces += [(text, score, NORMAL) for text, score in scores.items()]
     entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
     trainer, normalizer = bytes([0x18, model_type, 0x98, 0x02, byte_fallback]), bytes([0x20, collapse_spaces])
+    if rules:
+        normalizer = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() + normalizer
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normalizer)
 
 
@@ -62,9 +68,35 @@ def test_unigram_models_and_bpe_models_with_tied_and_unordered_merges_agree_with
     assert found.to_pylist() == SentencePieceProcessor(model_proto=content).encode(samples)
 
 
+@pytest.mark.parametrize("rules", [None, "nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("user_pieces", [(), ("<T>", "<T>>", ">ab", "bab", "▁▁▁", "Ａ", "\n")])
+@pytest.mark.parametrize(("model_type", "collapse_spaces", "byte_fallback"), list(product([1, 2], [0, 1], [0, 1])))
+def test_character_maps_user_pieces_and_unknown_characters_agree_with_the_library(
+    model_type, collapse_spaces, byte_fallback, rules, user_pieces
+):
+    chooser = random.Random(model_type)
+    texts = [*"ab▁é<>", *map("".join, product("ab▁é>", repeat=2))]
+    scores = {text: -chooser.randint(1, 4000) / 256 for text in texts}
+    content = model_file(scores, model_type, collapse_spaces, byte_fallback, rules, user_pieces)
+    # Wide and joined letters, a combining accent, Hangul in parts, odd spaces and control characters.
+    fragments = [*"ab ▁>AÉＡｂﬁ㍿¨😀\n\t\x00\x01\xa0\u3000\u200b\u0301", "  ", "e", "\u1112\u1161", "\u11ab", "<T>", "bab"]
+    samples = ["".join(chooser.choices(fragments, k=length % 12)) for length in range(600)]
+    transducer, library = PieceTransducer(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
+    ids = transducer.encode(pa.array(samples))
+    assert ids.to_pylist() == library.encode(samples)
+    assert transducer.decode(ids).to_pylist() == [library.decode(row) for row in ids.to_pylist()]
+
+
+def test_every_rule_of_a_character_map_is_applied():
+    rules = SentencePieceNormalizer(rule_name="nmt_nfkc").decompile()
+    content, text = model_file({"a": -1}, 1, rules="nmt_nfkc"), "".join(source for source, _ in rules)
+    found = PieceTransducer(PieceModel.parse(content)).encode(pa.array([text]))
+    assert found.to_pylist() == [SentencePieceProcessor(model_proto=content).encode(text)]
+
+
 def test_a_model_that_cannot_be_compiled_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        PieceModel.parse(model_file({"a": -1}, 2, byte_fallback=False))
+    with pytest.raises(ValueError, match="other than BPE or unigram"):
+        PieceModel.parse(model_file({"a": -1}, model_type=3))
 
 
 def test_odd_and_very_long_rows_make_the_round_trip(spark, library):
@@ -78,7 +110,7 @@ def test_odd_and_very_long_rows_make_the_round_trip(spark, library):
 def test_ids_that_no_text_gives_are_decoded_without_failing(spark, library):
     rows = [(1, None), (2, [1, *library.encode("a b"), 2]), (3, [None, -1, 10**6]), (4, [library["<0xC3>"]])]
     decoded = decode_documents(local_frame(spark, rows, "doc_id int, token_ids array<int>"), load_transducer())
-    assert_rows(decoded, [(1, ""), (2, "a b"), (3, "⁇  ⁇  ⁇ "), (4, "�")])
+    assert_rows(decoded, [(1, ""), (2, "a b"), (3, library.decode([library.unk_id()] * 3)), (4, "�")])
 
 
 def test_the_query_equals_the_sentencepiece_library(spark, tables, library):
