@@ -139,6 +139,20 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str, file_bytes: in
     return docs.sparkSession.read.schema(ordered.schema).parquet(folder)
 
 
+def read_shard(stored: DataFrame, written_with: SlotMap, slot_map: SlotMap, shard: int) -> DataFrame:
+    """One shard under any version of the map, from a result of ``write_shards``, so rebalancing rewrites no file.
+
+    Only the folders that hold one of its slots are read. Rows keep the slot that they were written with, so each lies
+    in exactly one shard. A shard that the map does not have is empty.
+    """
+    if len(written_with.shards) != len(slot_map.shards):
+        raise ValueError("Both maps must have the same slots")
+    slots = [slot for slot, owner in enumerate(slot_map.shards) if owner == shard]
+    folders = sorted({written_with.shards[slot] for slot in slots})
+    rows = stored.where(F.col("shard").isin(folders) & F.col("virtual_slot").isin(slots))
+    return rows.withColumn("shard", F.lit(shard))
+
+
 def shard_manifest(sharded: DataFrame) -> DataFrame:
     """Per stored row: ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``virtual_slot`` and ``position``.
 

@@ -79,7 +79,8 @@ def test_character_maps_user_pieces_and_unknown_characters_agree_with_the_librar
     scores = {text: -chooser.randint(1, 4000) / 256 for text in texts}
     content = model_file(scores, model_type, collapse_spaces, byte_fallback, rules, user_pieces)
     # Wide and joined letters, a combining accent, Hangul in parts, odd spaces and control characters.
-    fragments = [*"ab ▁>AÉＡｂﬁ㍿¨😀\n\t\x00\x01\xa0\u3000\u200b\u0301", "  ", "e", "\u1112\u1161", "\u11ab", "<T>", "bab"]
+    fragments = [*"ab ▁>AÉＡｂﬁ㍿¨😀\n\t\x00\x01\xa0\u3000\u200b\u0301"]
+    fragments += ["  ", "e", "\u1112\u1161", "\u11ab", "<T>", "bab"]
     samples = ["".join(chooser.choices(fragments, k=length % 12)) for length in range(600)]
     transducer, library = PieceTransducer(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
     ids = transducer.encode(pa.array(samples))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from pixelyard.llm import queries
-from pixelyard.llm.sharding import place_slots, read_slot_map, rebalance, shard_manifest, write_shards
+from pixelyard.llm.sharding import place_slots, read_shard, read_slot_map, rebalance, shard_manifest, write_shards
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_rows, read_rows
 
@@ -70,6 +70,14 @@ def test_every_row_is_written_once_to_the_shard_of_its_slot(spark, tmp_path, as_
     assert len(list(tmp_path.glob("data/shard=*/*.parquet"))) > 3
 
 
+def test_stored_shards_are_read_under_a_later_map_as_if_written_with_it(spark, tmp_path):
+    docs = documents(spark, ROWS)
+    first, grown = (rebalance(docs, f"{tmp_path}/map", n_shards, n_slots=64) for n_shards in (2, 3))
+    stored, rewritten = (write_shards(docs, found, f"{tmp_path}/{found.version}") for found in (first, grown))
+    for shard in range(4):
+        assert_rows(read_shard(stored, first, grown, shard), rewritten.where(f"shard = {shard}").collect())
+
+
 def test_copies_share_a_shard_unless_they_would_overfill_it(spark, tmp_path):
     copies = [(10_000 + number, "y" * 200 if number >= 20 else "few") for number in range(1500)]
     docs = documents(spark, ROWS + copies)
