@@ -16,7 +16,7 @@ from pixelyard.llm.language_id import in_known_languages, train_language_model
 from pixelyard.llm.line_dedup import without_repeated_lines
 from pixelyard.llm.pieces import encode_documents, load_transducer
 from pixelyard.llm.queries import read_corpus_table
-from pixelyard.session import Stage, materialize
+from pixelyard.session import Stage, materialize, small_batches
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each document into SentencePiece ids, and check that they decode to its text."""
-    return encode_documents(docs, load_transducer(), verify=True)
+    with small_batches(spark):
+        return materialize(encode_documents(docs, load_transducer(), verify=True))
 
 
 STAGES = [
@@ -61,4 +62,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Stage(spark, "corpus-pipeline") as stage:
         for function in filters:
             docs = stage.write(function(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)

@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixelyard.llm.batches import as_lists, offsets_of, ranges, split_words, text_blocks
+from pixelyard.llm.batches import as_lists, offsets_of, ranges, releasing_memory, split_words, text_blocks
 from pixelyard.llm.columns import id_and_text
 from pixelyard.llm.components import connected_components
 from pixelyard.llm.divide_skip import WeightedSet, linked_nodes, similar_nodes
 from pixelyard.operators.partitioning import lookup, sift, spread
-from pixelyard.session import Stage, materialize
+from pixelyard.session import Stage, materialize, small_batches
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BLOCK_BYTES = 2 << 20
@@ -114,10 +114,11 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
 def _index(docs: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's fingerprint, the distinct sets as nodes, and the inverted lists of the nodes that may link."""
     texts, screened_share = spread(id_and_text(docs)), SCREEN_MARGIN * (100 - similarity.percent) / 100
-    rows = stage.write(_shingle_sets(texts, similarity.shingle_words, screened_share))
-    distinct = stage.write(_distinct_sets(rows))
-    suspects = stage.write(_not_ruled_out(distinct, similarity.percent))
-    sets = stage.write(_whole_sets(texts, suspects, similarity.shingle_words))
+    with small_batches(docs.sparkSession):
+        rows = stage.write(_shingle_sets(texts, similarity.shingle_words, screened_share))
+        distinct = stage.write(_distinct_sets(rows))
+        suspects = stage.write(_not_ruled_out(distinct, similarity.percent))
+        sets = stage.write(_whole_sets(texts, suspects, similarity.shingle_words))
     return rows, distinct, stage.write(_with_inverted_lists(sets, similarity.percent, stage))
 
 
@@ -150,6 +151,7 @@ def _shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame
     """Replace ``text`` by the size and fingerprint of its set, and its ``shingles`` in a share of the hash range."""
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
+    @releasing_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
             shingles, offsets = _hash_shingles(block["text"], width)
@@ -289,6 +291,7 @@ def _search_tiles(dealt: DataFrame, percent: int, find: Callable[..., Iterable[t
             for (*tile, node, size), *arrays in zip(numbers, batch["lists"], batch["weights"]):
                 yield tile, WeightedSet(node, size, *(array.values.to_numpy().tolist() for array in arrays))
 
+    @releasing_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_tile = groupby(tiled_sets(batches), key=itemgetter(0))
         links = (link for _, rows in by_tile for link in find([found for _, found in rows], percent))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelyard.llm.batches import as_lists, code_points, offsets_of, ranges, text_blocks, text_slices
+from pixelyard.llm.batches import as_lists, code_points, offsets_of, ranges, releasing_memory, text_blocks, text_slices
 from pixelyard.llm.columns import valid_text
 from pixelyard.operators.partitioning import spread, with_costly_column
 from pixelyard.sources import hadoop
@@ -111,6 +111,7 @@ class LanguageModel:
             return unknown
 
         @F.arrow_udf("lang_pred string, score double")
+        @releasing_memory
         def most_likely(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights, names = np.zeros((len(self.languages), N_BUCKETS), np.float32), pa.array(self.languages)
             weights[:, self.buckets] = self.weights
@@ -144,6 +145,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     n_docs = sum(count for _, count, *_ in totals)
     idf = (1 + np.log((1 + n_docs) / (1 + _document_frequencies(spread(labelled))))).astype(np.float32)
 
+    @releasing_memory
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _fit(pa.concat_batches(list(batches)), len(languages), training)
 
@@ -198,6 +200,7 @@ def _draw() -> Column:
 
 
 def _document_frequencies(labelled: DataFrame) -> np.ndarray:
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = np.zeros(N_BUCKETS, np.int64)
         for block in text_blocks(batches, BLOCK_BYTES):
@@ -217,6 +220,7 @@ def _sample(labelled: DataFrame, totals: list[tuple], idf: np.ndarray, training:
         even = min(training.max_examples / n_docs, training.max_example_bytes / n_bytes) / len(totals)
         return max(even, least_draw)
 
+    @releasing_memory
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
             lengths, buckets, values = count_ngrams(block["text"]).tf_idf(idf)

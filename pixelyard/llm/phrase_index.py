@@ -18,7 +18,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelyard.llm.batches import as_binaries, as_lists, bounded_slices, offsets_of, ranges, split_words, text_blocks
+from pixelyard.llm.batches import (
+    as_binaries,
+    as_lists,
+    bounded_slices,
+    offsets_of,
+    ranges,
+    releasing_memory,
+    split_words,
+    text_blocks,
+)
 from pixelyard.llm.columns import id_and_text
 from pixelyard.operators.partitioning import lookup, spread
 from pixelyard.session import materialize
@@ -54,6 +63,7 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> PhraseIndex:
         """Index every word of every row into a new folder. A null text has no words."""
 
+        @releasing_memory
         def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment, block in enumerate(text_blocks(batches, segment_bytes), TaskContext.get().partitionId() << 32):
                 yield from _index_segment(segment, block)

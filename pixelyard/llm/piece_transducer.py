@@ -39,7 +39,8 @@ _FIRST_PIECE_SYMBOL = 0x110000
 # What a user-defined piece scores in a unigram model for each of its bytes after the first.
 _USER_SCORE_PER_BYTE = 0.1
 _NEIGHBOUR_BITS = 22
-_LATTICE_SYMBOLS = 1 << 19
+# Spans are searched about this many symbols at a time, which bounds memory and changes no result.
+_LATTICE_SYMBOLS = 1 << 17
 # Up to this many symbols into their spans, the arcs of all spans are relaxed together. Few spans go deeper.
 _SHARED_DEPTH = 128
 _MAX_RECALLED = 1 << 18

@@ -12,14 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelyard.llm.batches import ROW_BYTES, bounded_slices, text_blocks
+from pixelyard.llm.batches import ROW_BYTES, bounded_slices, releasing_memory, text_blocks
 from pixelyard.llm.columns import id_and_text
 from pixelyard.llm.piece_model import PieceModel
 from pixelyard.llm.piece_transducer import PieceTransducer
 from pixelyard.operators.partitioning import spread
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def load_transducer(path: str | None = None) -> PieceTransducer:
@@ -42,6 +42,7 @@ def encode_documents(docs: DataFrame, transducer: PieceTransducer, verify: bool
     A null text is encoded as an empty one, which has no tokens. Ids are only passed on, so may be null or repeated.
     """
 
+    @releasing_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
             ids = transducer.encode(block["text"])

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +19,8 @@ from pixelyard.sources import hadoop
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 2 << 20
 MAX_CONCURRENT_JOBS = 6
 
 Result = TypeVar("Result")
@@ -83,6 +85,14 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, jobs send wide rows to Python a few at a time.
+
+    On its way a batch is copied several times, all outside the executor's heap.
+    """
+    return setting(spark, BATCH_BYTES_SETTING, str(SMALL_BATCH_BYTES))
+
+
 class Stage:
     """Intermediate tables of one job, in a new folder that is removed when the ``with`` block ends.
 
