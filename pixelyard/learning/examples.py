@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelyard.functions.inference import as_matrix
 from pixelyard.functions.pictures import PictureFunctions
+from pixelyard.operators.images import decode_images, measure_images
 from pixelyard.schemas import DOG, LABELS, SPLITS, TRAIN
-from pixelyard.session import Stage, checkpoint
+from pixelyard.session import Stage, checkpoint, small_batches
 from pixelyard.sources.table import WIDE_ROW_OPTIONS
 
 # A task holds one shard in memory at a time. Unless a trainer asks for a size, a shard has this many bytes.
@@ -43,8 +43,10 @@ class Shard:
     split: np.ndarray
 
     def of(self, split: str) -> tuple[np.ndarray, np.ndarray]:
-        """The pixels and targets of one split."""
-        rows = self.split == SPLITS.index(split)
+        """The pixels and targets of one split. They are not copied if they lie together."""
+        rows = np.flatnonzero(self.split == SPLITS.index(split))
+        if len(rows) and rows[-1] - rows[0] < len(rows):
+            rows = slice(rows[0], rows[-1] + 1)
         return self.pixels[rows], self.is_dog[rows]
 
 
@@ -84,7 +86,8 @@ class Examples:
             parts = math.ceil(parts / FAN_IN)
             numbered = sums.withColumn("part", F.spark_partition_id())
             sums = numbered.repartitionById(parts, "part").mapInArrow(add_up, _SUMS)
-        return _add_rows(sums.collect())
+        with small_batches(sums.sparkSession):
+            return _add_rows(sums.collect())
 
 
 def _to_batch(sums: Sums) -> pa.RecordBatch:
@@ -105,9 +108,12 @@ def _read_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Shard
         return (batch[start:stop] for start, stop in pairwise(edges))
 
     for number, own in groupby((run for batch in batches for run in runs(batch)), lambda run: run["shard"][0].as_py()):
-        rows = pa.concat_batches(list(own))
-        is_dog = rows["is_dog"].to_numpy(zero_copy_only=False)
-        yield Shard(number, as_matrix(rows["pixels"], size), is_dog, rows["split"].to_numpy())
+        yield _to_shard(number, pa.Table.from_batches(own), size)
+
+
+def _to_shard(number: int, rows: pa.Table, size: int) -> Shard:
+    pixels = np.concatenate([np.frombuffer(value.as_buffer(), np.uint8) for value in rows["pixels"]])
+    return Shard(number, pixels.reshape(-1, size), rows["is_dog"].to_numpy(), rows["split"].to_numpy())
 
 
 def sharded(pictures: DataFrame, key: str, height: int, width: int, shard_rows: int | None = None) -> Examples:
@@ -116,9 +122,36 @@ def sharded(pictures: DataFrame, key: str, height: int, width: int, shard_rows:
     A shard has about ``shard_rows`` examples. A hash of key and label decides the shard and the order in it, so the
     shards are the same on any cluster; its size only decides how many of them one task works through.
     """
-    spark, row_bytes = pictures.sparkSession, height * width * 3
-    pixels = PictureFunctions(spark).model_input(F.col("image"), height, width)
-    hashed = pictures.select("split", "label", F.xxhash64("label", key).alias("order"), pixels.alias("pixels"))
+    pixels = PictureFunctions(pictures.sparkSession).model_input(F.col("image"), height, width)
+    return _deal(pictures, key, height, width, shard_rows, pixels.alias("pixels"), lambda rows: rows)
+
+
+def sharded_files(files: DataFrame, key: str, height: int, width: int, shard_rows: int | None = None) -> Examples:
+    """What ``sharded`` makes of the files whose ``content`` can be decoded, at this size.
+
+    For sizes at which pixels outweigh their file: the files are stored, shuffled and sorted while still compressed.
+    That takes a first decoding, whose pixels are not kept, since the number of sound files decides the shards.
+    """
+
+    def decoded(rows: DataFrame) -> DataFrame:
+        return decode_images(rows, (height, width)).where(is_decoded).withColumn("pixels", F.col("image.data"))
+
+    is_decoded = F.col("error").isNull()
+    return _deal(measure_images(files).where(is_decoded), key, height, width, shard_rows, F.col("content"), decoded)
+
+
+def _deal(
+    source: DataFrame,
+    key: str,
+    height: int,
+    width: int,
+    shard_rows: int | None,
+    carried: Column,
+    with_pixels: Callable[[DataFrame], DataFrame],
+) -> Examples:
+    """Shuffle the ``carried`` column into shards, where ``with_pixels`` gives each row its ``pixels``."""
+    spark, row_bytes = source.sparkSession, height * width * 3
+    hashed = source.select("split", "label", F.xxhash64("label", key).alias("order"), carried)
     with Stage(spark, "examples") as stage:
         stored = stage.write(hashed, **WIDE_ROW_OPTIONS)
         counts = {(split, label): count for split, label, count in stored.groupBy("split", "label").count().collect()}
@@ -127,7 +160,7 @@ def sharded(pictures: DataFrame, key: str, height: int, width: int, shard_rows:
         shards = math.ceil(total / (shard_rows or math.ceil(MAX_SHARD_BYTES / row_bytes)))
         tasks = min(shards, max(spark.sparkContext.defaultParallelism, math.ceil(total * row_bytes / BYTES_PER_TASK)))
         dealt = stored.withColumn("shard", F.pmod("order", F.lit(shards)).cast("int")).repartitionById(tasks, "shard")
-        split = (F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1).alias("split")
-        is_dog = (F.col("label") == DOG).alias("is_dog")
-        rows = checkpoint(dealt.sortWithinPartitions("shard", "order").select("shard", split, is_dog, "pixels"))
+        numbered = dealt.withColumn("split", F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1)
+        ordered = with_pixels(numbered.sortWithinPartitions("shard", "split", "order"))
+        rows = checkpoint(ordered.select("shard", "split", (F.col("label") == DOG).alias("is_dog"), "pixels"))
     return Examples(rows, height, width, tasks, counts)

@@ -100,6 +100,9 @@ class Pass:
         if random is not None:
             values = self._mask(values, (random.random(values.shape) >= settings.dropout) / (1 - settings.dropout))
         self.logits = self._dense(values, "output")[:, 0]
+        if random is None:
+            # These steps refer back to the pass, so they would hold every layer's values until a garbage collection.
+            self._backward.clear()
 
     def gradients(self, is_dog: np.ndarray) -> Weights:
         """The gradient of the batch's mean log loss."""
@@ -122,16 +125,20 @@ class Pass:
         return inputs @ kernel + self._weights[f"{name}_bias"]
 
     def _convolve_strided(self, pictures: np.ndarray, grid: int, stride: int) -> np.ndarray:
-        margin = grid * stride - pictures.shape[1]
-        padding = (margin // 2, margin - margin // 2)
-        cells = np.pad(pictures, [(0, 0), padding, padding, (0, 0)], "edge").reshape(-1, grid, stride, grid, stride * 3)
-        kernel = self._weights["strided"]
-        # Dividing by the stride keeps a step of the optimizer as gentle here as in the narrower layers.
-        inputs = cells.swapaxes(2, 3).reshape(-1, len(kernel)).astype(kernel.dtype)
-        inputs -= 127.5
-        inputs /= 255 * stride
+        """One picture at a time, so that its values stay in the processor's cache. Only training keeps them all."""
+        kernel, kept = self._weights["strided"], 1 if self._random is None else len(pictures)
+        inputs = np.empty((kept, grid * grid, len(kernel)), kernel.dtype)
+        outputs = np.empty((len(pictures), grid * grid, FILTERS), kernel.dtype)
+        for at, picture in enumerate(pictures):
+            cells = inputs[at % kept]
+            cells[:] = _cells(picture, grid, stride)
+            cells -= 127.5
+            # Dividing by the stride keeps a step of the optimizer as gentle here as in the narrower layers.
+            cells /= 255 * stride
+            np.matmul(cells, kernel, out=outputs[at])
+        inputs = inputs.reshape(-1, len(kernel))
         self._backward.append(lambda slope: self._record("strided", inputs, slope.reshape(-1, FILTERS)))
-        return (inputs @ kernel + self._weights["strided_bias"]).reshape(-1, grid, grid, FILTERS)
+        return (outputs + self._weights["strided_bias"]).reshape(-1, grid, grid, FILTERS)
 
     def _convolve(self, values: np.ndarray, name: str, skip: bool) -> np.ndarray:
         inputs, kernel = _patches(values), self._weights[name]
@@ -174,6 +181,16 @@ class Pass:
         return unit * self._weights["scale"] + self._weights["shift"]
 
 
+def _cells(picture: np.ndarray, grid: int, stride: int) -> np.ndarray:
+    """One row per cell of the grid, with its ``stride`` x ``stride`` pixels."""
+    if margin := grid * stride - len(picture):
+        padding = (margin // 2, margin - margin // 2)
+        picture = np.pad(picture, [padding, padding, (0, 0)], "edge")
+    # Moving each line of a cell as one item is much faster than moving its values.
+    lines = picture.ravel().view(f"V{stride * 3 * picture.itemsize}").reshape(grid, stride, grid)
+    return lines.swapaxes(1, 2).ravel().view(picture.dtype).reshape(grid * grid, -1)
+
+
 def _patches(values: np.ndarray) -> np.ndarray:
     """One row per pixel, with its 3 x 3 neighbourhood."""
     windows = sliding_window_view(np.pad(values, [(0, 0), (1, 1), (1, 1), (0, 0)]), (3, 3), axis=(1, 2))

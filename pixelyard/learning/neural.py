@@ -32,7 +32,8 @@ def train_on_shard(
     for step, rows in enumerate(batches, 1):
         batch = pictures[rows]
         if settings.augment:
-            batch = np.where(random.random((len(rows), 1, 1, 1)) < 0.5, batch[:, :, ::-1], batch)
+            for at in np.flatnonzero(random.random(len(rows)) < 0.5):
+                _mirror(pictures[rows[at]], batch[at])
         forward = Pass(settings, weights, batch, random)
         for name, gradient in forward.gradients(is_dog[rows]).items():
             mean[name] = mean_decay * mean.get(name, 0) + (1 - mean_decay) * gradient
@@ -46,6 +47,12 @@ def train_on_shard(
     return weights
 
 
+def _mirror(picture: np.ndarray, target: np.ndarray) -> None:
+    """Channel by channel, as NumPy is slow on runs of three values."""
+    for channel in range(picture.shape[2]):
+        target[:, :, channel] = picture[:, ::-1, channel]
+
+
 def _shard_sums(settings: NetworkSettings, weights: Weights, draw: tuple[int, int] | None, shard: Shard) -> Sums:
     """Measure the given weights; with a ``draw`` of (seed, epoch), also train them on."""
     shape = (-1, settings.img_size, settings.img_size, 3)

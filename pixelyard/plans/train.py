@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelyard.functions.numbers import nan_to_null
-from pixelyard.learning.examples import sharded
+from pixelyard.learning.examples import sharded, sharded_files
 from pixelyard.learning.loaders import NETWORK_FILE, network_bytes
 from pixelyard.learning.logistic import FRAMEWORK, GRADIENT_DESCENT, Fit, LogisticSettings, fit_logistic
 from pixelyard.learning.network import NetworkSettings
 from pixelyard.learning.neural import fit_network
 from pixelyard.operators.evaluation import classify_pictures
-from pixelyard.operators.images import decode_images, sound_pictures, split_files
+from pixelyard.operators.images import sound_pictures, split_files
 from pixelyard.operators.partitioning import spread
 from pixelyard.plans.prepare import REPORT_FOLDER, finished_preparation, preprocess_images, read_written_images
 from pixelyard.plans.release import log_runs, register_results
@@ -157,8 +157,7 @@ def train_network(
     Without both labels in Train, nothing is logged.
     """
     spark, side = workspace.spark, settings.img_size
-    prepared = decode_images(split_files(labelled, workspace.env), (side, side))
-    examples = sharded(prepared.where(F.col("error").isNull()), "name", side, side, settings.shard_rows)
+    examples = sharded_files(split_files(labelled, workspace.env), "name", side, side, settings.shard_rows)
     if not examples.can_learn:
         return
     weights, history = fit_network(examples, settings, epochs)

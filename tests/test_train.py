@@ -1,6 +1,7 @@
 """Training: exact against one-machine arithmetic where that is possible, and by held-out accuracy elsewhere."""
 
 import json
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -11,6 +12,7 @@ from pixelyard.learning import examples
 from pixelyard.learning.network import BLOCKS, OPTIMIZERS, NetworkSettings, Pass, initial_weights
 from pixelyard.learning.neural import train_on_shard
 from pixelyard.learning.run_accuracy import predict_run_accuracy
+from pixelyard.operators.images import decode_images, split_files
 from pixelyard.operators.manifest import labelled_files
 from pixelyard.plans import release, score, train
 from pixelyard.queries import training
@@ -160,6 +162,33 @@ def test_the_network_learns_a_texture_that_shrinking_would_erase():
     assert np.mean((Pass(settings, weights, pictures[:50]).logits > 0) == is_dog[:50]) >= 0.95
 
 
+def test_scoring_batch_after_batch_takes_less_memory_than_one_batch_of_floats():
+    settings, pictures = NetworkSettings(), np.stack([noise(200, 200, seed=seed) for seed in range(32)])
+    weights = initial_weights(settings, seed=0)
+    tracemalloc.start()
+    try:
+        for _ in range(10):
+            Pass(settings, weights, pictures)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * pictures.size
+
+
+def test_files_give_the_shards_of_their_pictures_without_shuffling_pixels(spark, tables):
+    def contents(shard):
+        return {f"{shard.number}": np.column_stack([shard.pixels, shard.is_dog, shard.split])}
+
+    files = split_files(labelled_files(read_table(spark, tables, "image_files")), "prod")
+    with mock.patch.object(examples, "checkpoint", wraps=examples.checkpoint) as kept:
+        found = examples.sharded_files(files, "name", 6, 8, 50)
+    expected = examples.sharded(decode_images(files, (6, 8)).where("error IS NULL"), "name", 6, 8, 50)
+    assert found.counts == expected.counts and 50 < sum(found.counts.values()) < files.count()
+    np.testing.assert_equal(found.total(contents), expected.total(contents))
+    after_sorting, before = kept.call_args.args[0]._jdf.queryExecution().sparkPlan().toString().split("Sort ")
+    assert "DecodeResized" in after_sorting and "DecodeResized" not in before
+
+
 def test_logged_settings_describe_a_network():
     logged = {"model_type": "mlp ", "optimizer": "SGD", "dense_units": "128.0", "augment": "False", "bath_norm": ""}
     expected = NetworkSettings("mlp", optimizer="sgd", dense_units=128, augment=False)
